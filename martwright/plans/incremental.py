@@ -18,6 +18,7 @@ from martwright.models.marts import monthly_kpis
 from martwright.models.staging import COMPARED_COLUMNS, as_staged, repair_orders
 from martwright.operators.dedup import ascending, first_per_key
 from martwright.operators.numbering import number_by_position
+from martwright.schemas import DELIVERED_ORDERS
 from martwright.sources.conform import trips_to_orders
 from martwright.sources.trips import read_trip_files
 from martwright.storage.files import Location
@@ -46,6 +47,7 @@ def load_new_deliveries(warehouse: Warehouse, landing: str) -> list[str]:
     A delivery is a file or folder in ``landing``. It should be copied under a name that starts
     with ``_`` and renamed when complete. Order ids continue without gaps, in order of name.
     """
+    warehouse.create("raw_orders", DELIVERED_ORDERS)
     folder = Location(warehouse.spark, landing)
     loaded = warehouse.snapshot().notes.get("loaded_deliveries", [])
     new = sorted(set(folder.children()) - set(loaded))

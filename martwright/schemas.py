@@ -67,6 +67,8 @@ RIDE_DETAILS = _schema(
 
 RIDE_ORDERS = _schema(*ORDERS, *RIDE_DETAILS, pickup_date=DateType(), loaded_at=TimestampNTZType())
 
+DELIVERED_ORDERS = _schema(*ORDERS, *RIDE_DETAILS, pickup_date=DateType(), source_month=DateType())
+
 RETAIL_ORDERS = _schema(*ORDERS, loaded_at=TimestampNTZType())
 
 INPUT_TABLES = {
