@@ -32,12 +32,12 @@ def channel_mix_trend(staged: DataFrame) -> DataFrame:
     month = month_start("order_date").alias("order_month")
     monthly = staged.groupBy(month, "channel").agg(*measures("revenue"))
 
-    month_total = exact_sum("revenue").over(Window.partitionBy("order_month"))
+    month_total = F.sum(exact("revenue")).over(Window.partitionBy("order_month"))
     history = Window.partitionBy("channel").orderBy("order_month")
     adjacent = F.lag("order_month").over(history) == F.add_months("order_month", -1)
     compared = monthly.withColumns(
         {
-            "revenue_share": ratio("revenue", month_total),
+            "revenue_share": F.try_divide("revenue", month_total.cast("double")),
             "previous_revenue": F.when(adjacent, F.lag("revenue").over(history)),
         }
     )
@@ -69,12 +69,12 @@ def kpi_subtotals(facts: DataFrame) -> DataFrame:
     """
     dimensions = ["order_month", "segment", "channel"]
     cells = facts.groupBy(dimensions).agg(
-        exact_sum("net_revenue").alias("total"), value_count("net_revenue").alias("values")
+        exact_sum("net_revenue").alias("total"), value_count("net_revenue").alias("amounts")
     )
     amounts = cells.cube(dimensions).agg(
         F.grouping_id().alias("grouping_id"),
-        rounded(F.sum("total")).alias("revenue"),
-        rounded_quotient(F.sum("total"), F.sum("values"), MONEY_PLACES).alias("avg_order_value"),
+        rounded("sum(total)").alias("revenue"),
+        rounded_quotient("sum(total)", "sum(amounts)").alias("avg_order_value"),
     )
     counts = cube_distinct_counts(facts, dimensions, _DISTINCT_COUNTS)
 
@@ -95,7 +95,7 @@ def rolling_kpis(staged: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     revenue = (
         daily.select(F.posexplode(reach).alias("age", "order_date"), "total")
         .groupBy("order_date")
-        .agg(rounded(F.sum("total")).alias("revenue"), F.min("age").alias("days_since_order"))
+        .agg(rounded("sum(total)").alias("revenue"), F.min("age").alias("days_since_order"))
         .where(F.col("days_since_order") == 0)
     )
     counts = trailing_distinct_counts(staged, "order_date", days, _DISTINCT_COUNTS)
@@ -133,11 +133,16 @@ def signup_cohort_activity(
 
 def discount_performance(staged: DataFrame) -> DataFrame:
     """What each discount rate sells and costs per product category; refunds are not a cost."""
-    given_away = F.when(F.col("net_revenue") >= 0, exact("gross_revenue") - exact("net_revenue"))
-    return staged.groupBy("product_category", "discount_rate").agg(
-        *measures("orders"),
-        F.sum("quantity").alias("units"),
-        rounded_sum("gross_revenue").alias("gross_revenue"),
-        rounded_sum("net_revenue").alias("net_revenue"),
-        rounded(F.sum(given_away)).alias("discount_cost"),
+    sale = (F.col("net_revenue") >= 0) & F.isnotnull("gross_revenue")
+    cost = exact_sum("if(sale, gross_revenue, null)") - exact_sum("if(sale, net_revenue, null)")
+    return (
+        staged.withColumn("sale", sale)
+        .groupBy("product_category", "discount_rate")
+        .agg(
+            *measures("orders"),
+            F.sum("quantity").alias("units"),
+            rounded_sum("gross_revenue").alias("gross_revenue"),
+            rounded_sum("net_revenue").alias("net_revenue"),
+            F.round(cost, MONEY_PLACES).cast("double").alias("discount_cost"),
+        )
     )

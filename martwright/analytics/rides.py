@@ -58,15 +58,20 @@ def zone_concentration(staged: DataFrame) -> DataFrame:
     earning = _monthly_revenue(staged, ["pu_location_id"]).where(F.col("revenue") > 0)
     best_first = Window.partitionBy("order_month").orderBy(F.desc("revenue"), "pu_location_id")
     ranked = earning.withColumn("rank", F.row_number().over(best_first))
-
-    revenue, total = F.col("revenue"), exact_sum("revenue")
-    leaders = exact_sum(F.when(F.col("rank") <= TOP_ZONES, revenue))
-    return ranked.groupBy("order_month").agg(
+    months = ranked.groupBy("order_month").agg(
         F.count("*").alias("zones"),
-        rounded(total).alias("revenue"),
         F.min_by("pu_location_id", "rank").alias("top_zone"),
-        ratio(leaders, total).alias("top10_share"),
-        ratio(F.sum(revenue * revenue), F.pow(total, 2)).alias("concentration"),
+        exact_sum("revenue").alias("total"),
+        exact_sum(f"if(rank <= {TOP_ZONES}, revenue, null)").alias("leaders"),
+        F.sum(F.pow("revenue", 2)).alias("squares"),
+    )
+    return months.select(
+        "order_month",
+        "zones",
+        rounded("total").alias("revenue"),
+        "top_zone",
+        ratio("leaders", "total").alias("top10_share"),
+        ratio("squares", "pow(total, 2)").alias("concentration"),
     )
 
 

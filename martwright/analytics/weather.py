@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import ratio
 from martwright.models.marts import measures
 from martwright.models.star import with_weather
 
@@ -22,19 +21,15 @@ def daily_weather_demand(staged: DataFrame, weather: DataFrame) -> DataFrame:
 def zone_weather_sensitivity(staged: DataFrame, weather: DataFrame) -> DataFrame:
     """Each pickup zone's rides per wet and per dry day; days without a reading are neither."""
     wet, dry = F.col("precip_mm") >= WET_DAY_MM, F.col("precip_mm") < WET_DAY_MM
-
-    def days(kind: Column) -> Column:
-        return weather.agg(F.count_if(kind)).scalar()
-
-    rides = (
+    zones = (
         with_weather(staged, weather)
         .groupBy("pu_location_id")
         .agg(F.count_if(wet).alias("wet_rides"), F.count_if(dry).alias("dry_rides"))
     )
-    rates = rides.withColumns(
+    rates = zones.withColumns(
         {
-            "rides_per_wet_day": ratio("wet_rides", days(wet)),
-            "rides_per_dry_day": ratio("dry_rides", days(dry)),
+            "rides_per_wet_day": F.try_divide("wet_rides", weather.agg(F.count_if(wet)).scalar()),
+            "rides_per_dry_day": F.try_divide("dry_rides", weather.agg(F.count_if(dry)).scalar()),
         }
     )
-    return rates.withColumn("wet_lift", ratio("rides_per_wet_day", "rides_per_dry_day"))
+    return rates.withColumn("wet_lift", F.try_divide("rides_per_wet_day", "rides_per_dry_day"))

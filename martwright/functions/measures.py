@@ -1,8 +1,12 @@
 """Sums, means and changes that come out the same however the rows are partitioned.
 
-Adding doubles depends on their order, which Spark does not fix. Amounts are therefore added as
-decimals with six places and rounded once, half away from zero. Nulls, NaN and infinities are
+Adding doubles depends on their order, which Spark does not fix. Amounts are therefore taken to six
+decimal places, added exactly, and rounded once, half away from zero. Nulls, NaN and infinities are
 skipped, and a group without a value gives null.
+
+Spark's decimal type costs an object per row. So whole units and millionths are added as two
+integers, which is several times faster and holds trillions of rows, and only the totals become
+decimals. Arguments are column names or other Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -10,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martwright.functions.cleaning import as_column
-
 MONEY_PLACES = 2
 DISTANCE_PLACES = 3
 
@@ -19,72 +21,90 @@ DISTANCE_PLACES = 3
 SMALLEST_BASE = 1e-9
 
 
-def exact(value: Column | str) -> Column:
-    """A number as a decimal with six places."""
-    return as_column(value).cast("decimal(28,6)")
+def exact(value: str) -> Column:
+    """A double as a decimal with six places."""
+    return F.expr(_decimal(_units(value), _millionths(value)))
 
 
-def exact_sum(value: Column | str) -> Column:
+def exact_sum(value: str) -> Column:
     """Aggregate: the decimal total, which can be added to other totals without error."""
-    return F.sum(exact(value))
+    return F.expr(_total(value))
 
 
-def value_count(value: Column | str) -> Column:
+def value_count(value: str) -> Column:
     """Aggregate: how many values ``exact_sum`` adds."""
-    return F.count(exact(value))
+    return F.expr(_count(value))
 
 
-def rounded(total: Column | str, places: int = MONEY_PLACES) -> Column:
+def rounded(total: str, places: int = MONEY_PLACES) -> Column:
     """A decimal total as a rounded double."""
-    return F.round(total, places).cast("double")
+    return F.expr(f"double(round({total}, {places}))")
 
 
-def rounded_quotient(total: Column | str, count: Column | str, places: int) -> Column:
+def rounded_quotient(total: str, count: str, places: int = MONEY_PLACES) -> Column:
     """A decimal total over a count, as a rounded double.
 
     Decimal division rounds by itself, and rounding twice can move the last place. Truncating one
     place further instead keeps exactly the digit that decides the rounding.
     """
     scale = 10 ** (places + 1)
-    truncated = F.call_function("div", as_column(total) * scale, as_column(count))
-    return F.round(truncated, -1) / scale
+    return F.expr(f"round((({total}) * {scale}) div ({count}), -1) / {scale}")
 
 
-def rounded_sum(value: Column | str, places: int = MONEY_PLACES) -> Column:
+def rounded_sum(value: str, places: int = MONEY_PLACES) -> Column:
     """Aggregate: the rounded total."""
-    return rounded(exact_sum(value), places)
+    return rounded(_total(value), places)
 
 
-def rounded_mean(value: Column | str, places: int = MONEY_PLACES) -> Column:
+def rounded_mean(value: str, places: int = MONEY_PLACES) -> Column:
     """Aggregate: the rounded mean."""
-    return rounded_quotient(exact_sum(value), value_count(value), places)
+    return rounded_quotient(_total(value), _count(value), places)
 
 
-def unrounded_mean(value: Column | str) -> Column:
+def unrounded_mean(value: str) -> Column:
     """Aggregate: the mean at the full precision of a double."""
-    return ratio(exact_sum(value), value_count(value))
+    return ratio(_total(value), _count(value))
 
 
-def sum_or_zero(count: Column | str) -> Column:
+def sum_or_zero(count: str) -> Column:
     """Aggregate: the total of counts, which is 0 rather than null where there are none."""
-    return F.coalesce(F.sum(count), F.lit(0))
+    return F.expr(f"coalesce(sum({count}), 0)")
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
+def ratio(part: str, whole: str) -> Column:
     """``part / whole`` in doubles; null if ``whole`` is zero."""
-    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+    return F.expr(f"try_divide(double({part}), double({whole}))")
 
 
-def percent_change(first: Column | str, last: Column | str) -> Column:
+def percent_change(first: str, last: str) -> Column:
     """The change in percent of ``first``. A start at or below zero gives a huge value."""
-    first, last = as_column(first), as_column(last)
-    return (last - first) / F.greatest(first, F.lit(SMALLEST_BASE)) * 100
+    return F.expr(f"(({last}) - ({first})) / greatest({first}, {SMALLEST_BASE}) * 100")
 
 
-def first_to_last_change(value: Column | str, period: Column | str) -> Column:
+def first_to_last_change(value: str, period: str) -> Column:
     """Aggregate over one row per period: percent change from the earliest to the latest.
 
     Fewer than two periods count as no change.
     """
-    change = percent_change(F.min_by(value, period), F.max_by(value, period))
+    change = percent_change(f"min_by({value}, {period})", f"max_by({value}, {period})")
     return F.when(F.count("*") < 2, 0.0).otherwise(change)
+
+
+def _units(value: str) -> str:
+    return f"bigint(if(abs({value}) < double('infinity'), {value}, null))"
+
+
+def _millionths(value: str) -> str:
+    return f"bigint(({value}) * 1e6 - {_units(value)} * 1e6 + signum({value}) / 2)"
+
+
+def _decimal(units: str, millionths: str) -> str:
+    return f"cast({units} + {millionths} * 0.000001 as decimal(28, 6))"
+
+
+def _total(value: str) -> str:
+    return _decimal(f"sum({_units(value)})", f"sum({_millionths(value)})")
+
+
+def _count(value: str) -> str:
+    return f"count({_units(value)})"

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.cleaning import finite_or_null
 from martwright.functions.dates import iso_weekday
-from martwright.functions.measures import ratio
 from martwright.functions.vectors import dot, matrix_times
 from martwright.models.star import WEATHER_MEASURES
 from martwright.operators.joins import join_dimension
@@ -91,14 +90,14 @@ def weather_demand_model(staged: DataFrame, weather: DataFrame) -> DataFrame:
     zones = _zone_sums(_daily_rides(staged), design, days)
     fitted = zones.withColumn("slopes", F.when(F.lit(unique), matrix_times(inverse, "moments")))
 
-    mean_rides = ratio("rides", F.lit(design.day_count))
+    mean_rides = F.try_divide("rides", F.lit(design.day_count))
     residual = F.col("squares") - mean_rides * F.col("rides") - dot("slopes", "moments")
     return fitted.select(
         "pu_location_id",
         F.lit(design.day_count).cast("long").alias("day_count"),
         (mean_rides - dot("slopes", F.lit(design.means))).alias("intercept"),
         *(F.col("slopes")[index].alias(name) for index, name in enumerate(effects)),
-        F.sqrt(ratio(F.abs(residual), F.lit(design.day_count))).alias("rmse"),
+        F.sqrt(F.try_divide(F.abs(residual), F.lit(design.day_count))).alias("rmse"),
     )
 
 
@@ -125,7 +124,7 @@ def forecast_zone_demand(staged: DataFrame, weather: DataFrame, cutoff: date) ->
     blended = F.zip_with("moments", "market", lambda own, all_: trust * (own + PRIOR_RIDES * all_))
     models = zones.withColumn("market", zones.agg(F.array(*per_ride)).scalar()).select(
         "pu_location_id",
-        ratio("rides", F.lit(design.day_count)).alias("level"),
+        F.try_divide("rides", F.lit(design.day_count)).alias("level"),
         matrix_times(inverse, blended).alias("slopes"),
     )
 

@@ -21,25 +21,30 @@ LOOKUPS = (("fare_band",), ("pu_location_id", "do_location_id"), ("pu_location_i
 # The median of fewer rides than this could be a single absurd reading.
 FEWEST_RIDES = 3
 
-# Fare bands are about 3% wide, so there are few of them whatever the fares.
-_BANDS_PER_LOG_UNIT = 32
+# Fares are banded in steps of about 3% and distances of about 1%. That leaves few distinct values
+# whatever the data, so the medians can be exact and the same on every run.
+_FARE_BANDS_PER_LOG_UNIT = 32
+_DISTANCE_BANDS_PER_LOG_UNIT = 100
 
-_MEDIAN_ACCURACY = 200
 _FEATURES = ("fare_band", "pu_location_id", "do_location_id")
 
 
 def fit_distance_model(staged: DataFrame) -> DataFrame:
     """The median positive distance for every key of every lookup, and overall, in one pass."""
-    measured = staged.where(finite_or_null("trip_distance") > 0)
+    distance_band = F.rint(F.ln("trip_distance") * _DISTANCE_BANDS_PER_LOG_UNIT)
     keyed_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in _FEATURES))
-    medians = (
-        measured.withColumn("fare_band", _fare_band())
-        .groupingSets([*LOOKUPS, ()], *_FEATURES)
-        .agg(
-            keyed_by.alias("lookup"),
-            F.count("*").alias("rides"),
-            F.percentile_approx("trip_distance", 0.5, _MEDIAN_ACCURACY).alias("median"),
+    histograms = (
+        staged.where(finite_or_null("trip_distance") > 0)
+        .withColumns({"fare_band": _fare_band(), "distance_band": distance_band})
+        .groupingSets(
+            [(*keys, "distance_band") for keys in (*LOOKUPS, ())], *_FEATURES, "distance_band"
         )
+        .agg(keyed_by.alias("lookup"), F.count("*").alias("rides"))
+    )
+    middle_band = F.percentile("distance_band", 0.5, F.col("rides"))
+    medians = histograms.groupBy("lookup", *_FEATURES).agg(
+        F.sum("rides").alias("rides"),
+        F.exp(middle_band / _DISTANCE_BANDS_PER_LOG_UNIT).alias("median"),
     )
     return medians.where((F.col("rides") >= FEWEST_RIDES) | (F.col("lookup") == ""))
 
@@ -74,4 +79,4 @@ def impute_and_test(staged: DataFrame, cutoff: date) -> DataFrame:
 def _fare_band() -> Column:
     """The band of the fare per seat. A refund mirrors its ride, so the sign is ignored."""
     fare = finite_or_null(F.coalesce("unit_price", ratio("gross_revenue", "quantity")))
-    return F.floor(F.log1p(F.abs(fare)) * _BANDS_PER_LOG_UNIT)
+    return F.floor(F.log1p(F.abs(fare)) * _FARE_BANDS_PER_LOG_UNIT)

@@ -46,6 +46,11 @@ def cleaning_rules() -> dict[str, Column]:
     }
 
 
+def is_faulty() -> Column:
+    """Whether a row breaks any cleaning rule; never null."""
+    return F.greatest(*cleaning_rules().values())
+
+
 def repairs() -> dict[str, Column]:
     """The repaired value of each column that staging mends, for normalized orders.
 
@@ -87,9 +92,13 @@ def as_staged(repaired: DataFrame, *extra_columns: str) -> DataFrame:
     return dated.select(*STAGED_COLUMNS, *extra_columns)
 
 
-def stage_orders(raw: DataFrame, keep_time: bool = False) -> DataFrame:
-    """One row for each distinct repaired row. Copies of an order that still differ all stay."""
-    return as_staged(repair_orders(raw, keep_time).select(*COMPARED_COLUMNS).distinct())
+def stage_orders(raw: DataFrame, keep_time: bool = False, unique_ids: bool = False) -> DataFrame:
+    """One row for each distinct repaired row. Copies of an order that still differ all stay.
+
+    If the caller vouches for ``unique_ids``, no two rows can be equal and nothing is shuffled.
+    """
+    repaired = repair_orders(raw, keep_time).select(*COMPARED_COLUMNS)
+    return as_staged(repaired if unique_ids else repaired.distinct())
 
 
 def stage_unique_orders(raw: DataFrame) -> DataFrame:

@@ -63,7 +63,5 @@ def _long_form(rows: DataFrame, keys: Sequence[str], counted: Mapping[str, str])
 
 
 def _wide_form(tallies: DataFrame, keys: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
-    totals = [
-        sum_or_zero(F.when(F.col("measure") == name, F.col("ids"))).alias(name) for name in counted
-    ]
+    totals = [sum_or_zero(f"if(measure = '{name}', ids, 0)").alias(name) for name in counted]
     return tallies.groupBy(*keys).agg(*totals)

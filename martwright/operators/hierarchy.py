@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import exact, exact_sum, ratio
+from martwright.functions.measures import exact, exact_sum
 
 
 def hierarchy_totals(leaves: DataFrame, path: Sequence[str], size: str, mean: str) -> DataFrame:
@@ -18,10 +18,11 @@ def hierarchy_totals(leaves: DataFrame, path: Sequence[str], size: str, mean: st
     """
     levels = [list(path[:depth]) for depth in range(1, len(path) + 1)]
     rolled_up = F.bit_count(F.grouping_id())
-    weighted = ratio(F.sum(exact(size) * exact(mean)), exact_sum(size))
+    total = exact_sum(size).cast("double")
+    weighted = F.try_divide(F.sum(exact(size) * exact(mean)).cast("double"), total)
     nodes = leaves.groupingSets(levels, *path).agg(
         (len(path) - rolled_up).alias("depth"),
-        exact_sum(size).cast("double").alias(size),
+        total.alias(size),
         F.when(rolled_up == 0, F.max(mean)).otherwise(weighted).alias(mean),
     )
     return nodes.select("depth", *path, size, mean)

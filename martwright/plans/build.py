@@ -23,17 +23,21 @@ logger = logging.getLogger(__name__)
 WEATHER_TABLES = ("dim_weather_daily", "mart_weather_impact")
 
 
-def build_warehouse(warehouse: Warehouse, feed: Feed, resume: bool = False) -> Snapshot:
-    """Replace every table and the report, and make the tables available to SQL by name.
+def build_warehouse(warehouse: Warehouse, feed: Feed) -> Snapshot:
+    """Replace every table and the report, and make the tables available to SQL by name."""
+    load_raw_layer(warehouse, feed)
+    return finish_build(warehouse)
+
 
-    With ``resume``, an unfinished build is completed from its stored raw layer and ``feed`` is
-    not read. The notes of the result tell in which run each table was built.
+def resume_build(warehouse: Warehouse) -> Snapshot:
+    """Complete a stopped build from the tables it had finished; the source is not read again.
+
+    The note ``built_in_run`` tells which attempt wrote each table.
     """
     notes = warehouse.snapshot().notes
-    if resume and notes.get("build_unfinished"):
-        return finish_build(warehouse, run=max(notes["built_in_run"].values()) + 1)
-    load_raw_layer(warehouse, feed)
-    return finish_build(warehouse)
+    if not notes.get("build_unfinished"):
+        raise LookupError(f"{warehouse.root.path} has no unfinished build")
+    return finish_build(warehouse, run=max(notes["built_in_run"].values()) + 1)
 
 
 def load_raw_layer(warehouse: Warehouse, feed: Feed, fallback_reason: str | None = None) -> None:
@@ -44,6 +48,7 @@ def load_raw_layer(warehouse: Warehouse, feed: Feed, fallback_reason: str | None
     with warehouse.change() as change:
         change.notes.update(
             dataset_key=feed.dataset_key,
+            unique_ids=feed.unique_ids,
             fallback_reason=fallback_reason,
             build_unfinished=True,
             built_in_run={},
@@ -86,6 +91,8 @@ def finish_build(warehouse: Warehouse, run: int = 1) -> Snapshot:
         publish_report(spark, assemble_report(spark, change), report_root(warehouse))
         change.notes["build_unfinished"] = False
     built = warehouse.snapshot()
+    for name in WEATHER_TABLES:
+        spark.catalog.dropTempView(name)
     built.register_views()
     return built
 
@@ -96,8 +103,9 @@ def report_root(warehouse: Warehouse) -> str:
 
 
 def _staging_layer(tables: Snapshot) -> dict[str, DataFrame]:
+    raw_orders = tables.read("raw_orders")
     return {
-        "stg_orders": stage_orders(tables.read("raw_orders")),
+        "stg_orders": stage_orders(raw_orders, unique_ids=tables.notes["unique_ids"]),
         "dim_customers": star.customer_dimension(tables.read("raw_customers")),
     }
 
@@ -128,6 +136,6 @@ def _store(change: Change, tables: Mapping[str, DataFrame], run: int) -> None:
 
 
 def _describe(error: Exception) -> str:
-    """An error's kind and message, without the stack trace that Spark appends."""
-    message = str(error).partition("\n\tat ")[0]
-    return f"{type(error).__name__}: {' '.join(message.split())}"
+    """An error's kind and the messages of its chain of causes, without the stack traces."""
+    lines = (line for line in str(error).splitlines() if line.strip() and line[0] != "\t")
+    return f"{type(error).__name__}: {' '.join(dict.fromkeys(lines))}"

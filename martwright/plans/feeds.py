@@ -18,12 +18,16 @@ RETAIL_DATASET = "synthetic_fallback"
 
 @dataclass(frozen=True)
 class Feed:
-    """Raw orders, their customers and, if the source has any, daily weather."""
+    """Raw orders, their customers and, if the source has any, daily weather.
+
+    ``unique_ids`` is set where the orders were numbered on the way in and cannot repeat.
+    """
 
     dataset_key: str
     orders: DataFrame
     customers: DataFrame
     weather: DataFrame | None = None
+    unique_ids: bool = False
 
 
 def trip_feed(
@@ -35,7 +39,7 @@ def trip_feed(
 ) -> Feed:
     """Landed trip files, optionally capped by sampling and damaged on purpose for a demo."""
     orders, customers = ingest_trips(spark, trip_paths, row_cap, faults)
-    return Feed(TRIP_DATASET, orders, customers, weather)
+    return Feed(TRIP_DATASET, orders, customers, weather, unique_ids=not faults)
 
 
 def ride_feed(spark: SparkSession, data_dir: str, with_weather: bool = True) -> Feed:

@@ -1,11 +1,13 @@
 """The results of this package's jobs in DuckDB SQL, written independently to test them against."""
 
 from martwright.models.crosscheck_sql import (
+    ORDER_MONTH,
     ORDERS,
     REVENUE,
     RIDE_FACTS,
     STAGED_RETAIL,
     STAGED_RIDES,
+    WEATHER,
     sum_sql,
 )
 
@@ -169,3 +171,45 @@ select source_month, column_name, count(*) - count(value) as missing, count(valu
     median(value) as median_value
 from ({_TRIP_CELLS}) group by 1, 2
 """
+
+ORDER_ARRIVAL_DELAYS = """
+with orders as (
+    select min(greatest(loaded_at::date - order_date::date, 0))::int as delay_days
+    from ride_orders where order_date is not null group by order_id
+)
+select delay_days, count(*) as orders, max(share) as arrived_share
+from (select *, cume_dist() over (order by delay_days) as share from orders) group by 1
+"""
+
+WEATHER_COVERAGE_AUDIT = f"""
+with {STAGED_RIDES}, {WEATHER},
+marked as (
+    select *, temp_c_mean is null or precip_mm is null as unread
+    from staged left join weather using (pickup_date)
+)
+select {ORDER_MONTH}, count(distinct order_date) as ride_days,
+    count(distinct order_date) filter (unread) as uncovered_days, count(*) as rides,
+    count(*) filter (unread) as uncovered_rides, avg(if(unread, 0, 1)) as covered_share
+from marked group by 1
+"""
+
+REFUND_AUDIT = f"""
+with numbered as (
+    select tpep_pickup_datetime, total_amount,
+        [vendorid, epoch_us(tpep_pickup_datetime), epoch_us(tpep_dropoff_datetime),
+            pulocationid, dolocationid]::varchar as ride,
+        row_number() over (partition by ride, total_amount) as copy
+    from taxi_trips where isfinite(total_amount)
+),
+paired as (
+    select refund.tpep_pickup_datetime, -refund.total_amount as amount, charge.copy is null as alone
+    from numbered refund left join numbered charge
+        on charge.ride = refund.ride and charge.copy = refund.copy
+        and charge.total_amount = -refund.total_amount
+    where refund.total_amount < 0
+)
+select date_trunc('month', tpep_pickup_datetime)::date as pickup_month, count(*) as refunds,
+    {sum_sql("amount")} as refunded, count(*) filter (alone) as unmatched_refunds,
+    {sum_sql("if(alone, amount, 0)")} as unmatched_amount
+from paired group by 1
+"""

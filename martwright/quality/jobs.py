@@ -38,6 +38,11 @@ def daily_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_orders.daily_load_quality(read_table(spark, data_dir, "ride_orders"))
 
 
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long ride orders take to arrive, to decide when a month can be closed."""
+    return raw_orders.arrival_delays(read_table(spark, data_dir, "ride_orders"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace rows and revenue through each step from raw ride orders to facts."""
     raw = read_table(spark, data_dir, "ride_orders")
@@ -57,6 +62,17 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.orphan_orders(stage_orders(raw), customers, key_profile=raw)
 
 
+def weather_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how many rides the weather mart knows no temperature or precipitation for."""
+    staged = views.staged_rides(spark, data_dir)
+    return layers.weather_coverage(staged, views.ride_weather(spark, data_dir))
+
+
+def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find refunds that lower a month's revenue although the trip was never charged."""
+    return trip_files.audit_refunds(read_table(spark, data_dir, "taxi_trips"))
+
+
 def trip_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count undated, out-of-month, repeated, resent and negative records in each trip file."""
     return trip_files.audit_trip_files(read_table(spark, data_dir, "taxi_trips"))

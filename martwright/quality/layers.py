@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import exact_sum, rounded, sum_or_zero
+from martwright.functions.dates import month_start
+from martwright.functions.measures import exact_sum, ratio, rounded, sum_or_zero
 from martwright.models.staging import normalize_orders, repairs
+from martwright.models.star import with_weather
 from martwright.operators.joins import join_dimension
 
 STAGES = ("raw", "dated", "repaired", "staged", "facts")
@@ -43,7 +45,7 @@ def join_fanout(staged: DataFrame, customers: DataFrame) -> DataFrame:
     )
     listed = customers.groupBy("customer_id").agg(F.count("*").alias("dimension_rows"))
     both = ordered.join(listed, "customer_id", "full").fillna(0, ["staged_rows", "dimension_rows"])
-    facts_per_row = F.greatest("dimension_rows", F.lit(1))
+    facts_per_row = "greatest(dimension_rows, 1)"
     status = (
         F.when(F.col("dimension_rows") == 0, "orphan")
         .when(F.col("staged_rows") == 0, "unused")
@@ -54,9 +56,9 @@ def join_fanout(staged: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id",
         "dimension_rows",
         "staged_rows",
-        (F.col("staged_rows") * facts_per_row).alias("fact_rows"),
+        F.expr(f"staged_rows * {facts_per_row}").alias("fact_rows"),
         rounded("total").alias("staged_revenue"),
-        rounded(F.col("total") * facts_per_row).alias("fact_revenue"),
+        rounded(f"total * {facts_per_row}").alias("fact_revenue"),
         status.alias("status"),
     )
 
@@ -79,14 +81,33 @@ def orphan_orders(
     )
 
 
+def weather_coverage(staged: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per month, the days and rides that the weather means miss for lack of a reading."""
+    days = staged.groupBy("order_date").agg(F.count("*").alias("rides"))
+    unread = F.isnull("temp_c_mean") | F.isnull("precip_mm")
+    months = (
+        with_weather(days, weather)
+        .withColumn("unread", unread)
+        .groupBy(month_start("order_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("ride_days"),
+            F.count_if("unread").alias("uncovered_days"),
+            F.sum("rides").alias("rides"),
+            sum_or_zero("if(unread, rides, 0)").alias("uncovered_rides"),
+        )
+    )
+    return months.withColumn("covered_share", ratio("rides - uncovered_rides", "rides"))
+
+
 def _measure_stages(rows: DataFrame, stages: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """Measure several stages in one pass; each is a condition for its rows and their revenue."""
     per_order, summaries = [], []
     for stage, (kept, revenue) in stages.items():
+        rows = rows.withColumn(f"{stage}_revenue", F.when(kept, revenue))
         per_order += [
             F.count_if(kept).alias(f"{stage}_rows"),
             F.count_if(kept & revenue.isNull()).alias(f"{stage}_blanks"),
-            exact_sum(F.when(kept, revenue)).alias(f"{stage}_total"),
+            exact_sum(f"{stage}_revenue").alias(f"{stage}_total"),
         ]
         summary = F.struct(
             F.lit(STAGES.index(stage) + 1).alias("step"),
@@ -94,7 +115,7 @@ def _measure_stages(rows: DataFrame, stages: Mapping[str, tuple[Column, Column]]
             sum_or_zero(f"{stage}_rows").alias("row_count"),
             F.count_if(F.col(f"{stage}_rows") > 0).alias("orders"),
             sum_or_zero(f"{stage}_blanks").alias("null_revenue_rows"),
-            rounded(F.sum(f"{stage}_total")).alias("revenue"),
+            rounded(f"sum({stage}_total)").alias("revenue"),
         )
         summaries.append(summary)
     orders = rows.groupBy("order_id").agg(*per_order)

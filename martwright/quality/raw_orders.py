@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import calendar_date
 from martwright.functions.pricing import gross_amount, net_amount
-from martwright.models.staging import COMPARED_COLUMNS, cleaning_rules, normalize_orders, repairs
+from martwright.models.staging import (
+    COMPARED_COLUMNS,
+    cleaning_rules,
+    is_faulty,
+    normalize_orders,
+    repairs,
+)
 from martwright.operators.joins import join_dimension
 
 # Two amounts agree if they are no more than half a cent apart.
@@ -19,9 +25,8 @@ ON_TIME_DAYS = 1
 
 def offending_rows(raw: DataFrame) -> DataFrame:
     """Rows that break a cleaning rule, whole and unchanged, with an array of ``broken_rules``."""
-    rules = cleaning_rules()
-    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
-    return raw.where(F.greatest(*rules.values())).withColumn("broken_rules", broken)
+    broken = F.array(*(F.when(rule, name) for name, rule in cleaning_rules().items()))
+    return raw.where(is_faulty()).withColumn("broken_rules", F.array_compact(broken))
 
 
 def rule_outcomes(offending: DataFrame) -> DataFrame:
@@ -102,6 +107,25 @@ def daily_load_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(raw: DataFrame) -> DataFrame:
+    """How many orders first arrive after each delay in days, and the share that is in by then.
+
+    This tells how long a month's figures keep moving. An order dated after its load, which only a
+    wrong clock can cause, counts as on time.
+    """
+    delay = F.datediff(calendar_date("loaded_at"), calendar_date("order_date"))
+    delays = (
+        raw.where(F.isnotnull("order_date"))
+        .groupBy("order_id")
+        .agg(F.greatest(F.min(delay), F.lit(0)).alias("delay_days"))
+        .groupBy("delay_days")
+        .agg(F.count("*").alias("orders"))
+    )
+    # The windows span one row per number of days, which the calendar bounds.
+    arrived = F.sum("orders").over(Window.orderBy("delay_days"))
+    return delays.withColumn("arrived_share", arrived / F.sum("orders").over(Window.partitionBy()))
+
+
 def _disagree(stored: str, expected: str) -> Column:
     only_one_known = F.isnull(stored) != F.isnull(expected)
     return only_one_known | (F.abs(F.col(stored) - F.col(expected)) > AMOUNT_TOLERANCE)

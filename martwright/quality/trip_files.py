@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.cleaning import nan_to_null
+from martwright.functions.cleaning import finite_or_null, nan_to_null
 from martwright.functions.dates import month_start
-from martwright.functions.measures import sum_or_zero
+from martwright.functions.measures import rounded_sum, sum_or_zero
 from martwright.operators.medians import exact_medians
 from martwright.storage.scratch import materialize
 
@@ -24,6 +24,15 @@ PROFILED_COLUMNS = (
     "total_amount",
 )
 
+# What a refund has in common with the trip that it reverses.
+_RIDE_IDENTITY = (
+    "vendorid",
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "pulocationid",
+    "dolocationid",
+)
+
 
 def audit_trip_files(trips: DataFrame) -> DataFrame:
     """Per file: undated, out-of-month, repeated, resent and negative records.
@@ -61,6 +70,28 @@ def audit_trip_files(trips: DataFrame) -> DataFrame:
     )
 
 
+def audit_refunds(trips: DataFrame) -> DataFrame:
+    """Per pickup month, how many refunds reverse a recorded trip and how many reverse nothing.
+
+    A refund repeats its trip with a negative total, possibly in a later file, and a charge can be
+    reversed only once. Charges and refunds of a trip are counted against each other, not paired.
+    """
+    total = finite_or_null("total_amount")
+    sides = (
+        trips.where(total != 0)
+        .groupBy(*_RIDE_IDENTITY, F.abs(total).alias("amount"))
+        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("refunds"))
+        .where(F.col("refunds") > 0)
+        .withColumn("unmatched", F.greatest(F.col("refunds") - F.col("charges"), F.lit(0)))
+    )
+    return sides.groupBy(month_start("tpep_pickup_datetime").alias("pickup_month")).agg(
+        F.sum("refunds").alias("refunds"),
+        rounded_sum("refunds * amount").alias("refunded"),
+        F.sum("unmatched").alias("unmatched_refunds"),
+        rounded_sum("unmatched * amount").alias("unmatched_amount"),
+    )
+
+
 def profile_columns(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Per file and numeric column: missing, distinct, zero and negative values, range and median.
 
@@ -80,19 +111,18 @@ def profile_columns(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     counted = long_form.groupBy(*keys, "cell.value", "cell.whole").count().drop("whole")
     histogram = materialize(counted, "value-counts")
 
-    value = F.col("value")
     summary = histogram.groupBy(keys).agg(
-        _rows_where(value.isNull()).alias("missing"),
-        _rows_where(value.isNotNull()).alias("present"),
-        F.count(value).alias("distinct_values"),
-        _rows_where(value == 0).alias("zeros"),
-        _rows_where(value < 0).alias("negatives"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+        _rows_where("value is null").alias("missing"),
+        _rows_where("value is not null").alias("present"),
+        F.count("value").alias("distinct_values"),
+        _rows_where("value = 0").alias("zeros"),
+        _rows_where("value < 0").alias("negatives"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
     medians = exact_medians(histogram, keys, "value", "count")
     return summary.join(medians.withColumnRenamed("median", "median_value"), keys, "left")
 
 
-def _rows_where(condition: Column) -> Column:
-    return sum_or_zero(F.when(condition, F.col("count")))
+def _rows_where(condition: str) -> Column:
+    return sum_or_zero(f"if({condition}, count, 0)")

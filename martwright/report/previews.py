@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import UTC
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from martwright.models.staging import cleaning_rules, with_ride_details
-from martwright.operators.dedup import ascending
+from martwright.models.staging import is_faulty, stage_orders, with_ride_details
 from martwright.schemas import ORDERS, RIDE_DETAILS
 
 PREVIEW_ROWS = 20
@@ -15,20 +17,19 @@ PREVIEW_ROWS = 20
 def cleaning_previews(
     raw: DataFrame, staged: DataFrame, rows: int = PREVIEW_ROWS
 ) -> tuple[DataFrame, DataFrame]:
-    """Up to ``rows`` rows of each layer, the same on every run.
+    """Up to ``rows`` rows of each layer. Reading stops as soon as enough have been found.
 
-    Faulty rows come first in the raw preview, and the same orders come first in the staged one,
-    so that the reader can see the repairs.
+    The raw preview prefers faulty rows, and the staged one begins with what became of them, so
+    that the reader can see the repairs.
     """
-    faulty = F.greatest(*cleaning_rules().values())
-    worst_first = with_ride_details(raw).orderBy(faulty.desc(), *ascending(raw.columns))
-    before = worst_first.limit(rows).select(raw.columns)
+    orders = with_ride_details(raw)
+    before = orders.where(is_faulty()).take(rows)
+    if len(before) < rows:
+        before += orders.where(~is_faulty()).take(rows - len(before))
+    raw_preview = _like(raw, before)
 
-    shown = F.array_contains(before.agg(F.collect_set("order_id")).scalar(), F.col("order_id"))
-    shown_first = staged.withColumn("shown", shown).orderBy(
-        F.desc("shown"), *ascending(staged.columns)
-    )
-    return before, shown_first.limit(rows).drop("shown")
+    after = dict.fromkeys(stage_orders(raw_preview).collect() + staged.take(rows))
+    return raw_preview, _like(staged, list(after)[:rows])
 
 
 def side_by_side(raw_preview: DataFrame, staged_preview: DataFrame) -> DataFrame:
@@ -39,3 +40,13 @@ def side_by_side(raw_preview: DataFrame, staged_preview: DataFrame) -> DataFrame
     )
     both = before.unionByName(after, allowMissingColumns=True)
     return both.select("layer", *ORDERS.names, *RIDE_DETAILS.names, "pickup_date")
+
+
+def _like(table: DataFrame, rows: list[Row]) -> DataFrame:
+    """Fetched rows as a table again. Going through Arrow avoids starting Python workers."""
+    columns = {name: [row[name] for row in rows] for name in table.columns}
+    for name, kind in table.dtypes:
+        if kind == "timestamp":
+            # Instants are fetched in this machine's zone, which need not be the session's.
+            columns[name] = [moment and moment.astimezone(UTC) for moment in columns[name]]
+    return table.sparkSession.createDataFrame(pa.table(columns), table.schema).coalesce(1)

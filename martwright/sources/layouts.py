@@ -15,6 +15,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[Str
     groups = [[_literal_path(uri) for uri in group] for group in alike]
 
     def stored_schema(path: str) -> StructType:
-        return spark.read.option("ignoreCorruptFiles", False).parquet(path).schema
+        try:
+            return spark.read.option("ignoreCorruptFiles", False).parquet(path).schema
+        except Py4JJavaError as error:
+            raise OSError(f"{path} has no readable Parquet footer") from error
 
     with ThreadPoolExecutor() as pool:
         schemas = [

@@ -113,9 +113,9 @@ def site_weather(payloads: DataFrame, site: str, required: bool = False) -> Data
     """The days of one site. Without a usable response there are none, or an error if required."""
     parsed = parse_payloads(payloads.where(F.col("site") == site))
     if required:
-        response = parsed.select("status").first()
-        if response is None or response.status != USABLE:
-            problem = "absent" if response is None else response.status
+        found = [row.status for row in parsed.select("status").take(2)]
+        if found != [USABLE]:
+            problem = "repeated" if len(found) > 1 else next(iter(found), "absent")
             raise UnusableWeatherError(f"the weather response of site {site!r} is {problem}")
     return daily_weather(parsed).drop("site")
 

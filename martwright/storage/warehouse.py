@@ -26,6 +26,10 @@ from martwright.storage.scratch import scratch_location
 
 _PART = "table_part"
 
+# Every task writes a file into every part that it has rows for. Beyond this many parts, that
+# makes files so small that one more shuffle is the better bargain.
+_FEW_PARTS = 8
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns and no rows."""
@@ -113,13 +117,11 @@ class Change(Snapshot):
         """Replace the parts that ``rows`` fall into and keep all others.
 
         ``part`` is a date or whole number, never null, with a bounded range: a month, a bucket.
-        Rebalancing splits a large part over many tasks and keeps a small one in one file.
         """
         self.create(name, rows.schema)
         self._require_stored_columns(name, rows)
         folder = self._new_folder(name)
-        balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(folder.path)
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder.path)
         for child in folder.children():
             self._tables[name]["parts"][child.removeprefix(f"{_PART}=")] = f"{folder.name}/{child}"
 
@@ -132,8 +134,12 @@ class Change(Snapshot):
         """
         self.create(name, rows.schema)
         touched = sorted(str(row[0]) for row in rows.select(part).distinct().collect())
+        merged = combine(self.read(name, touched).unionByName(rows))
+        if len(touched) > _FEW_PARTS:
+            # Rebalancing gathers a small part in one task and splits a large one over many.
+            merged = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
         if touched:
-            self.replace_parts(name, combine(self.read(name, touched).unionByName(rows)), part)
+            self.replace_parts(name, merged, part)
         return touched
 
     def discard(self) -> None:
@@ -207,18 +213,14 @@ class Warehouse:
         Call this while no writer is at work.
         """
         snapshot = self.snapshot()
-        current = {
-            folder.partition(f"/{_PART}=")[0]
-            for name in snapshot
-            for folder in snapshot.folders(name)
-        }
-        written = (
-            (self.root / name / folder).path
-            for name in self.root.children()
-            for folder in (self.root / name).children()
-            if folder.startswith("rows-")
-        )
-        return [folder for folder in written if folder not in current]
+        current = {folder for name in snapshot for folder in snapshot.folders(name)}
+        return [folder.path for folder in self._stored_folders() if folder.path not in current]
+
+    def _stored_folders(self) -> Iterator[Location]:
+        for table in (self.root / name for name in self.root.children()):
+            for write in (table / name for name in table.children() if name.startswith("rows-")):
+                parts = [write / name for name in write.children() if name.startswith(_PART)]
+                yield from parts or [write]
 
     def _latest_version(self) -> int:
         version = self._version

@@ -23,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys, which only feeds a metric, costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,7 +32,12 @@ def read_landing(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``folder``."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    options = {
+        "recursiveFileLookup": True,
+        "maxFilesPerTrigger": files_per_batch,
+        # By default Spark skips a file that was modified a week before the newest one.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -67,6 +74,9 @@ def start_updates(
     it works off what has landed and ends.
     """
     progress_note = f"last_batch_of_{name}"
+    checkpoint = warehouse.root / "_checkpoints" / name
+    if progress_note in warehouse.snapshot().notes and not checkpoint.exists():
+        raise RuntimeError(f"{name} cannot be continued without its checkpoint {checkpoint.path}")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         applied = warehouse.snapshot().notes.get(progress_note, -1)
@@ -84,7 +94,7 @@ def start_updates(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (warehouse.root / "_checkpoints" / name).path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(commit)
     )

@@ -7,18 +7,18 @@ rounded form, so that batch boundaries cannot move a cent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import hour_start, month_start
 from martwright.functions.measures import (
     DISTANCE_PLACES,
-    MONEY_PLACES,
-    exact,
+    exact_sum,
     rounded,
     rounded_quotient,
     sum_or_zero,
+    value_count,
 )
 from martwright.models.staging import COMPARED_COLUMNS, cleaning_rules, repair_orders
 from martwright.operators.joins import join_dimension
@@ -49,39 +49,25 @@ def start_monthly_kpis(
     within a month. Each row is spread into these three sightings, and one state store lets the
     first of each through. From there on every KPI is a plain sum.
     """
-    month = month_start("order_date").alias("order_month")
-    nothing = F.lit(None)
     sightings = repair_orders(raw_orders).select(
-        month,
-        F.stack(
-            F.lit(3),
-            *(F.struct(*COMPARED_COLUMNS), nothing, nothing),
-            *(nothing, F.col("order_id"), nothing),
-            *(nothing, nothing, F.col("customer_id")),
-        ).alias("row", "order", "customer"),
+        month_start("order_date").alias("order_month"),
+        F.expr(
+            f"""stack(3,
+                struct({", ".join(COMPARED_COLUMNS)}), null, null,
+                null, order_id, null,
+                null, null, customer_id
+            ) as (staged_row, seen_order, seen_customer)"""
+        ),
     )
 
-    def increments(batch: DataFrame, dimension: DataFrame) -> DataFrame:
-        # Only staged rows have a customer_id here, so only they fan out in the join.
-        flat = batch.select("order_month", "order", "customer", "row.*")
-        return join_dimension(flat, dimension.select("customer_id"), "customer_id").select(
-            "order_month",
-            _is_present("order").alias("orders"),
-            _is_present("customer").alias("active_customers"),
-            exact("net_revenue").alias("revenue_total"),
-            _is_present(exact("net_revenue")).alias("revenue_values"),
-            exact("trip_distance").alias("distance_total"),
-            _is_present(exact("trip_distance")).alias("distance_values"),
-        )
-
     def add_batch(change: Change, batch: DataFrame) -> None:
         with computed_once(batch):
-            added = increments(batch, customers)
+            added = _kpi_increments(batch, customers)
             so_far = change.read("mart_kpis").select(added.columns)
             change.replace("mart_kpis", _kpi_totals(added.unionByName(so_far)))
 
-    no_sightings = empty_table(warehouse.spark, sightings.schema)
-    warehouse.create("mart_kpis", _kpi_totals(increments(no_sightings, customers.limit(0))).schema)
+    nothing = _kpi_increments(empty_table(warehouse.spark, sightings.schema), customers.limit(0))
+    warehouse.create("mart_kpis", _kpi_totals(nothing).schema)
     return start_updates(first_arrivals(sightings), warehouse, "mart_kpis", add_batch, interval)
 
 
@@ -127,42 +113,59 @@ def start_zone_demand(
 
     The table is the only state, and a batch rewrites just the months in which it has trips.
     """
-    increments = trips.where(F.isnotnull("tpep_pickup_datetime")).select(
-        hour_start("tpep_pickup_datetime").alias("hour_start"),
-        zone_or_unknown("pulocationid").alias("pu_location_id"),
-        F.lit(1).alias("rides"),
-        exact(amount_or_zero("total_amount")).alias("revenue_total"),
-    )
 
     def add_batch(change: Change, batch: DataFrame) -> None:
-        with computed_once(_hourly_totals(batch)) as hours:
+        with computed_once(_hourly_totals(_hourly_increments(batch))) as hours:
             change.merge("hourly_zone_demand", hours, month_start("hour_start"), _hourly_totals)
 
-    warehouse.create("hourly_zone_demand", _hourly_totals(increments).schema)
-    return start_updates(increments, warehouse, "hourly_zone_demand", add_batch, interval)
-
-
-def _is_present(value: Column | str) -> Column:
-    return F.isnotnull(value).cast("long")
+    # Columns are not pruned across the edge of a batch, so they are chosen here.
+    dated = trips.where(F.isnotnull("tpep_pickup_datetime")).select(
+        hour_start("tpep_pickup_datetime").alias("hour_start"),
+        zone_or_unknown("pulocationid").alias("pu_location_id"),
+        amount_or_zero("total_amount").alias("amount"),
+    )
+    warehouse.create("hourly_zone_demand", _hourly_totals(_hourly_increments(dated)).schema)
+    return start_updates(dated, warehouse, "hourly_zone_demand", add_batch, interval)
+
+
+def _kpi_increments(sightings: DataFrame, customers: DataFrame) -> DataFrame:
+    # Only staged rows have a customer_id here, so only they fan out in the join.
+    flat = sightings.select("order_month", "seen_order", "seen_customer", "staged_row.*")
+    return (
+        join_dimension(flat, customers.select("customer_id"), "customer_id")
+        .groupBy("order_month")
+        .agg(
+            F.count("seen_order").alias("orders"),
+            F.count("seen_customer").alias("active_customers"),
+            exact_sum("net_revenue").alias("revenue_total"),
+            value_count("net_revenue").alias("revenue_values"),
+            exact_sum("trip_distance").alias("distance_total"),
+            value_count("trip_distance").alias("distance_values"),
+        )
+    )
 
 
 def _kpi_totals(increments: DataFrame) -> DataFrame:
-    def mean(measure: str, places: int) -> Column:
-        return rounded_quotient(F.sum(f"{measure}_total"), F.sum(f"{measure}_values"), places)
-
+    mean_distance = rounded_quotient("sum(distance_total)", "sum(distance_values)", DISTANCE_PLACES)
     return increments.groupBy("order_month").agg(
         F.sum("orders").alias("orders"),
         F.sum("active_customers").alias("active_customers"),
-        rounded(F.sum("revenue_total")).alias("revenue"),
-        mean("revenue", MONEY_PLACES).alias("avg_order_value"),
-        mean("distance", DISTANCE_PLACES).alias("avg_trip_distance"),
+        rounded("sum(revenue_total)").alias("revenue"),
+        rounded_quotient("sum(revenue_total)", "sum(revenue_values)").alias("avg_order_value"),
+        mean_distance.alias("avg_trip_distance"),
         *(F.sum(name).alias(name) for name in KPI_ACCUMULATORS),
     )
 
 
+def _hourly_increments(dated_trips: DataFrame) -> DataFrame:
+    return dated_trips.groupBy("hour_start", "pu_location_id").agg(
+        F.count("*").alias("rides"), exact_sum("amount").alias("revenue_total")
+    )
+
+
 def _hourly_totals(increments: DataFrame) -> DataFrame:
     return increments.groupBy("hour_start", "pu_location_id").agg(
         F.sum("rides").alias("rides"),
-        rounded(F.sum("revenue_total")).alias("revenue"),
+        rounded("sum(revenue_total)").alias("revenue"),
         F.sum("revenue_total").alias("revenue_total"),
     )
