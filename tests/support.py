@@ -2,14 +2,18 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from martwright.storage.files import Location
+
 NAN = float("nan")
 
 _DUCKDB_TYPES = {
@@ -92,7 +96,7 @@ def arrow_table(rows, schema):
 
 def frame(spark, rows, schema):
     """A DataFrame of dictionaries, built without Python workers."""
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def write_parquet(path, rows, schema, **options):
@@ -117,6 +121,34 @@ def final_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stopped_before_commit():
+    """The block must fail at its first commit, with its rows written but not yet published."""
+    with _stopped_at_commit(publish=False):
+        yield
+
+
+@contextmanager
+def stopped_after_commit():
+    """The block must fail just after its first commit has been published."""
+    with _stopped_at_commit(publish=True):
+        yield
+
+
+@contextmanager
+def _stopped_at_commit(publish):
+    rename = Location.rename
+
+    def stop(draft, manifest):
+        if publish:
+            rename(draft, manifest)
+        raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        patch.setattr(Location, "rename", stop)
+        yield
+
+
 def duckdb_over(data_dir):
     """A connection with each table of the data folder as a view."""
     connection = duckdb.connect()
