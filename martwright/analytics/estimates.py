@@ -38,9 +38,8 @@ def daily_sketches(orders: DataFrame) -> DataFrame:
 
 def period_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers per day, month and year, from the daily sketches alone."""
-    starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")}
-    columns = [start.alias(grain) for grain, start in starts.items()]
-    periods = sketches.unpivot(["order_sketch", "customer_sketch"], columns, "grain", "period_start")
+    starts = ["day", *(F.trunc("day", grain).alias(grain) for grain in ("month", "year"))]
+    periods = sketches.unpivot(["order_sketch", "customer_sketch"], starts, "grain", "period_start")
 
     def estimate(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch))

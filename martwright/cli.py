@@ -124,6 +124,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     start(arrivals, warehouse=warehouse, interval=options.interval).awaitTermination()
 
 
+def superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no current table uses, for a retention job to expire."""
+    for folder in Warehouse(spark, options.warehouse).superseded_folders():
+        print(folder)
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run one job on the input tables of a data folder."""
     job = find_jobs()[options.job]
@@ -154,6 +160,7 @@ def build_parser() -> ArgumentParser:
     option("--fallback", help="if the load fails, use 'generated' data or this retail data folder")
     command(resume)
     command(report)
+    command(superseded)
     option = command(sql)
     option("statement")
     option("--output", help="write the result to this new Parquet folder")

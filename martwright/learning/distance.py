@@ -60,7 +60,8 @@ def predict_distance(rides: DataFrame, model: DataFrame) -> DataFrame:
         scored = join_dimension(scored, lookup, list(keys))
         estimates.append(estimate)
     overall = model.where(F.col("lookup") == "").agg(F.max("median")).scalar()
-    return scored.select(*rides.columns, F.coalesce(*estimates, overall).alias("predicted_distance"))
+    best_estimate = F.coalesce(*estimates, overall)
+    return scored.select(*rides.columns, best_estimate.alias("predicted_distance"))
 
 
 def impute_and_test(staged: DataFrame, cutoff: date) -> DataFrame:

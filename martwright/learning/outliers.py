@@ -122,9 +122,9 @@ def _describe(histogram: DataFrame, passes: int) -> DataFrame:
     def weighted_mean(value: Column) -> Column:
         return F.sum(value * weight) / F.sum(weight)
 
-    means = materialize(histogram.groupBy(_ZONE).agg(weighted_mean(distance).alias("mean")), "means")
+    means = histogram.groupBy(_ZONE).agg(weighted_mean(distance).alias("mean"))
     summary = (
-        join_dimension(histogram, means, _ZONE, "inner")
+        join_dimension(histogram, materialize(means, "zone-means"), _ZONE, "inner")
         .groupBy(_ZONE, "mean")
         .agg(
             F.sum(weight).alias("kept"),

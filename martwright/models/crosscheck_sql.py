@@ -82,7 +82,9 @@ facts as (select *, {ORDER_MONTH} from staged left join retail_customers using (
 """
 
 WEATHER = f"""
-weather as (select pickup_date, {known_sql("temp_c_mean", "precip_mm", "snow_mm")} from ride_weather)
+weather as (
+    select pickup_date, {known_sql("temp_c_mean", "precip_mm", "snow_mm")} from ride_weather
+)
 """
 
 STAGE_ORDERS = f"with {STAGED_RIDES} select * from staged"

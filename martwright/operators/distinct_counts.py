@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
 
-_WORD_BITS = 6
-
 
 def cube_distinct_counts(
     rows: DataFrame, dimensions: Sequence[str], counted: Mapping[str, str]
@@ -22,8 +20,7 @@ def cube_distinct_counts(
     64-bit words per finest cell. Words merge by OR, so only they are copied into the subtotals.
     """
     ids = _long_form(rows, dimensions, counted)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("id").bitwiseAND(63).cast("int"))
-    word = F.shiftright("id", _WORD_BITS).alias("word")
+    word, bit = F.expr("id >> 6 as word"), F.expr("1L << int(id & 63)")
     cells = ids.groupBy(*dimensions, "measure", word).agg(F.bit_or(bit).alias("bits"))
 
     subsets = [

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sampling import ROW_KEY, draw, identify_rows
+from martwright.operators.numbering import Numbered
+from martwright.operators.sampling import ROW_KEY, draw, identify_by_number, identify_rows
 from martwright.storage.scratch import materialize
 
 
@@ -33,31 +34,33 @@ class Overwrite:
 
 
 def inject_faults(
-    table: DataFrame,
-    duplicates: Duplicates,
-    overwrites: Sequence[Overwrite],
-    unique_key: str | None = None,
+    table: DataFrame | Numbered, duplicates: Duplicates, overwrites: Sequence[Overwrite]
 ) -> DataFrame:
     """Add the duplicates, then apply each overwrite to originals and copies alike.
 
     Every draw is uniform and takes exactly its number of rows, or all if there are fewer. Equal
-    rows are separate candidates. Naming a ``unique_key`` saves the shuffle that tells them apart.
+    rows are separate candidates. Rows numbered from 1 need no shuffle to tell them apart.
     """
-    if unique_key is None:
-        keyed = materialize(identify_rows(table), "identified")
+    if isinstance(table, Numbered):
+        rows, keys = identify_by_number(table)
+        total = table.total
     else:
-        keyed = table.withColumn(ROW_KEY, F.xxhash64(unique_key))
-    total = keyed.count()
+        rows = materialize(identify_rows(table), "identified")
+        keys, total = rows.select(ROW_KEY), rows.count()
 
-    copies = keyed.where(draw(keyed, duplicates.rows, total, duplicates.seed)).withColumns(
-        {ROW_KEY: F.xxhash64(ROW_KEY, F.lit("copy")), duplicates.flag: F.lit(True)}
-    )
-    candidates = keyed.withColumn(duplicates.flag, F.lit(False)).unionByName(copies)
+    repeated = draw(keys, duplicates.rows, total, duplicates.seed)
+    rows, keys = (_with_copies(frame, repeated, duplicates.flag) for frame in (rows, keys))
     total += min(duplicates.rows, total)
 
-    damaged = candidates
     for fault in overwrites:
-        hit = draw(candidates, fault.rows, total, fault.seed)
+        hit = draw(keys, fault.rows, total, fault.seed)
         value = F.when(hit, F.lit(fault.value)).otherwise(F.col(fault.column))
-        damaged = damaged.withColumns({fault.column: value, fault.flag: hit})
-    return damaged.drop(ROW_KEY)
+        rows = rows.withColumns({fault.column: value, fault.flag: hit})
+    return rows.drop(ROW_KEY)
+
+
+def _with_copies(rows: DataFrame, repeated: Column, flag: str) -> DataFrame:
+    """Follow each repeated row with a copy that has a key of its own, in a single scan."""
+    flagged = rows.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
+    key = F.when(F.col(flag), F.xxhash64(ROW_KEY, F.lit("copy"))).otherwise(F.col(ROW_KEY))
+    return flagged.where(~F.col(flag) | repeated).withColumn(ROW_KEY, key)

@@ -7,34 +7,70 @@ ever comes together in one place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
 
 BLOCK = "_block"
 POSITION = "_position"
 
+_MOST_NUMBERS_PER_TASK = 10_000_000
+
 # Room for the summaries of a few million files; more than that are joined by a shuffle.
 _BROADCAST_SUMMARY_BYTES = 512 * 2**20
 
 
-def number_by_position(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+class Numbered(NamedTuple):
+    """Rows whose first column holds ``total`` consecutive numbers."""
+
+    rows: DataFrame
+    total: int
+
+    @property
+    def id_column(self) -> str:
+        return self.rows.columns[0]
+
+
+def counting_numbers(spark: SparkSession, total: int) -> DataFrame:
+    """The column ``id`` from 1 to ``total``, in as many tasks as that takes."""
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / _MOST_NUMBERS_PER_TASK))
+    return spark.range(1, total + 1, numPartitions=tasks)
+
+
+def number_by_position(rows: DataFrame, name: str, first: int = 1) -> Numbered:
     """Number rows that know their ``BLOCK`` and their consecutive ``POSITION`` in it.
 
-    The rows are not shuffled. The number becomes the first column, in place of those two.
+    The rows are not shuffled. The number takes the place of those two columns.
     """
-    placed = _with_earlier_blocks(rows, {"_rows_before": F.count("*")})
-    return placed.select(_row_number(first).alias(name), *_own_columns(rows))
+    placed, totals = _with_earlier_blocks(rows, {"_rows": F.count("*")})
+    own_columns = [column for column in rows.columns if column not in (BLOCK, POSITION)]
+    return Numbered(placed.select(_row_number(first).alias(name), *own_columns), totals["_rows"])
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
     """Put each row's position in the given order, from 1, in a new first column."""
-    return number_by_position(_sorted_blocks(rows, order_by), name)
+    return number_by_position(_sorted_blocks(rows, order_by), name).rows
+
+
+def close_gaps(rows: DataFrame, name: str, largest: int) -> Numbered:
+    """Renumber from 1, in the same order, rows with distinct numbers from 1 to ``largest``.
+
+    The known range gives even blocks, so unlike ``number_rows`` this reads the rows only once.
+    """
+    span = math.ceil(largest / shuffle_partitions(rows.sparkSession))
+    blocks = _task_per_block(rows.withColumn(BLOCK, F.expr(f"int(({name} - 1) div {span})")))
+    position = F.row_number().over(Window.partitionBy(BLOCK).orderBy(name))
+    placed = materialize(blocks.withColumn(POSITION, position).drop(name), "renumbered")
+    return number_by_position(placed, name)
 
 
 def running_total(rows: DataFrame, order_by: Sequence[Column], amount: str) -> DataFrame:
@@ -42,18 +78,19 @@ def running_total(rows: DataFrame, order_by: Sequence[Column], amount: str) -> D
 
     ``amount`` is a whole or decimal number and never null; a row's total includes its own amount.
     """
-    blocks = _sorted_blocks(rows, order_by)
-    totals = {"_rows_before": F.count("*"), "_amount_before": F.sum(amount)}
+    placed, totals = _with_earlier_blocks(
+        _sorted_blocks(rows, order_by), {"_rows": F.count("*"), "_amount": F.sum(amount)}
+    )
     so_far = (
         Window.partitionBy(BLOCK)
         .orderBy(POSITION)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return _with_earlier_blocks(blocks, totals).select(
+    return _task_per_block(placed).select(
         *rows.columns,
         _row_number(1).alias("row_number"),
         (F.col("_amount_before") + F.sum(amount).over(so_far)).alias("running_total"),
-        blocks.agg(F.sum(amount)).scalar().alias("grand_total"),
+        F.lit(totals["_amount"]).alias("grand_total"),
     )
 
 
@@ -70,24 +107,27 @@ def _sorted_blocks(rows: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     return materialize(ranged.withColumns(places), "sorted")
 
 
-def _with_earlier_blocks(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
-    """Give each row its block's first position and, per aggregate, the sum over earlier blocks."""
-    measures = [total.alias(name) for name, total in totals.items()]
+def _task_per_block(rows: DataFrame) -> DataFrame:
+    """The shuffle for a window over blocks. Hashing would put several blocks into some tasks."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), BLOCK)
+
+
+def _with_earlier_blocks(
+    rows: DataFrame, sums: dict[str, Column]
+) -> tuple[DataFrame, dict[str, int | Decimal]]:
+    """Add each sum over earlier blocks as ``<name>_before``, and return the sums over all."""
+    measures = [measure.alias(name) for name, measure in sums.items()]
     per_block = rows.groupBy(BLOCK).agg(F.min(POSITION).alias("_block_start"), *measures)
-    summaries = per_block.toArrow().sort_by(BLOCK)
-    for name in totals:
-        own = summaries[name]
-        earlier = list(accumulate(own.to_pylist(), initial=0))[:-1]
-        summaries = summaries.drop_columns(name).append_column(name, pa.array(earlier, own.type))
+    summaries, totals = per_block.toArrow().sort_by(BLOCK), {}
+    for name in sums:
+        *earlier, totals[name] = accumulate(summaries[name].to_pylist(), initial=0)
+        before = pa.array(earlier, summaries[name].type)
+        summaries = summaries.drop_columns(name).append_column(f"{name}_before", before)
     offsets = rows.sparkSession.createDataFrame(summaries)
     if summaries.nbytes <= _BROADCAST_SUMMARY_BYTES:
         offsets = F.broadcast(offsets)
-    return rows.join(offsets, BLOCK)
+    return rows.join(offsets, BLOCK), totals
 
 
 def _row_number(first: int) -> Column:
     return F.col("_rows_before") + F.col(POSITION) - F.col("_block_start") + first
-
-
-def _own_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in (BLOCK, POSITION)]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.numbering import Numbered, close_gaps, counting_numbers
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
 
@@ -37,8 +38,6 @@ def nested_samples(
     rows: DataFrame, caps: Sequence[int], seed: int = DEFAULT_SEED
 ) -> dict[int, DataFrame]:
     """A sample for each cap from one pass over the rows; each contains the smaller ones."""
-    if min(caps) < 0:
-        raise ValueError(f"a sample cannot have {min(caps)} rows")
     total = rows.count()
     samples = dict.fromkeys(caps, rows)
     binding = [cap for cap in caps if cap < total]
@@ -50,6 +49,25 @@ def nested_samples(
     return samples
 
 
+def sample_numbered(table: Numbered, cap: int, seed: int = DEFAULT_SEED) -> Numbered:
+    """At most ``cap`` of rows that are numbered from 1, numbered from 1 again.
+
+    The draw needs only the numbers, so the table is scanned once and only the sample is shuffled.
+    """
+    if table.total <= cap:
+        return table
+    keyed, keys = identify_by_number(table)
+    sample = keyed.where(draw(keys, cap, table.total, seed)).drop(ROW_KEY)
+    return close_gaps(sample, table.id_column, table.total)
+
+
+def identify_by_number(table: Numbered) -> tuple[DataFrame, DataFrame]:
+    """Rows numbered from 1 with their ``ROW_KEY``, and the same keys made without reading them."""
+    numbers = counting_numbers(table.rows.sparkSession, table.total)
+    keyed = table.rows.withColumn(ROW_KEY, F.xxhash64(table.id_column))
+    return keyed, numbers.select(F.xxhash64("id").alias(ROW_KEY))
+
+
 def identify_rows(rows: DataFrame) -> DataFrame:
     """Add ``ROW_KEY`` to a table without a key: a hash of the row and of which copy it is."""
     columns = rows.columns
@@ -83,6 +101,8 @@ def _ticket(seed: int) -> Column:
 
 def _ticket_ceiling(size: int, total: int) -> int:
     """A ticket above the ``size``-th smallest, with a margin of eight standard deviations."""
+    if size < 0:
+        raise ValueError(f"a sample cannot have {size} rows")
     generous = math.ceil(size + 8 * math.sqrt(size) + 40)
     return min(_LARGEST_TICKET, _LARGEST_TICKET * generous // total)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.numbering import Numbered
 from martwright.sources import synthetic
 from martwright.sources.conform import ingest_trips
 from martwright.sources.tables import read_table
@@ -70,5 +71,5 @@ def generated_feed(
     """A generated retail business, the source of last resort."""
     rows = synthetic.generate_orders(spark, orders, customers)
     if faults:
-        rows = synthetic.add_retail_faults(rows, "order_id").select(rows.columns)
+        rows = synthetic.add_retail_faults(Numbered(rows, orders)).select(rows.columns)
     return Feed(RETAIL_DATASET, rows, synthetic.generate_customers(spark, customers))

@@ -58,9 +58,9 @@ def load_new_deliveries(warehouse: Warehouse, landing: str) -> list[str]:
     trips = read_trip_files(warehouse.spark, paths, with_positions=True)
     with warehouse.change() as change:
         first_id = change.notes.get("next_order_id", 1)
-        numbered = number_by_position(trips, "order_id", first_id)
+        numbered, total = number_by_position(trips, "order_id", first_id)
         change.append("raw_orders", trips_to_orders(numbered, keep=["source_month"]))
-        change.notes.update(loaded_deliveries=loaded + new, next_order_id=first_id + trips.count())
+        change.notes.update(loaded_deliveries=loaded + new, next_order_id=first_id + total)
     return new
 
 
@@ -100,6 +100,8 @@ def refresh_months(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Add raw orders, rebuilding only their months of ``stg_orders`` and ``mart_kpis``.
 
     Equal rows share a date, so a repeat from an earlier load is always in a rebuilt month.
+    Customers are not joined, so the mart has no fan-out.
+
     Returns the new mart with each month's ``revenue_before`` and whether it was ``refreshed``.
     """
     month = month_start("order_date")

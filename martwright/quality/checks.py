@@ -32,15 +32,18 @@ def quality_report(raw: DataFrame, staged: DataFrame) -> DataFrame:
     measured all the same, since they exist to catch staging that is not correct.
     """
     rules = cleaning_rules()
+    watched = {name: F.count_if(rules[name]) for name in STAGING_CHECKS.values()}
 
     def violations(layer: str) -> list[Column]:
-        return [F.count_if(rules[rule]).alias(f"{layer}_{rule}") for rule in STAGING_CHECKS.values()]
+        return [count.alias(f"{layer}_{name}") for name, count in watched.items()]
 
     def check(test: str, value: str, before: str) -> Column:
         counts = F.max(value).alias("value"), F.max(before).alias("before_cleaning")
         return F.struct(F.lit(test).alias("test"), *counts)
 
-    before = with_ride_details(raw).agg(surplus_rows("order_id").alias("surplus"), *violations("raw"))
+    surplus = surplus_rows("order_id").alias("surplus")
+    before = with_ride_details(raw).agg(surplus, *violations("raw"))
+    # Each layer gives one row with columns of its own; taking maxima makes them one row.
     both = before.unionByName(staged.agg(*violations("staged")), allowMissingColumns=True)
     checks = F.array(
         check(DUPLICATES_CHECK, "surplus", "surplus"),

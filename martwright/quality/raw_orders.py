@@ -13,6 +13,7 @@ from martwright.models.staging import (
     is_faulty,
     normalize_orders,
     repairs,
+    with_ride_details,
 )
 from martwright.operators.joins import join_dimension
 
@@ -26,7 +27,8 @@ ON_TIME_DAYS = 1
 def offending_rows(raw: DataFrame) -> DataFrame:
     """Rows that break a cleaning rule, whole and unchanged, with an array of ``broken_rules``."""
     broken = F.array(*(F.when(rule, name) for name, rule in cleaning_rules().items()))
-    return raw.where(is_faulty()).withColumn("broken_rules", F.array_compact(broken))
+    faulty = with_ride_details(raw).where(is_faulty())
+    return faulty.select(*raw.columns, F.array_compact(broken).alias("broken_rules"))
 
 
 def rule_outcomes(offending: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def daily_load_quality(raw: DataFrame) -> DataFrame:
         "late_rows": F.count_if(delay > ON_TIME_DAYS),
         "max_delay_days": F.max(delay),
     }
-    loads = raw.groupBy(load_date.alias("load_date")).agg(
+    loads = with_ride_details(raw).groupBy(load_date.alias("load_date")).agg(
         F.count("*").alias("raw_rows"), *(count.alias(name) for name, count in faults.items())
     )
     first_loads = raw.groupBy("order_id").agg(F.min(load_date).alias("load_date"))

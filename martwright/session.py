@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -15,6 +16,11 @@ DEFAULT_SETTINGS = {
     # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide skew from
     # adaptive execution. This keeps the true size of blocks far above the median.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A build runs many short stages, so their fixed costs matter: recording the call site of each
+    # column, a class loader for each session, and compiling the same generated code again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -29,3 +35,10 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run a Spark action on each item at once; a failure is raised only after all have ended."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

@@ -12,8 +12,8 @@ from martwright.functions.cleaning import label_codes, nan_to_null
 from martwright.functions.dates import calendar_date
 from martwright.operators.dedup import ascending
 from martwright.operators.faults import Duplicates, Overwrite, inject_faults
-from martwright.operators.numbering import number_by_position, number_rows
-from martwright.operators.sampling import sample_at_most
+from martwright.operators.numbering import Numbered, number_by_position, number_rows
+from martwright.operators.sampling import sample_numbered
 from martwright.sources.trips import OPTIONAL_COLUMNS, read_trip_files
 
 # Payment codes of the meters, and the label of every other code.
@@ -37,6 +37,9 @@ DEMO_OVERWRITES = (
 )
 DEMO_OVERWRITE_ABOVE_ROWS = 200
 
+_FEWEST_TRIPS_PER_TASK = 40_000
+_MOST_TRIPS_PER_TASK = 2_000_000
+
 
 def zone_or_unknown(name: str) -> Column:
     """A trip's zone, with a missing one as ``UNKNOWN_ZONE``."""
@@ -87,7 +90,8 @@ def read_trips_for_orders(
     spark: SparkSession, paths: Sequence[str], with_positions: bool = False
 ) -> DataFrame:
     """Read trip files as published; orders need no ``source_month``, so it may be absent."""
-    return read_trip_files(spark, paths, (*OPTIONAL_COLUMNS, "source_month"), with_positions)
+    unneeded = (*OPTIONAL_COLUMNS, "source_month")
+    return read_trip_files(spark, paths, unneeded, with_positions).drop(*unneeded)
 
 
 def ingest_trips(
@@ -95,17 +99,18 @@ def ingest_trips(
 ) -> tuple[DataFrame, DataFrame]:
     """Raw orders and raw customers from the same trips; order ids run from 1 without gaps.
 
-    Without ``row_cap`` every trip is loaded and none is shuffled. ``faults`` damages the orders
-    as ``add_demo_faults`` describes.
+    Trips are numbered by their place in the files, which needs no shuffle. ``row_cap`` loads a
+    uniform sample, the same for the same files, and ``faults`` applies ``add_demo_faults``.
     """
-    if row_cap is None:
-        trips = read_trips_for_orders(spark, paths, with_positions=True)
-        numbered = number_by_position(trips, "order_id")
-    else:
-        trips = sample_at_most(read_trips_for_orders(spark, paths), row_cap)
-        numbered = number_in_pickup_order(trips)
-    orders = trips_to_orders(numbered)
-    return add_demo_faults(orders) if faults else orders, trips_to_customers(trips)
+    trips = read_trips_for_orders(spark, paths, with_positions=True)
+    numbered = number_by_position(trips, "order_id")
+    if row_cap is not None:
+        numbered = sample_numbered(numbered, row_cap)
+        trips = numbered.rows
+    orders = trips_to_orders(_spread_few_files(numbered))
+    if faults:
+        orders = add_demo_faults(Numbered(orders, numbered.total))
+    return orders, trips_to_customers(trips)
 
 
 def number_in_pickup_order(trips: DataFrame) -> DataFrame:
@@ -114,13 +119,26 @@ def number_in_pickup_order(trips: DataFrame) -> DataFrame:
     return number_rows(trips, ascending(["tpep_pickup_datetime", *details]), "order_id")
 
 
-def add_demo_faults(orders: DataFrame) -> DataFrame:
+def add_demo_faults(orders: Numbered) -> DataFrame:
     """Repeat some orders, then blank revenues and break distances; small loads get less damage."""
-    total = orders.count()
-    copies = min(DEMO_DUPLICATES.rows, total // DEMO_ORDERS_PER_DUPLICATE)
-    overwrites = DEMO_OVERWRITES if total + copies > DEMO_OVERWRITE_ABOVE_ROWS else ()
+    copies = min(DEMO_DUPLICATES.rows, orders.total // DEMO_ORDERS_PER_DUPLICATE)
+    overwrites = DEMO_OVERWRITES if orders.total + copies > DEMO_OVERWRITE_ABOVE_ROWS else ()
     duplicates = Duplicates(copies, DEMO_DUPLICATES.seed)
-    return inject_faults(orders, duplicates, overwrites, "order_id").select(orders.columns)
+    return inject_faults(orders, duplicates, overwrites).select(orders.rows.columns)
+
+
+def _spread_few_files(trips: Numbered) -> DataFrame:
+    """Repartition a load that is too small to reach every core by itself.
+
+    Published files often have a single row group, so each is one task. As nothing later in the
+    build shuffles these orders, every layer would inherit that.
+    """
+    cores = trips.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, trips.total // _FEWEST_TRIPS_PER_TASK)
+    is_small = trips.total <= cores * _MOST_TRIPS_PER_TASK
+    if is_small and len(trips.rows.inputFiles()) < tasks:
+        return trips.rows.repartition(tasks, trips.id_column)
+    return trips.rows
 
 
 def _vendor() -> Column:

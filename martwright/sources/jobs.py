@@ -121,4 +121,5 @@ def _describe_raw_layer(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(F.isnull("signup_date")).alias("unmatched_orders"),
     )
     first, *others = totals.columns
-    return totals.select(first, customers.agg(F.count("*")).scalar().alias("raw_customers"), *others)
+    customer_rows = customers.agg(F.count("*")).scalar().alias("raw_customers")
+    return totals.select(first, customer_rows, *others)

@@ -9,23 +9,25 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.session import side_by_side
+
 # Up to this many files, Spark opens each footer. More are first grouped by the executors.
 FEW_FILES = 32
 
 
-def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[StructType, list[str]]]:
+def files_by_layout(
+    spark: SparkSession, paths: Sequence[str]
+) -> list[tuple[StructType, list[str]]]:
     """Each schema found among the Parquet files under ``paths``, with the files that have it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     uris = sorted(listing.inputFiles())
@@ -40,32 +42,32 @@ def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[tuple[Str
         except Py4JJavaError as error:
             raise OSError(f"{path} has no readable Parquet footer") from error
 
-    with ThreadPoolExecutor() as pool:
-        schemas = [
-            pool.submit(inheritable_thread_target(spark)(stored_schema), files[0])
-            for files in groups
-        ]
+    schemas = side_by_side(spark, stored_schema, (files[0] for files in groups))
     layouts: dict[str, tuple[StructType, list[str]]] = {}
-    for found, files in zip(schemas, groups):
-        schema = found.result()
+    for schema, files in zip(schemas, groups):
         layouts.setdefault(schema.simpleString(), (schema, []))[1].extend(files)
     return list(layouts.values())
 
 
 def _group_by_footer(spark: SparkSession, uris: list[str]) -> list[list[str]]:
+    """A file that Arrow cannot reach or read gets a group of its own, which leaves it to Spark."""
+
+    def layout_of(uri: str) -> str:
+        try:
+            file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+            schema = pq.read_schema(path, filesystem=file_system)
+        except (OSError, pa.ArrowException):
+            return uri
+        return schema.to_string(show_schema_metadata=False)
+
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = []
-            for uri in batch["uri"].to_pylist():
-                file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-                schema = pq.read_schema(path, filesystem=file_system)
-                layouts.append(schema.to_string(show_schema_metadata=False))
+            layouts = [layout_of(uri) for uri in batch["uri"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    files = spark.createDataFrame(pa.table({"uri": uris}))
-    footers = files.repartition(min(len(uris), spark.sparkContext.defaultParallelism)).mapInArrow(
-        read_footers, "uri string, layout string"
-    )
+    tasks = min(len(uris), spark.sparkContext.defaultParallelism)
+    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(tasks)
+    footers = files.mapInArrow(read_footers, "uri string, layout string")
     groups = defaultdict(list)
     for uri, layout in sorted(footers.select("uri", F.md5("layout")).collect()):
         groups[layout].append(uri)

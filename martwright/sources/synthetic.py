@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 from functools import partial
 
@@ -18,6 +17,7 @@ from martwright.functions.draws import (
 )
 from martwright.functions.pricing import gross_amount, net_amount, to_cents
 from martwright.operators.faults import Duplicates, Overwrite, inject_faults
+from martwright.operators.numbering import Numbered, counting_numbers
 from martwright.operators.sampling import DEFAULT_SEED
 from martwright.schemas import ORDERS
 
@@ -45,15 +45,13 @@ RETAIL_OVERWRITES = (
     Overwrite("quantity", -1, rows=40, seed=9, flag="quantity_broken"),
 )
 
-_MOST_ROWS_PER_TASK = 5_000_000
-
 
 def generate_customers(
     spark: SparkSession, customers: int = DEFAULT_CUSTOMERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Customers with ids from 1 and independently drawn attributes."""
     draw = partial(unit_draw, "id", seed)
-    return _ids(spark, customers).select(
+    return counting_numbers(spark, customers).select(
         F.col("id").alias("customer_id"),
         uniform_day(draw("signup_date"), *SIGNUP_DAYS).alias("signup_date"),
         weighted_choice(draw("segment"), SEGMENT_SHARES).alias("segment"),
@@ -71,7 +69,7 @@ def generate_orders(
     if orders > 0 and customers < 1:
         raise ValueError("orders need at least one customer")
     draw = partial(unit_draw, "id", seed)
-    drawn = _ids(spark, orders).select(
+    drawn = counting_numbers(spark, orders).select(
         F.col("id").alias("order_id"),
         uniform_integer(draw("customer_id"), 1, customers).alias("customer_id"),
         uniform_day(draw("order_date"), *ORDER_DAYS).cast("timestamp_ntz").alias("order_date"),
@@ -88,11 +86,6 @@ def generate_orders(
     )
 
 
-def add_retail_faults(orders: DataFrame, unique_key: str | None = None) -> DataFrame:
+def add_retail_faults(orders: DataFrame | Numbered) -> DataFrame:
     """Repeat some orders, blank some revenues and break some quantities, and flag each fault."""
-    return inject_faults(orders, RETAIL_DUPLICATES, RETAIL_OVERWRITES, unique_key)
-
-
-def _ids(spark: SparkSession, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / _MOST_ROWS_PER_TASK))
-    return spark.range(1, count + 1, numPartitions=tasks)
+    return inject_faults(orders, RETAIL_DUPLICATES, RETAIL_OVERWRITES)

@@ -125,8 +125,11 @@ def _seal() -> Column:
 
 
 def _sealed_parse() -> Column:
-    """Parse ``[body, seal]``. The parser ignores what follows a value, so only reaching the
-    seal as the second element proves that the body is one value and nothing more."""
+    """Parse ``[body, seal]``.
+
+    The parser ignores what follows a value, so only finding the seal as the second element proves
+    that the body is one value and nothing more.
+    """
     sealed = F.concat(F.lit("["), "body", F.lit(',{"daily":'), _seal().cast("string"), F.lit("}]"))
     return F.from_json(sealed, f"array<{_DOCUMENT_SCHEMA}>", _STRICT_JSON)
 

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.session import side_by_side
 from martwright.storage.files import Location, OwnFolder
 from martwright.storage.scratch import scratch_location
 
@@ -82,8 +81,7 @@ class Change(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table unless one of that name exists."""
-        if name not in self:
-            self._record(name, schema, {})
+        self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": {}})
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse, if it is there."""
@@ -91,39 +89,26 @@ class Change(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._new_folder(name)
-        rows.write.parquet(folder.path)
-        self._record(name, rows.schema, {folder.name: folder.name})
+        self.drop(name)
+        self._write(name, rows, "replaced whole")
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace tables side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self._root.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self._root.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        self.create(name, rows.schema)
-        self._require_stored_columns(name, rows)
-        folder = self._new_folder(name)
-        rows.write.parquet(folder.path)
-        self._tables[name]["parts"][folder.name] = folder.name
+        self._write(name, rows, "appended to")
 
     def replace_parts(self, name: str, rows: DataFrame, part: Column) -> None:
         """Replace the parts that ``rows`` fall into and keep all others.
 
         ``part`` is a date or whole number, never null, with a bounded range: a month, a bucket.
         """
-        self.create(name, rows.schema)
-        self._require_stored_columns(name, rows)
-        folder = self._new_folder(name)
+        parts, folder = self._begin_write(name, rows, "replaced in parts")
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder.path)
         for child in folder.children():
-            self._tables[name]["parts"][child.removeprefix(f"{_PART}=")] = f"{folder.name}/{child}"
+            parts[child.removeprefix(f"{_PART}=")] = f"{folder.name}/{child}"
 
     def merge(
         self, name: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
@@ -136,8 +121,8 @@ class Change(Snapshot):
         touched = sorted(str(row[0]) for row in rows.select(part).distinct().collect())
         merged = combine(self.read(name, touched).unionByName(rows))
         if len(touched) > _FEW_PARTS:
-            # Rebalancing gathers a small part in one task and splits a large one over many.
-            merged = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+            # Ranges of even size gather a small part in one task and spread a large one over many.
+            merged = merged.repartitionByRange(part, F.xxhash64(*merged.columns))
         if touched:
             self.replace_parts(name, merged, part)
         return touched
@@ -147,18 +132,27 @@ class Change(Snapshot):
         for folder in self._written:
             folder.remove()
 
-    def _new_folder(self, name: str) -> OwnFolder:
-        folder = OwnFolder(self._root / name, "rows")
-        self._written.append(folder)
-        return folder
+    def _write(self, name: str, rows: DataFrame, upkeep: str) -> None:
+        parts, folder = self._begin_write(name, rows, upkeep)
+        rows.write.parquet(folder.path)
+        parts[folder.name] = folder.name
 
-    def _record(self, name: str, schema: StructType, parts: dict[str, str]) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
+    def _begin_write(self, name: str, rows: DataFrame, upkeep: str) -> tuple[dict, OwnFolder]:
+        """A table's parts, and a folder for new ones.
 
-    def _require_stored_columns(self, name: str, rows: DataFrame) -> None:
-        stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
+        Two kinds of load on one table would not see each other's rows and so would double them.
+        A table therefore keeps its kind of upkeep, like its columns, until it is replaced.
+        """
+        self.create(name, rows.schema)
+        table = self._tables[name]
+        stored = StructType.fromJson(table["schema"]).simpleString()
         if rows.schema.simpleString() != stored:
             raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
+        if table.setdefault("upkeep", upkeep) != upkeep:
+            raise ValueError(f"{name} is {table['upkeep']} by another job and cannot be {upkeep}")
+        folder = OwnFolder(self._root / name, "rows")
+        self._written.append(folder)
+        return table["parts"], folder
 
 
 class Warehouse:

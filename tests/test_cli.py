@@ -55,6 +55,13 @@ def test_incremental_commands(martwright, warehouse, tmp_path):
     )
 
 
+def test_a_replaced_table_shows_up_as_superseded(spark, martwright, warehouse):
+    warehouse.replace("t", spark.range(1))
+    old_folders = warehouse.snapshot().folders("t")
+    warehouse.replace("t", spark.range(2))
+    assert martwright("superseded").splitlines() == old_folders
+
+
 def test_stream_command(martwright, warehouse, tmp_path):
     write_parquet(tmp_path / "landing" / "0.parquet", [order(1), order(2)], RETAIL_ORDERS)
     customers = write_parquet(tmp_path / "customers.parquet", [customer(1)], CUSTOMERS)

@@ -111,7 +111,7 @@ class TestChangedMonths:
             kept = set(before.folders(table)) & set(warehouse.snapshot().folders(table))
             assert list(kept) == before.folders(table, ["2023-01-01"])
 
-    def test_refreshes_end_equal_to_a_full_build_even_if_repeated(self, spark, warehouse, data_sets):
+    def test_even_repeated_refreshes_equal_a_full_build(self, spark, warehouse, data_sets):
         raw = read_table(spark, data_sets["awkward"], "retail_orders")
         early = F.month("loaded_at") < 6
         for delivery in (early, ~early, ~early):

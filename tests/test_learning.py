@@ -73,10 +73,13 @@ class TestDemand:
     def test_the_forecast_is_finite_and_blind_to_later_rides(self, spark, data_sets):
         rides = staged_rides(spark, data_sets["awkward"])
         weather = ride_weather(spark, data_sets["awkward"])
-        full, blind = (
-            demand.forecast_zone_demand(known, weather, HOLDOUT_START).drop("actual_rides").collect()
-            for known in (rides, rides.where(F.col("order_date") < HOLDOUT_START))
-        )
+
+        def predictions(known):
+            forecast = demand.forecast_zone_demand(known, weather, HOLDOUT_START)
+            return forecast.drop("actual_rides").collect()
+
+        full = predictions(rides)
+        blind = predictions(rides.where(F.col("order_date") < HOLDOUT_START))
         assert full and all(0 <= row.predicted_rides < np.inf for row in full)
         assert_rows_close(full, blind, tolerance=1e-9)
 
@@ -98,7 +101,7 @@ class TestDistance:
 
     def test_lookups_fall_back_from_fare_to_route_to_zone_to_everything(self, spark):
         def rides(first_id, distances, **details):
-            return [order(first_id + n, trip_distance=d, **details) for n, d in enumerate(distances)]
+            return [order(n, trip_distance=d, **details) for n, d in enumerate(distances, first_id)]
 
         no_fare = dict(unit_price=None, gross_revenue=None)
         orders = [
@@ -145,7 +148,7 @@ class TestOutliers:
         assert_rows_close(result.collect(), list(self.brute_force(trips)))
 
     @pytest.mark.parametrize("most_values_per_task", [0, 100])
-    def test_the_pass_limit_equal_values_and_a_value_on_the_limit(self, spark, most_values_per_task):
+    def test_pass_limit_equal_values_and_a_value_on_the_limit(self, spark, most_values_per_task):
         zones = {1: [1.0] * 50 + [1e3, 1e6, 1e9], 2: [0.1] * 30, 3: [0.7] * 16 + [3.3]}
         rows = [trip(pulocationid=z, trip_distance=d) for z, miles in zones.items() for d in miles]
         result = outliers.trim_distance_outliers(
@@ -199,7 +202,7 @@ class TestClusters:
         labels = np.array([row.cluster_id for row in rows])
         assert list(dict.fromkeys(labels)) == list(range(1, count + 1))
         profiles = np.array([hours[row.pu_location_id] / row.trips for row in rows])
-        centers = np.array([profiles[labels == label].mean(axis=0) for label in range(1, count + 1)])
+        centers = np.array([profiles[labels == label].mean(axis=0) for label in np.unique(labels)])
         gaps = ((profiles[:, None] - centers) ** 2).sum(axis=2)
         own = [row.squared_distance for row in rows]
         assert own == pytest.approx(gaps[np.arange(len(rows)), labels - 1], abs=1e-9)
@@ -208,10 +211,11 @@ class TestClusters:
 
     def test_four_segments_explain_most_of_the_variance(self, spark, data_sets):
         trips = read_table(spark, data_sets["sf0.1"], "taxi_trips")
-        assert self.assert_settled(jobs.cluster_pickup_zones(spark, data_sets["sf0.1"]), trips) < 0.3
+        result = jobs.cluster_pickup_zones(spark, data_sets["sf0.1"])
+        assert self.assert_settled(result, trips) < 0.3
 
     @pytest.mark.parametrize("data_set", ["sf0.001", "awkward"])
-    def test_the_grouping_does_not_depend_on_partitioning(self, spark, data_sets, settings, data_set):
+    def test_partitioning_does_not_change_the_groups(self, spark, data_sets, settings, data_set):
         trips = read_table(spark, data_sets[data_set], "taxi_trips")
         first = clusters.cluster_pickup_zones(trips)
         self.assert_settled(first, trips)

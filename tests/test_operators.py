@@ -14,8 +14,15 @@ from martwright.operators.faults import Duplicates, Overwrite, inject_faults
 from martwright.operators.hierarchy import hierarchy_totals
 from martwright.operators.joins import join_dimension
 from martwright.operators.medians import exact_medians
-from martwright.operators.numbering import number_rows, running_total
-from martwright.operators.sampling import ROW_KEY, identify_rows, nested_samples, sample_at_most
+from martwright.operators.numbering import Numbered, number_rows, running_total
+from martwright.operators.sampling import (
+    ROW_KEY,
+    draw,
+    identify_rows,
+    nested_samples,
+    sample_at_most,
+    sample_numbered,
+)
 from tests.support import bag, final_plan, values
 
 BLANK = Overwrite("amount", None, rows=25, seed=7, flag="blanked")
@@ -122,6 +129,20 @@ class TestSampling:
         identified = identify_rows(table_of(spark, a=[1, None], b=[None, 1]))
         assert len(set(values(identified, ROW_KEY))) == 2
 
+    @pytest.mark.parametrize("cap", [0, 700, 5_000])
+    def test_a_sample_of_numbered_rows_is_renumbered_in_order(self, spark, cap):
+        rows = spark.range(1, 2_001).withColumn("origin", F.col("id"))
+        sample, total = sample_numbered(Numbered(rows, 2_000), cap)
+        origins = sorted(set(values(sample, "origin")))
+        assert total == len(origins) == min(cap, 2_000)
+        assert sorted(sample.collect()) == list(enumerate(origins, start=1))
+        assert sum(origin <= 1_000 for origin in origins) == pytest.approx(total / 2, rel=0.15)
+
+    def test_row_keys_that_repeat_are_noticed(self, spark):
+        keys = spark.range(100).select(F.lit(1).alias(ROW_KEY))
+        with pytest.raises(RuntimeError, match="distinct"):
+            draw(keys, size=30, total=100, seed=1)
+
     def test_a_negative_size_is_refused(self, spark):
         with pytest.raises(ValueError):
             sample_at_most(spark.range(3), -1)
@@ -150,10 +171,15 @@ class TestFaults:
         damaged = inject_faults(table_of(spark, amount=[1.0, 1.0]), Duplicates(30, seed=1), [BLANK])
         assert bag(damaged) == {(None, False, True): 2, (None, True, True): 2}
 
-    def test_a_key_that_is_not_unique_is_noticed(self, spark):
-        rows = spark.range(100).select(F.lit(1).alias("key"))
-        with pytest.raises(RuntimeError, match="distinct"):
-            inject_faults(rows, Duplicates(30, seed=1), [], unique_key="key")
+    def test_numbered_rows_are_damaged_without_a_shuffle(self, spark):
+        rows = spark.range(1, 101).withColumn("amount", F.lit(1.5))
+        damaged = inject_faults(Numbered(rows, 100), Duplicates(30, seed=1), [BLANK])
+        assert damaged.agg(F.count("*"), F.count_distinct("id"), F.count("amount")).first() == (
+            130,
+            100,
+            105,
+        )
+        assert "Exchange" not in final_plan(damaged)
 
 
 def test_medians_agree_with_sorting_each_group(spark, as_on_a_cluster):
@@ -191,7 +217,8 @@ def test_trailing_distinct_counts_agree_with_brute_force(spark, days):
     calendar = [date(2023, 1, 1) + timedelta(offset) for offset in range(90)]
     sightings = [(chance.choice(calendar[:80]), chance.randrange(9)) for _ in range(70)]
     day, user = zip(*sightings)
-    result = trailing_distinct_counts(table_of(spark, day=day, user=user), "day", days, {"n": "user"})
+    rows = table_of(spark, day=day, user=user)
+    result = trailing_distinct_counts(rows, "day", days, {"n": "user"})
     active = {end: {u for d, u in sightings if 0 <= (end - d).days < days} for end in calendar}
     assert dict(result.collect()) == {end: len(users) for end, users in active.items() if users}
 

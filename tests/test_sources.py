@@ -52,7 +52,10 @@ class TestTripFiles:
         with pytest.raises(MissingColumnError, match="short.parquet.*fare_amount"):
             read_trip_files(spark, [str(tmp_path)])
 
-    def test_a_file_that_is_not_parquet_fails_by_name(self, spark, tmp_path, settings):
+    @pytest.mark.parametrize("files", [0, FEW_FILES])
+    def test_a_file_that_is_not_parquet_fails_by_name(self, spark, tmp_path, settings, files):
+        for number in range(files):
+            write_parquet(tmp_path / f"a{number}.parquet", [trip()], ARROW_TRIPS)
         settings({"spark.sql.files.ignoreCorruptFiles": "true"})
         (tmp_path / "cut.parquet").write_text("PAR1 made up for the test, and cut off")
         with pytest.raises(OSError, match="cut.parquet"):
@@ -87,6 +90,11 @@ class TestTripIngest:
         assert bag(orders.select(F.col("order_id") - F.col("unit_price"))) == {(0,): 1200}
         assert "ShuffleQueryStage" not in final_plan(orders)
 
+    def test_one_large_file_is_spread_over_the_cores(self, spark, data_sets):
+        orders, _ = conform.ingest_trips(spark, [table_path(data_sets["sf0.1"], "taxi_trips")])
+        tasks = orders.groupBy(F.spark_partition_id()).count().count()
+        assert tasks == min(spark.sparkContext.defaultParallelism, 8)
+
     @pytest.mark.parametrize(
         "cap, copies, blanked", [(19, 0, 0), (191, 9, 0), (192, 9, 120), (7_000, 300, 120)]
     )
@@ -123,8 +131,9 @@ class TestWeather:
 
     def test_rejected_sites_are_stored_and_give_no_days(self, spark, data_sets, tmp_path):
         days = jobs.ingest_weather_daily(spark, data_sets["awkward"], str(tmp_path))
-        rejected = dict(Warehouse(spark, str(tmp_path)).read("rejected_weather_responses").collect())
-        assert rejected == {s: status for s, (_, status) in WEATHER_BODIES.items() if status != "ok"}
+        stored = Warehouse(spark, str(tmp_path)).read("rejected_weather_responses")
+        rejected = {site: status for site, (_, status) in WEATHER_BODIES.items() if status != "ok"}
+        assert dict(stored.collect()) == rejected
         assert not set(values(days, "site")) & set(rejected)
 
     def test_a_file_of_many_lines_is_one_response(self, spark, tmp_path):

@@ -81,6 +81,21 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, warehouse, parts):
     assert set(first.folders("t")) - set(second.folders("t")) == set(first.folders("t", ["1"]))
 
 
+def test_a_table_that_is_replaced_whole_refuses_incremental_loads(spark, warehouse):
+    warehouse.replace("t", spark.range(2))
+    with pytest.raises(ValueError, match="replaced whole"), warehouse.change() as change:
+        change.merge("t", spark.range(2), F.col("id"), DataFrame.distinct)
+    with pytest.raises(ValueError, match="replaced whole"), warehouse.change() as change:
+        change.append("t", spark.range(2))
+
+
+def test_a_merge_spreads_a_hot_part_over_many_tasks(spark, warehouse, as_on_a_cluster):
+    with warehouse.change() as change:
+        change.merge("t", spark.range(4_000), F.least(F.col("id"), F.lit(11)), DataFrame.distinct)
+    assert len(change.read("t", ["11"]).inputFiles()) == 8
+    assert len(change.read("t", ["0"]).inputFiles()) == 1
+
+
 def test_superseded_folders_are_listed_but_not_removed(spark, warehouse):
     warehouse.replace("whole", spark.range(1))
     with warehouse.change() as old:

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,13 +11,13 @@ import pytest
 
 from martwright.models import crosscheck_sql as sql
 from martwright.schemas import INPUT_TABLES, RIDE_ORDERS
-from martwright.sources.crosscheck_sql import or_zero_sql
 from martwright.sources.tables import read_table, table_path
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import layers, totals
 from martwright.streaming.batches import STATE_SETTINGS, read_landing
 from tests.support import (
     assert_matches_sql,
+    bag,
     order,
     stopped_after_commit,
     stopped_before_commit,
@@ -24,6 +26,7 @@ from tests.support import (
 )
 
 BATCHES = 4
+CENT = Decimal("0.01")
 
 
 @pytest.fixture
@@ -86,15 +89,18 @@ def test_quality_checks(spark, play, data_sets):
     assert {(row.rows_seen, row.failed) for row in results} == {(len(rows), True)}
 
 
-def test_zone_demand(play, data_sets):
+def test_zone_demand(spark, play, data_sets):
+    hours = defaultdict(list)
+    for row in read_table(spark, data_sets["awkward"], "taxi_trips").collect():
+        if row.tpep_pickup_datetime:
+            hour = row.tpep_pickup_datetime.replace(minute=0, second=0, microsecond=0)
+            amount = Decimal(f"{row.total_amount or 0:.6f}".replace("nan", "0"))
+            hours[hour, row.pulocationid or -1].append(amount)
     stored = play("taxi_trips", totals.start_zone_demand).read("hourly_zone_demand")
-    expected = f"""
-        select date_trunc('hour', tpep_pickup_datetime) as hour_start,
-            coalesce(pulocationid, -1) as pu_location_id, count(*) as rides,
-            {sql.sum_sql(or_zero_sql("total_amount"))} as revenue
-        from taxi_trips where tpep_pickup_datetime is not null group by 1, 2
-    """
-    assert_matches_sql(stored.drop("revenue_total"), expected, data_sets["awkward"])
+    assert bag(stored) == bag(
+        (*key, len(rides), float(sum(rides).quantize(CENT, ROUND_HALF_UP)), sum(rides))
+        for key, rides in hours.items()
+    )
 
 
 def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
@@ -133,7 +139,8 @@ def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_rows(spark, tmp_
         layers.start_staging(arrivals, Warehouse(spark, str(warehouse_root))).awaitTermination()
 
     run(root)
-    restored = shutil.copytree(root, tmp_path / "restored", ignore=shutil.ignore_patterns("_check*"))
+    no_checkpoints = shutil.ignore_patterns("_checkpoints")
+    restored = shutil.copytree(root, tmp_path / "restored", ignore=no_checkpoints)
     write_parquet(landing / "1.parquet", [order(2)], RIDE_ORDERS)
     with pytest.raises(Exception, match="checkpoint"):
         run(restored)
