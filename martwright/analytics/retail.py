@@ -31,15 +31,16 @@ def channel_mix_trend(staged: DataFrame) -> DataFrame:
     """Each channel's share of a month's revenue, and its change from the calendar month before."""
     month = month_start("order_date").alias("order_month")
     monthly = staged.groupBy(month, "channel").agg(*measures("revenue"))
+    # One row per calendar month, so it can be broadcast. Channels are free text, and a window
+    # over the month would put however many there are into one task.
+    totals = monthly.groupBy("order_month").agg(exact_sum("revenue").alias("total"))
 
-    month_total = F.sum(exact("revenue")).over(Window.partitionBy("order_month"))
     history = Window.partitionBy("channel").orderBy("order_month")
     adjacent = F.lag("order_month").over(history) == F.add_months("order_month", -1)
-    compared = monthly.withColumns(
-        {
-            "revenue_share": F.try_divide("revenue", month_total.cast("double")),
-            "previous_revenue": F.when(adjacent, F.lag("revenue").over(history)),
-        }
+    compared = monthly.join(F.broadcast(totals), "order_month").select(
+        *monthly.columns,
+        ratio("revenue", "total").alias("revenue_share"),
+        F.when(adjacent, F.lag("revenue").over(history)).alias("previous_revenue"),
     )
     return compared.withColumn("change_pct", percent_change("previous_revenue", "revenue"))
 

@@ -1,4 +1,8 @@
-"""Where and when ride revenue is earned. All inputs are staged orders, free of customer fan-out."""
+"""Where and when ride revenue is earned.
+
+All inputs are staged orders, free of customer fan-out. Rides are aggregated before any ranking, so
+a window holds one row per zone however busy the zones are.
+"""
 
 from __future__ import annotations
 

@@ -126,7 +126,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders that no current table uses, for a retention job to expire."""
-    for folder in Warehouse(spark, options.warehouse).superseded_folders():
+    warehouse = Warehouse(spark, options.warehouse)
+    bundle = Warehouse(spark, build.report_root(warehouse))
+    for folder in warehouse.superseded_folders() + bundle.superseded_folders():
         print(folder)
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
 from martwright.models import marts, staging, star, views
 from martwright.sources.tables import read_table
 from martwright.storage.warehouse import Warehouse
@@ -59,7 +58,7 @@ def monthly_kpis(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def corrected_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs with each order once: no diverged copies, no fan-out from the customer join."""
     orders = staging.stage_unique_orders(read_table(spark, data_dir, "ride_orders"))
-    return marts.monthly_kpis(orders.withColumn("order_month", month_start("order_date")))
+    return marts.corrected_monthly_kpis(orders)
 
 
 def segment_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

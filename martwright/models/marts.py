@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import month_start
 from martwright.functions.measures import (
     DISTANCE_PLACES,
     rounded_mean,
@@ -39,6 +40,14 @@ def monthly_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
+def corrected_monthly_kpis(unique_orders: DataFrame) -> DataFrame:
+    """The monthly KPIs over one row per order, where counting orders needs no shuffle of ids."""
+    return unique_orders.groupBy(month_start("order_date").alias("order_month")).agg(
+        F.count("*").alias("orders"),
+        *measures("active_customers", "revenue", "avg_order_value", "avg_trip_distance"),
+    )
+
+
 def segment_performance(facts: DataFrame) -> DataFrame:
     """Revenue, orders, mean order value and mean distance per payment channel and pickup zone."""
     names = ("revenue", "orders", "avg_order_value", "avg_trip_distance")

@@ -86,9 +86,14 @@ def repair_orders(raw: DataFrame, keep_time: bool = False) -> DataFrame:
     return dated.withColumns({**repairs(), "order_date": order_date})
 
 
+def compared_columns(raw: DataFrame) -> list[str]:
+    """The ``COMPARED_COLUMNS`` that a source has; the others would only be shuffled as nulls."""
+    return [name for name in COMPARED_COLUMNS if name in raw.columns]
+
+
 def as_staged(repaired: DataFrame, *extra_columns: str) -> DataFrame:
     """Lay repaired rows out as the staging table, with the pickup date recomputed."""
-    dated = repaired.withColumn("pickup_date", calendar_date("order_date"))
+    dated = with_ride_details(repaired).withColumn("pickup_date", calendar_date("order_date"))
     return dated.select(*STAGED_COLUMNS, *extra_columns)
 
 
@@ -97,7 +102,7 @@ def stage_orders(raw: DataFrame, keep_time: bool = False, unique_ids: bool = Fal
 
     If the caller vouches for ``unique_ids``, no two rows can be equal and nothing is shuffled.
     """
-    repaired = repair_orders(raw, keep_time).select(*COMPARED_COLUMNS)
+    repaired = repair_orders(raw, keep_time).select(compared_columns(raw))
     return as_staged(repaired if unique_ids else repaired.distinct())
 
 

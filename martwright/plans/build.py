@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,8 @@ from martwright.models import marts, star
 from martwright.models.staging import stage_orders
 from martwright.plans.feeds import Feed
 from martwright.quality.checks import quality_report
-from martwright.report.bundle import assemble_report, publish_report
+from martwright.report.bundle import Report, assemble_report, publish_report
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Change, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,9 +44,6 @@ def resume_build(warehouse: Warehouse) -> Snapshot:
 
 def load_raw_layer(warehouse: Warehouse, feed: Feed, fallback_reason: str | None = None) -> None:
     """Begin a build: replace the raw tables, the weather and the mode tag in one step."""
-    tables = {"raw_orders": feed.orders, "raw_customers": feed.customers}
-    if feed.weather is not None:
-        tables["dim_weather_daily"] = star.weather_dimension(feed.weather)
     with warehouse.change() as change:
         change.notes.update(
             dataset_key=feed.dataset_key,
@@ -53,7 +52,7 @@ def load_raw_layer(warehouse: Warehouse, feed: Feed, fallback_reason: str | None
             build_unfinished=True,
             built_in_run={},
         )
-        _store(change, tables, run=1)
+        _store(change, _raw_layer(feed), run=1)
         if feed.weather is None or change.read("dim_weather_daily").isEmpty():
             for name in WEATHER_TABLES:
                 change.drop(name)
@@ -78,17 +77,15 @@ def load_with_fallback(
 
 def finish_build(warehouse: Warehouse, run: int = 1) -> Snapshot:
     """Build the tables that the current raw layer still lacks, then publish the report."""
-    for layer in (_staging_layer, _fact_layer, _mart_layer):
-        tables = warehouse.snapshot()
-        done = tables.notes["built_in_run"]
-        pending = {name: rows for name, rows in layer(tables).items() if name not in done}
-        if pending:
+    spark, notes = warehouse.spark, warehouse.snapshot().notes
+    for layer in (partial(_staging_layer, notes["unique_ids"]), _fact_layer, _mart_layer):
+        planned = layer(warehouse.snapshot())
+        if planned.keys() - notes["built_in_run"].keys():
             with warehouse.change() as change:
-                _store(change, pending, run)
+                _store(change, planned, run)
 
-    spark = warehouse.spark
     with warehouse.change() as change:
-        publish_report(spark, assemble_report(spark, change), report_root(warehouse))
+        publish_report(spark, assemble_report(change, notes["dataset_key"]), report_root(warehouse))
         change.notes["build_unfinished"] = False
     built = warehouse.snapshot()
     for name in WEATHER_TABLES:
@@ -97,35 +94,55 @@ def finish_build(warehouse: Warehouse, run: int = 1) -> Snapshot:
     return built
 
 
+def report_on(feed: Feed) -> Report:
+    """The report that a build would publish, for when nobody needs the warehouse itself.
+
+    Only the staged rows, which every member starts from, are written, as a scratch table.
+    """
+    tables = _raw_layer(feed)
+    if feed.weather is not None and feed.weather.isEmpty():
+        del tables["dim_weather_daily"]
+    tables |= _staging_layer(feed.unique_ids, tables)
+    tables["stg_orders"] = materialize(tables["stg_orders"], "staged")
+    tables |= _fact_layer(tables)
+    tables |= _mart_layer(tables)
+    return assemble_report(tables, feed.dataset_key)
+
+
 def report_root(warehouse: Warehouse) -> str:
     """Where a build publishes its report."""
     return (warehouse.root / "report").path
 
 
-def _staging_layer(tables: Snapshot) -> dict[str, DataFrame]:
-    raw_orders = tables.read("raw_orders")
+def _raw_layer(feed: Feed) -> dict[str, DataFrame]:
+    layer = {"raw_orders": feed.orders, "raw_customers": feed.customers}
+    if feed.weather is not None:
+        layer["dim_weather_daily"] = star.weather_dimension(feed.weather)
+    return layer
+
+
+def _staging_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {
-        "stg_orders": stage_orders(raw_orders, unique_ids=tables.notes["unique_ids"]),
-        "dim_customers": star.customer_dimension(tables.read("raw_customers")),
+        "stg_orders": stage_orders(tables["raw_orders"], unique_ids=unique_ids),
+        "dim_customers": star.customer_dimension(tables["raw_customers"]),
     }
 
 
-def _fact_layer(tables: Snapshot) -> dict[str, DataFrame]:
-    staged = tables.read("stg_orders")
+def _fact_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {
-        "fct_orders": star.order_facts(staged, tables.read("dim_customers")),
-        "quality_checks": quality_report(tables.read("raw_orders"), staged),
+        "fct_orders": star.order_facts(tables["stg_orders"], tables["dim_customers"]),
+        "quality_checks": quality_report(tables["raw_orders"], tables["stg_orders"]),
     }
 
 
-def _mart_layer(tables: Snapshot) -> dict[str, DataFrame]:
-    facts = tables.read("fct_orders")
+def _mart_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    facts = tables["fct_orders"]
     layer = {
         "mart_kpis": marts.monthly_kpis(facts),
         "mart_segment_performance": marts.segment_performance(facts),
     }
     if "dim_weather_daily" in tables:
-        layer["mart_weather_impact"] = marts.weather_impact(facts, tables.read("dim_weather_daily"))
+        layer["mart_weather_impact"] = marts.weather_impact(facts, tables["dim_weather_daily"])
     return layer
 
 

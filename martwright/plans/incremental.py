@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start
 from martwright.functions.measures import rounded_sum
 from martwright.models.marts import monthly_kpis
-from martwright.models.staging import COMPARED_COLUMNS, as_staged, repair_orders
+from martwright.models.staging import as_staged, compared_columns, repair_orders
 from martwright.operators.dedup import ascending, first_per_key
 from martwright.operators.numbering import number_by_position
 from martwright.schemas import DELIVERED_ORDERS
@@ -83,7 +83,7 @@ def upsert_orders(
     deliveries and replays make no difference. Only the buckets of the delivered ids are rewritten,
     and they are returned. The table keeps the ``buckets`` that it was created with.
     """
-    columns = [name for name in COMPARED_COLUMNS if name in delivery.columns]
+    columns = compared_columns(delivery)
     versions = repair_orders(delivery).select(*columns, "loaded_at")
     newest_first = [F.desc("loaded_at"), *ascending(columns)]
     with warehouse.change() as change:

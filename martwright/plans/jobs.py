@@ -1,4 +1,4 @@
-"""Jobs that rebuild the whole warehouse at ``root`` from the inputs in ``data_dir``."""
+"""Jobs that rebuild the warehouse or the report at ``root`` from the inputs in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from martwright.functions.text import format_count
 from martwright.models import marts
 from martwright.plans import build, feeds
 from martwright.quality.checks import row_counts
-from martwright.report.bundle import Report, load_report
+from martwright.report import bundle
 from martwright.report.headlines import takeaways
 from martwright.sources.tables import read_table, table_path
 from martwright.sources.weather import site_weather
@@ -80,13 +80,13 @@ def refresh_generated_warehouse(
 def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild everything from the ride feed and show the size of each layer's tables."""
     tables = build.build_warehouse(Warehouse(spark, root), feeds.ride_feed(spark, data_dir))
-    sizes = row_counts({name: tables.read(name) for name in tables if name != "quality_checks"})
+    sizes = row_counts({name: tables[name] for name in tables if name != "quality_checks"})
     return sizes.withColumn("row_count_text", format_count("row_count"))
 
 
 def publish_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the report on the ride feed, load it as a reader would, and list its members."""
-    report = _build_and_load(Warehouse(spark, root), feeds.ride_feed(spark, data_dir))
+    report = _publish_and_load(Warehouse(spark, root), feeds.ride_feed(spark, data_dir))
     return row_counts(report.members()).select(
         F.col("table_name").alias("member"),
         "row_count",
@@ -97,10 +97,15 @@ def publish_report(spark: SparkSession, data_dir: str, root: str | None = None)
 def report_takeaways(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the report on the ride orders and derive its headlines from the bundle alone."""
     feed = feeds.ride_feed(spark, data_dir, with_weather=False)
-    report = _build_and_load(Warehouse(spark, root), feed)
+    report = _publish_and_load(Warehouse(spark, root), feed)
     return takeaways(report.row_counts, report.tests, report.monthly_kpis)
 
 
-def _build_and_load(warehouse: Warehouse, feed: feeds.Feed) -> Report:
+def _build_and_load(warehouse: Warehouse, feed: feeds.Feed) -> bundle.Report:
     build.build_warehouse(warehouse, feed)
-    return load_report(warehouse.spark, build.report_root(warehouse))
+    return bundle.load_report(warehouse.spark, build.report_root(warehouse))
+
+
+def _publish_and_load(warehouse: Warehouse, feed: feeds.Feed) -> bundle.Report:
+    bundle.publish_report(warehouse.spark, build.report_on(feed), build.report_root(warehouse))
+    return bundle.load_report(warehouse.spark, build.report_root(warehouse))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 from martwright.models.marts import segment_order
 from martwright.quality.checks import row_counts
 from martwright.report.previews import cleaning_previews
-from martwright.storage.warehouse import Snapshot, Warehouse, empty_table
+from martwright.storage.warehouse import Warehouse, empty_table
 
 TOP_SEGMENTS = 100
 COUNTED_TABLES = ("raw_customers", "raw_orders", "stg_orders", "fct_orders")
@@ -47,19 +49,18 @@ def top_segments(segments: DataFrame, limit: int = TOP_SEGMENTS) -> DataFrame:
     return segments.orderBy(segment_order()).limit(limit).select(rank.alias("revenue_rank"), "*")
 
 
-def assemble_report(spark: SparkSession, tables: Snapshot) -> Report:
-    """The report on a fully built warehouse."""
-    raw, staged = cleaning_previews(tables.read("raw_orders"), tables.read("stg_orders"))
-    has_weather = "mart_weather_impact" in tables
+def assemble_report(tables: Mapping[str, DataFrame], dataset_key: str) -> Report:
+    """The report on a warehouse's tables."""
+    raw, staged = cleaning_previews(tables["raw_orders"], tables["stg_orders"])
     return Report(
-        dataset_key=_dataset_tag(spark, tables.notes["dataset_key"]),
-        monthly_kpis=tables.read("mart_kpis"),
-        segment_performance=top_segments(tables.read("mart_segment_performance")),
-        weather_impact=tables.read("mart_weather_impact") if has_weather else _no_weather(spark),
+        dataset_key=_dataset_tag(raw.sparkSession, dataset_key),
+        monthly_kpis=tables["mart_kpis"],
+        segment_performance=top_segments(tables["mart_segment_performance"]),
+        weather_impact=tables.get("mart_weather_impact", _no_weather(raw.sparkSession)),
         raw_orders_sample=raw,
         stg_orders_sample=staged,
-        tests=tables.read("quality_checks"),
-        row_counts=row_counts({name: tables.read(name) for name in COUNTED_TABLES}),
+        tests=tables["quality_checks"],
+        row_counts=row_counts({name: tables[name] for name in COUNTED_TABLES}),
     )
 
 
@@ -73,14 +74,15 @@ def publish_report(spark: SparkSession, report: Report, root: str) -> None:
 
 def load_report(spark: SparkSession, root: str) -> Report:
     """Open the bundle at ``root``. It may lack the mode tag and the weather, but nothing else."""
-    bundle = Warehouse(spark, root).snapshot()
     defaults = {
         "dataset_key": _dataset_tag(spark, UNKNOWN_DATASET),
         "weather_impact": _no_weather(spark),
     }
-    names = (field.name for field in fields(Report))
-    stored = {name: bundle.read(name) for name in names if name in bundle or name not in defaults}
-    return Report(**{**defaults, **stored})
+    members = ChainMap(Warehouse(spark, root).snapshot(), defaults)
+    missing = [field.name for field in fields(Report) if field.name not in members]
+    if missing:
+        raise LookupError(f"{root} holds no complete report; it lacks {', '.join(missing)}")
+    return Report(*(members[field.name] for field in fields(Report)))
 
 
 def _dataset_tag(spark: SparkSession, dataset_key: str) -> DataFrame:

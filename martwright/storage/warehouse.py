@@ -36,8 +36,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
-class Snapshot:
-    """The tables and progress notes of a warehouse as one commit left them."""
+class Snapshot(Mapping[str, DataFrame]):
+    """The tables, by name, and the progress ``notes`` of a warehouse as one commit left them."""
 
     def __init__(self, root: Location, manifest: dict[str, Any]) -> None:
         self.notes: dict[str, Any] = manifest["notes"]
@@ -47,13 +47,19 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def __contains__(self, name: str) -> bool:
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def __contains__(self, name: object) -> bool:
         return name in self._tables
 
     def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders of a table, or of the given parts of it."""
         if name not in self:
-            raise LookupError(f"{self._root.path} has no complete table {name}")
+            raise KeyError(f"{self._root.path} has no complete table {name}")
         stored = self._tables[name]["parts"]
         wanted = stored if parts is None else [part for part in parts if part in stored]
         return [(self._root / name / stored[part]).path for part in wanted]
@@ -68,8 +74,8 @@ class Snapshot:
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
-        for name in self:
-            self.read(name).createOrReplaceTempView(name)
+        for name, table in self.items():
+            table.createOrReplaceTempView(name)
 
 
 class Change(Snapshot):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from martwright.session import is_local
 from martwright.storage.warehouse import Change, Warehouse
 
 # Applied to each stream unless the session has its own value.
@@ -115,9 +116,13 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store to open and commit, and they are never coalesced.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.models.staging import COMPARED_COLUMNS, as_staged, repair_orders
+from martwright.models.staging import as_staged, compared_columns, repair_orders
 from martwright.models.star import order_facts
 from martwright.storage.warehouse import Change, Warehouse, empty_table
 from martwright.streaming.batches import computed_once, first_arrivals, start_updates
@@ -13,7 +13,8 @@ from martwright.streaming.batches import computed_once, first_arrivals, start_up
 
 def newly_staged(raw_orders: DataFrame) -> DataFrame:
     """The stream of staged rows: repaired, and each one once however late its repeats come."""
-    return as_staged(first_arrivals(repair_orders(raw_orders).select(*COMPARED_COLUMNS)))
+    repaired = repair_orders(raw_orders).select(compared_columns(raw_orders))
+    return as_staged(first_arrivals(repaired))
 
 
 def start_staging(

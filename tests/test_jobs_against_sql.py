@@ -1,11 +1,13 @@
 """Every job with an exact result gives what the SQL statement of the same name gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from martwright.cli import find_jobs
+from tests.awkward_data import write_awkward_tables, write_tables
 from tests.support import assert_matches_sql
 
 JOBS = find_jobs()
@@ -31,12 +33,34 @@ SIZE_DEPENDENT_JOBS = [
     "weather_impact",
 ]
 
+WEATHER_JOBS = [
+    "build_warehouse",
+    "daily_weather_demand",
+    "kpi_series",
+    "publish_report",
+    "weather_impact",
+    "zone_weather_sensitivity",
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_sets):
+    """Run all selected comparisons side by side; one alone would leave most cores idle."""
+
+    def compare(name, data_set):
+        folder = data_sets[data_set]
+        assert_matches_sql(JOBS[name](spark, folder), statement_for(name), folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data_set"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
+
 
 @pytest.mark.parametrize("data_set", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, data_sets, name, data_set):
-    folder = data_sets[data_set]
-    assert_matches_sql(JOBS[name](spark, folder), statement_for(name), folder)
+def test_job_matches_its_sql(comparisons, name, data_set):
+    comparisons[name, data_set].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
@@ -45,6 +69,12 @@ def test_job_matches_its_sql_when_nothing_is_small(spark, data_sets, as_on_a_clu
     assert_matches_sql(JOBS[name](spark, folder), statement_for(name), folder)
 
 
+@pytest.mark.parametrize("name", WEATHER_JOBS)
+def test_job_matches_its_sql_without_any_weather(spark, tmp_path, name):
+    folder = str(write_tables(write_awkward_tables(tmp_path), ride_weather=[]))
+    assert_matches_sql(JOBS[name](spark, folder), statement_for(name), folder)
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(EXACT_JOBS)))
 def test_job_without_an_exact_result_accepts_empty_tables(spark, data_sets, name):
     summary_rows = {"ingest_sampled_trips": 1, "refresh_generated_warehouse": 4}

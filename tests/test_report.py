@@ -33,6 +33,13 @@ def test_the_bundle_holds_the_marts_in_files_of_its_own(warehouse, report):
         assert all(build.report_root(warehouse) in file for file in member.inputFiles())
 
 
+def test_a_report_without_a_warehouse_has_the_same_figures(spark, data_sets, report):
+    direct = build.report_on(feeds.ride_feed(spark, data_sets["sf0.001"])).members()
+    for name, member in report.members().items():
+        if not name.endswith("_sample"):
+            assert bag(direct[name]) == bag(member)
+
+
 def test_publishing_replaces_the_bundle_whole_and_keeps_rows_and_types(spark, report, tmp_path):
     target = Warehouse(spark, str(tmp_path))
     target.replace("retired_member", spark.range(1))
