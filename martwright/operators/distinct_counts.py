@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import sum_or_zero
@@ -39,19 +39,26 @@ def trailing_distinct_counts(
 ) -> DataFrame:
     """Distinct non-null ids in the ``days`` days up to each day on which there are any.
 
-    A sighting of an id counts until it leaves the window or the id's next sighting takes over,
-    so the spans of one id never overlap. Equal spans are tallied before they are laid out by day.
+    A sighting makes its id count for a run of days, written as bits in words of 64 days. An id's
+    runs merge by OR in one shuffle, and equal words are tallied before they are laid out by day.
     """
-    sightings = _long_form(rows, [day], counted).distinct()
-    # A window holds one id's days, so the calendar bounds it however many rows the id has.
-    next_day = F.lead(day).over(Window.partitionBy("measure", "id").orderBy(day))
-    spans = (
-        sightings.withColumn("length", F.least(F.datediff(next_day, day), F.lit(days)))
-        .groupBy("measure", day, "length")
+    first, last = f"unix_date({day})", f"(unix_date({day}) + {days - 1})"
+    from_first = f"-1L << greatest({first} - word * 64, 0)"
+    up_to_last = f"-1L >>> greatest(word * 64 + 63 - {last}, 0)"
+    words = (
+        _long_form(rows, [day], counted)
+        .withColumn("word", F.explode(F.expr(f"sequence({first} >> 6, {last} >> 6)")))
+        .groupBy("measure", "id", "word")
+        .agg(F.bit_or(F.expr(f"({from_first}) & ({up_to_last})")).alias("bits"))
+    )
+    by_day = (
+        words.groupBy("measure", "word", "bits")
         .agg(F.count("*").alias("ids"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", "bit") == 1)
+        .withColumn(day, F.expr("date_from_unix_date(word * 64 + bit)"))
     )
-    covered = F.explode(F.sequence(day, F.date_add(day, F.col("length") - 1)))
-    return _wide_form(spans.withColumn(day, covered), [day], counted)
+    return _wide_form(by_day, [day], counted)
 
 
 def _long_form(rows: DataFrame, keys: Sequence[str], counted: Mapping[str, str]) -> DataFrame:

@@ -49,15 +49,7 @@ def audit_trip_files(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("total_amount") < 0).alias("negative_totals"),
         F.count_if(F.col("trip_distance") < 0).alias("negative_distances"),
     )
-    # However many copies a trip has, its set holds no more than one entry per calendar month.
-    trip = [name for name in trips.columns if name != "source_month"]
-    files_of_trip = trips.groupBy(trip).agg(F.collect_set("source_month").alias("files"))
-    distinct_trips = (
-        files_of_trip.select(F.posexplode(F.sort_array("files")).alias("earlier", "source_month"))
-        .groupBy("source_month")
-        .agg(F.count("*").alias("distinct"), F.count_if(F.col("earlier") > 0).alias("resent"))
-    )
-    return records.join(distinct_trips, "source_month").select(
+    return records.join(_distinct_trips(trips), "source_month").select(
         "source_month",
         "trips",
         "undated",
@@ -124,5 +116,34 @@ def profile_columns(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     return summary.join(medians.withColumnRenamed("median", "median_value"), keys, "left")
 
 
+def _distinct_trips(trips: DataFrame) -> DataFrame:
+    """Per file, its ``distinct`` trips and how many of them are ``resent``, in one shuffle.
+
+    The files that hold a trip are kept as bits, one per monthly file, which Spark merges much
+    faster than sets. Trips with the same files are tallied before the bits are read back.
+    """
+    months = sorted(row[0] for row in trips.select("source_month").distinct().collect())
+    files = F.lit(months).cast("array<date>")
+    words = [
+        F.bit_or(F.expr(f"if(file div 64 = {word}, 1L << int(file % 64), 0)"))
+        for word in range(len(months) // 64 + 1)
+    ]
+    tallies = (
+        trips.withColumn("file", F.array_position(files, F.col("source_month")) - 1)
+        .groupBy([name for name in trips.columns if name != "source_month"])
+        .agg(F.array(*words).alias("words"))
+        .groupBy("words")
+        .count()
+    )
+    holders = F.filter(
+        files, lambda _, file: F.bit_get(F.get("words", F.shiftright(file, 6)), file % 64) == 1
+    )
+    return (
+        tallies.select("count", F.posexplode(holders).alias("earlier_files", "source_month"))
+        .groupBy("source_month")
+        .agg(F.sum("count").alias("distinct"), _rows_where("earlier_files > 0").alias("resent"))
+    )
+
+
 def _rows_where(condition: str) -> Column:
     return sum_or_zero(f"if({condition}, count, 0)")

@@ -211,10 +211,10 @@ def test_cube_distinct_counts_agree_with_sparks_own_cube(spark):
     assert bag(result.select("a", "b", "grouping_id", "users")) == bag(expected)
 
 
-@pytest.mark.parametrize("days", [1, 7])
+@pytest.mark.parametrize("days", [1, 7, 64, 150])
 def test_trailing_distinct_counts_agree_with_brute_force(spark, days):
     chance = random.Random(5)
-    calendar = [date(2023, 1, 1) + timedelta(offset) for offset in range(90)]
+    calendar = [date(1969, 11, 20) + timedelta(offset) for offset in range(80 + days)]
     sightings = [(chance.choice(calendar[:80]), chance.randrange(9)) for _ in range(70)]
     day, user = zip(*sightings)
     rows = table_of(spark, day=day, user=user)

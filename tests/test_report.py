@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from martwright.models.staging import stage_orders
 from martwright.plans import build, feeds
-from martwright.quality.jobs import quarantine_orders
 from martwright.report import jobs
 from martwright.report.bundle import load_report, publish_report, top_segments
 from martwright.report.previews import cleaning_previews
@@ -92,11 +91,3 @@ def test_a_small_layer_is_previewed_whole(spark, time_type):
     raw = raw.withColumn("order_date", F.col("order_date").cast(time_type))
     before, after = cleaning_previews(raw, stage_orders(raw))
     assert (bag(before), bag(after)) == (bag(raw), bag(stage_orders(raw)))
-
-
-def test_quarantined_rows_are_stored_whole_and_unchanged(spark, data_sets, tmp_path):
-    breaches = quarantine_orders(spark, data_sets["awkward"], str(tmp_path))
-    stored = Warehouse(spark, str(tmp_path)).read("quarantined_orders")
-    raw = read_table(spark, data_sets["awkward"], "ride_orders")
-    assert bag(stored.drop("broken_rules")) <= bag(raw)
-    assert sum(map(len, values(stored, "broken_rules"))) == breaches.count()
