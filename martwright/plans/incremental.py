@@ -96,16 +96,21 @@ def upsert_orders(
         )
 
 
-def refresh_months(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+def refresh_months(
+    warehouse: Warehouse, delivery: DataFrame, from_scratch: bool = False
+) -> DataFrame:
     """Add raw orders, rebuilding only their months of ``stg_orders`` and ``mart_kpis``.
 
     Equal rows share a date, so a repeat from an earlier load is always in a rebuilt month.
-    Customers are not joined, so the mart has no fan-out.
+    Customers are not joined, so the mart has no fan-out. ``from_scratch`` forgets earlier loads.
 
     Returns the new mart with each month's ``revenue_before`` and whether it was ``refreshed``.
     """
     month = month_start("order_date")
     with warehouse.change() as change:
+        if from_scratch:
+            change.drop("stg_orders")
+            change.drop("mart_kpis")
         arrived = as_staged(repair_orders(delivery))
         months = change.merge("stg_orders", arrived, month, DataFrame.distinct)
         rebuilt = monthly_kpis(change.read("stg_orders", months).withColumn("order_month", month))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import format_count
 from martwright.models import marts
 from martwright.plans import build, feeds
+from martwright.plans.incremental import refresh_months
 from martwright.quality.checks import row_counts
 from martwright.report import bundle
 from martwright.report.headlines import takeaways
@@ -18,6 +21,9 @@ from martwright.storage.warehouse import Warehouse
 # The weather site where the trips took place.
 TRIP_SITE = "city"
 
+# The day on which the retail books were last closed.
+LAST_CLOSE = date(2023, 12, 1)
+
 
 def refresh_trip_warehouse(
     spark: SparkSession,
@@ -84,6 +90,20 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None)
     return sizes.withColumn("row_count_text", format_count("row_count"))
 
 
+def refresh_changed_months(
+    spark: SparkSession, data_dir: str, root: str | None = None, closed_on: date = LAST_CLOSE
+) -> DataFrame:
+    """Show how the retail loads since the books were closed have restated each month's revenue.
+
+    Staging and the mart are built as of the close; later loads rebuild only the months they touch.
+    """
+    orders = read_table(spark, data_dir, "retail_orders")
+    before_close = F.col("loaded_at") < F.lit(closed_on).cast("timestamp_ntz")
+    warehouse = Warehouse(spark, root)
+    refresh_months(warehouse, orders.where(before_close), from_scratch=True)
+    return refresh_months(warehouse, orders.where(~before_close)).drop("avg_trip_distance")
+
+
 def publish_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the report on the ride feed, load it as a reader would, and list its members."""
     report = _publish_and_load(Warehouse(spark, root), feeds.ride_feed(spark, data_dir))

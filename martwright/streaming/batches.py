@@ -8,13 +8,14 @@ on disk in RocksDB.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from martwright.operators.joins import fits_broadcast
 from martwright.session import is_local
 from martwright.storage.warehouse import Change, Warehouse
 
@@ -113,6 +114,11 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def ready_to_join(batch: DataFrame, dimension: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache a batch only if ``join_dimension`` will read it twice, to find its hot keys."""
+    return nullcontext(batch) if fits_broadcast(dimension) else computed_once(batch)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""

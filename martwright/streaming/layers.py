@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.models.staging import as_staged, compared_columns, repair_orders
 from martwright.models.star import order_facts
 from martwright.storage.warehouse import Change, Warehouse, empty_table
-from martwright.streaming.batches import computed_once, first_arrivals, start_updates
+from martwright.streaming.batches import first_arrivals, ready_to_join, start_updates
 
 
 def newly_staged(raw_orders: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def start_order_facts(
     warehouse.create("fct_orders", no_facts.schema)
 
     def append(change: Change, batch: DataFrame) -> None:
-        with computed_once(batch):
+        with ready_to_join(batch, customers):
             change.append("fct_orders", order_facts(batch, customers))
 
     return start_updates(staged, warehouse, "fct_orders", append, interval)

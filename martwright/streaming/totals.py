@@ -29,6 +29,7 @@ from martwright.streaming.batches import (
     computed_once,
     first_arrivals,
     is_new_group,
+    ready_to_join,
     start_updates,
     with_batch_time,
 )
@@ -61,7 +62,7 @@ def start_monthly_kpis(
     )
 
     def add_batch(change: Change, batch: DataFrame) -> None:
-        with computed_once(batch):
+        with ready_to_join(batch, customers):
             added = _kpi_increments(batch, customers)
             so_far = change.read("mart_kpis").select(added.columns)
             change.replace("mart_kpis", _kpi_totals(added.unionByName(so_far)))

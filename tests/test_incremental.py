@@ -13,6 +13,7 @@ from martwright.plans.incremental import (
     refresh_months,
     upsert_orders,
 )
+from martwright.plans.jobs import refresh_changed_months
 from martwright.schemas import RETAIL_ORDERS, TRIPS
 from martwright.sources.tables import read_table
 from martwright.storage.warehouse import Warehouse
@@ -111,6 +112,13 @@ class TestChangedMonths:
             kept = set(before.folders(table)) & set(warehouse.snapshot().folders(table))
             assert list(kept) == before.folders(table, ["2023-01-01"])
 
+    def test_the_restatement_job_gives_the_same_answer_when_rerun(self, spark, data_sets, tmp_path):
+        first, second = (
+            bag(refresh_changed_months(spark, data_sets["awkward"], str(tmp_path)))
+            for _ in range(2)
+        )
+        assert first == second
+
     def test_even_repeated_refreshes_equal_a_full_build(self, spark, warehouse, data_sets):
         raw = read_table(spark, data_sets["awkward"], "retail_orders")
         early = F.month("loaded_at") < 6
