@@ -9,6 +9,7 @@ from martwright.models.crosscheck_sql import (
     REVENUE,
     RIDE_FACTS,
     STAGED_RETAIL,
+    sum_sql,
     unrounded_mean_sql,
 )
 from martwright.sources.crosscheck_sql import (
