@@ -69,20 +69,6 @@ def refresh_retail_warehouse(
     return warehouse.read("mart_kpis").withColumn("dataset_key", report.dataset_key.scalar())
 
 
-def refresh_generated_warehouse(
-    spark: SparkSession, data_dir: str, root: str | None = None
-) -> DataFrame:
-    """Rehearse a build on generated, damaged data of the retail feed's size; return its checks.
-
-    No real value is used, and the damage is known exactly, so the result shows whether cleaning
-    and checks work at that size.
-    """
-    orders = read_table(spark, data_dir, "retail_orders").count()
-    customers = read_table(spark, data_dir, "retail_customers").count()
-    feed = feeds.generated_feed(spark, orders, customers, faults=True)
-    return _build_and_load(Warehouse(spark, root), feed).tests
-
-
 def build_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild everything from the ride feed and show the size of each layer's tables."""
     tables = build.build_warehouse(Warehouse(spark, root), feeds.ride_feed(spark, data_dir))

@@ -112,8 +112,9 @@ def test_the_demo_refresh_finds_and_repairs_its_own_damage(spark, data_sets, tmp
     assert tables.read("stg_orders").count() == tables.read("stg_orders").distinct().count()
 
 
-def test_a_rehearsal_on_generated_data_reports_exactly_the_injected_damage(spark, data_sets):
-    assert bag(jobs.refresh_generated_warehouse(spark, data_sets["sf0.001"])) == bag(
+def test_a_build_on_generated_data_reports_exactly_the_injected_damage(spark):
+    feed = feeds.generated_feed(spark, orders=1_200, customers=200, faults=True)
+    assert bag(build.build_warehouse(Warehouse(spark), feed)["quality_checks"]) == bag(
         [
             ("raw_order_duplicates", 120, 120, True),
             ("staging_null_net_revenue", 0, 85, False),

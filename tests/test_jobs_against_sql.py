@@ -77,5 +77,5 @@ def test_job_matches_its_sql_without_any_weather(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(EXACT_JOBS)))
 def test_job_without_an_exact_result_accepts_empty_tables(spark, data_sets, name):
-    summary_rows = {"ingest_sampled_trips": 1, "refresh_generated_warehouse": 4}
+    summary_rows = {"ingest_sampled_trips": 1}
     assert len(JOBS[name](spark, data_sets["empty"]).collect()) == summary_rows.get(name, 0)
