@@ -48,10 +48,15 @@ def zone_flow_rank(
         )
     while True:
         zones = materialize(_step(routes, zones, damping), "zone-visits")
-        change, all_visits = zones.agg(F.max("change"), F.sum("visits")).first()
+        jumping = F.col("visits") * F.when(F.col("pickups") > 0, 1 - damping).otherwise(1)
+        change, all_visits, jumps_per_zone = zones.agg(
+            F.max("change"), F.sum("visits"), F.avg(jumping)
+        ).first()
         if change is None or change <= tolerance:
             share = F.col("visits") / F.lit(all_visits)
             return zones.select("zone_id", "pickups", "dropoffs", share.alias("flow_share"))
+        # The solution has one jump per zone. Scaling to that removes the error that fades slowest.
+        zones = zones.withColumn("visits", F.col("visits") / jumps_per_zone)
 
 
 def _step(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
@@ -78,7 +83,7 @@ def _step(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
 
 
 def _warm_start(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The same steps on arrays, which saves a small graph some ninety Spark jobs."""
+    """The same steps on arrays, which saves a small graph dozens of Spark jobs."""
     origins, destinations, counts = (column.to_numpy() for column in routes.toArrow().columns)
     zone_ids, index = np.unique(np.concatenate([origins, destinations]), return_inverse=True)
     source, target = np.split(index, 2)
