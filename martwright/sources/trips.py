@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
+    FractionalType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -72,4 +74,7 @@ def _convert(stored: StructField | None, declared: DataType) -> Column:
     if isinstance(stored.dataType, StringType) and declared == TimestampNTZType():
         return parse_timestamp(F.col(stored.name))
     value = F.col(stored.name).try_cast(declared)
+    if isinstance(stored.dataType, FractionalType) and declared == LongType():
+        # The cast alone would take 2**63 for the largest integer, which is one less.
+        return F.when(F.col(stored.name) < 2.0**63, value)
     return nan_to_null(value) if declared == DoubleType() else value

@@ -61,6 +61,13 @@ class TestTripFiles:
         with pytest.raises(OSError, match="cut.parquet"):
             read_trip_files(spark, [str(tmp_path)])
 
+    def test_fractional_codes_are_truncated_and_null_if_they_do_not_fit(self, spark, tmp_path):
+        layout = without("payment_type").append(pa.field("payment_type", pa.float64()))
+        trips = [trip(payment_type=code) for code in (1.9, -1.9, -(2.0**63), 2.0**63, math.nan)]
+        path = write_parquet(tmp_path / "t.parquet", trips, layout)
+        codes = values(read_trip_files(spark, [path]), "payment_type")
+        assert codes == [1, -1, -(2**63), None, None]
+
     def test_a_folder_without_files_is_an_error(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             read_trip_files(spark, [str(tmp_path)])
