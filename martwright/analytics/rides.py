@@ -61,15 +61,22 @@ def zone_concentration(staged: DataFrame) -> DataFrame:
     """
     earning = _monthly_revenue(staged, ["pu_location_id"]).where(F.col("revenue") > 0)
     best_first = Window.partitionBy("order_month").orderBy(F.desc("revenue"), "pu_location_id")
-    ranked = earning.withColumn("rank", F.row_number().over(best_first))
-    months = ranked.groupBy("order_month").agg(
+    # Filtering on the rank lets every task drop all but its best zones before the shuffle.
+    top = (
+        earning.withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= TOP_ZONES)
+        .groupBy("order_month")
+        .agg(
+            F.min_by("pu_location_id", "rank").alias("top_zone"),
+            exact_sum("revenue").alias("leaders"),
+        )
+    )
+    months = earning.groupBy("order_month").agg(
         F.count("*").alias("zones"),
-        F.min_by("pu_location_id", "rank").alias("top_zone"),
         exact_sum("revenue").alias("total"),
-        exact_sum(f"if(rank <= {TOP_ZONES}, revenue, null)").alias("leaders"),
         F.sum(F.pow("revenue", 2)).alias("squares"),
     )
-    return months.select(
+    return months.join(top, "order_month").select(
         "order_month",
         "zones",
         rounded("total").alias("revenue"),
