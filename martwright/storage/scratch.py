@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import is_local
+from martwright.session import is_local, shuffle_partitions
 from martwright.storage.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 
+# The tables of each open ``temporary_tables`` block, outermost block first.
+_open_blocks: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("open_blocks", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -30,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_location(spark: SparkSession, label: str) -> Location:
+def scratch_location(spark: SparkSession, label: str) -> OwnFolder:
     """An unused path in shared storage. What is put there goes when the application ends."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
@@ -38,15 +44,51 @@ def scratch_location(spark: SparkSession, label: str) -> Location:
         folder = OwnFolder(Location(spark, shared), "martwright")
         folder.remove_when_spark_exits()
         _application_folders[key] = folder.path
-    return Location(spark, _application_folders[key]) / f"{label}-{uuid4().hex}"
+    return OwnFolder(Location(spark, _application_folders[key]), label)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free the tables that this thread materializes in the block as soon as the block ends."""
+    tables: list[OwnFolder] = []
+    token = _open_blocks.set((*_open_blocks.get(), tables))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(token)
+        for table in tables:
+            table.remove()
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, outlive_block: bool = False) -> DataFrame:
     """Compute ``frame`` once, as a scratch table, and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``, but later passes read only the columns they need.
+    ``outlive_block`` is for the result of a ``temporary_tables`` block.
     """
     spark = frame.sparkSession
-    path = scratch_location(spark, label).path
-    frame.write.parquet(path)
+    path = _table_path(spark, label, outlive_block)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_bucketed(frame: DataFrame, label: str, key: str) -> DataFrame:
+    """Like ``materialize``, but a later join on ``key`` shuffles only the other side.
+
+    A task writes one file per bucket that it has rows for, so it should hold few distinct keys.
+    """
+    spark, name = frame.sparkSession, f"scratch_{uuid4().hex}"
+    writer = frame.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=_table_path(spark, label), compression="zstd")
+    scan = spark.table(name)
+    # The scan now knows its files and buckets, so the catalog entry has done its work.
+    spark.sql(f"DROP TABLE {name}")
+    return scan
+
+
+def _table_path(spark: SparkSession, label: str, outlive_block: bool = False) -> str:
+    folder = scratch_location(spark, label)
+    blocks = _open_blocks.get()[:-1] if outlive_block else _open_blocks.get()
+    if blocks:
+        blocks[-1].append(folder)
+    return folder.path
