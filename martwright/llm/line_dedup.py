@@ -62,7 +62,7 @@ def remove_repeated_runs(
     """Delete every run of ``min_lines`` lines, or of ``min_words`` words, that occurred earlier.
 
     Earlier means under a smaller id, or further up in the same text. Lines are compared without
-    the white space around them. Blank lines do not count, but go if they lie inside a deleted run.
+    the white space around them. Blank lines do not count, but go if the lines around them go.
 
     Every row comes back with all its columns, the shortened ``text``, and two columns that replace
     any of their name: ``removed_lines``, and ``removed_runs`` with each run's first and last line,
@@ -157,16 +157,16 @@ def _later_extensions(extensions: DataFrame) -> DataFrame:
 
 
 def _delete(text: bytes | None, repeats: list[dict] | None) -> tuple | None:
-    """Merge overlapping repeats into runs and cut those out."""
+    """Merge the repeats that overlap, or have only blank lines between them, and cut those out."""
     if not repeats:
         return None
-    runs = repeats[:1]
+    lines, runs = text.split(b"\n"), repeats[:1]
     for repeat in repeats[1:]:
-        if repeat["first_line"] <= runs[-1]["last_line"]:
-            runs[-1]["last_line"] = max(runs[-1]["last_line"], repeat["last_line"])
-        else:
+        if any(map(bytes.strip, lines[runs[-1]["last_line"] + 1 : repeat["first_line"]])):
             runs.append(repeat)
-    lines, kept, resume = text.split(b"\n"), [], 0
+        else:
+            runs[-1]["last_line"] = max(runs[-1]["last_line"], repeat["last_line"])
+    kept, resume = [], 0
     for run in runs:
         kept += lines[resume : run["first_line"]]
         resume = run["last_line"] + 1
