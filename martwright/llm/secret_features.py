@@ -31,6 +31,9 @@ _CANDIDATE = "|".join(
     )
 )
 
+# Every shape needs one of these, and looking for them is many times cheaper.
+_ANY_CANDIDATE = "[0-9=:]|[a-z][A-Z]|-----"
+
 # Words that programmers build names and placeholders from, whatever language a corpus is in.
 _CODE_WORDS = """
     abstract access account admin application array auth base buffer build cache change class client
@@ -58,7 +61,7 @@ def find_candidates(docs: DataFrame, path: str) -> DataFrame:
     """
     values = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)
     texts = docs.select(document_key(), F.col(path).cast("string").alias("path"), "text")
-    split = texts.where(F.col("text").rlike(_CANDIDATE)).select(
+    split = texts.where(F.col("text").rlike(_ANY_CANDIDATE)).select(
         "doc", "path", values.alias("value"), F.split("text", _CANDIDATE).alias("gap")
     )
     following = F.slice("gap", 2, F.size("gap")).alias("next_gap")

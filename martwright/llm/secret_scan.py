@@ -20,7 +20,7 @@ MAX_FINDINGS = 20_000
 THRESHOLD = 0.5
 
 _FINDING = ["path", "before", "value", "after", "is_secret"]
-_TREES, _DEPTH = 40, 9
+_TREES, _DEPTH = 30, 8
 _PREVIEW_CHARS = 3
 
 
