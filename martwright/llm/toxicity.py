@@ -43,6 +43,9 @@ _QUOTED, _REPORTED, _AIMED = 0.25, 0.4, 1.5
 # Added to a text's words, so that one hit in a tiny text is not an extreme rate.
 _SMOOTHING_WORDS = 100
 
+# A task remembers the first so many words without a hit, among which are all the common ones.
+_REMEMBERED_WORDS = 200_000
+
 
 class Hit(NamedTuple):
     """A word, the term it stands for, and the term's weight scaled by spelling and context."""
@@ -70,15 +73,18 @@ class ToxicityModel:
         self.harmless = frozenset(harmless)
         self.coefficients = tuple(coefficients)
         self._lexicon = FuzzyLexicon(self.terms)
+        self._without_hits: set[str] = set()
 
     def hits(self, text: str) -> list[Hit]:
         """Every occurrence of a term, or of a misspelling of one, in order."""
-        return self._hits(text.lower(), words_of(text))
+        lowered = text.lower()
+        return self._hits(lowered, lowered.split())
 
     def features(self, text: str) -> list[float]:
         """What the coefficients are multiplied with."""
-        words = words_of(text)
-        hits = self._hits(text.lower(), words)
+        lowered = text.lower()
+        words = lowered.split()
+        hits = self._hits(lowered, words)
         exact = sum(hit.score for hit in hits if hit.word == hit.term)
         misspelled = sum(hit.score for hit in hits if hit.word != hit.term)
         percent = 100 * (exact + misspelled) / (len(words) + _SMOOTHING_WORDS)
@@ -88,9 +94,12 @@ class ToxicityModel:
         """The probability that the text is toxic."""
         return (1 + math.tanh(math.sumprod(self.coefficients, self.features(text)) / 2)) / 2
 
-    def _hits(self, lowered: str, words: list[str]) -> list[Hit]:
-        found = set(filter(self._lexicon.match, set(words))) - self.harmless
+    def _hits(self, lowered: str, between_spaces: list[str]) -> list[Hit]:
+        unknown = set(between_spaces) - self._without_hits
+        found = set(filter(self._lexicon.match, _WORD.findall(" ".join(unknown)))) - self.harmless
         if not found:
+            if len(self._without_hits) < _REMEMBERED_WORDS:
+                self._without_hits |= unknown
             return []
         quote_edges = [edge for quote in _QUOTATION.finditer(lowered) for edge in quote.span()]
         hits = []
