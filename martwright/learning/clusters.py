@@ -6,25 +6,28 @@ cluster empty. Segments that people act on must be the same on every run and clu
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import hour_of_day
-from martwright.functions.vectors import matrix_literal, squared_distance
+from martwright.functions.vectors import squared_distance
 from martwright.sources.conform import zone_or_unknown
 from martwright.storage.scratch import materialize
 
 CLUSTERS = 4
 HOURS = 24
+MOST_STEPS = 500
 
-# Starting centers are the best of several fits to the profiles of this many of the busiest zones.
-STARTING_PROFILES = 2_000
-_STARTING_FITS = 20
-_STARTING_STEPS = 25
+# So many fits start side by side, in the same Spark jobs. After a few steps only the best goes on.
+_FITS = 20
+_TRIAL_STEPS = 4
 
 # Centers are rounded, so that the order in which Spark adds shares up cannot change the outcome.
 _CENTER_PLACES = 12
+_COST_PLACES = 8
 _SETTLED = 1e-10
 
 
@@ -53,84 +56,79 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 
 def cluster_pickup_zones(
-    trips: DataFrame, clusters: int = CLUSTERS, starting_profiles: int = STARTING_PROFILES
+    trips: DataFrame, clusters: int = CLUSTERS, most_steps: int = MOST_STEPS
 ) -> DataFrame:
     """Each zone's ``cluster_id`` and its ``squared_distance`` to the cluster's mean profile.
 
-    Spark refines the starting centers on all zones until none of them moves. Clusters are never
-    empty, and are numbered from 1 in the order of their smallest zone.
+    Spark draws the starting centers from all zones and refines them on all zones until none moves;
+    only centers are collected. It is an error if that takes more than ``most_steps``. Clusters are
+    never empty, and are numbered from 1 in the order of their smallest zone.
     """
     zones = materialize(hourly_profiles(trips), "zone-profiles")
-    centers = _starting_centers(zones, clusters, max(clusters, starting_profiles))
-    while True:
-        assigned = _assign(zones, centers)
-        found = assigned.groupBy("center").agg(*_cluster_summary()).collect()
-        moved = centers.copy()
-        for cluster in found:
-            moved[cluster.center] = np.round(cluster.mean, _CENTER_PLACES)
-        deserted = set(range(len(centers))) - {cluster.center for cluster in found}
-        if found and deserted:
-            moved[min(deserted)] = max(cluster.farthest for cluster in found).profile
-        elif np.abs(moved - centers).max() < _SETTLED:
+    fits = _starting_centers(zones, clusters)
+    for _ in range(_TRIAL_STEPS):
+        fits, found = _step(zones, fits)
+    costs = [sum(cluster.cost for cluster in of_fit) for of_fit in found]
+    centers = fits[[np.argmin(np.round(costs, _COST_PLACES))]]
+    for _ in range(most_steps):
+        before, (centers, (found,)) = centers, _step(zones, centers)
+        if np.abs(centers - before).max() < _SETTLED:
+            return _numbered(_assign(zones, before), found)
+    raise RuntimeError(f"the clusters did not converge in {most_steps} steps")
+
+
+def _starting_centers(zones: DataFrame, clusters: int) -> np.ndarray:
+    """Centers by fit, cluster and hour, drawn as in k-means++; fewer if the profiles run out.
+
+    Each zone waits for an exponential time over its squared distance, and the first one is drawn.
+    """
+    fits = np.zeros((_FITS, 1, HOURS))
+    for drawn in range(clusters):
+        pull = F.col("squared_distance") if drawn else F.lit(1.0)
+        ticket = F.xxhash64("pu_location_id", "fit", F.lit(drawn))
+        chance = (F.pmod(ticket, F.lit(2**52)) + 1) / 2**52
+        race = F.min(F.struct(-F.log(chance) / pull, "profile"))["profile"]
+        winners = sorted(_assign(zones, fits).where(pull > 0).groupBy("fit").agg(race).collect())
+        if not winners:
             break
-        centers = moved
-
-    in_order = [cluster.center for cluster in sorted(found, key=lambda cluster: cluster.first_zone)]
-    cluster_id = F.array_position(F.lit(in_order).cast("array<bigint>"), F.col("center"))
-    return assigned.withColumn("cluster_id", cluster_id.cast("int")).select(
-        "pu_location_id", "trips", "peak_hour", "cluster_id", "squared_distance"
-    )
+        fits = np.hstack([fits[:, :drawn], [[profile] for _, profile in winners]])
+    return fits
 
 
-def _assign(zones: DataFrame, centers: np.ndarray) -> DataFrame:
-    gaps = F.transform(matrix_literal(centers), lambda center: squared_distance(center, "profile"))
+def _assign(zones: DataFrame, fits: np.ndarray) -> DataFrame:
+    """A row per zone and fit with the nearest ``center`` and the ``squared_distance`` to it."""
+    listed = F.from_json(F.lit(json.dumps(fits.tolist())), "array<array<array<double>>>")
+    gaps = F.transform("centers", lambda center: squared_distance(center, "profile"))
     nearest = F.array_min("gaps")
-    return zones.withColumn("gaps", gaps).withColumns(
-        {"center": F.array_position("gaps", nearest) - 1, "squared_distance": nearest}
+    return (
+        zones.select("*", F.posexplode(listed).alias("fit", "centers"))
+        .withColumn("gaps", gaps)
+        .withColumns({"center": F.array_position("gaps", nearest) - 1, "squared_distance": nearest})
     )
 
 
-def _cluster_summary() -> list[Column]:
-    return [
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS))).alias("mean"),
+def _step(zones: DataFrame, fits: np.ndarray) -> tuple[np.ndarray, list[list[Row]]]:
+    """Move each center to its zones' mean, and a deserted one to the farthest zone of all."""
+    summaries = _assign(zones, fits).groupBy("fit", "center").agg(
+        F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))}) as mean"),
+        F.sum("squared_distance").alias("cost"),
         F.min("pu_location_id").alias("first_zone"),
         F.max(F.struct("squared_distance", "profile")).alias("farthest"),
-    ]
-
-
-def _starting_centers(zones: DataFrame, clusters: int, profiles: int) -> np.ndarray:
-    busiest = (
-        zones.groupBy("profile")
-        .agg(F.sum("trips").alias("trips"), F.count("*").alias("zones"))
-        .orderBy(F.desc("trips"), "profile")
-        .limit(profiles)
-        .collect()
     )
-    if not busiest:
-        return np.zeros((1, HOURS))
-    points = np.array([row.profile for row in busiest])
-    weights = np.array([row.zones for row in busiest])
-    random = np.random.default_rng(0)
-    count = min(clusters, len(points))
-    fits = [_fit_once(points, weights, count, random) for _ in range(_STARTING_FITS)]
-    return min(fits, key=lambda centers: weights @ _gaps(points, centers).min(axis=1))
-
-
-def _fit_once(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """A k-means++ start followed by a few of Lloyd's steps."""
-    centers = random.choice(points, 1)
-    while len(centers) < clusters:
-        pull = weights * _gaps(points, centers).min(axis=1)
-        centers = np.vstack([centers, random.choice(points, p=pull / pull.sum())])
-    for _ in range(_STARTING_STEPS):
-        nearest = _gaps(points, centers).argmin(axis=1)
-        for center in np.unique(nearest):
-            members = nearest == center
-            centers[center] = np.average(points[members], axis=0, weights=weights[members])
-    return centers
-
-
-def _gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centers) ** 2).sum(axis=2)
+    moved, found = fits.copy(), [[] for _ in fits]
+    for cluster in sorted(summaries.collect()):
+        moved[cluster.fit, cluster.center] = np.round(cluster.mean, _CENTER_PLACES)
+        found[cluster.fit].append(cluster)
+    for centers, of_fit in zip(moved, found):
+        deserted = set(range(len(centers))) - {cluster.center for cluster in of_fit}
+        if of_fit and deserted:
+            centers[min(deserted)] = max(cluster.farthest for cluster in of_fit).profile
+    return moved, found
+
+
+def _numbered(assigned: DataFrame, found: list[Row]) -> DataFrame:
+    in_order = [cluster.center for cluster in sorted(found, key=lambda cluster: cluster.first_zone)]
+    cluster_id = F.array_position(F.lit(in_order).cast("array<bigint>"), F.col("center"))
+    return assigned.withColumn("cluster_id", cluster_id.cast("int")).select(
+        "pu_location_id", "trips", "peak_hour", "cluster_id", "squared_distance"
+    )

@@ -7,90 +7,90 @@ in a step bounds the relative error of every zone.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_dimension
-from martwright.storage.scratch import materialize
+from martwright.operators.joins import fits_broadcast, join_dimension
+from martwright.storage.scratch import materialize, temporary_tables
 
 DAMPING = 0.85
 TOLERANCE = 1e-6
+MOST_STEPS = 600
 
-# With at most this many distinct routes, the steps start from a solution found in memory.
-MOST_ROUTES_IN_MEMORY = 1_000_000
+# So many steps run as one plan before the visits are stored and looked at.
+_STEPS_PER_TABLE = 6
 
 
 def zone_flow_rank(
     trips: DataFrame,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    most_routes_in_memory: int = MOST_ROUTES_IN_MEMORY,
+    most_steps: int = MOST_STEPS,
 ) -> DataFrame:
     """Each zone's pickups, drop-offs and long-run ``flow_share``.
 
     A cab follows a random trip out of its zone with probability ``damping``, and otherwise jumps
-    to any zone. The trips are read once, into a count per route; the steps run on those counts.
+    to any zone. The trips are read once, into a share per route; the steps run on those shares.
+    It is an error if they have not converged after ``most_steps``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    ends = trips.select(
-        F.col("pulocationid").alias("origin"), F.col("dolocationid").alias("destination")
+    ends = trips.select("pulocationid", "dolocationid").toDF("origin", "destination").dropna()
+    with temporary_tables():
+        routes = materialize(ends.groupBy("origin", "destination").count(), "routes")
+        zones = materialize(_zones(routes), "zones")
+        moves = materialize(_moves(routes, zones), "moves")
+        # Every step has a row per zone, so this one check holds for all of them.
+        few_zones = fits_broadcast(zones)
+        zones = zones.withColumn("visits", F.lit(1 / (1 - damping)))
+        for _ in range(0, most_steps, _STEPS_PER_TABLE):
+            for _ in range(_STEPS_PER_TABLE):
+                zones = _step(moves, zones, damping, few_zones)
+            zones = materialize(zones, "zone-visits")
+            jumping = F.col("visits") * F.when(F.col("pickups") > 0, 1 - damping).otherwise(1)
+            change, all_visits, jumps_per_zone = zones.agg(
+                F.max("change"), F.sum("visits"), F.avg(jumping)
+            ).first()
+            if change is None or change <= tolerance:
+                share = (F.col("visits") / F.lit(all_visits)).alias("flow_share")
+                ranked = zones.select("zone_id", "pickups", "dropoffs", share)
+                return materialize(ranked, "flow-shares", outlive_block=True)
+            # The solution has one jump per zone. Scaling to that removes the slowest error.
+            zones = zones.withColumn("visits", F.col("visits") / jumps_per_zone)
+    raise RuntimeError(f"the flow shares did not converge in {most_steps} steps")
+
+
+def _zones(routes: DataFrame) -> DataFrame:
+    both_ends = "stack(2, origin, count, 0L, destination, 0L, count) as (zone_id, out, back)"
+    return (
+        routes.selectExpr(both_ends)
+        .groupBy("zone_id")
+        .agg(F.sum("out").alias("pickups"), F.sum("back").alias("dropoffs"))
     )
-    routes = materialize(ends.dropna().groupBy("origin", "destination").count(), "routes")
 
-    if routes.count() <= most_routes_in_memory:
-        zones = _warm_start(routes, damping, tolerance)
-    else:
-        zones = routes.groupBy(F.col("origin").alias("zone_id")).agg(
-            F.sum("count").alias("pickups"), F.lit(1.0).alias("visits")
-        )
-    while True:
-        zones = materialize(_step(routes, zones, damping), "zone-visits")
-        jumping = F.col("visits") * F.when(F.col("pickups") > 0, 1 - damping).otherwise(1)
-        change, all_visits, jumps_per_zone = zones.agg(
-            F.max("change"), F.sum("visits"), F.avg(jumping)
-        ).first()
-        if change is None or change <= tolerance:
-            share = F.col("visits") / F.lit(all_visits)
-            return zones.select("zone_id", "pickups", "dropoffs", share.alias("flow_share"))
-        # The solution has one jump per zone. Scaling to that removes the error that fades slowest.
-        zones = zones.withColumn("visits", F.col("visits") / jumps_per_zone)
 
+def _moves(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each route's ``share`` of its origin's trips, and a row that carries each zone's counts."""
+    origins = zones.withColumnRenamed("zone_id", "origin")
+    shares = join_dimension(routes, origins, "origin", "inner").select(
+        "origin", "destination", (F.col("count") / F.col("pickups")).alias("share")
+    )
+    stays = origins.withColumns({"destination": F.col("origin"), "share": F.lit(0.0)})
+    return shares.unionByName(stays, allowMissingColumns=True)
 
-def _step(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+
+def _step(moves: DataFrame, zones: DataFrame, damping: float, few_zones: bool) -> DataFrame:
     """Pass each zone's visits along its routes; inflows are summed before they are shuffled."""
-    origins = zones.select(F.col("zone_id").alias("origin"), "pickups", "visits")
-    arrivals = join_dimension(routes, origins, "origin", "inner").select(
-        F.col("destination").alias("zone_id"),
-        F.col("count").alias("dropoffs"),
-        (F.col("visits") * F.col("count") / F.col("pickups")).alias("inflow"),
-    )
-    before = zones.select("zone_id", "pickups", F.col("visits").alias("previous"))
-    visits = 1 + damping * F.sum("inflow")
+    origins = zones.select(F.col("zone_id").alias("origin"), "visits")
+    visits = 1 + damping * F.sum(F.col("visits") * F.col("share"))
+    previous = F.max(F.when(F.isnotnull("pickups"), F.col("visits")))
     return (
-        arrivals.unionByName(before, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("zone_id")
+        moves.join(F.broadcast(origins) if few_zones else origins, "origin")
+        .groupBy(F.col("destination").alias("zone_id"))
         .agg(
-            F.sum("pickups").alias("pickups"),
-            F.sum("dropoffs").alias("dropoffs"),
+            F.max("pickups").alias("pickups"),
+            F.max("dropoffs").alias("dropoffs"),
             visits.alias("visits"),
-            F.abs(visits - F.sum("previous")).alias("change"),
+            F.abs(visits - previous).alias("change"),
         )
     )
-
-
-def _warm_start(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The same steps on arrays, which saves a small graph dozens of Spark jobs."""
-    origins, destinations, counts = (column.to_numpy() for column in routes.toArrow().columns)
-    zone_ids, index = np.unique(np.concatenate([origins, destinations]), return_inverse=True)
-    source, target = np.split(index, 2)
-    pickups = np.bincount(source, counts, len(zone_ids))
-    visits, previous = np.ones(len(zone_ids)), 0
-    while np.abs(visits - previous).max(initial=0) > tolerance / 100:
-        inflow = np.bincount(target, visits[source] * counts / pickups[source], len(zone_ids))
-        visits, previous = 1 + damping * inflow, visits
-    solved = pa.table({"zone_id": zone_ids, "pickups": pickups.astype("int64"), "visits": visits})
-    return routes.sparkSession.createDataFrame(solved)

@@ -1,15 +1,12 @@
 """Sigma clipping of trip distances, zone by zone.
 
 One absurd distance inflates the standard deviation enough to hide the next, so trimming repeats
-until a pass removes nothing. The trips are read once, into a count per zone and distance. Meters
-report hundredths of a mile, so even the busiest zone usually has few distinct distances and is
-trimmed inside one task. A zone with too many for that is trimmed by one Spark job per pass.
+until a pass removes nothing. The trips are read once, into a count per zone and distance. Each pass
+aggregates those counts in Spark, so no zone ever has to fit into one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +17,15 @@ from martwright.storage.scratch import materialize
 
 SIGMAS = 4.0
 MOST_PASSES = 20
-MOST_VALUES_PER_TASK = 1_000_000
 
 # A distance exactly on the limit stays, even if floating-point error puts it just beyond.
 _ON_THE_LIMIT = 1 + 1e-12
 
 _ZONE = "pu_location_id"
-_RESULT_SCHEMA = (
-    f"{_ZONE} bigint, trips bigint, removed bigint, rounds int,"
-    " mean_before double, mean_after double, max_kept double"
-)
 
 
 def trim_distance_outliers(
-    trips: DataFrame,
-    sigmas: float = SIGMAS,
-    most_passes: int = MOST_PASSES,
-    most_values_per_task: int = MOST_VALUES_PER_TASK,
+    trips: DataFrame, sigmas: float = SIGMAS, most_passes: int = MOST_PASSES
 ) -> DataFrame:
     """Per pickup zone, how many positive distances the clipping removes and how the mean moves."""
     if sigmas < 1:
@@ -46,48 +35,10 @@ def trim_distance_outliers(
         zone_or_unknown("pulocationid").alias(_ZONE), F.col("trip_distance").alias("distance")
     ).agg(F.count("*").alias("weight"))
     histogram = materialize(counted, "distance-counts")
-    limit = sigmas * _ON_THE_LIMIT
-
-    large = histogram.groupBy(_ZONE).count().where(F.col("count") > most_values_per_task)
-    if large.isEmpty():
-        return _trim_within_tasks(histogram, limit, most_passes)
-    sized = materialize(join_dimension(histogram, large, _ZONE), "sized-zones")
-    small_zones = sized.where(F.isnull("count")).drop("count")
-    large_zones = sized.where(F.isnotnull("count")).drop("count")
-    return _trim_within_tasks(small_zones, limit, most_passes).unionByName(
-        _trim_across_tasks(large_zones, limit, most_passes)
-    )
-
-
-def _trim_within_tasks(histogram: DataFrame, limit: float, most_passes: int) -> DataFrame:
-    def trim(zone: pa.Table) -> pa.Table:
-        ordered = zone.sort_by("distance")
-        distances, weights = ordered["distance"].to_numpy(), ordered["weight"].to_numpy()
-        trips = weights.sum()
-        means = [np.average(distances, weights=weights)]
-        for _ in range(most_passes):
-            gaps = np.abs(distances - means[-1])
-            far = gaps > limit * np.sqrt(np.average(gaps**2, weights=weights))
-            if not far.any():
-                break
-            distances, weights = distances[~far], weights[~far]
-            means.append(np.average(distances, weights=weights))
-        return pa.table(
-            {
-                _ZONE: zone[_ZONE][:1],
-                "trips": [trips],
-                "removed": [trips - weights.sum()],
-                "rounds": pa.array([len(means) - 1], pa.int32()),
-                "mean_before": [means[0]],
-                "mean_after": [means[-1]],
-                "max_kept": [distances[-1]],
-            }
-        )
-
-    return histogram.groupBy(_ZONE).applyInArrow(trim, _RESULT_SCHEMA)
+    return _trim(histogram, sigmas * _ON_THE_LIMIT, most_passes)
 
 
-def _trim_across_tasks(histogram: DataFrame, limit: float, most_passes: int) -> DataFrame:
+def _trim(histogram: DataFrame, limit: float, most_passes: int) -> DataFrame:
     """What remains of a zone is always one range of distances, so only its ends are carried on."""
     distance, mean = F.col("distance"), F.col("mean")
 

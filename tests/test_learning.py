@@ -142,18 +142,10 @@ class TestOutliers:
         result = jobs.trim_distance_outliers(spark, data_sets[data_set])
         assert_rows_close(result.collect(), list(expected))
 
-    def test_zones_too_large_for_a_task_give_the_same_result(self, spark, data_sets):
-        trips = read_table(spark, data_sets["sf0.001"], "taxi_trips")
-        result = outliers.trim_distance_outliers(trips, most_values_per_task=40)
-        assert_rows_close(result.collect(), list(self.brute_force(trips)))
-
-    @pytest.mark.parametrize("most_values_per_task", [0, 100])
-    def test_pass_limit_equal_values_and_a_value_on_the_limit(self, spark, most_values_per_task):
+    def test_pass_limit_equal_values_and_a_value_on_the_limit(self, spark, as_on_a_cluster):
         zones = {1: [1.0] * 50 + [1e3, 1e6, 1e9], 2: [0.1] * 30, 3: [0.7] * 16 + [3.3]}
         rows = [trip(pulocationid=z, trip_distance=d) for z, miles in zones.items() for d in miles]
-        result = outliers.trim_distance_outliers(
-            frame(spark, rows, TRIPS), most_passes=2, most_values_per_task=most_values_per_task
-        )
+        result = outliers.trim_distance_outliers(frame(spark, rows, TRIPS), most_passes=2)
         summary = result.select("pu_location_id", "removed", "rounds", "max_kept")
         assert sorted(summary.collect()) == [(1, 2, 2, 1e3), (2, 0, 0, 0.1), (3, 0, 0, 3.3)]
 
@@ -182,9 +174,14 @@ class TestFlow:
         trips = read_table(spark, data_sets[data_set], "taxi_trips")
         self.assert_solves(jobs.zone_flow_rank(spark, data_sets[data_set]), trips, 0.85)
 
-    def test_a_graph_too_large_for_memory_converges_on_spark(self, spark, data_sets):
+    def test_zones_too_many_to_broadcast_give_the_same_shares(self, spark, data_sets, settings):
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         trips = read_table(spark, data_sets["awkward"], "taxi_trips")
-        self.assert_solves(flow.zone_flow_rank(trips, most_routes_in_memory=0), trips, 0.85)
+        self.assert_solves(flow.zone_flow_rank(trips, damping=0.5), trips, 0.5)
+
+    def test_too_few_steps_are_an_error(self, spark, data_sets):
+        with pytest.raises(RuntimeError, match="converge"):
+            flow.zone_flow_rank(read_table(spark, data_sets["sf0.001"], "taxi_trips"), most_steps=1)
 
 
 class TestClusters:
@@ -222,12 +219,12 @@ class TestClusters:
         settings({"spark.sql.adaptive.enabled": "false"})
         assert_rows_close(clusters.cluster_pickup_zones(trips).collect(), first.collect())
 
-    def test_spark_finishes_a_start_made_from_few_zones(self, spark, data_sets):
-        trips = read_table(spark, data_sets["sf0.01"], "taxi_trips")
-        self.assert_settled(clusters.cluster_pickup_zones(trips, starting_profiles=5), trips)
+    def test_too_few_steps_are_an_error(self, spark):
+        with pytest.raises(RuntimeError, match="converge"):
+            clusters.cluster_pickup_zones(frame(spark, [trip()], TRIPS), most_steps=0)
 
     def test_a_deserted_cluster_is_restarted(self, spark, data_sets, monkeypatch):
-        monkeypatch.setattr(clusters, "_starting_centers", lambda *_: np.zeros((4, 24)))
+        monkeypatch.setattr(clusters, "_starting_centers", lambda *_: np.zeros((1, 4, 24)))
         trips = read_table(spark, data_sets["awkward"], "taxi_trips")
         self.assert_settled(clusters.cluster_pickup_zones(trips), trips)
 
