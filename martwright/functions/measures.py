@@ -4,9 +4,9 @@ Adding doubles depends on their order, which Spark does not fix. Amounts are the
 decimal places, added exactly, and rounded once, half away from zero. Nulls, NaN and infinities are
 skipped, and a group without a value gives null.
 
-Spark's decimal type costs an object per row. So whole units and millionths are added as two
-integers, which is several times faster and holds trillions of rows, and only the totals become
-decimals. Arguments are column names or other Spark SQL expressions.
+Spark's decimal type costs an object per row. So blocks of 2**30 units, the remaining units and
+millionths are added as three integers, which is several times faster, and only the totals become
+decimals. A total beyond about 1e27 is an error. Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ DISTANCE_PLACES = 3
 # The divisor of a percent change whose starting value is zero or negative.
 SMALLEST_BASE = 1e-9
 
+# A power of two, so that splitting a double by it loses nothing.
+_BLOCK = 2**30
+
 
 def exact(value: str) -> Column:
     """A double as a decimal with six places."""
-    return F.expr(_decimal(_units(value), _millionths(value)))
+    return F.expr(_decimal(*_integer_parts(value)))
 
 
 def exact_sum(value: str) -> Column:
@@ -48,7 +51,8 @@ def rounded_quotient(total: str, count: str, places: int = MONEY_PLACES) -> Colu
     place further instead keeps exactly the digit that decides the rounding.
     """
     scale = 10 ** (places + 1)
-    return F.expr(f"round((({total}) * {scale}) div ({count}), -1) / {scale}")
+    scaled = f"({total}) * {scale}"
+    return F.expr(f"double(round(({scaled} - {scaled} % ({count})) / ({count}), -1) / {scale})")
 
 
 def rounded_sum(value: str, places: int = MONEY_PLACES) -> Column:
@@ -90,21 +94,23 @@ def first_to_last_change(value: str, period: str) -> Column:
     return F.when(F.count("*") < 2, 0.0).otherwise(change)
 
 
-def _units(value: str) -> str:
-    return f"bigint(if(abs({value}) < double('infinity'), {value}, null))"
+def _blocks(value: str) -> str:
+    return f"bigint(if(abs({value}) < double('infinity'), {value}, null) * {1 / _BLOCK}D)"
 
 
-def _millionths(value: str) -> str:
-    return f"bigint(({value}) * 1e6 - {_units(value)} * 1e6 + signum({value}) / 2)"
+def _integer_parts(value: str) -> tuple[str, str, str]:
+    rest = f"(({value}) - {_blocks(value)} * {_BLOCK}D)"
+    units = f"bigint({rest})"
+    return _blocks(value), units, f"bigint({rest} * 1e6 - {units} * 1e6 + signum({value}) / 2)"
 
 
-def _decimal(units: str, millionths: str) -> str:
-    return f"cast({units} + {millionths} * 0.000001 as decimal(28, 6))"
+def _decimal(blocks: str, units: str, millionths: str) -> str:
+    return f"cast({blocks} * {_BLOCK}BD + {units} + {millionths} * 0.000001 as decimal(34, 6))"
 
 
 def _total(value: str) -> str:
-    return _decimal(f"sum({_units(value)})", f"sum({_millionths(value)})")
+    return _decimal(*(f"sum({part})" for part in _integer_parts(value)))
 
 
 def _count(value: str) -> str:
-    return f"count({_units(value)})"
+    return f"count({_blocks(value)})"

@@ -34,10 +34,16 @@ def measures(*names: str) -> list[Column]:
 
 
 def monthly_kpis(facts: DataFrame) -> DataFrame:
-    """Orders, active customers, revenue, mean order value and mean distance per month."""
-    return facts.groupBy("order_month").agg(
-        *measures("orders", "active_customers", "revenue", "avg_order_value", "avg_trip_distance")
-    )
+    """Orders, active customers, revenue, mean order value and mean distance per month.
+
+    Customers are counted apart: two distinct counts in one aggregate would triple every fact.
+    """
+    amounts = ("revenue", "avg_order_value", "avg_trip_distance")
+    months = facts.groupBy("order_month")
+    orders = months.agg(*measures("orders", *amounts))
+    customers = months.agg(*measures("active_customers"))
+    both = orders.unionByName(customers, allowMissingColumns=True).groupBy("order_month")
+    return both.agg(*(F.max(name).alias(name) for name in ("orders", "active_customers", *amounts)))
 
 
 def corrected_monthly_kpis(unique_orders: DataFrame) -> DataFrame:

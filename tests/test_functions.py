@@ -90,6 +90,14 @@ def test_rounding_of_ties_extremes_and_missing_values(spark, amounts, total, mea
     assert table.agg(measures.rounded_sum("x"), measures.rounded_mean("x")).first() == (total, mean)
 
 
+@pytest.mark.parametrize("amounts", [[1e16], [2e16], [1e19], [6e18, 6e18], [-1e21, 2.0**40 + 0.25]])
+def test_huge_amounts_agree_with_decimal_arithmetic(spark, amounts):
+    result = column_of(spark, amounts).agg(measures.exact_sum("x"), measures.rounded_mean("x", 3))
+    with localcontext(prec=60):
+        total = sum(map(Decimal, amounts))
+        assert result.first() == (total, float(half_up(total / len(amounts), 3)))
+
+
 def test_an_amount_too_large_to_add_is_an_error_rather_than_a_wrong_total(spark):
     with pytest.raises(ArithmeticException):
         column_of(spark, [1e30]).agg(measures.rounded_sum("x")).collect()
