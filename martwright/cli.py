@@ -17,7 +17,9 @@ from martwright.plans import build, feeds, incremental
 from martwright.report.bundle import load_report
 from martwright.report.headlines import takeaways
 from martwright.session import build_session
+from martwright.sources.layouts import read_declared
 from martwright.sources.weather import read_weather_files, site_weather
+from martwright.storage.catalog import share_tables
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import layers, totals
 from martwright.streaming.batches import read_landing
@@ -65,10 +67,10 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 
     warehouse = Warehouse(spark, options.warehouse)
     if options.fallback:
-        build.load_with_fallback(warehouse, primary, fallback)
+        tables = build.refresh_warehouse(warehouse, primary, fallback)
     else:
-        build.load_raw_layer(warehouse, primary())
-    _show(build.finish_build(warehouse).read("quality_checks"))
+        tables = build.build_warehouse(warehouse, primary())
+    _show(tables.read("quality_checks"))
 
 
 def resume(spark: SparkSession, options: Namespace) -> None:
@@ -76,6 +78,16 @@ def resume(spark: SparkSession, options: Namespace) -> None:
     _show(build.resume_build(Warehouse(spark, options.warehouse)).read("quality_checks"))
 
 
+def finish(spark: SparkSession, options: Namespace) -> None:
+    """Build every layer and the report on the raw layer that is stored."""
+    _show(build.finish_build(Warehouse(spark, options.warehouse)).read("quality_checks"))
+
+
+def share(spark: SparkSession, options: Namespace) -> None:
+    """Enter the tables in Spark's catalog, so that other sessions can query them by name."""
+    share_tables(Warehouse(spark, options.warehouse), options.database)
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Print the published report."""
     bundle = load_report(spark, build.report_root(Warehouse(spark, options.warehouse)))
@@ -92,21 +104,21 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def load_trips(spark: SparkSession, options: Namespace) -> None:
-    """Append newly landed trip deliveries to the raw orders."""
+    """Add newly landed trip deliveries, through to the report if there is a full build."""
     loaded = incremental.load_new_deliveries(Warehouse(spark, options.warehouse), options.landing)
     print(f"Deliveries loaded: {', '.join(loaded) or 'none'}")
 
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery of orders into the table of each order's latest version."""
-    delivery = spark.read.schema(schemas.RIDE_ORDERS).parquet(*options.orders)
-    buckets = incremental.upsert_orders(Warehouse(spark, options.warehouse), delivery)
-    print(f"Buckets rewritten: {len(buckets)}")
+    delivery = read_declared(spark, options.orders, schemas.RIDE_ORDERS, schemas.OPTIONAL_IN_ORDERS)
+    ranges = incremental.upsert_orders(Warehouse(spark, options.warehouse), delivery)
+    print(f"Id ranges rewritten: {len(ranges)}")
 
 
 def refresh_months(spark: SparkSession, options: Namespace) -> None:
     """Add a delivery of orders and rebuild only the months that it touches."""
-    delivery = spark.read.schema(schemas.RIDE_ORDERS).parquet(*options.orders)
+    delivery = read_declared(spark, options.orders, schemas.RIDE_ORDERS, schemas.OPTIONAL_IN_ORDERS)
     restated = incremental.refresh_months(Warehouse(spark, options.warehouse), delivery)
     _show(restated.orderBy("order_month"))
 
@@ -117,7 +129,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     if _takes(start, "customers"):
         if not options.customers:
             raise SystemExit(f"streaming {options.table} needs --customers")
-        customers = spark.read.schema(schemas.CUSTOMERS).parquet(options.customers)
+        customers = read_declared(spark, [options.customers], schemas.CUSTOMERS)
         start = partial(start, customers=customers)
     arrivals = read_landing(spark, options.landing, schema)
     warehouse = Warehouse(spark, options.warehouse)
@@ -125,11 +137,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no current table uses, for a retention job to expire."""
+    """List the folders and manifests that are no longer used, for a retention job to expire."""
     warehouse = Warehouse(spark, options.warehouse)
     bundle = Warehouse(spark, build.report_root(warehouse))
-    for folder in warehouse.superseded_folders() + bundle.superseded_folders():
-        print(folder)
+    for path in warehouse.superseded() + bundle.superseded():
+        print(path)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -161,6 +173,8 @@ def build_parser() -> ArgumentParser:
     option("--faults", action="store_true", help="damage the orders to show the cleaning at work")
     option("--fallback", help="if the load fails, use 'generated' data or this retail data folder")
     command(resume)
+    command(finish)
+    command(share)("--database", required=True, help="the database that gets the tables")
     command(report)
     command(superseded)
     option = command(sql)

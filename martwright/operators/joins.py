@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import shuffle_partitions
+from martwright.session import broadcast_limit, shuffle_partitions
 from martwright.storage.scratch import materialize
 
 # The share of rows that is looked at to find hot keys.
@@ -18,7 +18,7 @@ _PIECES_PER_PARTITION = 4
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is within the session's broadcast limit."""
     estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= broadcast_limit(frame.sparkSession)
 
 
 def join_dimension(

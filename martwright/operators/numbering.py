@@ -14,10 +14,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.session import shuffle_partitions
+from martwright.session import broadcast_limit, shuffle_partitions
 from martwright.storage.scratch import materialize
 
 BLOCK = "_block"
@@ -25,9 +25,6 @@ POSITION = "_position"
 
 _MOST_NUMBERS_PER_TASK = 10_000_000
 
-# Room for the summaries of a few million files; more than that are joined by a shuffle.
-_BROADCAST_SUMMARY_BYTES = 512 * 2**20
-
 
 class Numbered(NamedTuple):
     """Rows whose first column holds ``total`` consecutive numbers."""
@@ -124,7 +121,7 @@ def _with_earlier_blocks(
         before = pa.array(earlier, summaries[name].type)
         summaries = summaries.drop_columns(name).append_column(f"{name}_before", before)
     offsets = rows.sparkSession.createDataFrame(summaries)
-    if summaries.nbytes <= _BROADCAST_SUMMARY_BYTES:
+    if summaries.nbytes <= broadcast_limit(rows.sparkSession):
         offsets = F.broadcast(offsets)
     return rows.join(offsets, BLOCK), totals
 

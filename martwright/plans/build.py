@@ -1,7 +1,8 @@
 """The full build: from a feed through every layer to the published report.
 
 Each layer reads the stored tables of the layers before it, and is committed together with a note
-that it is done. A stopped build therefore loses at most the layer it was working on.
+that it is done. A stopped build therefore loses at most the layer it was working on. All of this
+happens in a draft, so readers see the last complete build until the new one is finished.
 """
 
 from __future__ import annotations
@@ -9,20 +10,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from martwright.functions.dates import month_start
 from martwright.models import marts, star
 from martwright.models.staging import stage_orders
+from martwright.operators.joins import fits_broadcast
 from martwright.plans.feeds import Feed
 from martwright.quality.checks import quality_report
 from martwright.report.bundle import Report, assemble_report, publish_report
-from martwright.storage.scratch import materialize
-from martwright.storage.warehouse import Change, Snapshot, Warehouse
+from martwright.schemas import DAILY_WEATHER
+from martwright.storage.catalog import renew_shared_tables
+from martwright.storage.scratch import materialize, temporary_tables
+from martwright.storage.warehouse import Change, Snapshot, Warehouse, empty_table
 
 logger = logging.getLogger(__name__)
 
 WEATHER_TABLES = ("dim_weather_daily", "mart_weather_impact")
+RAW_TABLES = ("raw_orders", "raw_customers", "dim_weather_daily", "source_files")
+
+# The large tables that later loads change are kept by month.
+MONTH = "order_month"
+_PARTS = {"stg_orders": MONTH, "fct_orders": MONTH}
 
 
 def build_warehouse(warehouse: Warehouse, feed: Feed) -> Snapshot:
@@ -31,31 +43,40 @@ def build_warehouse(warehouse: Warehouse, feed: Feed) -> Snapshot:
     return finish_build(warehouse)
 
 
+def refresh_warehouse(
+    warehouse: Warehouse, primary: Callable[[], Feed], fallback: Callable[[], Feed]
+) -> Snapshot:
+    """Build everything from the primary source or, if that cannot be loaded, from the fallback."""
+    load_with_fallback(warehouse, primary, fallback)
+    return finish_build(warehouse)
+
+
 def resume_build(warehouse: Warehouse) -> Snapshot:
     """Complete a stopped build from the tables it had finished; the source is not read again.
 
     The note ``built_in_run`` tells which attempt wrote each table.
     """
-    notes = warehouse.snapshot().notes
-    if not notes.get("build_unfinished"):
+    notes = warehouse.draft().notes
+    if not notes:
         raise LookupError(f"{warehouse.root.path} has no unfinished build")
     return finish_build(warehouse, run=max(notes["built_in_run"].values()) + 1)
 
 
 def load_raw_layer(warehouse: Warehouse, feed: Feed, fallback_reason: str | None = None) -> None:
-    """Begin a build: replace the raw tables, the weather and the mode tag in one step."""
-    with warehouse.change() as change:
+    """Begin a build, in place of any unfinished one, with the raw tables and the mode tag."""
+    with warehouse.change(draft=True) as change:
+        change.clear()
         change.notes.update(
             dataset_key=feed.dataset_key,
             unique_ids=feed.unique_ids,
             fallback_reason=fallback_reason,
-            build_unfinished=True,
             built_in_run={},
+            loaded_deliveries=[],
+            next_order_id=None,
         )
         _store(change, _raw_layer(feed), run=1)
-        if feed.weather is None or change.read("dim_weather_daily").isEmpty():
-            for name in WEATHER_TABLES:
-                change.drop(name)
+        if feed.weather is not None and change.read("dim_weather_daily").isEmpty():
+            change.drop("dim_weather_daily")
 
 
 def load_with_fallback(
@@ -64,7 +85,7 @@ def load_with_fallback(
     """Load the raw layer from the primary source or, if any part of it fails, from the fallback.
 
     A damaged file may fail only halfway through the write, so the write is part of the attempt.
-    The reason is logged and kept in the note ``fallback_reason``.
+    The reason is logged and kept in the note ``fallback_reason``. Returns the draft.
     """
     try:
         load_raw_layer(warehouse, primary())
@@ -72,26 +93,83 @@ def load_with_fallback(
         reason = _describe(error)
         logger.warning("The primary source failed, so the fallback is loaded. %s", reason)
         load_raw_layer(warehouse, fallback(), reason)
-    return warehouse.snapshot()
+    return warehouse.draft()
 
 
 def finish_build(warehouse: Warehouse, run: int = 1) -> Snapshot:
-    """Build the tables that the current raw layer still lacks, then publish the report."""
-    spark, notes = warehouse.spark, warehouse.snapshot().notes
-    for layer in (partial(_staging_layer, notes["unique_ids"]), _fact_layer, _mart_layer):
-        planned = layer(warehouse.snapshot())
-        if planned.keys() - notes["built_in_run"].keys():
-            with warehouse.change() as change:
-                _store(change, planned, run)
-
-    with warehouse.change() as change:
-        publish_report(spark, assemble_report(change, notes["dataset_key"]), report_root(warehouse))
-        change.notes["build_unfinished"] = False
-    built = warehouse.snapshot()
-    for name in WEATHER_TABLES:
-        spark.catalog.dropTempView(name)
-    built.register_views()
-    return built
+    """Build the tables that the draft still lacks, then publish them and the report.
+
+    Without a draft this starts from the published raw layer, such as appended deliveries leave.
+    """
+    if not warehouse.draft():
+        _draft_from_raw_layer(warehouse)
+    draft = warehouse.draft()
+    for layer in (partial(_staging_layer, draft.notes["unique_ids"]), _fact_layer, _mart_layer):
+        with temporary_tables():
+            planned = layer(draft)
+            if planned.keys() - draft.keys():
+                with warehouse.change(draft=True) as draft:
+                    _store(draft, planned, run)
+    publish_report_on(warehouse, draft)
+    warehouse.publish_draft(outdated=(*WEATHER_TABLES, *RAW_TABLES))
+    return announce_tables(warehouse)
+
+
+def publish_report_on(warehouse: Warehouse, tables: Snapshot) -> None:
+    """Replace the warehouse's report by the one on these tables."""
+    report = assemble_report(tables, tables.notes["dataset_key"])
+    publish_report(warehouse.spark, report, report_root(warehouse))
+
+
+def announce_tables(warehouse: Warehouse) -> Snapshot:
+    """Let this session's views, and the catalog if the tables are shared, name the current ones."""
+    renew_shared_tables(warehouse)
+    tables = warehouse.snapshot()
+    for name in {*WEATHER_TABLES, *RAW_TABLES} - tables.keys():
+        warehouse.spark.catalog.dropTempView(name)
+    tables.register_views()
+    return tables
+
+
+def expire_builds(warehouse: Warehouse, kept_versions: int = 1) -> list[str]:
+    """Free, and return, the replaced tables, reports and abandoned builds that this run wrote."""
+    stores = (warehouse, Warehouse(warehouse.spark, report_root(warehouse)))
+    freed = [path for store in stores for path in store.expire(kept_versions)]
+    logger.info("Freed %d superseded folders and manifests", len(freed))
+    return freed
+
+
+def with_month(staged: DataFrame) -> DataFrame:
+    """Staged orders as a build stores them: with the month that they are kept by."""
+    return staged.withColumn(MONTH, month_start("order_date"))
+
+
+def facts_by_month(staged: DataFrame, customers: DataFrame) -> DataFrame:
+    """The facts of stored staging, gathered by month again if their join has scattered them."""
+    facts = star.order_facts(staged, customers)
+    return facts if fits_broadcast(customers) else facts.hint("rebalance", MONTH)
+
+
+def monthly_marts(facts: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The marts in which a month depends on nothing but its own facts."""
+    layer = {"mart_kpis": marts.monthly_kpis(facts)}
+    if "dim_weather_daily" in tables:
+        layer["mart_weather_impact"] = marts.weather_impact(facts, tables["dim_weather_daily"])
+    return layer
+
+
+def monthly_overview(tables: Snapshot) -> DataFrame:
+    """Both monthly marts as one table. Without weather the rides are counted from the facts."""
+    if "mart_weather_impact" in tables:
+        impact = tables["mart_weather_impact"]
+    else:
+        facts = tables["fct_orders"]
+        impact = marts.weather_impact(facts, empty_table(facts.sparkSession, DAILY_WEATHER))
+    conditions = impact.select(MONTH, "rides", "avg_temp_c", "avg_precip_mm")
+    return tables["mart_kpis"].join(conditions, MONTH).select(
+        *(MONTH, "orders", "active_customers", "rides", "revenue"),
+        *("avg_order_value", "avg_trip_distance", "avg_temp_c", "avg_precip_mm"),
+    )
 
 
 def report_on(feed: Feed) -> Report:
@@ -103,7 +181,8 @@ def report_on(feed: Feed) -> Report:
     if feed.weather is not None and feed.weather.isEmpty():
         del tables["dim_weather_daily"]
     tables |= _staging_layer(feed.unique_ids, tables)
-    tables["stg_orders"] = materialize(tables["stg_orders"], "staged")
+    staged = stage_orders(feed.orders, unique_ids=feed.unique_ids)
+    tables["stg_orders"] = materialize(staged, "staged")
     tables |= _fact_layer(tables)
     tables |= _mart_layer(tables)
     return assemble_report(tables, feed.dataset_key)
@@ -114,41 +193,52 @@ def report_root(warehouse: Warehouse) -> str:
     return (warehouse.root / "report").path
 
 
+def _draft_from_raw_layer(warehouse: Warehouse) -> None:
+    published = warehouse.snapshot()
+    if "dataset_key" not in published.notes:
+        raise LookupError(f"{warehouse.root.path} has no raw layer to build on")
+    with warehouse.change(draft=True) as change:
+        for name in published.keys() & RAW_TABLES:
+            change.adopt(name, published)
+        change.notes.update(published.notes, built_in_run=dict.fromkeys(change, 1))
+
+
 def _raw_layer(feed: Feed) -> dict[str, DataFrame]:
     layer = {"raw_orders": feed.orders, "raw_customers": feed.customers}
     if feed.weather is not None:
         layer["dim_weather_daily"] = star.weather_dimension(feed.weather)
+    if feed.files:
+        paths = pa.table({"path": [unquote(urlsplit(uri).path) for uri in feed.files]})
+        layer["source_files"] = feed.orders.sparkSession.createDataFrame(paths)
     return layer
 
 
 def _staging_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    staged = with_month(stage_orders(tables["raw_orders"], unique_ids=unique_ids))
+    # Rebalancing gives a stray month one file instead of one per task, and splits a large month.
     return {
-        "stg_orders": stage_orders(tables["raw_orders"], unique_ids=unique_ids),
+        "stg_orders": staged.hint("rebalance", MONTH),
         "dim_customers": star.customer_dimension(tables["raw_customers"]),
     }
 
 
 def _fact_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    staged = tables["stg_orders"]
     return {
-        "fct_orders": star.order_facts(tables["stg_orders"], tables["dim_customers"]),
-        "quality_checks": quality_report(tables["raw_orders"], tables["stg_orders"]),
+        "fct_orders": facts_by_month(staged, tables["dim_customers"]),
+        "quality_checks": quality_report(tables["raw_orders"], staged),
     }
 
 
 def _mart_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     facts = tables["fct_orders"]
-    layer = {
-        "mart_kpis": marts.monthly_kpis(facts),
-        "mart_segment_performance": marts.segment_performance(facts),
-    }
-    if "dim_weather_daily" in tables:
-        layer["mart_weather_impact"] = marts.weather_impact(facts, tables["dim_weather_daily"])
-    return layer
+    segments = {"mart_segment_performance": marts.segment_performance(facts)}
+    return monthly_marts(facts, tables) | segments
 
 
 def _store(change: Change, tables: Mapping[str, DataFrame], run: int) -> None:
     logger.info("Building %s", ", ".join(tables))
-    change.replace_all(tables)
+    change.replace_all(tables, _PARTS)
     change.notes["built_in_run"].update(dict.fromkeys(tables, run))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.numbering import Numbered
 from martwright.sources import synthetic
-from martwright.sources.conform import ingest_trips
+from martwright.sources.conform import conform_trips, read_trips_for_orders
 from martwright.sources.tables import read_table
 
 # The mode tags that readers of the report know the two kinds of source by.
@@ -22,6 +22,7 @@ class Feed:
     """Raw orders, their customers and, if the source has any, daily weather.
 
     ``unique_ids`` is set where the orders were numbered on the way in and cannot repeat.
+    ``files`` are the landed files that it has read, which later loads must not add again.
     """
 
     dataset_key: str
@@ -29,6 +30,7 @@ class Feed:
     customers: DataFrame
     weather: DataFrame | None = None
     unique_ids: bool = False
+    files: Sequence[str] = ()
 
 
 def trip_feed(
@@ -39,8 +41,9 @@ def trip_feed(
     faults: bool = False,
 ) -> Feed:
     """Landed trip files, optionally capped by sampling and damaged on purpose for a demo."""
-    orders, customers = ingest_trips(spark, trip_paths, row_cap, faults)
-    return Feed(TRIP_DATASET, orders, customers, weather, unique_ids=not faults)
+    trips = read_trips_for_orders(spark, trip_paths, with_positions=True)
+    orders, customers = conform_trips(trips, row_cap, faults)
+    return Feed(TRIP_DATASET, orders, customers, weather, not faults, trips.inputFiles())
 
 
 def ride_feed(spark: SparkSession, data_dir: str, with_weather: bool = True) -> Feed:

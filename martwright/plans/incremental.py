@@ -1,66 +1,73 @@
-"""Loads that cost what has arrived, not what is stored.
+"""Loads that rewrite only what a delivery touches.
 
 Each commits its rows and its progress in one step. If it is stopped, the warehouse is as it was
-before, and running it again is always safe.
+before, and the load can simply be started again.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
 from martwright.functions.measures import rounded_sum
-from martwright.models.marts import monthly_kpis
+from martwright.models.marts import monthly_kpis, segment_performance
 from martwright.models.staging import as_staged, compared_columns, repair_orders
+from martwright.models.star import customer_dimension
 from martwright.operators.dedup import ascending, first_per_key
+from martwright.operators.joins import join_dimension
 from martwright.operators.numbering import number_by_position
+from martwright.plans import build
+from martwright.plans.build import MONTH
+from martwright.plans.feeds import TRIP_DATASET
+from martwright.quality.checks import quality_report
 from martwright.schemas import DELIVERED_ORDERS
-from martwright.sources.conform import trips_to_orders
-from martwright.sources.trips import read_trip_files
+from martwright.sources.conform import trips_to_customers, trips_to_orders
+from martwright.sources.trips import OPTIONAL_COLUMNS, read_trip_files
 from martwright.storage.files import Location
-from martwright.storage.warehouse import Warehouse
+from martwright.storage.scratch import materialize, temporary_tables
+from martwright.storage.warehouse import Change, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class IdBuckets:
-    """Spreads ids over ``count`` parts, keeping runs of ``span`` consecutive ids together.
-
-    New and recently corrected orders have neighbouring ids, so a delivery touches few parts.
-    """
-
-    count: int = 256
-    span: int = 2**24
-
-    def of(self, key: str) -> Column:
-        return F.pmod(F.call_function("div", F.col(key), F.lit(self.span)), F.lit(self.count))
+# A part of the upserted orders holds this many consecutive ids, a few hundred megabytes.
+IDS_PER_PART = 2**22
 
 
 def load_new_deliveries(warehouse: Warehouse, landing: str) -> list[str]:
-    """Append the trips of each delivery not loaded yet to ``raw_orders``; return their names.
+    """Add the trips of each delivery not loaded yet, and return their names.
 
     A delivery is a file or folder in ``landing``. It should be copied under a name that starts
     with ``_`` and renamed when complete. Order ids continue without gaps, in order of name.
+
+    After a full build the trips are carried through to the marts and the report, and the note
+    ``touched_months`` tells which months were rewritten. Before one, only the raw layer grows.
     """
     warehouse.create("raw_orders", DELIVERED_ORDERS)
     folder = Location(warehouse.spark, landing)
-    loaded = warehouse.snapshot().notes.get("loaded_deliveries", [])
-    new = sorted(set(folder.children()) - set(loaded))
+    new = sorted(set(folder.children()) - _loaded_deliveries(warehouse.snapshot(), folder))
     if not new:
         return []
     logger.info("Loading %s", ", ".join(new))
-    paths = [(folder / name).path for name in new]
-    trips = read_trip_files(warehouse.spark, paths, with_positions=True)
-    with warehouse.change() as change:
-        first_id = change.notes.get("next_order_id", 1)
+    paths, optional = [(folder / name).path for name in new], (*OPTIONAL_COLUMNS, "source_month")
+    trips = read_trip_files(warehouse.spark, paths, optional, with_positions=True)
+    with temporary_tables(), warehouse.change() as change:
+        notes, stored = change.notes, change.read("raw_orders")
+        if notes.setdefault("dataset_key", TRIP_DATASET) != TRIP_DATASET:
+            raise ValueError(f"trips cannot be added to a build from {notes['dataset_key']}")
+        notes.setdefault("unique_ids", True)
+        first_id = notes.get("next_order_id") or (stored.agg(F.max("order_id")).first()[0] or 0) + 1
         numbered, total = number_by_position(trips, "order_id", first_id)
-        change.append("raw_orders", trips_to_orders(numbered, keep=["source_month"]))
-        change.notes.update(loaded_deliveries=loaded + new, next_order_id=first_id + total)
+        orders = trips_to_orders(numbered, keep=["source_month"]).select(stored.columns)
+        arrived = change.append("raw_orders", orders)
+        newcomers = _add_customers(change, trips_to_customers(trips))
+        notes["loaded_deliveries"] = notes.get("loaded_deliveries", []) + new
+        notes["next_order_id"] = first_id + total
+        if _is_full_build(change):
+            _extend_build(warehouse, change, arrived, newcomers)
+    build.announce_tables(warehouse)
     return new
 
 
@@ -75,23 +82,24 @@ def delivery_summary(raw_orders: DataFrame) -> DataFrame:
 
 
 def upsert_orders(
-    warehouse: Warehouse, delivery: DataFrame, buckets: IdBuckets = IdBuckets()
+    warehouse: Warehouse, delivery: DataFrame, ids_per_part: int = IDS_PER_PART
 ) -> list[str]:
     """Merge raw orders into ``current_orders``, the latest cleaned version of each order.
 
     The latest ``loaded_at`` wins and ties go to the row that sorts first, so the order of the
-    deliveries and replays make no difference. Only the buckets of the delivered ids are rewritten,
-    and they are returned. The table keeps the ``buckets`` that it was created with.
+    deliveries and replays make no difference. Only the ranges of the delivered ids are rewritten,
+    and they are returned. A growing table gets more ranges, never larger ones. It keeps the
+    ``ids_per_part`` that it was created with, which should be larger where ids are sparse.
     """
     columns = compared_columns(delivery)
     versions = repair_orders(delivery).select(*columns, "loaded_at")
     newest_first = [F.desc("loaded_at"), *ascending(columns)]
     with warehouse.change() as change:
-        layout = IdBuckets(**change.notes.setdefault("current_orders_buckets", asdict(buckets)))
+        span = change.notes.setdefault("current_orders_ids_per_part", ids_per_part)
         return change.merge(
             "current_orders",
             versions,
-            layout.of("order_id"),
+            F.expr(f"order_id div {span}"),
             lambda rows: first_per_key(rows, "order_id", newest_first),
         )
 
@@ -99,25 +107,89 @@ def upsert_orders(
 def refresh_months(
     warehouse: Warehouse, delivery: DataFrame, from_scratch: bool = False
 ) -> DataFrame:
-    """Add raw orders, rebuilding only their months of ``stg_orders`` and ``mart_kpis``.
+    """Add raw orders, rebuilding only the months that they fall into.
 
-    Equal rows share a date, so a repeat from an earlier load is always in a rebuilt month.
-    Customers are not joined, so the mart has no fan-out. ``from_scratch`` forgets earlier loads.
+    Equal rows share a date, so a repeat from an earlier load is always in a rebuilt month. A full
+    build is continued in all its layers and its report. Otherwise, or ``from_scratch``, there are
+    only ``stg_orders`` and ``mart_kpis``; customers are then not joined, so nothing fans out.
 
     Returns the new mart with each month's ``revenue_before`` and whether it was ``refreshed``.
     """
-    month = month_start("order_date")
-    with warehouse.change() as change:
+    with temporary_tables(), warehouse.change() as change:
         if from_scratch:
-            change.drop("stg_orders")
-            change.drop("mart_kpis")
-        arrived = as_staged(repair_orders(delivery))
-        months = change.merge("stg_orders", arrived, month, DataFrame.distinct)
-        rebuilt = monthly_kpis(change.read("stg_orders", months).withColumn("order_month", month))
-        change.create("mart_kpis", rebuilt.schema)
+            for name in {"stg_orders", "mart_kpis", *change.notes.pop("built_in_run", ())}:
+                change.drop(name)
+        change.create("mart_kpis", monthly_kpis(_staged(delivery)).schema)
         before = change.read("mart_kpis")
-        change.replace_parts("mart_kpis", rebuilt, F.col("order_month"))
+        if _is_full_build(change):
+            change.notes.update(unique_ids=False, next_order_id=None)
+            arrived = change.append("raw_orders", delivery.to(change.read("raw_orders").schema))
+            months = _extend_build(warehouse, change, arrived)
+        else:
+            months = change.merge("stg_orders", _staged(delivery), MONTH, DataFrame.distinct)
+            rebuilt = monthly_kpis(change.read("stg_orders", months))
+            change.replace_parts("mart_kpis", rebuilt, MONTH)
+
+    earlier = before.select(MONTH, F.col("revenue").alias("revenue_before"))
+    restated = build.announce_tables(warehouse).read("mart_kpis").join(earlier, MONTH, "left")
+    return restated.withColumn("refreshed", F.col(MONTH).cast("string").isin(months))
+
+
+def _is_full_build(tables: Snapshot) -> bool:
+    return "built_in_run" in tables.notes
 
-    earlier = before.select("order_month", F.col("revenue").alias("revenue_before"))
-    restated = change.read("mart_kpis").join(earlier, "order_month", "left")
-    return restated.withColumn("refreshed", F.col("order_month").cast("string").isin(months))
+
+def _staged(raw: DataFrame) -> DataFrame:
+    return build.with_month(as_staged(repair_orders(raw)))
+
+
+def _loaded_deliveries(tables: Snapshot, landing: Location) -> set[str]:
+    """The names in ``landing`` that earlier loads added, or that the full build read files of."""
+    loaded = set(tables.notes.get("loaded_deliveries", []))
+    if "source_files" in tables:
+        prefix = unquote(urlsplit(quote(landing.uri(), safe="/:")).path) + "/"
+        name = F.substring_index(F.substr("path", F.lit(len(prefix) + 1)), "/", 1)
+        landed = tables.read("source_files").where(F.col("path").startswith(prefix))
+        loaded.update(row[0] for row in landed.select(name).distinct().collect())
+    return loaded
+
+
+def _add_customers(change: Change, customers: DataFrame) -> DataFrame | None:
+    """Append and return the rows that ``raw_customers`` does not have yet, if there are any."""
+    change.create("raw_customers", customers.schema)
+    newcomers = materialize(customers.subtract(change.read("raw_customers")), "new-customers")
+    return None if newcomers.isEmpty() else change.append("raw_customers", newcomers)
+
+
+def _extend_build(
+    warehouse: Warehouse, change: Change, arrived: DataFrame, newcomers: DataFrame | None = None
+) -> list[str]:
+    """Carry additions to the raw layer through to the report, and return the months rewritten.
+
+    The checks and the segment mart count distinct ids across months, so they are computed anew.
+    """
+    combine = (lambda rows: rows) if change.notes["unique_ids"] else DataFrame.distinct
+    months = change.merge("stg_orders", _staged(arrived), MONTH, combine)
+    staged = change.read("stg_orders")
+    if newcomers is not None:
+        change.append("dim_customers", customer_dimension(newcomers))
+        # A further row for a known customer multiplies its facts in every month.
+        affected = join_dimension(staged, newcomers.select("customer_id"), "customer_id", "inner")
+        their_months = affected.select(F.col(MONTH).cast("string")).distinct().collect()
+        months = sorted({*months, *(row[0] for row in their_months)})
+
+    if months:
+        facts = build.facts_by_month(change.read("stg_orders", months), change["dim_customers"])
+        change.replace_parts("fct_orders", facts, MONTH)
+    untouched = ~F.col(MONTH).cast("string").isin(months)
+    rebuilt = build.monthly_marts(change.read("fct_orders", months), change)
+    change.replace_all(
+        {
+            **{name: change.read(name).where(untouched).union(rebuilt[name]) for name in rebuilt},
+            "mart_segment_performance": segment_performance(change.read("fct_orders")),
+            "quality_checks": quality_report(change.read("raw_orders"), staged),
+        }
+    )
+    change.notes["touched_months"] = months
+    build.publish_report_on(warehouse, change)
+    return months

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.measures import sum_or_zero
 from martwright.functions.text import format_count
-from martwright.models import marts
 from martwright.plans import build, feeds
 from martwright.plans.incremental import refresh_months
-from martwright.quality.checks import row_counts
+from martwright.quality.checks import DUPLICATES_CHECK, STAGING_CHECKS, row_counts
 from martwright.report import bundle
 from martwright.report.headlines import takeaways
 from martwright.sources.tables import read_table, table_path
@@ -33,31 +33,34 @@ def refresh_trip_warehouse(
     faults: bool = False,
 ) -> DataFrame:
     """Rebuild everything from the trip files and the weather; return both monthly marts as one."""
-    paths = [table_path(data_dir, "taxi_trips"), table_path(data_dir, "legacy_trips")]
-    weather = site_weather(read_table(spark, data_dir, "weather_payloads"), TRIP_SITE)
-    feed = feeds.trip_feed(spark, paths, weather, row_cap, faults)
-    tables = build.build_warehouse(Warehouse(spark, root), feed)
+    feed = _trip_feed(spark, data_dir, row_cap, faults)
+    return build.monthly_overview(build.build_warehouse(Warehouse(spark, root), feed))
 
-    if "mart_weather_impact" in tables:
-        impact = tables.read("mart_weather_impact")
-    else:
-        impact = marts.weather_impact(tables.read("fct_orders"), weather)
-    conditions = impact.select("order_month", "rides", "avg_temp_c", "avg_precip_mm")
-    return (
-        tables.read("mart_kpis")
-        .join(conditions, "order_month")
-        .select(
-            "order_month",
-            "orders",
-            "active_customers",
-            "rides",
-            "revenue",
-            "avg_order_value",
-            "avg_trip_distance",
-            "avg_temp_c",
-            "avg_precip_mm",
-        )
+
+def refresh_demo_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Rebuild everything from all trips, damaged on purpose, and show what the checks catch."""
+    feed = _trip_feed(spark, data_dir, row_cap=None, faults=True)
+    tables = build.build_warehouse(Warehouse(spark, root), feed)
+    measured = {
+        "raw_customers": ("raw_customers", F.count("*")),
+        "raw_orders": ("raw_orders", F.count("*")),
+        "raw_null_revenue": ("raw_orders", F.count_if(F.isnull("net_revenue"))),
+        "raw_sentinel_distances": ("raw_orders", F.count_if(F.col("trip_distance") == -1)),
+        "stg_orders": ("stg_orders", F.count("*")),
+        "fct_orders": ("fct_orders", F.count("*")),
+        "mart_orders": ("mart_kpis", sum_or_zero("orders")),
+    }
+    sizes = (
+        tables[table].agg(size).scalar().alias(name) for name, (table, size) in measured.items()
+    )
+    checks = (
+        F.max(F.when(F.col("test") == test, F.col("value"))).alias(test)
+        for test in (DUPLICATES_CHECK, *STAGING_CHECKS)
     )
+    results = tables["quality_checks"].agg(*checks, F.count_if("failed").alias("failed_checks"))
+    return results.select(*sizes, "*")
 
 
 def refresh_retail_warehouse(
@@ -107,6 +110,12 @@ def report_takeaways(spark: SparkSession, data_dir: str, root: str | None = None
     return takeaways(report.row_counts, report.tests, report.monthly_kpis)
 
 
+def _trip_feed(spark: SparkSession, data_dir: str, row_cap: int | None, faults: bool) -> feeds.Feed:
+    paths = [table_path(data_dir, "taxi_trips"), table_path(data_dir, "legacy_trips")]
+    weather = site_weather(read_table(spark, data_dir, "weather_payloads"), TRIP_SITE)
+    return feeds.trip_feed(spark, paths, weather, row_cap, faults)
+
+
 def _build_and_load(warehouse: Warehouse, feed: feeds.Feed) -> bundle.Report:
     build.build_warehouse(warehouse, feed)
     return bundle.load_report(warehouse.spark, build.report_root(warehouse))

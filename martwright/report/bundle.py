@@ -51,7 +51,7 @@ def top_segments(segments: DataFrame, limit: int = TOP_SEGMENTS) -> DataFrame:
 
 def assemble_report(tables: Mapping[str, DataFrame], dataset_key: str) -> Report:
     """The report on a warehouse's tables."""
-    raw, staged = cleaning_previews(tables["raw_orders"], tables["stg_orders"])
+    raw, staged = cleaning_previews(tables["raw_orders"])
     return Report(
         dataset_key=_dataset_tag(raw.sparkSession, dataset_key),
         monthly_kpis=tables["mart_kpis"],
@@ -67,8 +67,7 @@ def assemble_report(tables: Mapping[str, DataFrame], dataset_key: str) -> Report
 def publish_report(spark: SparkSession, report: Report, root: str) -> None:
     """Replace the bundle at ``root`` whole; a reader gets all old members or all new ones."""
     with Warehouse(spark, root).change() as change:
-        for name in change:
-            change.drop(name)
+        change.clear()
         change.replace_all(report.members())
 
 

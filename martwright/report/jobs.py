@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import marts, views
-from martwright.models.staging import stage_orders
 from martwright.report import bundle, charts, previews
 from martwright.sources.tables import read_table
 
@@ -18,7 +17,7 @@ def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_vs_staged_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show 20 raw and 20 staged ride orders together, chosen to show what cleaning does."""
     raw = read_table(spark, data_dir, "ride_orders")
-    return previews.side_by_side(*previews.cleaning_previews(raw, stage_orders(raw)))
+    return previews.side_by_side(*previews.cleaning_previews(raw))
 
 
 def kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:

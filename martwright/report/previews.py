@@ -8,19 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from martwright.models.staging import is_faulty, stage_orders, with_ride_details
+from martwright.models.staging import as_staged, is_faulty, repair_orders, with_ride_details
 from martwright.schemas import ORDERS, RIDE_DETAILS
 
 PREVIEW_ROWS = 20
 
 
-def cleaning_previews(
-    raw: DataFrame, staged: DataFrame, rows: int = PREVIEW_ROWS
-) -> tuple[DataFrame, DataFrame]:
+def cleaning_previews(raw: DataFrame, rows: int = PREVIEW_ROWS) -> tuple[DataFrame, DataFrame]:
     """Up to ``rows`` rows of each layer. Reading stops as soon as enough have been found.
 
     The raw preview prefers faulty rows, and the staged one begins with what became of them, so
-    that the reader can see the repairs.
+    that the reader can see the repairs. Every repaired row is in the staged layer, so that layer
+    need not be built for this.
     """
     orders = with_ride_details(raw)
     before = orders.where(is_faulty()).take(rows)
@@ -28,8 +27,16 @@ def cleaning_previews(
         before += orders.where(~is_faulty()).take(rows - len(before))
     raw_preview = _like(raw, before)
 
-    after = dict.fromkeys(stage_orders(raw_preview).collect() + staged.take(rows))
-    return raw_preview, _like(staged, list(after)[:rows])
+    repaired = unseen = as_staged(repair_orders(raw))
+    after = dict.fromkeys(as_staged(repair_orders(raw_preview)).collect())
+    while len(after) < rows:
+        more = unseen.take(rows)
+        after |= dict.fromkeys(more)
+        if len(more) < rows or len(after) >= rows:
+            break
+        seen = _like(repaired, list(after)).select(F.struct("*").alias("seen"))
+        unseen = repaired.join(F.broadcast(seen), F.struct(*repaired.columns) == seen.seen, "anti")
+    return raw_preview, _like(repaired, list(after)[:rows])
 
 
 def side_by_side(raw_preview: DataFrame, staged_preview: DataFrame) -> DataFrame:

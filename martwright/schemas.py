@@ -67,6 +67,9 @@ RIDE_DETAILS = _schema(
 
 RIDE_ORDERS = _schema(*ORDERS, *RIDE_DETAILS, pickup_date=DateType(), loaded_at=TimestampNTZType())
 
+# What a file of orders may lack where rides and retail orders are both accepted.
+OPTIONAL_IN_ORDERS = (*RIDE_DETAILS.names, "pickup_date")
+
 DELIVERED_ORDERS = _schema(*ORDERS, *RIDE_DETAILS, pickup_date=DateType(), source_month=DateType())
 
 RETAIL_ORDERS = _schema(*ORDERS, loaded_at=TimestampNTZType())

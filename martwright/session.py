@@ -43,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run a Spark action on each item at once; a failure is raised only after all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -96,13 +96,19 @@ def read_trips_for_orders(
 
 def ingest_trips(
     spark: SparkSession, paths: Sequence[str], row_cap: int | None = None, faults: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Read the trip files under ``paths`` and ``conform_trips``."""
+    return conform_trips(read_trips_for_orders(spark, paths, with_positions=True), row_cap, faults)
+
+
+def conform_trips(
+    trips: DataFrame, row_cap: int | None = None, faults: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Raw orders and raw customers from the same trips; order ids run from 1 without gaps.
 
     Trips are numbered by their place in the files, which needs no shuffle. ``row_cap`` loads a
     uniform sample, the same for the same files, and ``faults`` applies ``add_demo_faults``.
     """
-    trips = read_trips_for_orders(spark, paths, with_positions=True)
     numbered = number_by_position(trips, "order_id")
     if row_cap is not None:
         numbered = sample_numbered(numbered, row_cap)

@@ -1,79 +1,86 @@
-"""Finding out which Parquet files share a layout.
+"""Finding out which Parquet files share a layout, and whether they have the columns needed.
 
 One Spark scan cannot read a column that is a double in one file and an integer in the next, and
-it silently fills a column that a file lacks with nulls. So each file's footer is looked at first.
+it silently fills a column that a file lacks with nulls. So each file's footer is looked at first,
+through the session's own file system and with its credentials. That starts no Spark job.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.session import side_by_side
+from martwright.storage.files import Location
 
-# Up to this many files, Spark opens each footer. More are first grouped by the executors.
-FEW_FILES = 32
+_FOOTERS_AT_ONCE = 64
 
+_PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
+_METADATA_FILTERS = "org.apache.parquet.format.converter.ParquetMetadataConverter"
+_TO_SPARK_TYPES = "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
 
-def files_by_layout(
-    spark: SparkSession, paths: Sequence[str]
-) -> list[tuple[StructType, list[str]]]:
+Layouts = list[tuple[StructType, list[str]]]
+
+
+class MissingColumnError(ValueError):
+    """A file lacks a column that the load needs."""
+
+
+def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> Layouts:
     """Each schema found among the Parquet files under ``paths``, with the files that have it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    uris = sorted(listing.inputFiles())
-    if not uris:
+    layouts = _layouts(listing)
+    if not layouts:
         raise FileNotFoundError(f"no files under {', '.join(paths)}")
-    alike = [[uri] for uri in uris] if len(uris) <= FEW_FILES else _group_by_footer(spark, uris)
-    groups = [[_literal_path(uri) for uri in group] for group in alike]
+    return [(schema, list(map(_literal_path, files))) for schema, files in layouts]
 
-    def stored_schema(path: str) -> StructType:
-        try:
-            return spark.read.option("ignoreCorruptFiles", False).parquet(path).schema
-        except Py4JJavaError as error:
-            raise OSError(f"{path} has no readable Parquet footer") from error
 
-    schemas = side_by_side(spark, stored_schema, (files[0] for files in groups))
-    layouts: dict[str, tuple[StructType, list[str]]] = {}
-    for schema, files in zip(schemas, groups):
-        layouts.setdefault(schema.simpleString(), (schema, []))[1].extend(files)
-    return list(layouts.values())
+def read_declared(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Scan Parquet files as ``schema``. Every file must have all columns but the ``optional``."""
+    scan = spark.read.schema(schema).parquet(*paths)
+    for layout, files in _layouts(scan):
+        require_columns(layout, schema, optional, files[0])
+    return scan
 
 
-def _group_by_footer(spark: SparkSession, uris: list[str]) -> list[list[str]]:
-    """A file that Arrow cannot reach or read gets a group of its own, which leaves it to Spark."""
+def require_columns(
+    layout: StructType, declared: StructType, optional: Collection[str], file: str
+) -> None:
+    """Fail, with their names, if ``file`` lacks declared columns. Letter case does not matter."""
+    present = {*optional, *(name.lower() for name in layout.names)}
+    if missing := [name for name in declared.names if name not in present]:
+        raise MissingColumnError(f"{file} lacks the required column {', '.join(missing)}")
 
-    def layout_of(uri: str) -> str:
+
+def _layouts(scan: DataFrame) -> Layouts:
+    spark, files = scan.sparkSession, sorted(map(unquote, scan.inputFiles()))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    read_footer = getattr(spark._jvm, _PARQUET_READER).readFooter
+    schema_only = getattr(spark._jvm, _METADATA_FILTERS).SKIP_ROW_GROUPS
+    converter = getattr(spark._jvm, _TO_SPARK_TYPES)(spark._jconf)
+
+    def stored_schema(file: str) -> str:
         try:
-            file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-            schema = pq.read_schema(path, filesystem=file_system)
-        except (OSError, pa.ArrowException):
-            return uri
-        return schema.to_string(show_schema_metadata=False)
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts = [layout_of(uri) for uri in batch["uri"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
-
-    tasks = min(len(uris), spark.sparkContext.defaultParallelism)
-    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(tasks)
-    footers = files.mapInArrow(read_footers, "uri string, layout string")
-    groups = defaultdict(list)
-    for uri, layout in sorted(footers.select("uri", F.md5("layout")).collect()):
-        groups[layout].append(uri)
-    return list(groups.values())
-
-
-def _literal_path(uri: str) -> str:
-    """Spell a listed file so that Spark's reader takes it neither for a pattern nor as encoded."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+            footer = read_footer(settings, Location(spark, file).hadoop_path(), schema_only)
+        except Py4JJavaError as error:
+            raise OSError(f"{file} has no readable Parquet footer") from error
+        return converter.convert(footer.getFileMetaData().getSchema()).json()
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for file, schema in zip(files, pool.map(stored_schema, files)):
+            groups.setdefault(schema, []).append(file)
+    return [(StructType.fromJson(json.loads(schema)), alike) for schema, alike in groups.items()]
+
+
+def _literal_path(file: str) -> str:
+    """Spell a listed file so that Spark's reader does not take it for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", file)

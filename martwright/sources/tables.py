@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.schemas import INPUT_TABLES
+from martwright.sources.layouts import read_declared
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,5 +14,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema, values untouched."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Scan an input table with its declared schema, values untouched. No column may be missing."""
+    return read_declared(spark, [table_path(data_dir, name)], INPUT_TABLES[name])

@@ -22,16 +22,12 @@ from martwright.functions.cleaning import nan_to_null
 from martwright.functions.dates import parse_timestamp
 from martwright.operators.numbering import BLOCK, POSITION
 from martwright.schemas import TRIP_HISTORY
-from martwright.sources.layouts import files_by_layout
+from martwright.sources.layouts import files_by_layout, require_columns
 
 # Columns that only some generations of the files have.
 OPTIONAL_COLUMNS = ("tip_amount", "store_and_fwd_flag")
 
 
-class MissingColumnError(ValueError):
-    """A trip file lacks a column that the load needs."""
-
-
 def read_trip_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -59,10 +55,8 @@ def read_trip_files(
 
 
 def _declared_columns(layout: StructType, optional: Collection[str], file: str) -> list[Column]:
+    require_columns(layout, TRIP_HISTORY, optional, file)
     stored = {field.name.lower(): field for field in layout}
-    missing = [name for name in TRIP_HISTORY.names if name not in stored and name not in optional]
-    if missing:
-        raise MissingColumnError(f"{file} lacks the required column {', '.join(missing)}")
     return [
         _convert(stored.get(field.name), field.dataType).alias(field.name) for field in TRIP_HISTORY
     ]

@@ -18,22 +18,34 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def uri(self) -> str:
+        """The path in full, with its scheme, so that it means the same to every session."""
+        return self._file_system().makeQualified(self.hadoop_path()).toString()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system().getContentSummary(self.hadoop_path()).getLength()
+
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system().exists(self.hadoop_path())
 
     def children(self) -> list[str]:
         """Sorted names in this folder. As in Spark, a leading ``_`` or ``.`` hides a name."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._hadoop_path())
+        entries = self._file_system().listStatus(self.hadoop_path())
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
-        self._file_system().mkdirs(self._hadoop_path())
+        self._file_system().mkdirs(self.hadoop_path())
 
     def read_text(self) -> str:
-        stream = self._file_system().open(self._hadoop_path())
+        stream = self._file_system().open(self.hadoop_path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,7 +53,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file; it must not exist yet."""
-        stream = self._file_system().create(self._hadoop_path(), False)
+        stream = self._file_system().create(self.hadoop_path(), False)
         try:
             stream.write(text.encode())
         finally:
@@ -51,29 +63,33 @@ class Location:
         """Give this file or folder a name that must still be free."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if not self._file_system().rename(self.hadoop_path(), target.hadoop_path()):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self.hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class OwnFolder(Location):
-    """A folder with a new random name. Only such folders are ever removed."""
+class OwnPath(Location):
+    """A file or folder that this process has made. Only such paths are ever removed."""
 
-    def __init__(self, parent: Location, prefix: str) -> None:
-        super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").path)
+    def own_child(self, name: str) -> OwnPath:
+        return OwnPath(self.spark, (self / name).path)
+
+    def remove(self) -> bool:
+        """Whether there was anything to remove."""
+        return self._file_system().delete(self.hadoop_path(), True)
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
 
-    def remove(self) -> None:
-        self._file_system().delete(self._hadoop_path(), True)
+class OwnFolder(OwnPath):
+    """A folder with a new random name."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").path)
 
     def remove_when_spark_exits(self) -> None:
         self.make_folder()
-        self._file_system().deleteOnExit(self._hadoop_path())
+        self._file_system().deleteOnExit(self.hadoop_path())

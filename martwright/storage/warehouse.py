@@ -2,7 +2,8 @@
 
 Spark writes every table into a new folder. A small numbered JSON manifest then says which
 folders are current, and readers go by the latest manifest only. So a stopped job leaves the
-previous tables readable, and a job's progress notes are saved in the same step as its rows.
+previous tables readable, and a job's progress notes are saved in the same step as its rows. A job
+of many steps saves them in a draft, which readers see only once it is published.
 
 A warehouse takes one writer at a time and any number of readers.
 """
@@ -10,7 +11,9 @@ A warehouse takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -20,15 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.session import side_by_side
-from martwright.storage.files import Location, OwnFolder
+from martwright.storage.files import Location, OwnFolder, OwnPath
 from martwright.storage.scratch import scratch_location
 
-_PART = "table_part"
+# Folders are named <table>/write=<random name>/<part column>=<value>, so that Spark can prune them.
+_WRITE = "write="
+_HIDDEN_PART = "table_part"
 
 # Every task writes a file into every part that it has rows for. Beyond this many parts, that
 # makes files so small that one more shuffle is the better bargain.
 _FEW_PARTS = 8
 
+# So many appends of about one size are rewritten as one, until they reach the size below.
+_APPENDS_PER_TIER = 8
+_COMPACT_BYTES = 2**30
+
+# What this process has written, by warehouse root and path. Nothing else is ever removed.
+_written_here: dict[str, dict[str, OwnPath]] = defaultdict(dict)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with these columns and no rows."""
@@ -40,8 +52,8 @@ class Snapshot(Mapping[str, DataFrame]):
     """The tables, by name, and the progress ``notes`` of a warehouse as one commit left them."""
 
     def __init__(self, root: Location, manifest: dict[str, Any]) -> None:
-        self.notes: dict[str, Any] = manifest["notes"]
-        self._tables: dict[str, Any] = manifest["tables"]
+        self.notes: dict[str, Any] = manifest.setdefault("notes", {})
+        self._tables: dict[str, Any] = manifest.setdefault("tables", {})
         self._root = root
 
     def __iter__(self) -> Iterator[str]:
@@ -64,13 +76,30 @@ class Snapshot(Mapping[str, DataFrame]):
         wanted = stored if parts is None else [part for part in parts if part in stored]
         return [(self._root / name / stored[part]).path for part in wanted]
 
+    def location(self, name: str) -> str | None:
+        """The one folder with exactly the table's rows, unless it has been changed in part."""
+        whole = self._tables[name].get("whole")
+        return whole and (self._root / name / whole).path
+
+    def partition_column(self, name: str) -> str | None:
+        """The table's own column by which it is kept in parts, if there is one."""
+        return None if self.has_hidden_parts(name) else self._tables[name].get("parted_by")
+
+    def has_hidden_parts(self, name: str) -> bool:
+        """Whether only the job that keeps the table knows which part a row belongs in."""
+        return self._tables[name].get("parted_by") == _HIDDEN_PART
+
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """Scan a table, or only the given parts of it."""
         spark, folders = self._root.spark, self.folders(name, parts)
         schema = StructType.fromJson(self._tables[name]["schema"])
         if not folders:
             return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(*folders)
+        reader = spark.read.schema(schema)
+        if not self.partition_column(name):
+            return reader.parquet(*folders)
+        scan = reader.option("basePath", (self._root / name).path).parquet(*folders)
+        return scan.select(schema.names)
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -93,31 +122,63 @@ class Change(Snapshot):
         """Take a table out of the warehouse, if it is there."""
         self._tables.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def clear(self) -> None:
+        """Start over, without tables or notes."""
+        self._tables.clear()
+        self.notes.clear()
+
+    def adopt(self, name: str, source: Snapshot) -> None:
+        """Take over a table of the same warehouse without copying its rows."""
+        self._tables[name] = json.loads(json.dumps(source._tables[name]))
+
+    def replace(self, name: str, rows: DataFrame, part: str | None = None) -> None:
+        """Make ``rows`` the whole table, which is kept in parts if ``part`` names a column."""
         self.drop(name)
-        self._write(name, rows, "replaced whole")
+        folder = self._write(name, rows, part)
+        self._tables[name]["whole"] = folder.name
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], parts: Mapping[str, str] | None = None
+    ) -> None:
         """Replace tables side by side, so that small ones do not leave the cluster idle."""
-        side_by_side(self._root.spark, lambda name: self.replace(name, tables[name]), tables)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        self._write(name, rows, "appended to")
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column) -> None:
+        def replace(name: str) -> None:
+            self.replace(name, tables[name], (parts or {}).get(name))
+
+        side_by_side(self._root.spark, replace, tables)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows without touching the stored ones, and return a scan of those added."""
+        folder = self._write(name, rows, None)
+        if (size := folder.size()) < _COMPACT_BYTES:
+            tiers = self._tables[name].setdefault("tiers", {})
+            tiers[folder.name] = int(math.log(size + 1, _APPENDS_PER_TIER))
+        return self._root.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def compact(self, name: str) -> None:
+        """Merge small appends of like size. A row is so rewritten only a few times in its life."""
+        tiers = self._tables[name].get("tiers", {})
+        for tier in sorted(set(tiers.values())):
+            alike = [folder for folder in tiers if tiers[folder] == tier]
+            if len(alike) >= _APPENDS_PER_TIER:
+                self.append(name, self.read(name, alike).hint("rebalance"))
+                for folder in alike:
+                    del tiers[folder], self._tables[name]["parts"][folder]
+
+    def replace_parts(self, name: str, rows: DataFrame, part: Column | str) -> None:
         """Replace the parts that ``rows`` fall into and keep all others.
 
-        ``part`` is a date or whole number, never null, with a bounded range: a month, a bucket.
+        ``part`` is a date or whole number, never null, that many rows share: a month, a range of
+        ids. If it is the name of a column, a filter on that column skips the other parts.
         """
-        parts, folder = self._begin_write(name, rows, "replaced in parts")
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder.path)
-        for child in folder.children():
-            parts[child.removeprefix(f"{_PART}=")] = f"{folder.name}/{child}"
+        self._write(name, rows, part)
 
     def merge(
-        self, name: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        rows: DataFrame,
+        part: Column | str,
+        combine: Callable[[DataFrame], DataFrame],
     ) -> list[str]:
         """Fold new rows into the parts they fall into, and return those parts.
 
@@ -138,27 +199,41 @@ class Change(Snapshot):
         for folder in self._written:
             folder.remove()
 
-    def _write(self, name: str, rows: DataFrame, upkeep: str) -> None:
-        parts, folder = self._begin_write(name, rows, upkeep)
-        rows.write.parquet(folder.path)
-        parts[folder.name] = folder.name
-
-    def _begin_write(self, name: str, rows: DataFrame, upkeep: str) -> tuple[dict, OwnFolder]:
-        """A table's parts, and a folder for new ones.
-
-        Two kinds of load on one table would not see each other's rows and so would double them.
-        A table therefore keeps its kind of upkeep, like its columns, until it is replaced.
+    def _write(self, name: str, rows: DataFrame, part: Column | str | None) -> OwnFolder:
+        column = _HIDDEN_PART if isinstance(part, Column) else part
+        parts, own = self._parts_to_change(name, rows, column), _written_here[self._root.path]
+        folder = OwnFolder(self._root / name, f"{_WRITE}rows")
+        self._written.append(own.setdefault(folder.path, folder))
+        if column is None:
+            rows.write.parquet(folder.path)
+            parts[folder.name] = folder.name
+            return folder
+
+        parted = rows.withColumn(column, part) if column == _HIDDEN_PART else rows
+        parted.write.partitionBy(column).parquet(folder.path)
+        children = [folder.own_child(child) for child in folder.children()]
+        for child in children:
+            parts[child.name.removeprefix(f"{column}=")] = f"{folder.name}/{child.name}"
+            own[child.path] = child
+        if not children:
+            # Without rows no file was written, but other readers need one to learn the columns.
+            rows.limit(0).write.parquet(folder.path, mode="append")
+        return folder
+
+    def _parts_to_change(self, name: str, rows: DataFrame, column: str | None) -> dict[str, str]:
+        """A table keeps its columns and the way it is cut into parts until it is replaced.
+
+        Loads that cut it in different ways would not see each other's rows, and would double them.
         """
         self.create(name, rows.schema)
         table = self._tables[name]
         stored = StructType.fromJson(table["schema"]).simpleString()
         if rows.schema.simpleString() != stored:
             raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
-        if table.setdefault("upkeep", upkeep) != upkeep:
-            raise ValueError(f"{name} is {table['upkeep']} by another job and cannot be {upkeep}")
-        folder = OwnFolder(self._root / name, "rows")
-        self._written.append(folder)
-        return table["parts"], folder
+        if table.setdefault("parted_by", column) != column:
+            raise ValueError(f"another job keeps {name} in other parts than this one needs")
+        table.pop("whole", None)
+        return table["parts"]
 
 
 class Warehouse:
@@ -168,12 +243,18 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root) if root else scratch_location(spark, "warehouse")
         self._manifests = self.root / "_manifests"
-        committed = self._manifests.children()
-        self._version = int(committed[-1].removesuffix(".json")) if committed else 0
+
+    def version(self) -> int:
+        """The number of the latest commit, or 0 before the first."""
+        return max(self._versions(), default=0)
 
     def snapshot(self) -> Snapshot:
         """The latest complete state. Later commits do not alter it."""
-        return Snapshot(self.root, self._manifest(self._latest_version()))
+        return Snapshot(self.root, self._manifest(self.version()))
+
+    def draft(self) -> Snapshot:
+        """What has been saved as a draft and not published yet; it may well be nothing."""
+        return Snapshot(self.root, self._manifest(self.version()).get("draft", {}))
 
     def read(self, name: str) -> DataFrame:
         """Scan the latest complete version of a table."""
@@ -192,47 +273,80 @@ class Warehouse:
         return change.read(name)
 
     @contextmanager
-    def change(self) -> Iterator[Change]:
+    def change(self, draft: bool = False) -> Iterator[Change]:
         """Commit everything done in the block together, or nothing if the block fails."""
-        version = self._latest_version()
-        manifest = self._manifest(version)
-        change = Change(self.root, manifest)
-        try:
-            yield change
-        except Exception:
-            change.discard()
-            raise
-        draft = self._manifests / f"_draft-{uuid4().hex}"
-        draft.write_text(json.dumps(manifest))
-        draft.rename(self._manifest_file(version + 1))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no current table uses, for the storage's retention policy to expire.
-
-        They are not removed here, because readers of older snapshots may still be scanning them.
-        Call this while no writer is at work.
+        with self._next_manifest() as manifest:
+            change = Change(self.root, manifest.setdefault("draft", {}) if draft else manifest)
+            try:
+                yield change
+            except Exception:
+                change.discard()
+                raise
+
+    def publish_draft(self, outdated: Collection[str] = ()) -> None:
+        """In one step, drop the ``outdated`` tables and publish the draft's tables and notes."""
+        with self._next_manifest() as manifest:
+            draft, current = Snapshot(self.root, manifest.pop("draft")), Change(self.root, manifest)
+            for name in outdated:
+                current.drop(name)
+            for name in draft:
+                current.adopt(name, draft)
+            current.notes.update(draft.notes)
+
+    def superseded(self, kept_versions: int = 1) -> list[str]:
+        """The manifests and folders that the last ``kept_versions`` commits do not need.
+
+        Call this while no other writer is at work, whose unfinished folders would be listed too.
         """
-        snapshot = self.snapshot()
-        current = {folder for name in snapshot for folder in snapshot.folders(name)}
-        return [folder.path for folder in self._stored_folders() if folder.path not in current]
-
-    def _stored_folders(self) -> Iterator[Location]:
+        needed = self._needed(kept_versions)
+        stored = [*map(self._manifest_file, self._versions())]
         for table in (self.root / name for name in self.root.children()):
-            for write in (table / name for name in table.children() if name.startswith("rows-")):
-                parts = [write / name for name in write.children() if name.startswith(_PART)]
-                yield from parts or [write]
+            for write in (table / name for name in table.children() if name.startswith(_WRITE)):
+                inside = write.children() if write.path in needed else []
+                stored += [write, *(write / name for name in inside if "=" in name)]
+        return [location.path for location in stored if location.path not in needed]
+
+    def expire(self, kept_versions: int = 1) -> list[str]:
+        """Remove, and return, those ``superseded`` paths that this process wrote.
 
-    def _latest_version(self) -> int:
-        version = self._version
-        while self._manifest_file(version + 1).exists():
-            version += 1
-        self._version = version
-        return version
+        Whoever still scans an older snapshot will fail. What other runs wrote is never touched; it
+        is left to the storage's retention tools.
+        """
+        needed, own = self._needed(kept_versions), _written_here[self.root.path]
+        return [path for path in sorted(own.keys() - needed) if own.pop(path).remove()]
+
+    def _needed(self, kept_versions: int) -> set[str]:
+        if kept_versions < 1:
+            raise ValueError("the latest version must be kept")
+        needed = set()
+        for version in self._versions()[-kept_versions:]:
+            manifest = self._manifest(version)
+            needed.add(self._manifest_file(version).path)
+            for section in (manifest, manifest.get("draft", {})):
+                tables = Snapshot(self.root, section)
+                folders = {folder for name in tables for folder in tables.folders(name)}
+                writes = {folder.rpartition("/")[0] for folder in folders}
+                needed |= folders | writes | set(map(tables.location, tables))
+        return needed
+
+    @contextmanager
+    def _next_manifest(self) -> Iterator[dict[str, Any]]:
+        version = self.version()
+        manifest = self._manifest(version)
+        yield manifest
+        target = self._manifest_file(version + 1)
+        if self.version() != version:
+            raise FileExistsError(f"another writer has committed {target.path}")
+        pending = self._manifests / f"_pending-{uuid4().hex}"
+        pending.write_text(json.dumps(manifest))
+        pending.rename(target)
+        _written_here[self.root.path][target.path] = OwnPath(self.spark, target.path)
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._manifests.children()]
 
     def _manifest(self, version: int) -> dict[str, Any]:
-        if version == 0:
-            return {"tables": {}, "notes": {}}
-        return json.loads(self._manifest_file(version).read_text())
+        return json.loads(self._manifest_file(version).read_text()) if version else {}
 
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:012d}.json"

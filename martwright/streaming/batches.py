@@ -7,16 +7,18 @@ on disk in RocksDB.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from martwright.operators.joins import fits_broadcast
+from martwright.operators.joins import fits_broadcast, join_dimension
+from martwright.schemas import OPTIONAL_IN_ORDERS
 from martwright.session import is_local
+from martwright.storage.scratch import materialize, temporary_tables
 from martwright.storage.warehouse import Change, Warehouse
 
 # Applied to each stream unless the session has its own value.
@@ -29,18 +31,40 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A reader has this many batches' time to finish before the files of its snapshot may be freed.
+KEPT_VERSIONS = 5
+
+# By type, an absurd value that the scan puts in place of a column that a file does not have.
+_ABSENT = {
+    "bigint": "-9223372036854770021L",
+    "double": "-1.7976931348620021E308D",
+    "string": "'column absent from file 5f0c9d1e'",
+    "date": "DATE '9997-03-21'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9997-03-21 01:02:03.000021'",
+}
+
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = 10_000,
+    optional: Collection[str] = OPTIONAL_IN_ORDERS,
 ) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``folder``."""
+    """Stream the Parquet files that appear anywhere under ``folder``.
+
+    A file that lacks a column in use, other than an ``optional`` one, stops the stream before its
+    batch is committed.
+    """
     options = {
         "recursiveFileLookup": True,
         "maxFilesPerTrigger": files_per_batch,
         # By default Spark skips a file that was modified a week before the newest one.
         "maxFileAge": "36500d",
     }
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    fields, columns = zip(*(_guard(field, field.name not in optional) for field in schema))
+    stream = spark.readStream.schema(StructType(list(fields))).options(**options).parquet(folder)
+    return stream.select(*columns)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -73,7 +97,8 @@ def start_updates(
     """Apply each batch to the warehouse exactly once, resuming the stream called ``name``.
 
     With an ``interval`` such as ``"5 minutes"`` the stream runs until it is stopped. Without one
-    it works off what has landed and ends.
+    it works off what has landed and ends. After each batch, its scratch tables and the table
+    versions of this run before the last ``KEPT_VERSIONS`` are freed.
     """
     progress_note = f"last_batch_of_{name}"
     checkpoint = warehouse.root / "_checkpoints" / name
@@ -89,9 +114,10 @@ def start_updates(
             # but Spark must still compute the batch to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.change() as change:
+        with temporary_tables(), warehouse.change() as change:
             update(change, batch)
             change.notes[progress_note] = batch_id
+        warehouse.expire(KEPT_VERSIONS)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
@@ -114,9 +140,26 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def ready_to_join(batch: DataFrame, dimension: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache a batch only if ``join_dimension`` will read it twice, to find its hot keys."""
-    return nullcontext(batch) if fits_broadcast(dimension) else computed_once(batch)
+@contextmanager
+def customers_of(batch: DataFrame, customer_id: str, customers: DataFrame) -> Iterator[DataFrame]:
+    """The dimension to join a batch to. A large one is first cut down to the batch's customers."""
+    if fits_broadcast(customers):
+        yield customers
+        return
+    with computed_once(batch):
+        ids = materialize(batch.select(customer_id).toDF("customer_id").distinct(), "batch-ids")
+        yield materialize(join_dimension(customers, ids, "customer_id", "inner"), "batch-customers")
+
+
+def _guard(field: StructField, required: bool) -> tuple[StructField, Column]:
+    """How to read a column. A stream's files are not known in time to look at their footers."""
+    column, absent = F.col(field.name), _ABSENT.get(field.dataType.simpleString())
+    if not required or absent is None:
+        return field, column
+    problem = F.concat("_metadata.file_path", F.lit(f" lacks the required column {field.name}"))
+    checked = F.when(column == F.expr(absent), F.raise_error(problem)).otherwise(column)
+    marked = StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+    return marked, checked.alias(field.name)
 
 
 @contextmanager

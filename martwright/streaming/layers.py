@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.models.staging import as_staged, compared_columns, repair_orders
 from martwright.models.star import order_facts
 from martwright.storage.warehouse import Change, Warehouse, empty_table
-from martwright.streaming.batches import first_arrivals, ready_to_join, start_updates
+from martwright.streaming.batches import customers_of, first_arrivals, start_updates
 
 
 def newly_staged(raw_orders: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def start_staging(
 
     def append(change: Change, batch: DataFrame) -> None:
         change.append("stg_orders", batch)
+        change.compact("stg_orders")
 
     return start_updates(staged, warehouse, "stg_orders", append, interval)
 
@@ -43,7 +44,8 @@ def start_order_facts(
     warehouse.create("fct_orders", no_facts.schema)
 
     def append(change: Change, batch: DataFrame) -> None:
-        with ready_to_join(batch, customers):
-            change.append("fct_orders", order_facts(batch, customers))
+        with customers_of(batch, "customer_id", customers) as known:
+            change.append("fct_orders", order_facts(batch, known))
+        change.compact("fct_orders")
 
     return start_updates(staged, warehouse, "fct_orders", append, interval)

@@ -27,9 +27,9 @@ from martwright.sources.conform import amount_or_zero, zone_or_unknown
 from martwright.storage.warehouse import Change, Warehouse, empty_table
 from martwright.streaming.batches import (
     computed_once,
+    customers_of,
     first_arrivals,
     is_new_group,
-    ready_to_join,
     start_updates,
     with_batch_time,
 )
@@ -62,8 +62,8 @@ def start_monthly_kpis(
     )
 
     def add_batch(change: Change, batch: DataFrame) -> None:
-        with ready_to_join(batch, customers):
-            added = _kpi_increments(batch, customers)
+        with customers_of(batch, "staged_row.customer_id", customers) as known:
+            added = _kpi_increments(batch, known)
             so_far = change.read("mart_kpis").select(added.columns)
             change.replace("mart_kpis", _kpi_totals(added.unionByName(so_far)))
 

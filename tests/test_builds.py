@@ -4,14 +4,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.models import star
 from martwright.plans import build, crosscheck_sql, feeds, jobs
 from martwright.report.bundle import load_report
-from martwright.schemas import TRIPS
+from martwright.schemas import RIDE_ORDERS, TRIPS
+from martwright.sources.layouts import MissingColumnError
+from martwright.storage.catalog import share_tables
 from martwright.storage.warehouse import Warehouse
 from tests.awkward_data import payload, write_awkward_tables, write_tables
-from tests.support import assert_matches_sql, bag, trip, write_parquet
+from tests.support import assert_matches_sql, bag, final_plan, order, trip, write_parquet
 
 
 @pytest.fixture
@@ -50,7 +53,8 @@ def test_a_stopped_build_resumes_where_it_was(spark, rides, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
         patch.setattr(star, "order_facts", failing_facts)
         build.build_warehouse(warehouse, rides)
-    stopped = warehouse.snapshot()
+    stopped = warehouse.draft()
+    assert not warehouse.snapshot()
     assert "stg_orders" in stopped and "fct_orders" not in stopped
 
     resumed = build.resume_build(Warehouse(spark, warehouse.root.path))
@@ -122,3 +126,67 @@ def test_a_build_on_generated_data_reports_exactly_the_injected_damage(spark):
             ("null_order_date_after_cleaning", 0, 0, False),
         ]
     )
+
+
+def test_the_damaged_build_over_all_trips_has_exactly_the_injected_faults(spark, data_sets):
+    folder = data_sets["sf0.01"]
+    trips = sum(pq.read_metadata(file).num_rows for file in Path(folder).glob("*_trips.parquet"))
+    found = jobs.refresh_demo_warehouse(spark, folder).first()
+    assert (found.raw_orders, found.raw_null_revenue) == (trips + 300, 120)
+    assert found.raw_sentinel_distances >= 80 and 0 <= found.stg_orders - found.mart_orders <= 200
+    assert found[-5:] == (300, 0, 0, 0, 1)
+
+
+def test_one_file_without_a_column_stops_the_build_and_keeps_the_last_one(spark, tmp_path):
+    inputs, root = write_awkward_tables(tmp_path), str(tmp_path / "warehouse")
+    before = bag(jobs.build_warehouse(spark, str(inputs), root))
+    version = Warehouse(spark, root).version()
+
+    orders = tmp_path / "ride_orders.parquet"
+    orders.unlink()
+    undated = StructType([field for field in RIDE_ORDERS if field.name != "order_date"])
+    write_parquet(orders / "a.parquet", [order(1)], RIDE_ORDERS)
+    write_parquet(orders / "b.parquet", [order(2)], undated)
+    with pytest.raises(MissingColumnError, match="b.parquet.*order_date"):
+        jobs.build_warehouse(spark, str(inputs), root)
+    after = Warehouse(spark, root)
+    assert after.version() == version
+    assert all(after.read(name).count() == rows for name, rows, _ in before)
+
+
+def test_a_month_filter_prunes_staging_and_facts(spark, rides):
+    tables = build.build_warehouse(Warehouse(spark), rides)
+    for name in ("stg_orders", "fct_orders"):
+        march = tables[name].where("order_month = '2023-03-01'")
+        assert "PartitionFilters: [isnotnull(order_month" in final_plan(march)
+        assert bag(march) == bag(tables.read(name, ["2023-03-01"]))
+        assert len(tables.read(name, ["2023-03-01"]).inputFiles()) == 1
+
+
+def test_shared_names_follow_a_rebuild_and_can_be_restored_from_plain_sql(spark, rides, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    build.build_warehouse(warehouse, rides)
+    share_tables(warehouse, "shared")
+    tables = build.build_warehouse(warehouse, feeds.generated_feed(spark, orders=50, customers=5))
+    assert build.expire_builds(warehouse)
+
+    def by_name(reader):
+        names = [row.tableName for row in reader.sql("show tables in shared").collect()]
+        return {n: bag(reader.table(f"shared.{n}").select(tables[n].columns)) for n in names}
+
+    assert by_name(spark.newSession()) == contents(tables)
+    stranger = spark.newSession()
+    stranger.sql("drop database shared cascade")
+    for statement in max(tmp_path.glob("_catalog/*.sql")).read_text().splitlines():
+        stranger.sql(statement)
+    assert by_name(stranger) == contents(tables)
+
+
+def test_sharing_never_drops_a_table_that_the_catalog_manages(spark):
+    spark.sql("create database taken")
+    spark.range(3).write.saveAsTable("taken.t")
+    warehouse = Warehouse(spark)
+    warehouse.replace("t", spark.range(1))
+    with pytest.raises(ValueError, match="taken.t"):
+        share_tables(warehouse, "taken")
+    assert spark.table("taken.t").count() == 3

@@ -51,7 +51,7 @@ def test_incremental_commands(martwright, warehouse, tmp_path):
     martwright("refresh-months", "--orders", orders)
     tables = warehouse.snapshot()
     assert {name: tables.read(name).count() for name in tables} == dict.fromkeys(
-        ["raw_orders", "current_orders", "stg_orders", "mart_kpis"], 1
+        ["raw_orders", "raw_customers", "current_orders", "stg_orders", "mart_kpis"], 1
     )
 
 
@@ -59,7 +59,7 @@ def test_a_replaced_table_shows_up_as_superseded(spark, martwright, warehouse):
     warehouse.replace("t", spark.range(1))
     old_folders = warehouse.snapshot().folders("t")
     warehouse.replace("t", spark.range(2))
-    assert martwright("superseded").splitlines() == old_folders
+    assert martwright("superseded").splitlines()[1:] == old_folders
 
 
 def test_stream_command(martwright, warehouse, tmp_path):

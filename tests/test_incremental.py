@@ -1,23 +1,35 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.models.marts import monthly_kpis
 from martwright.models.staging import stage_orders
 from martwright.models.views import retail_facts
+from martwright.plans import build, feeds
 from martwright.plans.incremental import (
-    IdBuckets,
     delivery_summary,
     load_new_deliveries,
     refresh_months,
     upsert_orders,
 )
 from martwright.plans.jobs import refresh_changed_months
-from martwright.schemas import RETAIL_ORDERS, TRIPS
+from martwright.report.bundle import load_report
+from martwright.schemas import DAILY_WEATHER, RETAIL_ORDERS, TRIPS
 from martwright.sources.tables import read_table
 from martwright.storage.warehouse import Warehouse
-from tests.support import bag, frame, order, stopped_before_commit, trip, values, write_parquet
+from tests.support import (
+    bag,
+    frame,
+    order,
+    stopped_before_commit,
+    trip,
+    values,
+    weather_day,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -75,15 +87,17 @@ class TestUpsert:
     def test_the_latest_version_wins_in_any_order(self, spark, warehouse, arrival):
         for number in arrival:
             delivery = frame(spark, self.DELIVERIES[number], RETAIL_ORDERS)
-            upsert_orders(warehouse, delivery, IdBuckets(count=3, span=2))
+            upsert_orders(warehouse, delivery, ids_per_part=2)
         current = warehouse.read("current_orders").select("order_id", "net_revenue")
         assert sorted(current.collect()) == [(-4, 10.0), (1, 11.0), (2, 20.0), (3, 30.0)]
 
-    def test_only_touched_buckets_of_the_original_layout_are_rewritten(self, spark, warehouse):
+    def test_only_touched_ranges_of_the_original_layout_are_rewritten(self, spark, warehouse):
         first = frame(spark, [version(n, 1, 1.0) for n in range(40)], RETAIL_ORDERS)
-        upsert_orders(warehouse, first, IdBuckets(count=4, span=10))
+        upsert_orders(warehouse, first, ids_per_part=10)
         assert upsert_orders(warehouse, frame(spark, [version(25, 2, 2.0)], RETAIL_ORDERS)) == ["2"]
         assert sum(values(warehouse.read("current_orders"), "net_revenue")) == 41.0
+        later = frame(spark, [version(99_025, 2, 2.0)], RETAIL_ORDERS)
+        assert upsert_orders(warehouse, later) == ["9902"]
 
     def test_a_stopped_merge_leaves_the_previous_table(self, spark, warehouse):
         upsert_orders(warehouse, frame(spark, self.DELIVERIES[0], RETAIL_ORDERS))
@@ -124,6 +138,58 @@ class TestChangedMonths:
         early = F.month("loaded_at") < 6
         for delivery in (early, ~early, ~early):
             refresh_months(warehouse, raw.where(delivery))
-        assert bag(warehouse.read("stg_orders")) == bag(stage_orders(raw))
+        assert bag(warehouse.read("stg_orders").drop("order_month")) == bag(stage_orders(raw))
         full = monthly_kpis(retail_facts(spark, data_sets["awkward"]))
         assert bag(warehouse.read("mart_kpis")) == bag(full)
+
+
+class TestContinuingAFullBuild:
+    @staticmethod
+    def contents(warehouse):
+        tables = warehouse.snapshot()
+        report = load_report(warehouse.spark, build.report_root(warehouse)).members()
+        unordered = {"source_files", "raw_orders_sample", "stg_orders_sample"}
+        everything = {**tables, **report}
+        return {name: bag(everything[name]) for name in everything.keys() - unordered}
+
+    def test_a_late_delivery_equals_a_rebuild_and_spares_other_months(self, spark, tmp_path):
+        landing = tmp_path / "trips 100%"
+        weather = frame(spark, [weather_day("2023-03-09")], DAILY_WEATHER)
+        early = [trip("2023-01-05"), trip("2023-02-05", vendorid=2), trip("2023-03-05"), trip(None)]
+        write_parquet(landing / "1.parquet", early, TRIPS)
+        extended, rebuilt = Warehouse(spark), Warehouse(spark)
+        before = build.build_warehouse(extended, feeds.trip_feed(spark, [str(landing)], weather))
+
+        # The second vendor's first cash payment doubles its facts in February as well.
+        late = [trip("2023-03-09", vendorid=2, payment_type=2), trip("2023-04-01")]
+        write_parquet(landing / "2.parquet", late, StructType(TRIPS.fields[:-1]))
+        assert load_new_deliveries(extended, str(landing)) == ["2.parquet"]
+        version = extended.version()
+        assert load_new_deliveries(extended, str(landing)) == [] and extended.version() == version
+
+        build.build_warehouse(rebuilt, feeds.trip_feed(spark, [str(landing)], weather))
+        assert self.contents(extended) == self.contents(rebuilt)
+        spared = {"stg_orders": ["2023-01-01", "2023-02-01"], "fct_orders": ["2023-01-01"]}
+        for table, months in spared.items():
+            kept = set(before.folders(table)) & set(extended.snapshot().folders(table))
+            assert sorted(kept) == before.folders(table, months)
+
+    def test_late_orders_with_repeats_equal_a_rebuild(self, spark, data_sets):
+        feed = feeds.ride_feed(spark, data_sets["awkward"])
+        early = F.month("loaded_at") < 6
+        extended, rebuilt = Warehouse(spark), Warehouse(spark)
+        build.build_warehouse(extended, replace(feed, orders=feed.orders.where(early)))
+        refresh_months(extended, feed.orders.where(~early))
+        build.build_warehouse(rebuilt, feed)
+        assert self.contents(extended) == self.contents(rebuilt)
+
+    def test_appended_deliveries_can_be_taken_on_to_the_marts(self, warehouse, tmp_path):
+        land(tmp_path / "2023-01.parquet", 1, 3)
+        load_new_deliveries(warehouse, str(tmp_path))
+        assert values(build.finish_build(warehouse)["mart_kpis"], "revenue") == [36.0]
+
+    def test_trips_are_not_mixed_into_a_retail_build(self, spark, warehouse, tmp_path):
+        build.build_warehouse(warehouse, feeds.generated_feed(spark, orders=5, customers=2))
+        land(tmp_path / "2023-01.parquet", 1, 3)
+        with pytest.raises(ValueError, match="cannot be added"):
+            load_new_deliveries(warehouse, str(tmp_path))

@@ -79,7 +79,7 @@ def test_previewed_rows_exist_in_their_layer(spark, data_sets, data_set):
 
 def test_previews_show_a_repair_before_and_after(spark):
     raw = frame(spark, [*map(order, range(50)), order(99, quantity=-1)], RIDE_ORDERS)
-    before, after = cleaning_previews(raw, stage_orders(raw), rows=3)
+    before, after = cleaning_previews(raw, rows=3)
     assert (before.count(), after.count()) == (3, 3)
     assert values(before.where("order_id = 99"), "quantity") == [-1]
     assert values(after.where("order_id = 99"), "quantity") == [1]
@@ -89,5 +89,11 @@ def test_previews_show_a_repair_before_and_after(spark):
 def test_a_small_layer_is_previewed_whole(spark, time_type):
     raw = frame(spark, [order(1), order(1), order(2, None)], RIDE_ORDERS)
     raw = raw.withColumn("order_date", F.col("order_date").cast(time_type))
-    before, after = cleaning_previews(raw, stage_orders(raw))
+    before, after = cleaning_previews(raw)
     assert (bag(before), bag(after)) == (bag(raw), bag(stage_orders(raw)))
+
+
+def test_the_staged_preview_reads_on_past_a_flood_of_copies(spark):
+    copies = [order(1, channel=None)] * 500 + [order(2)] * 500 + [order(3), order(4)]
+    _, after = cleaning_previews(frame(spark, copies, RIDE_ORDERS), rows=3)
+    assert sorted(values(after, "order_id")) == [1, 2, 3]

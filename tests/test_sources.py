@@ -11,9 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from martwright.schemas import ORDERS, TRIP_HISTORY, TRIPS
 from martwright.sources import conform, jobs, synthetic, weather
 from martwright.sources.crosscheck_sql import TRIP_ORDERS_WITHOUT_IDS
-from martwright.sources.layouts import FEW_FILES
+from martwright.sources.layouts import MissingColumnError
 from martwright.sources.tables import read_table, table_path
-from martwright.sources.trips import MissingColumnError, read_trip_files
+from martwright.sources.trips import read_trip_files
 from martwright.storage.warehouse import Warehouse
 from tests.awkward_data import WEATHER_BODIES
 from tests.support import assert_matches_sql, bag, final_plan, trip, values, write_parquet
@@ -33,7 +33,7 @@ def assert_shares(counts, shares):
 
 
 class TestTripFiles:
-    @pytest.mark.parametrize("files", [2, FEW_FILES + 2])
+    @pytest.mark.parametrize("files", [2, 70])
     def test_types_may_drift_between_files_of_one_folder(self, spark, tmp_path, files):
         narrow = without("payment_type").append(pa.field("payment_type", pa.float32()))
         for number in range(files):
@@ -44,7 +44,7 @@ class TestTripFiles:
         assert bag(trips) == {(*trip().values(), None): files}
         assert final_plan(trips).count("FileScan") == 2
 
-    @pytest.mark.parametrize("files", [1, FEW_FILES + 1])
+    @pytest.mark.parametrize("files", [1, 70])
     def test_one_file_without_a_required_column_fails_by_name(self, spark, tmp_path, files):
         for number in range(files):
             write_parquet(tmp_path / f"a{number}.parquet", [trip()], ARROW_TRIPS)
@@ -52,7 +52,7 @@ class TestTripFiles:
         with pytest.raises(MissingColumnError, match="short.parquet.*fare_amount"):
             read_trip_files(spark, [str(tmp_path)])
 
-    @pytest.mark.parametrize("files", [0, FEW_FILES])
+    @pytest.mark.parametrize("files", [0, 70])
     def test_a_file_that_is_not_parquet_fails_by_name(self, spark, tmp_path, settings, files):
         for number in range(files):
             write_parquet(tmp_path / f"a{number}.parquet", [trip()], ARROW_TRIPS)

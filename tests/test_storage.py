@@ -1,11 +1,18 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from martwright.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_bucketed,
+    shared_folder,
+    temporary_tables,
+)
 from martwright.storage.warehouse import Warehouse
 from tests.support import values
 
@@ -81,12 +88,13 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, warehouse, parts):
     assert set(first.folders("t")) - set(second.folders("t")) == set(first.folders("t", ["1"]))
 
 
-def test_a_table_that_is_replaced_whole_refuses_incremental_loads(spark, warehouse):
-    warehouse.replace("t", spark.range(2))
-    with pytest.raises(ValueError, match="replaced whole"), warehouse.change() as change:
-        change.merge("t", spark.range(2), F.col("id"), DataFrame.distinct)
-    with pytest.raises(ValueError, match="replaced whole"), warehouse.change() as change:
-        change.append("t", spark.range(2))
+def test_loads_that_cut_a_table_differently_refuse_each_other(spark, warehouse):
+    warehouse.replace("whole", spark.range(2))
+    with pytest.raises(ValueError, match="other parts"), warehouse.change() as change:
+        change.merge("whole", spark.range(2), F.col("id"), DataFrame.distinct)
+    with pytest.raises(ValueError, match="other parts"), warehouse.change() as change:
+        change.replace_parts("parted", spark.range(2), F.col("id"))
+        change.append("parted", spark.range(2))
 
 
 def test_a_merge_spreads_a_hot_part_over_many_tasks(spark, warehouse, as_on_a_cluster):
@@ -96,16 +104,43 @@ def test_a_merge_spreads_a_hot_part_over_many_tasks(spark, warehouse, as_on_a_cl
     assert len(change.read("t", ["0"]).inputFiles()) == 1
 
 
-def test_superseded_folders_are_listed_but_not_removed(spark, warehouse):
+def test_expiry_frees_superseded_writes_of_this_run_and_nothing_else(spark, warehouse, tmp_path):
     warehouse.replace("whole", spark.range(1))
     with warehouse.change() as old:
         old.replace_parts("parted", spark.range(2), F.col("id"))
     with warehouse.change() as new:
         new.replace("whole", spark.range(2))
         new.replace_parts("parted", spark.range(1), F.col("id"))
-    superseded = warehouse.superseded_folders()
-    assert sorted(superseded) == old.folders("parted", ["0"]) + old.folders("whole")
-    assert all(Path(folder).exists() for folder in superseded)
+    earlier_run, foreign = tmp_path / "whole" / "write=rows-earlier", tmp_path / "whole" / "notes"
+    earlier_run.mkdir()
+    foreign.mkdir()
+
+    first, second = (f"{tmp_path}/_manifests/{version:012d}.json" for version in (1, 2))
+    assert warehouse.expire(kept_versions=2) == [first]
+    replaced = [second, *old.folders("parted", ["0"]), *old.folders("whole")]
+    assert set(warehouse.superseded()) == {*replaced, str(earlier_run)}
+    assert (warehouse.expire(), warehouse.expire()) == (replaced, [])
+    assert not any(Path(path).exists() for path in replaced)
+    assert earlier_run.exists() and foreign.exists()
+    assert ids(warehouse.read("whole")) == ids(warehouse.read("parted")) == [0, 1]
+
+
+def test_a_draft_is_kept_but_hidden_until_it_is_published(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    with warehouse.change(draft=True) as change:
+        change.replace("t", spark.range(2))
+    warehouse.expire()
+    assert (ids(warehouse.read("t")), ids(warehouse.draft()["t"])) == ([0], [0, 1])
+    warehouse.publish_draft()
+    assert ids(warehouse.read("t")) == [0, 1] and not warehouse.draft()
+
+
+def test_a_block_frees_its_scratch_tables_but_not_its_result(spark):
+    with temporary_tables():
+        step = materialize_bucketed(spark.range(3), "step", "id")
+        result = materialize(step, "result", outlive_block=True)
+    assert not any(Path(urlsplit(file).path).exists() for file in step.inputFiles())
+    assert ids(result) == [0, 1, 2]
 
 
 def test_tables_can_be_queried_by_name(spark, warehouse):

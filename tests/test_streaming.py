@@ -5,19 +5,24 @@ import shutil
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from martwright.models import crosscheck_sql as sql
-from martwright.schemas import INPUT_TABLES, RIDE_ORDERS
+from martwright.schemas import CUSTOMERS, INPUT_TABLES, RIDE_ORDERS
 from martwright.sources.tables import read_table, table_path
+from martwright.storage.scratch import shared_folder
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import layers, totals
-from martwright.streaming.batches import STATE_SETTINGS, read_landing
+from martwright.streaming.batches import KEPT_VERSIONS, STATE_SETTINGS, read_landing
 from tests.support import (
     assert_matches_sql,
     bag,
+    customer,
+    frame,
     order,
     stopped_after_commit,
     stopped_before_commit,
@@ -144,3 +149,44 @@ def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_rows(spark, tmp_
     write_parquet(landing / "1.parquet", [order(2)], RIDE_ORDERS)
     with pytest.raises(Exception, match="checkpoint"):
         run(restored)
+
+
+def test_a_long_running_stream_leaves_a_bounded_trail(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"})
+    for batch in range(30):
+        rows = [order(batch), order(batch + 1)]
+        write_parquet(tmp_path / "landing" / f"{batch}.parquet", rows, RIDE_ORDERS)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    scratch_before = set(Path(shared_folder(spark)).glob("*/*"))
+    arrivals = read_landing(spark, str(tmp_path / "landing"), RIDE_ORDERS, files_per_batch=1)
+    customers = frame(spark, [customer(1), customer(2)], CUSTOMERS)
+    layers.start_order_facts(arrivals, customers, warehouse).awaitTermination()
+
+    facts = warehouse.read("fct_orders").select("order_id", "segment")
+    assert bag(facts) == bag((order_id, "card") for order_id in range(31))
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch_before
+    assert len((warehouse.root / "_manifests").children()) == KEPT_VERSIONS
+    assert len(warehouse.snapshot().folders("fct_orders")) < 10
+    assert len((warehouse.root / "fct_orders").children()) < 20
+
+
+def test_a_landed_file_without_a_column_stops_the_stream(spark, tmp_path):
+    undated = StructType([field for field in RIDE_ORDERS if field.name != "order_date"])
+    write_parquet(tmp_path / "good.parquet", [order(1), order(2, None)], RIDE_ORDERS)
+    write_parquet(tmp_path / "short.parquet", [order(3)], undated)
+    warehouse = Warehouse(spark)
+    with pytest.raises(Exception, match="short.parquet lacks the required column order_date"):
+        arrivals = read_landing(spark, str(tmp_path), RIDE_ORDERS)
+        layers.start_staging(arrivals, warehouse).awaitTermination()
+    assert warehouse.read("stg_orders").isEmpty()
+
+
+def test_streamed_kpis_add_huge_amounts_exactly(spark, tmp_path):
+    for batch, amounts in enumerate([{1: 1e16, 2: 2e16, 3: 1e19, 4: 6e18}, {4: 6e18}]):
+        rows = [order(batch, f"2023-0{n}-01", net_revenue=net) for n, net in amounts.items()]
+        write_parquet(tmp_path / f"{batch}.parquet", rows, RIDE_ORDERS)
+    warehouse, customers = Warehouse(spark), frame(spark, [customer(1)], CUSTOMERS)
+    arrivals = read_landing(spark, str(tmp_path), RIDE_ORDERS, files_per_batch=1)
+    totals.start_monthly_kpis(arrivals, customers, warehouse).awaitTermination()
+    months = warehouse.read("mart_kpis").orderBy("order_month").select("revenue", "avg_order_value")
+    assert months.collect() == [(1e16, 1e16), (2e16, 2e16), (1e19, 1e19), (1.2e19, 6e18)]
