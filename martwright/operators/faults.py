@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.numbering import Numbered
-from martwright.operators.sampling import ROW_KEY, draw, identify_by_number, identify_rows
+from martwright.operators.sampling import ROW_KEY, draw, identify_by_number, row_keys, split_rows
+from martwright.session import side_by_side
 from martwright.storage.scratch import materialize
 
 
@@ -39,23 +42,47 @@ def inject_faults(
     """Add the duplicates, then apply each overwrite to originals and copies alike.
 
     Every draw is uniform and takes exactly its number of rows, or all if there are fewer. Equal
-    rows are separate candidates. Rows numbered from 1 need no shuffle to tell them apart.
+    rows are separate candidates. Only the rows that are hit are shuffled to tell them apart, and
+    rows numbered from 1 need no shuffle at all.
     """
     if isinstance(table, Numbered):
         rows, keys = identify_by_number(table)
-        total = table.total
-    else:
-        rows = materialize(identify_rows(table), "identified")
-        keys, total = rows.select(ROW_KEY), rows.count()
-
-    repeated = draw(keys, duplicates.rows, total, duplicates.seed)
-    rows, keys = (_with_copies(frame, repeated, duplicates.flag) for frame in (rows, keys))
+        draws = _draw_faults(keys, table.total, duplicates, overwrites)
+        return _damage(rows, draws, duplicates, overwrites)
+
+    keys = materialize(row_keys(table), "row-keys")
+    draws = _draw_faults(keys, keys.count(), duplicates, overwrites)
+    keys = _with_copies(keys, draws[duplicates.flag], duplicates.flag)
+    is_hit = reduce(or_, (draws[fault.flag] for fault in overwrites), F.col(duplicates.flag))
+    hit, spared = split_rows(table, keys.where(is_hit))
+    unflagged = spared.withColumns(dict.fromkeys(draws, F.lit(False)))
+    return _damage(hit, draws, duplicates, overwrites).unionByName(unflagged)
+
+
+def _draw_faults(
+    keys: DataFrame, total: int, duplicates: Duplicates, overwrites: Sequence[Overwrite]
+) -> dict[str, Column]:
+    """By its flag, the condition on ``ROW_KEY`` under which each fault strikes."""
+    draws = {duplicates.flag: draw(keys, duplicates.rows, total, duplicates.seed)}
+    keys = _with_copies(keys, draws[duplicates.flag], duplicates.flag)
     total += min(duplicates.rows, total)
 
+    def draw_overwrite(fault: Overwrite) -> tuple[str, Column]:
+        return fault.flag, draw(keys, fault.rows, total, fault.seed)
+
+    return draws | dict(side_by_side(keys.sparkSession, draw_overwrite, overwrites))
+
+
+def _damage(
+    rows: DataFrame,
+    draws: dict[str, Column],
+    duplicates: Duplicates,
+    overwrites: Sequence[Overwrite],
+) -> DataFrame:
+    rows = _with_copies(rows, draws[duplicates.flag], duplicates.flag)
     for fault in overwrites:
-        hit = draw(keys, fault.rows, total, fault.seed)
-        value = F.when(hit, F.lit(fault.value)).otherwise(F.col(fault.column))
-        rows = rows.withColumns({fault.column: value, fault.flag: hit})
+        value = F.when(draws[fault.flag], F.lit(fault.value)).otherwise(F.col(fault.column))
+        rows = rows.withColumns({fault.column: value, fault.flag: draws[fault.flag]})
     return rows.drop(ROW_KEY)
 
 

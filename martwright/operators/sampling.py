@@ -2,7 +2,8 @@
 
 Every row holds a ticket, a seeded hash of its identity, and a sample of n is the n rows with the
 smallest tickets. The n-th ticket is found from histograms, so nothing is sorted and the sample
-never passes through a single task, whatever its size.
+never passes through a single task, whatever its size. The draw is made on hashes of the rows, and
+only the chosen rows are fetched.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import join_dimension
 from martwright.operators.numbering import Numbered, close_gaps, counting_numbers
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
@@ -20,6 +22,8 @@ from martwright.storage.scratch import materialize
 ROW_KEY = "_row_key"
 DEFAULT_SEED = 42
 
+_ROW_HASH = ["_hash_high", "_hash_low"]
+
 _LARGEST_TICKET = 2**63 - 1
 _HISTOGRAM_BITS = 12
 
@@ -37,15 +41,17 @@ def sample_at_most(rows: DataFrame, cap: int, seed: int = DEFAULT_SEED) -> DataF
 def nested_samples(
     rows: DataFrame, caps: Sequence[int], seed: int = DEFAULT_SEED
 ) -> dict[int, DataFrame]:
-    """A sample for each cap from one pass over the rows; each contains the smaller ones."""
+    """A sample for each cap from one set of tickets; each contains the smaller ones."""
     total = rows.count()
     samples = dict.fromkeys(caps, rows)
     binding = [cap for cap in caps if cap < total]
     if binding:
         in_reach = _ticket(seed) <= _ticket_ceiling(max(binding), total)
-        shortlist = materialize(identify_rows(rows).where(in_reach), "shortlist")
+        shortlist = materialize(row_keys(rows).where(in_reach), "shortlist")
         for cap in binding:
-            samples[cap] = shortlist.where(draw(shortlist, cap, total, seed)).drop(ROW_KEY)
+            chosen = draw(shortlist, cap, total, seed)
+            fetched, _ = split_rows(rows, shortlist.where(chosen))
+            samples[cap] = fetched.where(chosen).drop(ROW_KEY)
     return samples
 
 
@@ -68,8 +74,35 @@ def identify_by_number(table: Numbered) -> tuple[DataFrame, DataFrame]:
     return keyed, numbers.select(F.xxhash64("id").alias(ROW_KEY))
 
 
+def row_keys(rows: DataFrame) -> DataFrame:
+    """The ``ROW_KEY``s that ``identify_rows`` would give; only 128-bit hashes are shuffled."""
+    hashes = rows.withColumns(_row_hash(rows.columns)).select(_ROW_HASH)
+    return _number_copies(hashes).select(*_ROW_HASH, F.xxhash64(*_ROW_HASH, "_copy").alias(ROW_KEY))
+
+
 def identify_rows(rows: DataFrame) -> DataFrame:
     """Add ``ROW_KEY`` to a table without a key: a hash of the row and of which copy it is."""
+    key = F.xxhash64(*_row_hash(rows.columns).values(), "_copy")
+    return _number_copies(rows).select(*rows.columns, key.alias(ROW_KEY))
+
+
+def split_rows(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All copies, identified, of the rows behind some ``row_keys``; and all other rows."""
+    wanted = keys.select(*_ROW_HASH, F.lit(True).alias("_wanted")).distinct()
+    hashed = rows.withColumns(_row_hash(rows.columns))
+    marked = join_dimension(hashed, materialize(wanted, "wanted-rows"), _ROW_HASH)
+    others = marked.where(F.isnull("_wanted")).select(rows.columns)
+    return identify_rows(marked.where("_wanted").select(rows.columns)), others
+
+
+def _row_hash(columns: Sequence[str]) -> dict[str, Column]:
+    # The hash skips nulls, so (1, null) and (null, 1) differ only through these flags.
+    content = [*columns, *map(F.isnull, columns)]
+    return {half: F.xxhash64(F.lit(half), *content) for half in _ROW_HASH}
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, from 1 among equal rows. The copies are counted before they are shuffled."""
     columns = rows.columns
     copies = F.col("_copies")
     counted = rows.groupBy(columns).agg(F.count("*").alias("_copies"))
@@ -81,10 +114,7 @@ def identify_rows(rows: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(rows.sparkSession), *columns, "_first")
     )
     run = F.sequence("_first", F.least(copies, F.col("_first") + (_COPIES_PER_RUN - 1)))
-    numbered = few.unionByName(many).withColumn("_copy", F.explode(run))
-    # The hash skips nulls, so (1, null) and (null, 1) differ only through these flags.
-    null_flags = [F.isnull(name) for name in columns]
-    return numbered.select(*columns, F.xxhash64(*columns, *null_flags, "_copy").alias(ROW_KEY))
+    return few.unionByName(many).withColumn("_copy", F.explode(run))
 
 
 def draw(rows: DataFrame, size: int, total: int, seed: int) -> Column:

@@ -55,12 +55,12 @@ def read_weather_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each site's ``status`` and, if it is usable, its ``days`` as an array of weather rows."""
-    documents = payloads.select("site", _seal().alias("seal"), _sealed_parse().alias("parsed"))
+    documents = payloads.withColumns({"seal": _seal(), "parsed": _sealed_parse()})
     document, seal = F.get("parsed", 0), F.get("parsed", 1)["daily"].try_cast("long")
     complete = (F.size("parsed") == 2) & document.isNotNull() & (seal == F.col("seal"))
-    members = documents.select(
-        "site", complete.alias("complete"), _unwrap(document["daily"]).alias("daily")
-    )
+    daily = F.coalesce(document["daily"], _known_members_only())
+    members = documents.select("site", complete.alias("complete"), daily.alias("daily"))
+    members = members.withColumn("daily", _unwrap(F.col("daily")))
 
     typed = members.select(
         "site",
@@ -139,6 +139,14 @@ def _unwrap(member: Column) -> Column:
     return F.when(F.size(elements) == 1, F.get(elements, 0)).otherwise(member)
 
 
+def _known_members_only() -> Column:
+    """``daily`` read again without its other members, since a variant cannot repeat a name."""
+    fields = ", ".join(f"{name}: variant" for name in ("time", *MEASURE_ARRAYS))
+    text = F.from_json("body", "struct<daily: string>", _STRICT_JSON)["daily"]
+    objects = F.from_json(text, f"array<struct<{fields}>>", _STRICT_JSON)
+    return F.to_variant_object(objects)
+
+
 def _has_arrays(daily: Column) -> Column:
     """Check the JSON's own types, because a cast would also accept ``"1.5"`` or ``true``."""
     has_days = F.try_variant_get(daily, "$.time", "array<variant>").isNotNull()

@@ -136,6 +136,8 @@ WEATHER_BODIES = {
     "city": (response(), "ok"),
     "wrapped": (json.dumps({"daily": [daily_member()]}, indent=2) + "\n", "ok"),
     "extra members": (response(wind=["calm"], Time=7), "ok"),
+    "a member twice": (response(x=1, y=2).replace('"y"', '"x"'), "ok"),
+    "wrapped, twice": (json.dumps({"daily": [daily_member(x=1, y=2)]}).replace('"y"', '"x"'), "ok"),
     "all null": (response(snowfall_sum=[None, None]), "ok"),
     "no days": (json.dumps({"daily": dict.fromkeys(daily_member(), [])}), "ok"),
     "null": (None, "unreadable"),

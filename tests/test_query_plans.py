@@ -5,6 +5,10 @@ import re
 import pytest
 
 from martwright.cli import find_jobs
+from martwright.models.marts import monthly_kpis
+from martwright.models.views import ride_facts
+from martwright.operators.sampling import row_keys
+from martwright.sources.tables import read_table
 from tests.support import final_plan
 
 JOBS = find_jobs()
@@ -32,4 +36,27 @@ def test_the_top_segments_are_found_without_a_full_sort(spark, data_sets):
 
 def test_a_weather_response_is_parsed_once_and_never_shuffled(spark, data_sets):
     plan = final_plan(JOBS["validate_weather_payloads"](spark, data_sets["sf0.001"]))
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    # Two more calls stand behind a coalesce, for bodies in which the first finds no daily member.
+    assert plan.count("from_json") == 3 and "Exchange" not in plan
+    assert re.search(r"coalesce\(.*from_json.*from_json", plan)
+
+
+def test_the_monthly_kpis_do_not_multiply_the_facts(spark, data_sets):
+    assert "Expand" not in final_plan(monthly_kpis(ride_facts(spark, data_sets["sf0.001"])))
+
+
+def test_a_draw_shuffles_only_hashes(spark, data_sets):
+    plan = final_plan(row_keys(read_table(spark, data_sets["sf0.001"], "taxi_trips")))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n.*", plan)
+    assert shuffled and not any("fare_amount" in exchange for exchange in shuffled)
+
+
+@pytest.mark.parametrize("name", ["sample_trips", "inject_order_faults"])
+def test_only_chosen_rows_cross_an_exchange(spark, data_sets, name):
+    result = JOBS[name](spark, data_sets["sf0.01"])
+    result.collect()
+    stages = result._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    rows = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", stages)
+    assert rows and max(map(float, rows)) <= 1_000
