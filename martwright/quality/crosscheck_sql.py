@@ -1,7 +1,6 @@
 """The results of this package's jobs in DuckDB SQL, written independently to test them against."""
 
 from martwright.models.crosscheck_sql import (
-    ORDER_MONTH,
     ORDERS,
     REVENUE,
     RIDE_FACTS,
@@ -174,23 +173,22 @@ from ({_TRIP_CELLS}) group by 1, 2
 
 ORDER_ARRIVAL_DELAYS = """
 with orders as (
-    select min(greatest(loaded_at::date - order_date::date, 0))::int as delay_days
-    from ride_orders where order_date is not null group by order_id
+    select greatest(loaded_at::date - order_date::date, 0)::int as delay_days
+    from ride_orders where order_date is not null
+    qualify row_number() over (partition by order_id order by loaded_at, order_date desc) = 1
 )
 select delay_days, count(*) as orders, max(share) as arrived_share
 from (select *, cume_dist() over (order by delay_days) as share from orders) group by 1
 """
 
 WEATHER_COVERAGE_AUDIT = f"""
-with {STAGED_RIDES}, {WEATHER},
-marked as (
-    select *, temp_c_mean is null or precip_mm is null as unread
-    from staged left join weather using (pickup_date)
-)
-select {ORDER_MONTH}, count(distinct order_date) as ride_days,
-    count(distinct order_date) filter (unread) as uncovered_days, count(*) as rides,
-    count(*) filter (unread) as uncovered_rides, avg(if(unread, 0, 1)) as covered_share
-from marked group by 1
+with {RIDE_FACTS}, {WEATHER}
+select order_month, count(distinct order_date) as ride_days, count(*) as rides,
+    count(distinct order_date) filter (temp_c_mean is null) as days_without_temp,
+    count(*) - count(temp_c_mean) as rides_without_temp,
+    count(distinct order_date) filter (precip_mm is null) as days_without_precip,
+    count(*) - count(precip_mm) as rides_without_precip
+from facts left join weather using (pickup_date) group by 1
 """
 
 REFUND_AUDIT = f"""

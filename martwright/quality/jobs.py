@@ -64,8 +64,8 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how many rides the weather mart knows no temperature or precipitation for."""
-    staged = views.staged_rides(spark, data_dir)
-    return layers.weather_coverage(staged, views.ride_weather(spark, data_dir))
+    facts = views.ride_facts(spark, data_dir)
+    return layers.weather_coverage(facts, views.ride_weather(spark, data_dir))
 
 
 def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
-from martwright.functions.measures import exact_sum, ratio, rounded, sum_or_zero
+from martwright.functions.measures import exact_sum, rounded, sum_or_zero
 from martwright.models.staging import normalize_orders, repairs
 from martwright.models.star import with_weather
 from martwright.operators.joins import join_dimension
@@ -81,22 +80,20 @@ def orphan_orders(
     )
 
 
-def weather_coverage(staged: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per month, the days and rides that the weather means miss for lack of a reading."""
-    days = staged.groupBy("order_date").agg(F.count("*").alias("rides"))
-    unread = F.isnull("temp_c_mean") | F.isnull("precip_mm")
-    months = (
-        with_weather(days, weather)
-        .withColumn("unread", unread)
-        .groupBy(month_start("order_date").alias("order_month"))
-        .agg(
-            F.count("*").alias("ride_days"),
-            F.count_if("unread").alias("uncovered_days"),
-            F.sum("rides").alias("rides"),
-            sum_or_zero("if(unread, rides, 0)").alias("uncovered_rides"),
-        )
-    )
-    return months.withColumn("covered_share", ratio("rides - uncovered_rides", "rides"))
+def weather_coverage(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per month, the days and rides that each of the weather mart's means misses.
+
+    As in the mart, a ride is a fact row, and each mean skips only its own missing readings.
+    """
+    days = facts.groupBy("order_month", "order_date").agg(F.count("*").alias("rides"))
+    gaps = []
+    for name, reading in {"temp": "temp_c_mean", "precip": "precip_mm"}.items():
+        gaps += [
+            F.count_if(F.isnull(reading)).alias(f"days_without_{name}"),
+            sum_or_zero(f"if({reading} is null, rides, 0)").alias(f"rides_without_{name}"),
+        ]
+    months = with_weather(days, weather).groupBy("order_month")
+    return months.agg(F.count("*").alias("ride_days"), F.sum("rides").alias("rides"), *gaps)
 
 
 def _measure_stages(rows: DataFrame, stages: Mapping[str, tuple[Column, Column]]) -> DataFrame:

@@ -116,10 +116,11 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
     wrong clock can cause, counts as on time.
     """
     delay = F.datediff(calendar_date("loaded_at"), calendar_date("order_date"))
+    first_arrival = F.min(F.struct("loaded_at", delay.alias("delay")))
     delays = (
         raw.where(F.isnotnull("order_date"))
         .groupBy("order_id")
-        .agg(F.greatest(F.min(delay), F.lit(0)).alias("delay_days"))
+        .agg(F.greatest(first_arrival["delay"], F.lit(0)).alias("delay_days"))
         .groupBy("delay_days")
         .agg(F.count("*").alias("orders"))
     )
