@@ -142,3 +142,75 @@ with {RETAIL_FACTS}
 select segment, country, product_category, {REVENUE}, {ORDERS}, {AVG_ORDER_VALUE}
 from facts group by 1, 2, 3
 """
+
+_DETAILS = """customer_id, order_date, product_category, channel, quantity,
+    unit_price, gross_revenue, discount_rate, net_revenue"""
+
+ORDER_VERSION_HISTORY = f"""
+with {STAGED_RETAIL},
+per_load as (
+    select * from repaired
+    qualify row_number() over (partition by order_id, loaded_at order by {_DETAILS}) = 1
+),
+opened as (
+    select * from per_load
+    qualify row({_DETAILS}) is distinct from
+        lag(row({_DETAILS})) over (partition by order_id order by loaded_at)
+)
+select order_id, (row_number() over loads)::int as version, loaded_at as valid_from,
+    lead(loaded_at) over loads as valid_to, {_DETAILS}
+from opened window loads as (partition by order_id order by loaded_at)
+"""
+
+MONTH_CLOSE_RESTATEMENTS = f"""
+with {STAGED_RETAIL},
+closes as (select distinct date_trunc('month', loaded_at)::date as close_month from retail_orders),
+latest as (
+    select close_month, order_id, {ORDER_MONTH}, coalesce(net_revenue, 0)::decimal(28, 6) as amount
+    from closes join repaired on date_trunc('month', loaded_at) <= close_month
+    qualify row_number() over (
+        partition by close_month, order_id order by loaded_at desc, {_DETAILS}
+    ) = 1
+),
+states as (
+    select *, close_month = min(close_month) over (partition by order_id) as fresh from latest
+),
+months as (
+    select distinct closes.close_month, order_month
+    from closes join states on states.close_month <= closes.close_month
+),
+totals as (
+    select close_month, order_month, count(order_id) as orders, coalesce(sum(amount), 0) as total,
+        count(*) filter (fresh) as new_orders, coalesce(sum(amount) filter (fresh), 0) as new_total
+    from months left join states using (close_month, order_month) group by all
+)
+select close_month, order_month, orders, round(total, 2)::double as revenue, new_orders,
+    round(new_total, 2)::double as new_revenue,
+    round(total - new_total - lag(total, 1, 0) over (partition by order_month order by close_month),
+        2)::double as correction
+from totals
+"""
+
+CONFORM_RETAIL_LABELS = r"""
+with cells as (
+    select 'product_category' as column_name, product_category as label from retail_orders
+    union all select 'channel', channel from retail_orders
+    union all select 'segment', segment from retail_customers
+    union all select 'country', country from retail_customers
+),
+spellings as (
+    select column_name, label, count(*) as rows_before,
+        regexp_replace(regexp_replace(lower(nfc_normalize(label)), '[ \t\r\n_]+', ' ', 'g'),
+            '^ | $', '', 'g') as plain
+    from cells where label is not null group by all
+),
+mapped as (
+    select *, if(plain = '', null, first(label) over alike) as standard_label,
+        sum(rows_before) over (partition by column_name, plain) as rows_alike
+    from spellings
+    window alike as (partition by column_name, plain order by rows_before desc, label)
+)
+select column_name, label, standard_label, rows_before,
+    if(label = standard_label, rows_alike, 0)::bigint as rows_after
+from mapped
+"""

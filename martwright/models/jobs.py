@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.models import marts, staging, star, views
+from martwright.models import history, labels, marts, staging, star, views
 from martwright.sources.tables import read_table
 from martwright.storage.warehouse import Warehouse
 
@@ -82,3 +82,37 @@ def weather_impact(spark: SparkSession, data_dir: str, root: str | None = None)
 def customer_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail revenue, orders and mean order value by customer segment, country and category."""
     return marts.customer_segment_performance(views.retail_facts(spark, data_dir))
+
+
+def order_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build ``order_history``: every version of each retail order, and when it was current."""
+    versions = history.order_versions(read_table(spark, data_dir, "retail_orders"))
+    return Warehouse(spark, root).replace("order_history", versions)
+
+
+def month_close_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each month's retail revenue at every close, split into new orders and corrections."""
+    return history.month_close_restatements(read_table(spark, data_dir, "retail_orders"))
+
+
+def conform_retail_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store retail orders and customers with one spelling per label, and show what was merged."""
+    labelled = {"orders": labels.ORDER_LABELS, "customers": labels.CUSTOMER_LABELS}
+    inputs = {name: read_table(spark, data_dir, f"retail_{name}") for name in labelled}
+
+    def spellings(tables: dict[str, DataFrame]) -> DataFrame:
+        orders, customers = map(labels.count_spellings, tables.values(), labelled.values())
+        return orders.union(customers)
+
+    with Warehouse(spark, root).change() as change:
+        change.replace("label_mapping", labels.standard_labels(spellings(inputs)))
+        mapping = change.read("label_mapping")
+        for name, rows in inputs.items():
+            conformed = labels.conform_labels(rows, labelled[name], mapping)
+            change.replace(f"conformed_{name}", conformed)
+
+    after = spellings({name: change.read(f"conformed_{name}") for name in labelled})
+    key = ["column_name", "label"]
+    before = mapping.select(*key, "standard_label", F.col("rows").alias("rows_before"))
+    both = before.join(after.withColumnRenamed("rows", "rows_after"), key, "left")
+    return both.fillna(0)

@@ -13,7 +13,7 @@ def ascending(columns: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
-def first_per_key(rows: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str | list[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key.
 
     Spark runs a filter on ``row_number() = 1`` as a group limit on both sides of the shuffle, so

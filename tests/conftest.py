@@ -29,14 +29,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataSets(dict):
+    """Data folders by name. Any name that is not listed is a sample in ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError(f"set TEST_DATA_DIR to the folder that holds the data set {name}")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def data_sets(tmp_path_factory):
-    """Data folders by name: the samples, hand-made awkward rows, and tables without rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    folders = {name: samples / name for name in ("sf0.001", "sf0.01", "sf0.1")}
-    folders["awkward"] = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    folders["empty"] = write_empty_tables(tmp_path_factory.mktemp("empty"))
-    return {name: str(folder) for name, folder in folders.items()}
+    """The samples, hand-made awkward rows, and tables without rows."""
+    return DataSets(
+        awkward=str(write_awkward_tables(tmp_path_factory.mktemp("awkward"))),
+        empty=str(write_empty_tables(tmp_path_factory.mktemp("empty"))),
+    )
 
 
 @pytest.fixture

@@ -22,6 +22,7 @@ EXACT_JOBS = [name for name in JOBS if statement_for(name)]
 
 # Jobs whose plan changes shape once a dimension is too large or a sort spans many partitions.
 SIZE_DEPENDENT_JOBS = [
+    "conform_retail_labels",
     "customer_concentration",
     "duplicate_order_audit",
     "kpi_subtotals",
@@ -77,5 +78,5 @@ def test_job_matches_its_sql_without_any_weather(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(EXACT_JOBS)))
 def test_job_without_an_exact_result_accepts_empty_tables(spark, data_sets, name):
-    summary_rows = {"ingest_sampled_trips": 1}
+    summary_rows = {"ingest_sampled_trips": 1, "refresh_demo_warehouse": 1}
     assert len(JOBS[name](spark, data_sets["empty"]).collect()) == summary_rows.get(name, 0)
