@@ -49,7 +49,7 @@ class CentroidGraph:
         self._entrances = numbers[:: math.isqrt(len(centroids))]
 
     def lists_to_probe(self, query: np.ndarray, ratio: float) -> np.ndarray:
-        """Walk the graph to the centroids that are at most ``ratio`` times as far as the nearest."""
+        """Walk the graph to the centroids at most ``ratio`` times as far as the nearest."""
         distances = np.full(len(self.centroids), np.inf)
         expanded = np.zeros(len(self.centroids), bool)
         seen = fresh = self._entrances

@@ -30,7 +30,9 @@ def fit_forest(
     """Train on numeric ``features``, none null, and a boolean ``label`` that takes both values."""
     spark = examples.sparkSession
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+    )
     model = learner.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
 
     # The saved model's table of nodes is the public way to look inside the trees.

@@ -44,7 +44,8 @@ class Winnower(NamedTuple):
         enough_before = np.searchsorted(before, before[ends] - self.min_words, "right") - 1
         forward = zip(starts.tolist(), np.minimum(starts + self.min_lines, enough_after).tolist())
         backward = zip(np.maximum(ends - self.min_lines, enough_before).tolist(), ends.tolist())
-        return {(start, end) for start, end in (*forward, *backward) if 0 <= start < end <= ends.size}
+        runs = {*forward, *backward}
+        return {(start, end) for start, end in runs if start >= 0 and end <= len(word_counts)}
 
     def select(self, line_hashes: bytes, word_counts: Sequence[int]) -> dict[int, list[tuple]]:
         """The position of each window minimum, the leftmost of equal ones, with its windows."""

@@ -70,7 +70,7 @@ def _keepers(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> DataFr
         sketched = store(_sketch(docs, similarity), "sketches")
         nodes = store(_distinct_sets(sketched), "nodes")
         components = _link(docs, nodes, similarity, chunk_docs)
-        placed = store(_with_components(nodes.select("node", "digest", "doc"), components), "placed")
+        placed = store(_with_components(nodes.drop("sketch", "n_shingles"), components), "placed")
         firsts = placed.groupBy("component").agg(F.min("doc").alias("keeper"))
         verdicts = join_summary(placed, firsts, "component").select("digest", "keeper")
         rows = join_dimension(sketched.drop("sketch"), store(verdicts, "verdicts"), "digest")

@@ -130,7 +130,8 @@ def _weigh(branch: _Branch) -> None:
     if not branch.size:
         return
     from_below = _ATTENUATION**style.layouts if branch.children else 1.0
-    branch.importance = (1 - from_below) * style.presentation + from_below * content_sum / branch.size
+    below = content_sum / branch.size
+    branch.importance = (1 - from_below) * style.presentation + from_below * below
     branch.peak_importance = max(branch.peak_importance, branch.importance)
     branch.holds_headline |= tag == "h1"
     if branch.element.hint == Hint.MAIN and not branch.holds_main:
@@ -157,7 +158,7 @@ def _main_branch(branch: _Branch, least: float) -> _Branch:
 
 
 def _belongs_with(other: _Branch, best: _Branch) -> bool:
-    """Whether a sibling is the headline, a loose paragraph or a further section of the same kind."""
+    """Whether a sibling is the headline, a loose paragraph or another section of the same kind."""
     _, tag, names, _ = other.element
     same_kind = (tag, names) == best.element[1:3] and (bool(names) or tag == "section")
     return other.holds_headline or (tag in _PROSE and not names) or same_kind
@@ -165,4 +166,5 @@ def _belongs_with(other: _Branch, best: _Branch) -> bool:
 
 def _is_title(branch: _Branch) -> bool:
     """Headings and column titles recur on a site, but belong to the text that they stand in."""
-    return not branch.is_furniture and (branch.element.tag in HEADINGS or branch.element.tag == "th")
+    tag = branch.element.tag
+    return not branch.is_furniture and (tag in HEADINGS or tag == "th")

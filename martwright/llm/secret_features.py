@@ -1,4 +1,4 @@
-"""Strings that might be secrets, and what tells the true ones from look-alikes. All in Spark SQL."""
+"""Strings that might be secrets, and what tells true ones from look-alikes, all in Spark SQL."""
 
 from __future__ import annotations
 
@@ -45,8 +45,8 @@ _CODE_WORDS = """
 """.split()
 
 # Words near a candidate, and in its path, by what they suggest.
-_CREDENTIAL = "auth|authorization|bearer|credentials?|[a-z]*key|passwd|password|pwd|secret|[a-z]*token"
-_IDENTIFIER = "build|checksum|commit|digest|etag|hash|id|integrity|md|order|revision|sha|uuid|version"
+_CREDENTIAL = "auth(orization)?|bearer|credentials?|[a-z]*key|passw(or)?d|pwd|secret|[a-z]*token"
+_IDENTIFIER = "build|checksum|commit|digest|etag|hash|id|integrity|md|revision|sha|uuid|version"
 _PLACEHOLDER = "dummy|example|fake|placeholder|replace|sample|your"
 _SAMPLE_PATH = "docs?|examples?|fixtures?|md|mocks?|readme|samples?|spec|tests?"
 _SETTINGS_PATH = "cfg|conf|config|credentials|env|ini|pem|properties|secrets?|settings|ya?ml"

@@ -107,7 +107,7 @@ def overlap_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
 def union_sketch_counts(sketch: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of the k smallest values in the union with each other sketch: those in both, and all.
 
-    Their ratio estimates the Jaccard similarity. Short sketches are padded with the largest integer.
+    Their ratio estimates the Jaccard similarity. The largest integer pads short sketches.
     """
     merged = np.sort(np.hstack([np.broadcast_to(sketch, others.shape), others]), axis=1)
     again = np.zeros(merged.shape, bool)

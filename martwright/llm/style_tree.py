@@ -61,7 +61,8 @@ def extract_main_text(
     empty html gives an empty text. A page without a host is a site of its own. Other columns are
     ignored.
     """
-    markup = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url"), whole_text("html"))
+    page_id = F.col("page_id").cast("long")
+    markup = pages.select(page_id, F.make_valid_utf8("url"), whole_text("html"))
     outlines = map_partitions(markup, partial(_outline, block_bytes=block_bytes), _OUTLINES)
     outlines = materialize_bucketed(outlines, "page-outlines", "block")
 
@@ -78,7 +79,7 @@ def extract_main_text(
         return pa.Table.from_batches(batches_of(pruned, target), target)
 
     trees = outlines.drop("layouts", "features")
-    # New names for the same columns tell Spark that this is not the side that the answers came from.
+    # Naming the columns anew lets Spark tell this side from the answers, which share its source.
     by_block = trees.toDF(*trees.columns).groupBy("block")
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(prune, _MAIN_TEXTS)
 
@@ -99,7 +100,9 @@ def _style_nodes(outlines: DataFrame) -> DataFrame:
     )
     features = outlines.select(F.inline("features")).groupBy("node", "feature")
     features = features.agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain")
+        F.count("*").alias("pages"),
+        F.sum("chars").alias("chars"),
+        F.sum("plain_chars").alias("plain"),
     )
     content = features.groupBy("node").agg(
         F.sum("chars").alias("chars"),

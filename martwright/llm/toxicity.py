@@ -107,7 +107,8 @@ class ToxicityModel:
             if word[0] in found:
                 edits, term = self._lexicon.match(word[0])
                 context = _context_score(word, quoted=bisect(quote_edges, word.start()) % 2 == 1)
-                hits.append(Hit(word[0], term, self.terms[term] * (1 - edits / len(term)) * context))
+                likeness = 1 - edits / len(term)
+                hits.append(Hit(word[0], term, self.terms[term] * likeness * context))
         return hits
 
 

@@ -90,7 +90,7 @@ def _possible_terms(text: str) -> list[str]:
 
 
 def _learn_lexicon(examples: DataFrame, known: Mapping[str, float]) -> tuple[dict, list[str]]:
-    """The weighted terms, and the words of clean examples that would pass for their misspellings."""
+    """The weighted terms, and the words of clean examples that would pass for misspelled ones."""
     uses = examples.select("family", "toxic", F.explode("words").alias("word"))
     in_toxic, in_clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     counts = uses.groupBy("word").agg(in_toxic.alias("in_toxic"), in_clean.alias("in_clean"))

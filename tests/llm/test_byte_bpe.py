@@ -69,6 +69,7 @@ def test_the_round_trip_job_digests_ids_and_bytes(spark, data_sets, expected_ids
     expected = []
     for doc in pq.read_table(f"{data_sets['sf0.001']}/documents.parquet").to_pylist():
         ids = expected_ids(doc["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"]))
+        listed = ",".join(map(str, ids))
+        digests = (sha256(text.encode()).hexdigest() for text in (listed, doc["text"]))
         expected.append((doc["doc_id"], len(ids), *digests))
     assert bag(jobs.bpe_round_trip(spark, data_sets["sf0.001"])) == bag(expected)

@@ -22,7 +22,8 @@ REPEATING = [
 
 def write_inputs(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+    verdicts = spark.createDataFrame(labels, "doc_id long, toxic int")
+    verdicts.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -55,7 +56,8 @@ def test_each_filter_drops_its_own_cases_and_nothing_else(outputs):
 
 def test_the_mix_keeps_the_number_of_words_and_all_of_it_is_encoded(outputs):
     before, after = (values(outputs[name], "text") for name in ("near_dedup", "source_mix"))
-    assert len(" ".join(after).split()) == pytest.approx(len(" ".join(filter(None, before)).split()), abs=4)
+    words_before, words_after = (" ".join(filter(None, texts)).split() for texts in (before, after))
+    assert len(words_after) == pytest.approx(len(words_before), abs=4)
     assert after.count(CLEAN[0][1]) == 3
     assert bag(outputs["byte_bpe"].select("decoded_sha256")) == bag(
         (sha256(text.encode()).hexdigest(),) for text in after

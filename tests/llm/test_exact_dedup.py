@@ -59,4 +59,5 @@ def test_an_empty_table_has_no_duplicates(spark):
 
 def test_the_job_matches_its_sql(spark, data_sets):
     folder = data_sets["sf0.01"]
-    assert_matches_sql(jobs.exact_duplicates(spark, folder), crosscheck_sql.EXACT_DUPLICATES, folder)
+    result = jobs.exact_duplicates(spark, folder)
+    assert_matches_sql(result, crosscheck_sql.EXACT_DUPLICATES, folder)

@@ -45,7 +45,8 @@ def test_a_run_is_traced_to_its_origin_and_a_short_repeat_stays(spark):
         (None, "two\nthree\nfour"),
     ]
     result = {row.doc_id: row for row in remove_repeated_runs(documents(spark, rows)).collect()}
-    assert [result[doc_id].text for doc_id, _ in rows] == [rows[0][1], rows[1][1], "Home\nnew\nown", ""]
+    assert [(doc_id, result[doc_id].text) for doc_id in (7, 8)] == rows[:2]
+    assert (result[9].text, result[None].text) == ("Home\nnew\nown", "")
     assert result[9].removed_runs == [(2, 6, 7), (8, 8, 8)]
 
 

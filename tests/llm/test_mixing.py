@@ -55,7 +55,8 @@ def test_shards_are_full_and_their_source_counts_vary_like_a_multinomial(spark):
     assert sorted(shard * 200 + slot) == list(range(40_000))
     counts = np.bincount(shard[source == 0])
     assert counts.mean() == 100 and counts.var() == pytest.approx(200 / 4, rel=0.3)
-    assert set(np.bincount(block[source == 0])) == {2, 3} and np.bincount(block[source == 1]).max() == 1
+    assert set(np.bincount(block[source == 0])) == {2, 3}
+    assert np.bincount(block[source == 1]).max() == 1
 
 
 def test_each_source_gets_its_target_and_no_document_too_much(mix):

@@ -48,7 +48,7 @@ def test_awkward_rows_and_the_threshold_itself(spark):
     rows = [
         *awkward_rows(),
         (8, edited(prose(30_000, "long"), 50, 0)),
-        *((10 + number, " ".join(part)) for number, part in enumerate((words, words[:84], words[21:]))),
+        *enumerate(map(" ".join, (words, words[:84], words[21:])), 10),
     ]
     result = bag(find_near_duplicates(documents(spark, rows)))
     assert result == bag(brute_force(rows))
@@ -93,7 +93,8 @@ def test_a_long_path_and_a_hub_become_stars(spark):
     path = random.Random(2).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((9_999, leaf) for leaf in range(1_000, 1_200)), (500, 500)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1_001, 1_200), 9_999], 1_000)
+    around_hub = dict.fromkeys([*range(1_001, 1_200), 9_999], 1_000)
+    assert found == dict.fromkeys(range(1, 300), 0) | around_hub
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, settings, as_on_a_cluster):

@@ -73,7 +73,7 @@ def test_clustered_vectors_are_found_in_few_lists_also_when_those_are_sharded(sp
 
 
 def test_ties_go_to_smaller_ids_and_unusable_rows_take_no_part(spark):
-    usable = [(number, [1.0, 1.0]) for number in range(40)] + [(40, [1.0, 2.0]), (41, [1.0, 1 + 1e-9])]
+    usable = list(enumerate([[1.0, 1.0]] * 40 + [[1.0, 2.0], [1.0, 1 + 1e-9]]))
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     table = embeddings(spark, [*usable, *usable[:3], (None, [1.0, 1.0]), *enumerate(broken, 50)])
     expected = list(brute_force(usable, lambda vec_id: True))
@@ -91,6 +91,7 @@ def test_a_tiny_table_gives_all_candidates(spark, count):
 @pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1"])
 def test_the_job_reaches_its_recall_on_vectors_without_clusters(spark, data_sets, data_set):
     table = pq.read_table(f"{data_sets[data_set]}/embeddings.parquet").to_pydict()
-    exact = list(brute_force(list(zip(table["vec_id"], table["embedding"])), lambda n: n % 100 == 0))
+    rows = list(zip(table["vec_id"], table["embedding"]))
+    exact = list(brute_force(rows, lambda vec_id: vec_id % 100 == 0))
     found = jobs.nearest_neighbours(spark, data_sets[data_set]).collect()
     assert len(found) == len(exact) and recall(found, exact) >= 0.9

@@ -52,7 +52,8 @@ def test_candidates_of_every_shape_are_found_at_their_offsets(spark):
         f"{block} but not incomprehensibilities, x = 'short' or 12:30"
     )
     found = find_candidates(documents(spark, [(1, text)]), "source").orderBy("start").collect()
-    assert [row.value for row in found] == [KEY, KEY, "c0rrect!horse", "tr0ub4dor#3", "s3cret", block]
+    passwords = ["c0rrect!horse", "tr0ub4dor#3", "s3cret"]
+    assert [row.value for row in found] == [KEY, KEY, *passwords, block]
     for row in found:
         assert text[: row.start].endswith(row.before)
         assert text[row.start :].startswith(row.value + row.after)
@@ -71,7 +72,7 @@ def test_features_of_hand_worked_candidates(spark):
         "repeated_characters": 1 / 12,
         "dictionary_coverage": 9 / 12,
         **dict.fromkeys(
-            ["settings_path", "assigned", "named_credential", "near_credential", "near_placeholder"], 1
+            "settings_path assigned named_credential near_credential near_placeholder".split(), 1
         ),
     }
     assert None not in blank.values()

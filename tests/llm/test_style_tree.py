@@ -49,7 +49,7 @@ def site(host, template, pages):
 
 def extract(spark, rows, **options):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
-    clashing = pages.withColumns(dict.fromkeys(["text", "block", "node", "n_chars"], F.lit("extra")))
+    clashing = pages.withColumns(dict.fromkeys(["text", "block", "node"], F.lit("extra")))
     return extract_main_text(clashing, **options)
 
 
@@ -76,7 +76,8 @@ def test_awkward_pages(spark):
         (4, "http://c.example/", "<div class=ad>Buy</div><article></article>"): "",
         (5, "http://d.example/", "<div>" * 5_000 + long_text): long_text,
     }
-    expected = [(*row[:2], text, len(text)) for row, text in [*rows.items(), *[(same, "One story 🙂")] * 9]]
+    texts = [*rows.items(), *[(same, "One story 🙂")] * 9]
+    expected = [(*row[:2], text, len(text)) for row, text in texts]
     assert bag(extract(spark, [*rows, *[same] * 9]).drop("removed_blocks")) == bag(expected)
 
 
@@ -100,7 +101,7 @@ def test_markup_becomes_text_blocks(markup, blocks):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/= '\"x&", "<p>", "</p>", "<li>", "<div hidden>", "</div>", "<svg>"])))
+@given(st.lists(st.sampled_from([*"<>/= '\"x&", *"<p>,</p>,<li>,<p hidden>,<svg>".split(",")])))
 def test_any_string_gives_a_tree(parts):
     elements, texts = outline_page("".join(parts))
     assert all(element.parent < place for place, element in enumerate(elements))

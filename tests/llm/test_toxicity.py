@@ -88,7 +88,8 @@ def test_without_labels_only_the_known_terms_count(spark):
 
 def test_held_out_documents_are_recognized(spark, data_sets):
     labels = spark.read.parquet(f"{data_sets['sf0.1']}/labels.parquet")
-    scored = jobs.toxicity_scores(spark, data_sets["sf0.1"]).where("held_out").join(labels, "doc_id")
+    held_out = jobs.toxicity_scores(spark, data_sets["sf0.1"]).where("held_out")
+    scored = held_out.join(labels, "doc_id")
     outcomes = bag(scored.select("toxic", "predicted"))
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.005 * outcomes[0, 0]
