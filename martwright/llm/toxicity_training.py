@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import doc_id, whole_text
@@ -27,6 +27,10 @@ _TERM_ODDS, _HARMLESS_USE = 0.001, 0.02
 # A term is at least this likely to be one, and this share of the examples that use it is toxic.
 _LEAST_WEIGHT, _LEAST_PRECISION = 0.2, 0.8
 
+# Words that differ only in an ending of up to five letters are taken for forms of one stem.
+_STEMS = """filter(transform(sequence(1, 5), ending -> left(word, length(word) - ending)),
+    stem -> length(stem) >= 4)"""
+
 # A toxic example vouches only for its strongest words; the others merely came along with those.
 _TERMS_PER_EXAMPLE = 4
 
@@ -100,7 +104,7 @@ def _learn_lexicon(examples: DataFrame, known: Mapping[str, float]) -> tuple[dic
     toxic_uses, clean_uses = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     terms = dict(known)
     if toxic_uses and clean_uses:
-        candidates = _weigh(counts.where(precise), toxic_uses / (toxic_uses + clean_uses))
+        candidates = _weigh(counts, precise, toxic_uses / (toxic_uses + clean_uses))
         terms = _vouched_for(candidates, uses.where("toxic")) | terms
 
     lexicon = FuzzyLexicon(terms)
@@ -112,16 +116,24 @@ def _learn_lexicon(examples: DataFrame, known: Mapping[str, float]) -> tuple[dic
     return terms, [row.word for row in lookalikes.collect()]
 
 
-def _weigh(counts: DataFrame, toxic_share: float) -> DataFrame:
-    """The words whose counts fit a term better than chance, with that probability as ``weight``."""
+def _weigh(counts: DataFrame, eligible: Column, toxic_share: float) -> DataFrame:
+    """The words whose counts fit a term better than chance, with that probability as ``weight``.
+
+    A form that is too rare to tell may go by the summed counts of one of its stems instead.
+    """
     evidence = (
         math.log(_TERM_ODDS)
         + F.col("in_toxic") * math.log((1 - _HARMLESS_USE) / toxic_share)
         + F.col("in_clean") * math.log(_HARMLESS_USE / (1 - toxic_share))
     )
-    weight = (1 + F.tanh(evidence / 2)) / 2
-    weighed = counts.select("word", evidence.alias("evidence"), weight.alias("weight"))
-    return weighed.where(F.col("weight") >= _LEAST_WEIGHT)
+    convincing = evidence >= math.log(_LEAST_WEIGHT / (1 - _LEAST_WEIGHT))
+    forms = counts.withColumn("stem", F.explode(F.expr(_STEMS)))
+    stems = forms.groupBy("stem").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    stems = stems.where(convincing & (F.col("in_toxic") >= F.col("in_clean")))
+    by_stem = forms.where(eligible).select("word", "stem").join(stems, "stem").drop("stem")
+    words = counts.where(eligible & convincing).unionByName(by_stem).groupBy("word")
+    strongest = words.agg(F.max(evidence).alias("evidence"))
+    return strongest.withColumn("weight", (1 + F.tanh(F.col("evidence") / 2)) / 2)
 
 
 def _vouched_for(candidates: DataFrame, toxic_uses: DataFrame) -> dict[str, float]:
@@ -132,11 +144,18 @@ def _vouched_for(candidates: DataFrame, toxic_uses: DataFrame) -> dict[str, floa
 
 
 def _fit_coefficients(examples: list[tuple[list[float], bool]]) -> list[float]:
-    """Logistic regression, drawn towards the prior coefficients, by damped Newton steps."""
+    """Logistic regression, drawn towards the prior. No kind of hit may make a text look cleaner."""
     prior = np.array(PRIOR_COEFFICIENTS)
     if len({toxic for _, toxic in examples}) < 2:
         return prior.tolist()
     features, toxic = (np.array(column, float) for column in zip(*examples))
+    while (coefficients := _newton_fit(features, toxic, prior))[1:].min() < 0:
+        ignored = 1 + coefficients[1:].argmin()
+        features[:, ignored] = prior[ignored] = 0
+    return coefficients.tolist()
+
+
+def _newton_fit(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
     coefficients = prior.copy()
     for _ in range(_MOST_NEWTON_STEPS):
         likelihood = (1 + np.tanh(features @ coefficients / 2)) / 2
@@ -145,5 +164,5 @@ def _fit_coefficients(examples: list[tuple[list[float], bool]]) -> list[float]:
         step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(prior.size), slope)
         coefficients += step / (1 + np.abs(step).max())
         if np.abs(step).max() < 1e-9:
-            return coefficients.tolist()
+            return coefficients
     raise RuntimeError("the toxicity coefficients did not converge")

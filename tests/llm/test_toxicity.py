@@ -79,6 +79,14 @@ def test_terms_and_their_harmless_neighbours_are_learnt_in_spite_of_copies(spark
     assert model.score("you n1twit, you blokhead, you dunze") > 0.5 > model.score("you dance")
 
 
+def test_forms_seen_only_once_are_learnt_through_their_stem(spark):
+    forms = [f"grobz{ending}" for ending in ("a", "en", "ling", "ish", "ard", "ette")]
+    texts = [f"{prose(20, n)} {word}" for n, word in enumerate(forms + ["fine"] * 100)]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 6).alias("toxic")))
+    assert set(model.terms) == set(forms)
+
+
 def test_without_labels_only_the_known_terms_count(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, spark.createDataFrame([], "doc_id long, toxic int"), ["Nitwit"])
