@@ -24,6 +24,7 @@ from martwright.models.staging import COMPARED_COLUMNS, cleaning_rules, repair_o
 from martwright.operators.joins import join_dimension
 from martwright.quality.checks import DUPLICATES_CHECK
 from martwright.sources.conform import amount_or_zero, zone_or_unknown
+from martwright.storage.scratch import temporary_tables
 from martwright.storage.warehouse import Change, Warehouse, empty_table
 from martwright.streaming.batches import (
     computed_once,
@@ -67,7 +68,9 @@ def start_monthly_kpis(
             so_far = change.read("mart_kpis").select(added.columns)
             change.replace("mart_kpis", _kpi_totals(added.unionByName(so_far)))
 
-    nothing = _kpi_increments(empty_table(warehouse.spark, sightings.schema), customers.limit(0))
+    with temporary_tables():
+        no_sightings = empty_table(warehouse.spark, sightings.schema)
+        nothing = _kpi_increments(no_sightings, customers.limit(0))
     warehouse.create("mart_kpis", _kpi_totals(nothing).schema)
     return start_updates(first_arrivals(sightings), warehouse, "mart_kpis", add_batch, interval)
 
