@@ -180,7 +180,7 @@ def report_on(feed: Feed) -> Report:
     tables = _raw_layer(feed)
     if feed.weather is not None and feed.weather.isEmpty():
         del tables["dim_weather_daily"]
-    tables |= _staging_layer(feed.unique_ids, tables)
+    tables["dim_customers"] = star.customer_dimension(feed.customers)
     staged = stage_orders(feed.orders, unique_ids=feed.unique_ids)
     tables["stg_orders"] = materialize(staged, "staged")
     tables |= _fact_layer(tables)

@@ -15,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -48,6 +49,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+@lru_cache(maxsize=16)
+def _scan(table: Location, folders: tuple[str, ...], schema_json: str, pruned: bool) -> DataFrame:
+    """Written folders never change, so a job that reads them again need not list them again."""
+    schema = StructType.fromJson(json.loads(schema_json))
+    if not folders:
+        return empty_table(table.spark, schema)
+    reader = table.spark.read.schema(schema)
+    if not pruned:
+        return reader.parquet(*folders)
+    return reader.option("basePath", table.path).parquet(*folders).select(schema.names)
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The tables, by name, and the progress ``notes`` of a warehouse as one commit left them."""
 
@@ -91,15 +104,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """Scan a table, or only the given parts of it."""
-        spark, folders = self._root.spark, self.folders(name, parts)
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        if not folders:
-            return empty_table(spark, schema)
-        reader = spark.read.schema(schema)
-        if not self.partition_column(name):
-            return reader.parquet(*folders)
-        scan = reader.option("basePath", (self._root / name).path).parquet(*folders)
-        return scan.select(schema.names)
+        folders, schema = tuple(self.folders(name, parts)), json.dumps(self._tables[name]["schema"])
+        return _scan(self._root / name, folders, schema, bool(self.partition_column(name)))
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
