@@ -84,8 +84,10 @@ def remove_repeated_runs(
     cut = map_values(
         [touched, F.col("repeats")], _delete, f"struct<text: binary, lines: long, runs: {_RUNS}>"
     )
+    # The repeats grow with the corpus, and their files are far smaller than they are in memory, so
+    # Spark's estimate is no ground for a broadcast.
     return unpacked(
-        packed(docs).join(repeats, "doc", "left").withColumn("cut", cut),
+        packed(docs).join(repeats.hint("merge"), "doc", "left").withColumn("cut", cut),
         {
             "text": F.coalesce(F.col("cut.text").cast("string"), text),
             "removed_lines": F.coalesce("cut.lines", F.lit(0)),
