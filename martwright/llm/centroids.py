@@ -7,8 +7,7 @@ import math
 import numpy as np
 
 _BALANCING_STEPS = 10
-_GRAPH_DEGREE = 24
-_ROWS_AT_ONCE = 256
+_NEAREST_LINKS = 16
 
 # A search always follows, and returns, at least this many of the nearest centroids it has seen.
 _BEAM = 8
@@ -38,15 +37,13 @@ def balanced_centroids(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Centroids linked to their nearest ones, and in a ring so that each can be reached."""
+    """Centroids linked so that from each, some link leads closer to any other."""
 
     def __init__(self, centroids: np.ndarray) -> None:
         self.centroids = centroids
-        numbers = np.arange(len(centroids))
-        parts = np.array_split(centroids, math.ceil(len(centroids) / _ROWS_AT_ONCE))
-        nearest = np.vstack([self._nearest(part, _GRAPH_DEGREE + 1)[0] for part in parts])
-        self._links = np.column_stack([nearest, np.roll(numbers, 1), np.roll(numbers, -1)])
-        self._entrances = numbers[:: math.isqrt(len(centroids))]
+        lengths = (centroids**2).sum(axis=1)
+        self._links = [_links_of(number, centroids, lengths) for number in range(len(centroids))]
+        self._entrances = np.arange(0, len(centroids), math.isqrt(len(centroids)))
 
     def lists_to_probe(self, query: np.ndarray, ratio: float) -> np.ndarray:
         """Walk the graph to the centroids at most ``ratio`` times as far as the nearest."""
@@ -58,9 +55,9 @@ class CentroidGraph:
             nearest = np.sort(distances[seen])[:_BEAM]
             reach = math.inf if math.isinf(ratio) else max(nearest[-1], ratio * nearest[0])
             within = seen[distances[seen] <= reach]
-            linked = np.unique(self._links[within[~expanded[within]]])
+            linked = [self._links[number] for number in within[~expanded[within]]]
             expanded[within] = True
-            fresh = np.setdiff1d(linked, seen, assume_unique=True)
+            fresh = np.setdiff1d(np.concatenate([within, *linked]), seen)
             seen = np.concatenate([seen, fresh])
         return within
 
@@ -80,3 +77,20 @@ class CentroidGraph:
         distances = np.take_along_axis(distances, near, axis=1)
         order = np.argsort(distances, axis=1)
         return np.take_along_axis(near, order, axis=1), np.take_along_axis(distances, order, axis=1)
+
+
+def _links_of(number: int, centroids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A centroid's nearest ones, and each further one to which no link so far leads closer.
+
+    Nearest ones alone would leave a tight, remote group of centroids without a way in.
+    """
+    distances = lengths + lengths[number] - 2 * (centroids @ centroids[number])
+    unserved = np.argsort(distances)
+    unserved = unserved[unserved != number]
+    links = set(unserved[:_NEAREST_LINKS])
+    while unserved.size:
+        link, rest = unserved[0], unserved[1:]
+        links.add(link)
+        onward = lengths[rest] + lengths[link] - 2 * (centroids[rest] @ centroids[link])
+        unserved = rest[onward >= distances[rest]]
+    return np.array(sorted(links), np.int64)

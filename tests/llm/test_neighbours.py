@@ -61,6 +61,16 @@ def test_the_graph_leads_to_the_centroids_within_the_ratio(ratio):
     assert sorted(probed) == np.flatnonzero(within).tolist()
 
 
+def test_the_graph_has_a_way_into_every_tight_remote_group():
+    random = np.random.default_rng(2)
+    islands = np.repeat(random.normal(size=(12, 64)), 3, axis=0) + random.normal(size=(36, 64)) / 99
+    mainland = random.normal(size=(400, 64)) / 4
+    graph = CentroidGraph(random.permutation(np.vstack([islands, mainland])))
+    for query in islands + random.normal(size=islands.shape) / 20:
+        nearest = np.linalg.norm(graph.centroids - query, axis=1).argmin()
+        assert nearest in graph.lists_to_probe(query, 1.0)
+
+
 def test_clustered_vectors_are_found_in_few_lists_also_when_those_are_sharded(spark):
     rows = list(enumerate(clustered(4_000).tolist()))
     table = embeddings(spark, rows)
