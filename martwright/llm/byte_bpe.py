@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -22,12 +22,20 @@ import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import doc_id, whole_text
 from martwright.llm.pretokens import PretokenBlock, split_block
-from martwright.llm.tasks import Rows, in_chunks, map_groups, map_partitions, row_bytes
+from martwright.llm.tasks import (
+    Rows,
+    batches_of,
+    in_chunks,
+    map_groups,
+    map_partitions,
+    row_bytes,
+    rows_of,
+)
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize_bucketed
 
@@ -40,6 +48,8 @@ BLOCK_BYTES = 8 * 2**20
 # shuffle partition, so more partitions avoid that.
 _WORDS_PER_OWNER = 500_000
 
+_ENCODED = "doc_id long, ids array<int>"
+
 # Separates the words of a request; UTF-8 never contains this byte.
 _SEPARATOR = b"\xff"
 
@@ -68,16 +78,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     ids, and other columns are ignored. A block holds about ``block_bytes`` of text, or one longer
     document.
     """
-    blocks = _explode_blocks(docs, vocabulary.pattern, block_bytes)
-    requests = blocks.select(F.posexplode("requests").alias("owner", "words"), "block")
-    replies = _encode_words(requests.where(F.length("words") > 0), vocabulary.ranks)
-    by_owner = F.sort_array(F.collect_list(F.struct("owner", "lengths", "ids")))
-    answered = blocks.join(replies.groupBy("block").agg(by_owner.alias("replies")), "block", "left")
-    return map_partitions(
-        answered.select("doc_ids", "bounds", "positions", "owners", "replies"),
-        lambda rows: (doc for row in rows for doc in _reassemble(*row)),
-        "doc_id long, ids array<int>",
-    )
+    return _answered_blocks(docs, vocabulary, block_bytes).mapInArrow(_documents, _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -87,22 +88,22 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     so it is broadcast, and no id leaves its row. A list that is null, or holds a null or an
     unknown id, decodes to null.
     """
-    token_bytes = pa.table(
-        {
-            "id": pa.array(vocabulary.ranks.values(), pa.int32()),
-            "bytes": pa.array(vocabulary.ranks.keys(), pa.binary()),
-        }
-    )
-    shared_table = encoded.sparkSession.sparkContext.broadcast(token_bytes)
+    join_bytes = F.arrow_udf(_byte_join(encoded.sparkSession, vocabulary), "binary")
+    return encoded.withColumn("decoded", join_bytes(F.col("ids").cast("array<int>")))
 
-    def join_bytes(ids: pa.Array) -> pa.Array:
-        known_ids, known_bytes = (column.combine_chunks() for column in shared_table.value.columns)
-        pieces = known_bytes.take(pc.index_in(ids.values, known_ids))
-        lists = pa.ListArray.from_arrays(ids.offsets, pieces, mask=ids.is_null())
-        return pc.binary_join(lists, b"")
 
-    decoded = F.arrow_udf(join_bytes, "binary")(F.col("ids").cast("array<int>"))
-    return encoded.withColumn("decoded", decoded)
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker per task where those two would need two."""
+    join_bytes = _byte_join(docs.sparkSession, vocabulary)
+
+    def with_bytes(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _documents(blocks):
+            yield batch.append_column("decoded", join_bytes(batch["ids"]))
+
+    answered = _answered_blocks(docs, vocabulary, block_bytes)
+    return answered.mapInArrow(with_bytes, f"{_ENCODED}, decoded binary")
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -133,6 +134,31 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _byte_join(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function that joins lists of ids to the broadcast token-byte table, keeping their order."""
+    ranks = vocabulary.ranks
+    columns = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+    table = spark.sparkContext.broadcast(columns)
+
+    def join_bytes(ids: pa.Array) -> pa.Array:
+        known_ids, known_bytes = table.value
+        pieces = known_bytes.take(pc.index_in(ids.values, known_ids))
+        by_row = pa.ListArray.from_arrays(ids.offsets, pieces, mask=ids.is_null())
+        return pc.binary_join(by_row, b"")
+
+    return join_bytes
+
+
+def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
+    """Each block's positions, joined with the ``replies`` of its words' owners."""
+    blocks = _explode_blocks(docs, vocabulary.pattern, block_bytes)
+    requests = blocks.select(F.posexplode("requests").alias("owner", "words"), "block")
+    replies = _encode_words(requests.where(F.length("words") > 0), vocabulary.ranks)
+    by_owner = F.sort_array(F.collect_list(F.struct("owner", "lengths", "ids")))
+    answered = blocks.join(replies.groupBy("block").agg(by_owner.alias("replies")), "block", "left")
+    return answered.select("doc_ids", "bounds", "positions", "owners", "replies")
+
+
 def _explode_blocks(docs: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
     """A stored row per block: its positions, and for each owner the words to ask for."""
     owners, split = shuffle_partitions(docs.sparkSession), regex.compile(pattern)
@@ -176,6 +202,11 @@ def _encode_words(requests: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return map_groups(requests, answer, "block long, owner int, lengths binary, ids binary")
 
 
+def _documents(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
+    return batches_of((doc for block in rows_of(blocks) for doc in _reassemble(*block)), schema)
+
+
 def _reassemble(
     doc_ids: list, bounds: bytes, positions: bytes, owners: int, replies: list[dict] | None
 ) -> Iterator[tuple]:
@@ -197,7 +228,7 @@ def _reassemble(
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit integers with all their first bytes together, then their second, and so on."""
+    """Compress 32-bit integers with all first bytes together, then all second ones, and so on."""
     return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 

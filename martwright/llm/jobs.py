@@ -63,9 +63,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
-    vocabulary = multilingual_vocabulary()
-    encoded = byte_bpe.encode(_read(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    docs = _read(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, multilingual_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
