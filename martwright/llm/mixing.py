@@ -249,7 +249,8 @@ def _fill_slots(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFr
     in_blocks = placed.where(F.col("size") > 0).withColumn("block", F.explode(spanned))
     block_start = F.col("block") * block_words
     first = F.greatest(start, block_start)
-    pieces = in_blocks.join(slots, ["source_number", "block"]).select(
+    # Spark sizes the slots by the few run numbers they are drawn from, and would broadcast them.
+    pieces = in_blocks.join(slots.hint("merge"), ["source_number", "block"]).select(
         *("doc", "source", "source_number", "start", "size", "shard", "slot", "epoch"),
         (first - start).alias("first_word"),
         (F.least(end, block_start + F.col("length")) - first).alias("n_words"),

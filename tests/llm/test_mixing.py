@@ -16,7 +16,7 @@ from martwright.llm.mixing import (
     words_taken,
 )
 from tests.llm.corpora import awkward_rows, documents
-from tests.support import bag
+from tests.support import bag, final_plan
 
 LAYOUT = Layout(block_words=16, shard_blocks=5)
 
@@ -81,6 +81,10 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(spark, mix):
     assert per_document == Counter({row.doc_id: row.taken for row in words_taken(mix).collect()})
 
 
+def test_the_slots_are_never_broadcast(mix):
+    assert "Broadcast" not in final_plan(mix.pieces)
+
+
 def test_the_mix_does_not_depend_on_order_or_partitioning(spark, mix, settings):
     expected = bag(mix.pieces)
     settings({"spark.sql.shuffle.partitions": "3"})
