@@ -7,6 +7,8 @@ repeated rows or an empty table; what becomes of them is said with each.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from martwright.llm.mixing import mixed_documents, plan_mix
 from martwright.llm.near_dedup import drop_near_duplicates
 from martwright.llm.tables import store
 from martwright.llm.toxicity import drop_toxic
+from martwright.session import build_session
 from martwright.sources.tables import table_path
 from martwright.storage.scratch import temporary_tables
 
@@ -72,5 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
