@@ -34,9 +34,12 @@ def text_bytes() -> Column:
 
 
 def document_key() -> Column:
-    """``doc``, which sorts by id, nulls last, and tells different texts under one id apart."""
-    no_id = F.col("doc_id").isNull().alias("no_id")
-    return F.struct(no_id, doc_id(), F.xxhash64("text").alias("text_hash")).alias("doc")
+    """``doc``, which sorts by id, nulls last, and tells different texts under one id apart.
+
+    It has the very type that it has once stored. Otherwise a join would cast it and shuffle again.
+    """
+    fields = F.col("doc_id").isNull(), doc_id(), F.xxhash64("text")
+    return F.struct(*fields).cast(KEY_TYPE).alias("doc")
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.documents import WORD, document_key, one_row_each, packed, unpacked
+from martwright.llm.documents import KEY_TYPE, WORD, document_key, one_row_each, packed, unpacked
 from martwright.llm.hashing import permute
 from martwright.llm.tables import store
 from martwright.llm.tasks import Rows, map_partitions, map_values
@@ -263,7 +263,8 @@ def _cut_pieces(docs: DataFrame, mix: Mix) -> DataFrame:
     piece = F.struct("first_word", "n_words", "shard", "slot")
     takes = mix.pieces.groupBy(F.struct("doc", "source").alias("key"), "start", "size", "epoch")
     takes = takes.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    rows = one_row_each(packed(docs).withColumn("key", F.struct("doc", "row.source")), "key")
+    key = F.struct("doc", "row.source").cast(f"struct<doc: {KEY_TYPE}, source: string>")
+    rows = one_row_each(packed(docs).withColumn("key", key), "key")
     text, is_whole = F.col("row.text"), F.col("pieces")[0]["n_words"] == F.col("size")
     to_cut = F.when(~is_whole, F.make_valid_utf8(text))
     texts = map_values([to_cut, F.col("pieces")], _cut, "array<string>")
