@@ -3,6 +3,7 @@
 The best segmentation of a prefix does not depend on what follows it. So the distinct pre-tokens of
 a block of documents go into a trie, each node's forward score is computed once for all pre-tokens
 below it, and each terminal stores its token count. A document's count is a sum of stored counts.
+A path without branches is one edge, so text without spaces needs no more memory than prose.
 Nothing is shuffled.
 """
 
@@ -10,8 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import batched
+from os.path import commonprefix
 
 import numpy as np
 import sentencepiece
@@ -28,7 +32,6 @@ _WORDS_PER_TRIE = 20_000
 
 _PRETOKEN = re.compile(r" *+[^ ]+| +")
 _SPACE_MARK = "▁"
-_TERMINAL = ""
 
 # A cost is one integer: negative log-probability in millionths above, number of tokens below.
 # Sums are thus exact, and of equally likely segmentations the shortest is the cheapest.
@@ -36,6 +39,15 @@ _COUNT_BITS = 32
 _UNKNOWN_PENALTY = 10.0
 
 
+@dataclass(slots=True)
+class _Node:
+    """The characters that lead here from the parent, and the number of the word that ends here."""
+
+    label: str
+    children: dict[str, _Node]
+    word: int | None = None
+
+
 class UnigramModel:
     """Pieces with their log-probabilities. A character without a piece takes a token per byte."""
 
@@ -46,6 +58,7 @@ class UnigramModel:
         if spanning := [piece for piece in self.pieces if not _PRETOKEN.fullmatch(piece)]:
             raise ValueError(f"pieces must stay within one word, unlike {spanning[0]!r}")
         self._unknown_cost = _cost(min(self.pieces.values()) - _UNKNOWN_PENALTY)
+        self._longest_piece = max(map(len, self.pieces))
         steps = {piece: (len(piece), _cost(score) + 1) for piece, score in self.pieces.items()}
         starts = {piece[:end] for piece in steps for end in range(len(piece) + 1)}
         # For each string that can grow into a piece: length and cost of the pieces it ends in.
@@ -58,31 +71,40 @@ class UnigramModel:
         """The tokens in the likeliest segmentation of each of these distinct pre-tokens."""
         counts = np.zeros(len(words), np.int32)
         for numbers in batched(sorted(range(len(words)), key=words.__getitem__), _WORDS_PER_TRIE):
-            height = max(len(words[number]) for number in numbers)
-            self._score(_build_trie(words, numbers), height, counts)
+            self._score(_build_trie(words, numbers), counts)
         return counts
 
-    def _score(self, trie: dict, height: int, counts: np.ndarray) -> None:
-        """Walk the trie depth first; ``forward`` holds the best costs along the current path."""
-        endings, pieces, forward = self._endings, self.pieces, [0] * (height + 1)
-        pending = [(child, 1, char) for char, child in trie.items()]
+    def _score(self, trie: _Node, counts: np.ndarray) -> None:
+        """Walk the trie depth first; each branch goes on from the scores of the shared prefix."""
+        pending = [(trie, "", deque([0], self._longest_piece))]
         while pending:
-            node, depth, tail = pending.pop()
+            node, tail, forward = pending.pop()
+            forward = forward.copy()
+            tail = self._advance(forward, tail, node.label)
+            if node.word is not None:
+                counts[node.word] = forward[-1] % (1 << _COUNT_BITS)
+            pending += [(child, tail, forward) for child in node.children.values()]
+
+    def _advance(self, forward: deque[int], tail: str, label: str) -> str:
+        """Append the best cost at each character of an edge, and return the new ``tail``.
+
+        ``forward`` reaches back as far as a piece can. ``tail`` is the longest end of the path so
+        far that can still grow into a piece.
+        """
+        endings, pieces = self._endings, self.pieces
+        for char in label:
             best = math.inf
-            if tail[-1] not in pieces:
-                best = forward[depth - 1] + self._unknown_cost + len(tail[-1].encode())
+            if char not in pieces:
+                best = forward[-1] + self._unknown_cost + len(char.encode())
+            tail += char
             while tail not in endings:
                 tail = tail[1:]
             for length, cost in endings[tail]:
-                cost += forward[depth - length]
+                cost += forward[-length]
                 if cost < best:
                     best = cost
-            forward[depth] = best
-            for char, child in node.items():
-                if char == _TERMINAL:
-                    counts[child] = best % (1 << _COUNT_BITS)
-                else:
-                    pending.append((child, depth + 1, tail + char))
+            forward.append(best)
+        return tail
 
 
 def load_unigram_model(path: str) -> UnigramModel:
@@ -136,15 +158,19 @@ def _cost(log_probability: float) -> int:
     return round(-log_probability * 1e6) << _COUNT_BITS
 
 
-def _build_trie(words: Sequence[str], numbers: Sequence[int]) -> dict:
-    """Nested dictionaries by character; a terminal holds the number of its word."""
-    root: dict = {}
+def _build_trie(words: Sequence[str], numbers: Sequence[int]) -> _Node:
+    """A trie with at most two nodes per word, however long the words are."""
+    root = _Node("", {})
     for number in numbers:
-        node = root
-        for char in words[number]:
-            child = node.get(char)
+        node, rest = root, words[number]
+        while rest:
+            child = node.children.get(rest[0])
             if child is None:
-                child = node[char] = {}
-            node = child
-        node[_TERMINAL] = number
+                child = node.children[rest[0]] = _Node(rest, {})
+            elif not rest.startswith(child.label):
+                shared = commonprefix([rest, child.label])
+                child.label = child.label[len(shared) :]
+                child = node.children[rest[0]] = _Node(shared, {child.label[0]: child})
+            node, rest = child, rest[len(child.label) :]
+        node.word = number
     return root
