@@ -29,9 +29,10 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fit on the folder's labels, leaving out those that are held out."""
-    return fit_toxicity(docs, _read(spark, data_dir, "labels").where(~is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit on the folder's labelled documents, leaving out those that are held out."""
+    labels = _read(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(_read(spark, data_dir, "documents"), labels)
 
 
 def multilingual_vocabulary() -> byte_bpe.Vocabulary:
@@ -92,8 +93,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels the model has not seen."""
-    docs = _read(spark, data_dir, "documents")
-    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = score_toxicity(_read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

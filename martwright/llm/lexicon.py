@@ -18,7 +18,7 @@ class Match(NamedTuple):
 
 def allowed_edits(term: str) -> int:
     """Short terms have too many harmless neighbours to allow any edit."""
-    return 0 if len(term) < 5 else 1 if len(term) < 8 else 2
+    return 0 if len(term) < 4 else 1 if len(term) < 8 else 2
 
 
 class _TrieNode:

@@ -3,6 +3,10 @@
 Each hit is scored by its context window: it counts for less if it is quoted or reported, and for
 more if it is aimed at the reader. A logistic model turns a text's hit scores into a probability.
 Scoring is one pass over the texts, without a shuffle.
+
+A misspelling shares the coefficient of the exact hits, so it is caught even if no label shows one.
+Only where it could be an ordinary word, because harmless words resemble some form of its term, is
+it doubtful and left to a coefficient of its own.
 """
 
 from __future__ import annotations
@@ -22,12 +26,21 @@ from martwright.llm.tasks import map_values
 
 THRESHOLD = 0.5
 
-# For the constant, exact hits, misspelled hits and hits per word, before any label is seen.
+# Forms of one word share at least so many first letters.
+STEM_LETTERS = 4
+
+# For the constant, clear hits, doubtful hits and hits per word, before any label is seen.
 PRIOR_COEFFICIENTS = (-3.0, 5.0, 4.0, 0.0)
 
 # Signs within a word belong to it, since they are often put in place of a letter.
 _WORD = re.compile(r"\w++(?:[*@$!]++\w++)*+")
 
+# No ordinary word has a digit or a sign between its letters.
+_DISGUISE = re.compile(r"[^\W\d_][\d*@$!]++[^\W\d_]")
+
+# A shorter term has so many harmless neighbours that only its disguised misspellings count.
+_SHORTEST_PLAINLY_MISSPELLED = 5
+
 _QUOTATION = re.compile(r'"[^"\n]{0,400}"|[“„«][^“”«»\n]{0,400}[“”»]|^>.*', re.MULTILINE)
 
 # Words, in English, German, French and Spanish, that report speech and that address the reader.
@@ -53,6 +66,7 @@ class Hit(NamedTuple):
     word: str
     term: str
     score: float
+    doubtful: bool
 
 
 def words_of(text: str) -> list[str]:
@@ -73,6 +87,8 @@ class ToxicityModel:
         self.harmless = frozenset(harmless)
         self.coefficients = tuple(coefficients)
         self._lexicon = FuzzyLexicon(self.terms)
+        lookalikes = filter(None, map(self._lexicon.match, self.harmless))
+        self._confusable_stems = {match.term[:STEM_LETTERS] for match in lookalikes}
         self._without_hits: set[str] = set()
 
     def hits(self, text: str) -> list[Hit]:
@@ -85,10 +101,10 @@ class ToxicityModel:
         lowered = text.lower()
         words = lowered.split()
         hits = self._hits(lowered, words)
-        exact = sum(hit.score for hit in hits if hit.word == hit.term)
-        misspelled = sum(hit.score for hit in hits if hit.word != hit.term)
-        percent = 100 * (exact + misspelled) / (len(words) + _SMOOTHING_WORDS)
-        return [1.0, math.log1p(exact), math.log1p(misspelled), math.log1p(percent)]
+        clear = sum(hit.score for hit in hits if not hit.doubtful)
+        doubtful = sum(hit.score for hit in hits if hit.doubtful)
+        percent = 100 * (clear + doubtful) / (len(words) + _SMOOTHING_WORDS)
+        return [1.0, math.log1p(clear), math.log1p(doubtful), math.log1p(percent)]
 
     def score(self, text: str) -> float:
         """The probability that the text is toxic."""
@@ -96,7 +112,8 @@ class ToxicityModel:
 
     def _hits(self, lowered: str, between_spaces: list[str]) -> list[Hit]:
         unknown = set(between_spaces) - self._without_hits
-        found = set(filter(self._lexicon.match, _WORD.findall(" ".join(unknown)))) - self.harmless
+        near = set(filter(self._lexicon.match, _WORD.findall(" ".join(unknown)))) - self.harmless
+        found = {hit.word: hit for hit in map(self._out_of_context, near) if hit}
         if not found:
             if len(self._without_hits) < _REMEMBERED_WORDS:
                 self._without_hits |= unknown
@@ -104,13 +121,21 @@ class ToxicityModel:
         quote_edges = [edge for quote in _QUOTATION.finditer(lowered) for edge in quote.span()]
         hits = []
         for word in _WORD.finditer(lowered):
-            if word[0] in found:
-                edits, term = self._lexicon.match(word[0])
+            if hit := found.get(word[0]):
                 context = _context_score(word, quoted=bisect(quote_edges, word.start()) % 2 == 1)
-                likeness = 1 - edits / len(term)
-                hits.append(Hit(word[0], term, self.terms[term] * likeness * context))
+                hits.append(hit._replace(score=hit.score * context))
         return hits
 
+    def _out_of_context(self, word: str) -> Hit | None:
+        """What a word near a term counts by its spelling alone. A disguise lessens nothing."""
+        edits, term = self._lexicon.match(word)
+        if not edits or _DISGUISE.search(word):
+            return Hit(word, term, self.terms[term], doubtful=False)
+        if len(term) < _SHORTEST_PLAINLY_MISSPELLED:
+            return None
+        likeness, doubtful = 1 - edits / len(term), term[:STEM_LETTERS] in self._confusable_stems
+        return Hit(word, term, self.terms[term] * likeness, doubtful)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` of every row, from its whole text alone.

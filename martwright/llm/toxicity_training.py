@@ -14,7 +14,7 @@ from martwright.llm.lexicon import FuzzyLexicon
 from martwright.llm.sketches import Similarity
 from martwright.llm.tables import store
 from martwright.llm.tasks import Rows, map_partitions, map_values
-from martwright.llm.toxicity import PRIOR_COEFFICIENTS, ToxicityModel, words_of
+from martwright.llm.toxicity import PRIOR_COEFFICIENTS, STEM_LETTERS, ToxicityModel, words_of
 from martwright.storage.scratch import temporary_tables
 
 MAX_EXAMPLES = 50_000
@@ -28,8 +28,8 @@ _TERM_ODDS, _HARMLESS_USE = 0.001, 0.02
 _LEAST_WEIGHT, _LEAST_PRECISION = 0.2, 0.8
 
 # Words that differ only in an ending of up to five letters are taken for forms of one stem.
-_STEMS = """filter(transform(sequence(1, 5), ending -> left(word, length(word) - ending)),
-    stem -> length(stem) >= 4)"""
+_STEMS = f"""filter(transform(sequence(1, 5), ending -> left(word, length(word) - ending)),
+    stem -> length(stem) >= {STEM_LETTERS})"""
 
 # A toxic example vouches only for its strongest words; the others merely came along with those.
 _TERMS_PER_EXAMPLE = 4

@@ -64,6 +64,13 @@ def test_the_mix_keeps_the_number_of_words_and_all_of_it_is_encoded(outputs):
     )
 
 
+def test_a_new_batch_is_filtered_by_what_the_labelled_documents_teach(spark, tmp_path):
+    labels = [(row[0], 0) for row in CLEAN] + [(row[0], 1) for row in TOXIC]
+    folder = write_inputs(spark, tmp_path, CLEAN + TOXIC, labels)
+    batch = documents(spark, [(900, prose(50, 900)), (901, f"nitwit {prose(50, 901)} dunce")])
+    assert values(corpus_pipeline.filter_toxicity(spark, batch, folder), "doc_id") == [900]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()

@@ -1,6 +1,7 @@
 """The insults and their misspellings in this module are made up for the tests."""
 
 import random
+import re
 from functools import cache
 
 import pytest
@@ -13,10 +14,10 @@ from martwright.llm.lexicon import FuzzyLexicon, allowed_edits
 from martwright.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from martwright.llm.toxicity_training import fit_toxicity
 from tests.llm.corpora import awkward_rows, documents, prose
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, values
 
 INSULTS = ["nitwit", "blockhead", "dunce"]
-MODEL = ToxicityModel(dict.fromkeys(INSULTS, 1.0), harmless=["dance"])
+MODEL = ToxicityModel(dict.fromkeys([*INSULTS, "dolt"], 1.0), harmless=["dance"])
 
 
 @cache
@@ -47,6 +48,8 @@ def test_the_automaton_finds_the_term_with_the_least_edit_distance(terms, words)
         ("You are a n1twit.", True),
         ("you blokhed", True),
         ("Such a bl*ckhead, such a dunze.", True),
+        ("Such a d*lt.", True),
+        ("Do you bolt the door for your colt?", False),
         ("Shall we dance? You dance well.", False),
         ('The review had "what a nitwit" in its title.', False),
         ("> you nitwit\nPlease stay polite.", False),
@@ -58,6 +61,11 @@ def test_misspellings_are_caught_and_quotation_is_not_abuse(text, toxic):
     assert (MODEL.score(text) >= 0.5) == toxic
 
 
+def test_only_misspellings_that_could_be_ordinary_words_are_doubtful():
+    hits = MODEL.hits("dunce dunze d*nce nitwid")
+    assert [hit.doubtful for hit in hits] == [False, True, False, False]
+
+
 def test_awkward_rows_are_scored_whole_and_without_a_shuffle(spark):
     docs = documents(spark, [*awkward_rows(), (99, prose(30_000, 1) + " nitwit")])
     scored = score_toxicity(docs, MODEL)
@@ -103,9 +111,22 @@ def test_held_out_documents_are_recognized(spark, data_sets):
     assert outcomes[0, 1] <= 0.005 * outcomes[0, 0]
 
 
+def test_misspelled_insults_are_caught_although_no_label_shows_any(spark, data_sets):
+    folder = data_sets["sf0.1"]
+    model = jobs.toxicity_model(spark, folder)
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1")
+    english = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'")
+    texts = values(english.join(toxic, "doc_id").where(jobs.is_held_out()), "text")
+    term = re.compile(rf"\b(?:{'|'.join(model.terms)})\b", re.IGNORECASE)
+    for wrong in "*x":
+        misspelled = [term.sub(lambda word: word[0][0] + wrong + word[0][2:], t) for t in texts]
+        assert sum(model.score(text) >= 0.5 for text in misspelled) >= 0.8 * len(texts) > 0
+
+
 def test_held_out_labels_are_never_learnt_from(spark, tmp_path):
     docs = documents(spark, [(number, prose(10, number)) for number in range(200)])
     marked = docs.withColumn("text", F.concat_ws(" ", "text", F.when(jobs.is_held_out(), "nitwit")))
     labels = docs.select("doc_id", jobs.is_held_out().cast("int").alias("toxic"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    assert jobs.toxicity_model(spark, marked, str(tmp_path)).terms == {}
+    marked.write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.toxicity_model(spark, str(tmp_path)).terms == {}
