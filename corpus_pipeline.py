@@ -26,8 +26,11 @@ from martwright.storage.scratch import temporary_tables
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labels finds toxic. Rows without text stay."""
-    return drop_toxic(docs.select(*DOCUMENT_COLUMNS), toxicity_model(spark, docs, sf_dir))
+    """Drop what a model fitted on the folder's labelled documents finds toxic.
+
+    So ``docs`` may also be a new batch that no label covers. Rows without text stay.
+    """
+    return drop_toxic(docs.select(*DOCUMENT_COLUMNS), toxicity_model(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
