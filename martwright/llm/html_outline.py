@@ -43,6 +43,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # The HTML elements that start a new block of text, and those whose content is never prose.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -51,7 +55,12 @@ _BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-_WIDGETS = frozenset("audio button canvas object select svg template video".split())
+_WIDGETS = frozenset("audio button canvas datalist object select svg template video".split())
+
+# The elements that have no end tag, and those around the whole page, which scripts often unhide.
+_NEVER_SKIPPED = frozenset(
+    "area base col embed img input link meta param source track wbr body head html".split()
+)
 
 # Start tags, and the open elements that they end.
 _ENDS = {
@@ -69,10 +78,12 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert banner complementary contentinfo dialog menu menubar navigation search".split()
 )
+_ADVERTS = "ad|adsbygoogle|advert|advertisement|advertising|promo|sponsor|sponsored"
+_ADVERT_NAME = re.compile(rf"(?<![a-z])(?:{_ADVERTS})s?(?![a-z])")
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|consent"
-    r"|cookie|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup"
-    r"|promo|related|replies|reply|share|sidebar|signup|social|sponsor|sponsored|subscribe|widget)"
+    rf"(?<![a-z])(?:{_ADVERTS}|alert|banner|breadcrumb|comment|commentlist|consent|cookie|disqus"
+    r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|related"
+    r"|replies|reply|share|sidebar|signup|site-header|social|subscribe|toolbar|topbar|widget)"
     r"s?(?![a-z])"
 )
 # Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
@@ -83,6 +94,7 @@ def outline_page(markup: str) -> tuple[list[Element], list[TextBlock]]:
     """The block elements, of which the first is the page itself, and the texts in page order.
 
     Character references are decoded and white space is collapsed. ``<br>`` ends a text block.
+    Hidden elements, controls and adverts within a line of text are skipped.
     """
     outliner, position = _Outliner(), 0
     for token in _MARKUP.finditer(markup):
@@ -118,7 +130,7 @@ class _Outliner:
 
     def add_text(self, raw: str) -> None:
         if self._stack[-1].element is not None:
-            self._parts.append(html.unescape(raw))
+            self._parts.append(_decoded(raw) if "&" in raw else raw)
             if self._in_link and not self._open_tags["h1"]:
                 self._link_chars += len(self._parts[-1].strip())
 
@@ -130,19 +142,20 @@ class _Outliner:
             self._parts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
+        if _is_block(tag):
             self._start_block(tag, attributes)
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
             self.end_text()
-        elif tag in _WIDGETS and not attributes.endswith("/"):
+        # A tag within a skipped one of its name is noted too, so that the end tags pair up.
+        elif attributes[-1:] != "/" and (self._open_tags[tag] or _is_skipped(tag, attributes)):
             self._push(_Open(tag, None, False))
+        elif tag == "a":
+            self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if is_block := _is_block(tag):
             self.end_text()
-        if tag == "a" or tag in _BLOCKS:
+        if is_block or tag == "a":
             self._in_link = False
         if self._open_tags[tag]:
             while self._pop() != tag:
@@ -150,18 +163,26 @@ class _Outliner:
 
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_text()
-        while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDS.get(tag, ()):
+        while self._is_in_paragraph() or self._stack[-1].tag in _ENDS.get(tag, ()):
             self._pop()
         _, parent, in_main = self._stack[-1]
-        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+        values = _values(attributes) if attributes else {}
         if parent is None or (values and _is_hidden(values)):
             self._push(_Open(tag, None, False))
             return
+        if tag in HEADINGS:
+            # A heading's id, such as "related-work", is made from its text.
+            values.pop("id", None)
         names = _names(values) if values else ""
         hint = _hint(tag, names, values, in_main)
         self._push(_Open(tag, len(self.elements), in_main or hint == Hint.MAIN))
         self.elements.append(Element(parent, tag, names, hint))
 
+    def _is_in_paragraph(self) -> bool:
+        """Whether the innermost open tag is a paragraph, or an inline element left open in one."""
+        tag = self._stack[-1].tag
+        return tag == "p" or (self._open_tags["p"] > 0 and not (_is_block(tag) or tag in _WIDGETS))
+
     def _shown_element(self) -> int:
         return next(entry.element for entry in reversed(self._stack) if entry.element is not None)
 
@@ -175,6 +196,29 @@ class _Outliner:
         return tag
 
 
+def _decoded(raw: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw))
+
+
+def _values(attributes: str) -> dict[str, str]:
+    """The attributes in lower case, with a name like ``commentList`` read as ``comment-list``."""
+    lowered = _CAMEL_HUMP.sub("-", attributes).lower()
+    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(lowered)}
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element counts if its name, like ``cookie-banner``, says that it is furniture."""
+    return tag in _BLOCKS or ("-" in tag and bool(_FURNITURE_NAME.search(tag)))
+
+
+def _is_skipped(tag: str, attributes: str) -> bool:
+    """Whether an inline element is no prose. Most names say nothing here: code has "comment"s."""
+    if tag in _WIDGETS or not attributes or tag in _NEVER_SKIPPED:
+        return tag in _WIDGETS
+    values = _values(attributes)
+    return _is_hidden(values) or ("class" in values and bool(_ADVERT_NAME.search(_names(values))))
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
@@ -190,6 +234,6 @@ def _hint(tag: str, names: str, values: dict[str, str], in_main: bool) -> Hint:
         return Hint.MAIN
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _FURNITURE_NAME.search(names):
         return Hint.FURNITURE
-    if tag == "header" and not in_main:
+    if tag not in _BLOCKS or (tag == "header" and not in_main):
         return Hint.FURNITURE
     return Hint.MAIN if tag == "article" else Hint.NONE

@@ -18,6 +18,9 @@ _MAIN_WEIGHT = 10.0
 # A branch with this share of its parent's important text stands for the parent.
 _DOMINANT_SHARE = 0.6
 
+# Ordinary text ranks below the six levels of headings.
+_TEXT_LEVEL = 7
+
 _PROSE = HEADINGS | frozenset("blockquote dl li ol p pre ul".split())
 
 
@@ -45,6 +48,8 @@ class _Branch:
     peak_importance: float = 0.0
     holds_headline: bool = False
     holds_main: bool = False
+    holds_column_titles: bool = False
+    holds_table: bool = False
     is_furniture: bool = False
     is_noise: bool = False
 
@@ -59,7 +64,8 @@ def main_blocks(
     """The texts that remain when unimportant branches, and all beside the main one, are removed.
 
     A branch is noise if nothing in it reaches ``threshold`` times the importance of the page's
-    weightiest text. That is relative, so a site whose pages all tell the same story keeps it.
+    weightiest text. That is relative, so a site whose pages all tell the same story keeps it. A
+    table of data stays or goes as a whole, and a recurring heading goes with the text under it.
     """
     branches = _grow(elements, texts, nodes, site)
     _mark_furniture(branches)
@@ -70,13 +76,9 @@ def main_blocks(
     for branch in branches:
         branch.is_noise = not branch.size or branch.peak_importance <= least
 
-    kept, pending = set(), [_main_branch(branches[0], least)]
-    while pending:
-        branch = pending.pop()
-        if _is_title(branch) or branch.style.content > least:
-            kept.add(branch)
-        pending += [child for child in branch.children if _is_title(child) or not child.is_noise]
-    return [block.text for block in texts if branches[block.element] in kept]
+    kept = _important_parts(_main_branch(branches[0], least), least)
+    blocks = [(branches[block.element], block.text) for block in texts]
+    return _without_bare_headings([block for block in blocks if block[0] in kept], least)
 
 
 def _grow(
@@ -126,6 +128,8 @@ def _weigh(branch: _Branch) -> None:
         branch.peak_importance = max(branch.peak_importance, child.peak_importance)
         branch.holds_headline |= child.holds_headline
         branch.holds_main |= child.holds_main
+        branch.holds_column_titles |= child.holds_column_titles or child.element.tag == "th"
+        branch.holds_table |= child.holds_table or child.element.tag == "table"
         content_sum += child.size * child.importance
     if not branch.size:
         return
@@ -145,7 +149,7 @@ def _main_branch(branch: _Branch, least: float) -> _Branch:
     while branch.element.tag != "article":
         alive = [child for child in branch.children if not child.is_noise]
         best = max(alive, key=lambda child: child.important_size, default=None)
-        if best is None or best.element.tag in _PROSE:
+        if best is None or best.element.tag in _PROSE or _is_data_table(best):
             break
         if best.important_size < _DOMINANT_SHARE * branch.important_size:
             break
@@ -164,7 +168,41 @@ def _belongs_with(other: _Branch, best: _Branch) -> bool:
     return other.holds_headline or (tag in _PROSE and not names) or same_kind
 
 
+def _important_parts(main: _Branch, least: float) -> set[_Branch]:
+    """The elements of the main branch whose own text stays."""
+    kept, pending = set(), [(main, False)]
+    while pending:
+        branch, whole = pending.pop()
+        whole = whole or _is_data_table(branch)
+        if whole or _is_title(branch) or branch.style.content > least:
+            kept.add(branch)
+        pending += [
+            (child, whole)
+            for child in branch.children
+            if not child.is_furniture and (whole or _is_title(child) or not child.is_noise)
+        ]
+    return kept
+
+
+def _without_bare_headings(blocks: Sequence[tuple[_Branch, str]], least: float) -> list[str]:
+    """The texts, less recurring subheadings such as "Comments" under which nothing has stayed."""
+    remaining, following_level = [], 0
+    for branch, text in reversed(blocks):
+        tag = branch.element.tag
+        level = int(tag[1]) if tag in HEADINGS else _TEXT_LEVEL
+        is_bare = 1 < level < _TEXT_LEVEL and following_level <= level
+        if not is_bare or branch.style.content > least:
+            remaining.append(text)
+            following_level = level
+    return remaining[::-1]
+
+
+def _is_data_table(branch: _Branch) -> bool:
+    """A table that lays out a page has no column titles, or holds the headline or other tables."""
+    lays_out = branch.holds_table or branch.holds_headline or not branch.holds_column_titles
+    return branch.element.tag == "table" and not lays_out
+
+
 def _is_title(branch: _Branch) -> bool:
-    """Headings and column titles recur on a site, but belong to the text that they stand in."""
-    tag = branch.element.tag
-    return not branch.is_furniture and (tag in HEADINGS or tag == "th")
+    """Headings and defined terms recur on a site, but belong to the text that they stand in."""
+    return branch.element.tag in HEADINGS or branch.element.tag in ("dt", "th")

@@ -138,7 +138,7 @@ def _outline(rows: Rows, block_bytes: int) -> Rows:
         yield (
             *(first_block + read // block_bytes, page_id, url),
             *(*zip(*elements), nodes, layouts),
-            *(*text_columns, _features(texts, nodes)),
+            *(*text_columns, _features(elements, texts, nodes)),
         )
         read += row_bytes(row)
 
@@ -160,11 +160,17 @@ def _locate(elements: Sequence[Element], site: str) -> tuple[list[int], list[int
     return nodes, layouts
 
 
-def _features(texts: Sequence[TextBlock], nodes: Sequence[int]) -> list[tuple]:
-    """The distinct texts of each node. Digits are left out, so that dates and counters match."""
+def _features(
+    elements: Sequence[Element], texts: Sequence[TextBlock], nodes: Sequence[int]
+) -> list[tuple]:
+    """The distinct texts of each node.
+
+    Digits are left out, so that dates and counters match, but not from the figures in a table.
+    """
     sizes: dict[tuple[int, int], tuple[int, int]] = {}
     for element, text, link_chars in texts:
-        key = nodes[element], _hash(text.encode().translate(None, _DIGITS))
+        is_figure = elements[element].tag == "td" and not any(map(str.isalpha, text))
+        key = nodes[element], _hash(text.encode().translate(None, b"" if is_figure else _DIGITS))
         chars, plain = sizes.get(key, (0, 0))
         sizes[key] = chars + len(text), plain + len(text) - link_chars
     return [(*key, *size) for key, size in sizes.items()]

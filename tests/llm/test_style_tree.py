@@ -35,6 +35,7 @@ MARKED = {
     "<div class=post><h1>{title}</h1>{body}<div hidden>{other}</div><form>Name <input></form>"
     "</div><div class=sidebar><p>{other}</div></div></form>",
 }
+TAGS = "<p>,</p>,<li>,<p hidden>,<svg>,<b>,</b>,<b hidden>,<ad-box>,</ad-box>,</body>".split(",")
 
 
 def site(host, template, pages):
@@ -66,6 +67,23 @@ def test_a_block_is_template_only_on_the_host_that_repeats_it(spark):
     assert [row.url for row in result if "Tell a friend" in row.text] == ["https://lone.example/0"]
 
 
+def test_tables_terms_and_headings_stay_or_go_with_their_content(spark):
+    rows, expected = [], {}
+    for number in range(8):
+        title, story, place, reply = (prose(words, f"{number}{words}") for words in (4, 50, 3, 20))
+        cells = ["Item", "Price", "Tea", f"{number}.50", "Milk", f"1{number}.20"]
+        table = "<table><tr><th>{}<th>{}<tr><td>{}<td>{}<tr><td>{}<td>{}</table>".format(*cells)
+        markup = (
+            f"<article><h1>{title}</h1><h2 id=related-work>Related work</h2><div class=ad>Buy</div>"
+            f"<p>{story}{table}<dl><dt>Place<dd>{place}</dl>"
+            f"<cookie-banner>{reply}</cookie-banner>"
+            f"<h3>Comments</h3><div class=commentList><p>{reply}</div></article>"
+        )
+        rows.append((number, f"http://shop.example/{number}", markup))
+        expected[number] = "\n".join([title, "Related work", story, *cells, "Place", place])
+    assert dict(extract(spark, rows).select("page_id", "text").collect()) == expected
+
+
 def test_awkward_pages(spark):
     same = (1, "http://a.example/", "<nav>Home</nav><article><p>One story 🙂</article>")
     long_text = prose(50_000, 0)
@@ -94,6 +112,10 @@ def test_no_pages_give_no_texts(spark):
         ("<title>t</title><p title='a>b'>x<svg><text>icon</text></svg>y<svg/>z", ["xyz"]),
         ("</div></p>stray<p>cut <a href='", ["stray", "cut"]),
         ("kept<!-- never closed", ["kept"]),
+        pytest.param(f"&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\ufffdA"], id="endless references"),
+        ("<p>a<span hidden>x<span>y</span>z</span> b<ins class=adSlot>buy</ins>", ["a b"]),
+        ("<p>a<span style='display: none'>left open<p>b<img hidden>c", ["a", "bc"]),
+        ("<body hidden><pre>x <span class=comment># why</span></pre>", ["x # why"]),
     ],
 )
 def test_markup_becomes_text_blocks(markup, blocks):
@@ -101,7 +123,7 @@ def test_markup_becomes_text_blocks(markup, blocks):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/= '\"x&", *"<p>,</p>,<li>,<p hidden>,<svg>".split(",")])))
+@given(st.lists(st.sampled_from([*"<>/= '\"x&", *TAGS])))
 def test_any_string_gives_a_tree(parts):
     elements, texts = outline_page("".join(parts))
     assert all(element.parent < place for place, element in enumerate(elements))
