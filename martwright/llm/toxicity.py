@@ -57,7 +57,8 @@ _QUOTED, _REPORTED, _AIMED = 0.25, 0.4, 1.5
 _SMOOTHING_WORDS = 100
 
 # A task remembers the first so many words without a hit, among which are all the common ones.
-_REMEMBERED_WORDS = 200_000
+# Longer ones are looked up each time, or text without spaces would be remembered whole.
+_REMEMBERED_WORDS, _REMEMBERED_CHARS = 200_000, 40
 
 
 class Hit(NamedTuple):
@@ -116,7 +117,7 @@ class ToxicityModel:
         found = {hit.word: hit for hit in map(self._out_of_context, near) if hit}
         if not found:
             if len(self._without_hits) < _REMEMBERED_WORDS:
-                self._without_hits |= unknown
+                self._without_hits |= {word for word in unknown if len(word) <= _REMEMBERED_CHARS}
             return []
         quote_edges = [edge for quote in _QUOTATION.finditer(lowered) for edge in quote.span()]
         hits = []

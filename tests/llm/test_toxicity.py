@@ -1,5 +1,6 @@
 """The insults and their misspellings in this module are made up for the tests."""
 
+import pickle
 import random
 import re
 from functools import cache
@@ -66,6 +67,13 @@ def test_only_misspellings_that_could_be_ordinary_words_are_doubtful():
     assert [hit.doubtful for hit in hits] == [False, True, False, False]
 
 
+def test_text_without_spaces_does_not_pile_up_in_the_model():
+    model = ToxicityModel({"nitwit": 1.0})
+    texts = [prose(2_000, seed).replace(" ", "，") for seed in range(50)]
+    assert max(map(model.score, texts)) < 0.5 <= model.score(f"{texts[0]}，nitwit")
+    assert len(pickle.dumps(model)) < len(texts[0])
+
+
 def test_awkward_rows_are_scored_whole_and_without_a_shuffle(spark):
     docs = documents(spark, [*awkward_rows(), (99, prose(30_000, 1) + " nitwit")])
     scored = score_toxicity(docs, MODEL)
