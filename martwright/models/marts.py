@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from martwright.functions.measures import (
     unrounded_mean,
 )
 from martwright.models.star import with_weather
+from martwright.operators.distinct_counts import distinct_count
 
 # One definition of each measure for every mart. ``rides`` and both means go by rows, ``orders``
 # by ids, so ``avg_order_value`` is not ``revenue / orders`` where an order has several rows.
@@ -36,14 +40,16 @@ def measures(*names: str) -> list[Column]:
 def monthly_kpis(facts: DataFrame) -> DataFrame:
     """Orders, active customers, revenue, mean order value and mean distance per month.
 
-    Customers are counted apart: two distinct counts in one aggregate would triple every fact.
+    Ids are counted apart: two distinct counts in one aggregate would triple every fact, and even
+    one would keep all the sums once for each id.
     """
-    amounts = ("revenue", "avg_order_value", "avg_trip_distance")
-    months = facts.groupBy("order_month")
-    orders = months.agg(*measures("orders", *amounts))
-    customers = months.agg(*measures("active_customers"))
-    both = orders.unionByName(customers, allowMissingColumns=True).groupBy("order_month")
-    return both.agg(*(F.max(name).alias(name) for name in ("orders", "active_customers", *amounts)))
+    keys = ["order_month"]
+    return _one_row_per_group(
+        keys,
+        distinct_count(facts, keys, "order_id", "orders"),
+        distinct_count(facts, keys, "customer_id", "active_customers"),
+        facts.groupBy(keys).agg(*measures("revenue", "avg_order_value", "avg_trip_distance")),
+    )
 
 
 def corrected_monthly_kpis(unique_orders: DataFrame) -> DataFrame:
@@ -54,14 +60,22 @@ def corrected_monthly_kpis(unique_orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_performance(facts: DataFrame) -> DataFrame:
-    """Revenue, orders, mean order value and mean distance per payment channel and pickup zone."""
-    names = ("revenue", "orders", "avg_order_value", "avg_trip_distance")
-    segments = facts.groupBy("channel", "pu_location_id").agg(*measures(*names))
-    return segments.select(
+def segment_performance(facts: DataFrame, unique_orders: DataFrame | None = None) -> DataFrame:
+    """Revenue, orders, mean order value and mean distance per payment channel and pickup zone.
+
+    If no id repeats in the staged rows behind the facts, pass those as ``unique_orders``. Counting
+    them gives the same orders without a shuffle of ids.
+    """
+    keys = ["channel", "pu_location_id"]
+    amounts = facts.groupBy(keys).agg(*measures("revenue", "avg_order_value", "avg_trip_distance"))
+    if unique_orders is None:
+        orders = distinct_count(facts, keys, "order_id", "orders")
+    else:
+        orders = unique_orders.groupBy(keys).agg(F.count("order_id").alias("orders"))
+    return _one_row_per_group(keys, amounts, orders).select(
         F.col("channel").alias("payment_channel"),
         F.col("pu_location_id").cast("string").alias("pickup_zone"),
-        *names,
+        *("revenue", "orders", "avg_order_value", "avg_trip_distance"),
     )
 
 
@@ -91,3 +105,10 @@ def customer_segment_performance(facts: DataFrame) -> DataFrame:
     return facts.groupBy("segment", "country", "product_category").agg(
         *measures("revenue", "orders", "avg_order_value")
     )
+
+
+def _one_row_per_group(keys: Sequence[str], *aggregates: DataFrame) -> DataFrame:
+    """Set aggregates over the same groups side by side; a null key is a group like any other."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aggregates)
+    names = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in names))

@@ -1,4 +1,4 @@
-"""Exact distinct counts over overlapping groups, without copying every row into every group."""
+"""Exact distinct counts that pack ids or days into bits, so that few rows are held or moved."""
 
 from __future__ import annotations
 
@@ -7,10 +7,24 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martwright.functions.measures import sum_or_zero
 
 
+def distinct_count(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """The distinct non-null ids of each group as ``name``; without ``keys``, of the whole table.
+
+    Whole-number ids are packed into 64-bit words, so up to 64 neighbours share one entry in a
+    task's memory and one shuffled row.
+    """
+    if not isinstance(rows.select(column).schema[0].dataType, IntegralType):
+        return rows.groupBy(*keys).agg(F.count_distinct(column).alias(name))
+    word, bit = _word_and_bit(column)
+    words = rows.groupBy(*keys, word).agg(F.bit_count(F.bit_or(bit)).alias("ids"))
+    return words.groupBy(*keys).agg(sum_or_zero("ids").alias(name))
+
+
 def cube_distinct_counts(
     rows: DataFrame, dimensions: Sequence[str], counted: Mapping[str, str]
 ) -> DataFrame:
@@ -20,7 +34,7 @@ def cube_distinct_counts(
     64-bit words per finest cell. Words merge by OR, so only they are copied into the subtotals.
     """
     ids = _long_form(rows, dimensions, counted)
-    word, bit = F.expr("id >> 6 as word"), F.expr("1L << int(id & 63)")
+    word, bit = _word_and_bit("id")
     cells = ids.groupBy(*dimensions, "measure", word).agg(F.bit_or(bit).alias("bits"))
 
     subsets = [
@@ -61,6 +75,10 @@ def trailing_distinct_counts(
     return _wide_form(by_day, [day], counted)
 
 
+def _word_and_bit(column: str) -> tuple[Column, Column]:
+    return F.expr(f"{column} >> 6 as word"), F.expr(f"1L << int({column} & 63)")
+
+
 def _long_form(rows: DataFrame, keys: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
     ids = [F.col(column).alias(name) for name, column in counted.items()]
     return rows.unpivot(list(keys), ids, "measure", "id").where(F.isnotnull("id"))

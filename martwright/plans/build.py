@@ -104,7 +104,9 @@ def finish_build(warehouse: Warehouse, run: int = 1) -> Snapshot:
     if not warehouse.draft():
         _draft_from_raw_layer(warehouse)
     draft = warehouse.draft()
-    for layer in (partial(_staging_layer, draft.notes["unique_ids"]), _fact_layer, _mart_layer):
+    unique_ids = draft.notes["unique_ids"]
+    layers = partial(_staging_layer, unique_ids), _fact_layer, partial(_mart_layer, unique_ids)
+    for layer in layers:
         with temporary_tables():
             planned = layer(draft)
             if planned.keys() - draft.keys():
@@ -158,6 +160,12 @@ def monthly_marts(facts: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str
     return layer
 
 
+def segment_mart(tables: Mapping[str, DataFrame], unique_ids: bool) -> DataFrame:
+    """The mart in which a row depends on the facts of all months."""
+    unique_orders = tables["stg_orders"] if unique_ids else None
+    return marts.segment_performance(tables["fct_orders"], unique_orders)
+
+
 def monthly_overview(tables: Snapshot) -> DataFrame:
     """Both monthly marts as one table. Without weather the rides are counted from the facts."""
     if "mart_weather_impact" in tables:
@@ -184,7 +192,7 @@ def report_on(feed: Feed) -> Report:
     staged = stage_orders(feed.orders, unique_ids=feed.unique_ids)
     tables["stg_orders"] = materialize(staged, "staged")
     tables |= _fact_layer(tables)
-    tables |= _mart_layer(tables)
+    tables |= _mart_layer(feed.unique_ids, tables)
     return assemble_report(tables, feed.dataset_key)
 
 
@@ -230,10 +238,9 @@ def _fact_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _mart_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    facts = tables["fct_orders"]
-    segments = {"mart_segment_performance": marts.segment_performance(facts)}
-    return monthly_marts(facts, tables) | segments
+def _mart_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    segments = {"mart_segment_performance": segment_mart(tables, unique_ids)}
+    return monthly_marts(tables["fct_orders"], tables) | segments
 
 
 def _store(change: Change, tables: Mapping[str, DataFrame], run: int) -> None:

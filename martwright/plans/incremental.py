@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import rounded_sum
-from martwright.models.marts import monthly_kpis, segment_performance
+from martwright.models.marts import monthly_kpis
 from martwright.models.staging import as_staged, compared_columns, repair_orders
 from martwright.models.star import customer_dimension
 from martwright.operators.dedup import ascending, first_per_key
@@ -186,7 +186,7 @@ def _extend_build(
     change.replace_all(
         {
             **{name: change.read(name).where(untouched).union(rebuilt[name]) for name in rebuilt},
-            "mart_segment_performance": segment_performance(change.read("fct_orders")),
+            "mart_segment_performance": build.segment_mart(change, change.notes["unique_ids"]),
             "quality_checks": quality_report(change.read("raw_orders"), staged),
         }
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.staging import cleaning_rules, with_ride_details
+from martwright.operators.distinct_counts import distinct_count
 
 DUPLICATES_CHECK = "raw_order_duplicates"
 
@@ -20,15 +21,16 @@ STAGING_CHECKS = {
 }
 
 
-def surplus_rows(key: str) -> Column:
-    """Aggregate: rows beyond one for each key. Every row with a null key is surplus."""
-    return F.count("*") - F.count_distinct(key)
+def surplus_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The ``surplus`` of rows beyond one for each key. Every row with a null key is surplus."""
+    keys = distinct_count(rows, [], key, "keys").select((-F.col("keys")).alias("surplus"))
+    return keys.union(rows.agg(F.count("*"))).agg(F.sum("surplus").alias("surplus"))
 
 
 def quality_report(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """A row per check: its ``value``, the same count ``before_cleaning``, and whether it failed.
 
-    Each layer is scanned once for all checks. Checks that correct staging cannot fail are
+    Each column is scanned once for all checks. Checks that correct staging cannot fail are
     measured all the same, since they exist to catch staging that is not correct.
     """
     rules = cleaning_rules()
@@ -41,9 +43,9 @@ def quality_report(raw: DataFrame, staged: DataFrame) -> DataFrame:
         counts = F.max(value).alias("value"), F.max(before).alias("before_cleaning")
         return F.struct(F.lit(test).alias("test"), *counts)
 
-    surplus = surplus_rows("order_id").alias("surplus")
-    before = with_ride_details(raw).agg(surplus, *violations("raw"))
-    # Each layer gives one row with columns of its own; taking maxima makes them one row.
+    faults = with_ride_details(raw).agg(*violations("raw"))
+    # Each count gives one row with columns of its own; taking maxima makes them one row.
+    before = faults.unionByName(surplus_rows(raw, "order_id"), allowMissingColumns=True)
     both = before.unionByName(staged.agg(*violations("staged")), allowMissingColumns=True)
     checks = F.array(
         check(DUPLICATES_CHECK, "surplus", "surplus"),

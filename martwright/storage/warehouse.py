@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from martwright.session import side_by_side
 from martwright.storage.files import Location, OwnFolder, OwnPath
+from martwright.storage.parts import write_parts
 from martwright.storage.scratch import scratch_location
 
 # Folders are named <table>/write=<random name>/<part column>=<value>, so that Spark can prune them.
@@ -216,7 +217,7 @@ class Change(Snapshot):
             return folder
 
         parted = rows.withColumn(column, part) if column == _HIDDEN_PART else rows
-        parted.write.partitionBy(column).parquet(folder.path)
+        write_parts(parted, column, folder.path)
         children = [folder.own_child(child) for child in folder.children()]
         for child in children:
             parts[child.name.removeprefix(f"{column}=")] = f"{folder.name}/{child.name}"
