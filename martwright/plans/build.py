@@ -14,6 +14,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
 from martwright.models import marts, star
@@ -24,6 +25,7 @@ from martwright.quality.checks import quality_report
 from martwright.report.bundle import Report, assemble_report, publish_report
 from martwright.schemas import DAILY_WEATHER
 from martwright.storage.catalog import renew_shared_tables
+from martwright.storage.parts import OPEN_PARTS
 from martwright.storage.scratch import materialize, temporary_tables
 from martwright.storage.warehouse import Change, Snapshot, Warehouse, empty_table
 
@@ -147,9 +149,9 @@ def with_month(staged: DataFrame) -> DataFrame:
 
 
 def facts_by_month(staged: DataFrame, customers: DataFrame) -> DataFrame:
-    """The facts of stored staging, gathered by month again if their join has scattered them."""
+    """The facts of stored staging, gathered again if their join has scattered many months."""
     facts = star.order_facts(staged, customers)
-    return facts if fits_broadcast(customers) else facts.hint("rebalance", MONTH)
+    return facts if fits_broadcast(customers) else _gather_many_months(facts, staged)
 
 
 def monthly_marts(facts: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -222,10 +224,12 @@ def _raw_layer(feed: Feed) -> dict[str, DataFrame]:
 
 
 def _staging_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    staged = with_month(stage_orders(tables["raw_orders"], unique_ids=unique_ids))
+    raw = tables["raw_orders"]
+    staged = with_month(stage_orders(raw, unique_ids=unique_ids))
     # Rebalancing gives a stray month one file instead of one per task, and splits a large month.
+    gathered = staged.hint("rebalance", MONTH) if unique_ids else _gather_many_months(staged, raw)
     return {
-        "stg_orders": staged.hint("rebalance", MONTH),
+        "stg_orders": gathered,
         "dim_customers": star.customer_dimension(tables["raw_customers"]),
     }
 
@@ -243,6 +247,15 @@ def _mart_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str,
     return monthly_marts(tables["fct_orders"], tables) | segments
 
 
+def _gather_many_months(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rebalance ``rows`` only if their stored ``orders`` span more months than a task keeps open.
+
+    Up to there, a file per task and month is cheaper than shuffling every row once more.
+    """
+    months = orders.agg(F.count_distinct(month_start("order_date"))).first()[0]
+    return rows.hint("rebalance", MONTH) if months > OPEN_PARTS else rows
+
+
 def _store(change: Change, tables: Mapping[str, DataFrame], run: int) -> None:
     logger.info("Building %s", ", ".join(tables))
     change.replace_all(tables, _PARTS)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from martwright.models import marts
 from martwright.plans import build, feeds
 from martwright.plans.incremental import load_new_deliveries
-from martwright.schemas import TRIPS
+from martwright.schemas import CUSTOMERS, RETAIL_ORDERS, TRIPS
 from martwright.storage.parts import OPEN_PARTS, OPEN_PARTS_SETTING
 from martwright.storage.warehouse import Change, Warehouse
-from tests.support import bag, trip, write_parquet
+from tests.support import bag, customer, final_plan, frame, order, trip, write_parquet
 
 
 @pytest.fixture
@@ -90,3 +90,19 @@ def test_marts_count_any_ids_exactly(spark, kind):
     assert bag(months) == bag([(None, 11, 11), ("no ids", 0, 0)])
     segments = marts.segment_performance(facts).select("pickup_zone", "orders", "revenue")
     assert bag(segments) == bag([(None, 11, 24.0), ("no ids", 0, 1.0)])
+
+
+@pytest.mark.parametrize("months, gathered", [(12, False), (OPEN_PARTS + 1, True)])
+def test_orders_are_shuffled_again_only_to_gather_many_months(
+    spark, as_on_a_cluster, written, months, gathered
+):
+    days = [f"{2020 + month // 12}-{month % 12 + 1:02}-05" for month in range(months)]
+    orders = [order(number, days[number % months], customer_id=number % 5) for number in range(200)]
+    customers = frame(spark, map(customer, range(5)), CUSTOMERS)
+    feed = feeds.Feed(feeds.RETAIL_DATASET, frame(spark, orders * 2, RETAIL_ORDERS), customers)
+    tables = build.build_warehouse(Warehouse(spark), feed)
+
+    facts = build.facts_by_month(tables["stg_orders"], tables["dim_customers"])
+    for name, rows in {"stg_orders": written["stg_orders"], "fct_orders": facts}.items():
+        assert ("REBALANCE" in final_plan(rows)) == gathered
+        assert (tables[name].count(), len(tables.folders(name))) == (200, months)
