@@ -21,7 +21,9 @@ def distinct_count(rows: DataFrame, keys: Sequence[str], column: str, name: str)
     if not isinstance(rows.select(column).schema[0].dataType, IntegralType):
         return rows.groupBy(*keys).agg(F.count_distinct(column).alias(name))
     word, bit = _word_and_bit(column)
-    words = rows.groupBy(*keys, word).agg(F.bit_count(F.bit_or(bit)).alias("ids"))
+    # Without the count Spark would scan the source anew rather than share the shuffles of ``rows``.
+    ids = F.when(F.count(column) > 0, F.bit_count(F.bit_or(bit)))
+    words = rows.groupBy(*keys, word).agg(ids.alias("ids"))
     return words.groupBy(*keys).agg(sum_or_zero("ids").alias(name))
 
 
