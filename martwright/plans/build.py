@@ -226,10 +226,8 @@ def _raw_layer(feed: Feed) -> dict[str, DataFrame]:
 def _staging_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     raw = tables["raw_orders"]
     staged = with_month(stage_orders(raw, unique_ids=unique_ids))
-    # Rebalancing gives a stray month one file instead of one per task, and splits a large month.
-    gathered = staged.hint("rebalance", MONTH) if unique_ids else _gather_many_months(staged, raw)
     return {
-        "stg_orders": gathered,
+        "stg_orders": _gather_many_months(staged, raw),
         "dim_customers": star.customer_dimension(tables["raw_customers"]),
     }
 

@@ -14,6 +14,9 @@ OPEN_PARTS = 32
 
 OPEN_PARTS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A build stores each order three times over, so it pays to compress harder than Spark's default.
+COMPRESSION = "zstd"
+
 _running_writes: Counter[SparkSession] = Counter()
 _lock = Lock()
 
@@ -25,7 +28,7 @@ def write_parts(rows: DataFrame, column: str, path: str) -> None:
     them. Here it sorts only what is left once it has met ``OPEN_PARTS`` parts.
     """
     with _open_parts(rows.sparkSession):
-        rows.write.partitionBy(column).parquet(path)
+        rows.write.partitionBy(column).parquet(path, compression=COMPRESSION)
 
 
 @contextmanager

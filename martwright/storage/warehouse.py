@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from martwright.session import side_by_side
 from martwright.storage.files import Location, OwnFolder, OwnPath
-from martwright.storage.parts import write_parts
+from martwright.storage.parts import COMPRESSION, write_parts
 from martwright.storage.scratch import scratch_location
 
 # Folders are named <table>/write=<random name>/<part column>=<value>, so that Spark can prune them.
@@ -212,7 +212,7 @@ class Change(Snapshot):
         folder = OwnFolder(self._root / name, f"{_WRITE}rows")
         self._written.append(own.setdefault(folder.path, folder))
         if column is None:
-            rows.write.parquet(folder.path)
+            rows.write.parquet(folder.path, compression=COMPRESSION)
             parts[folder.name] = folder.name
             return folder
 

@@ -3,8 +3,10 @@
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,14 @@ def test_orders_are_shuffled_again_only_to_gather_many_months(
     for name, rows in {"stg_orders": written["stg_orders"], "fct_orders": facts}.items():
         assert ("REBALANCE" in final_plan(rows)) == gathered
         assert (tables[name].count(), len(tables.folders(name))) == (200, months)
+
+
+def test_trips_reach_the_facts_unshuffled_and_compressed(spark, tmp_path, written):
+    trips = [trip(f"2023-{month:02}-05") for month in range(1, 13)]
+    landed = write_parquet(tmp_path / "trips.parquet", trips, TRIPS)
+    tables = build.build_warehouse(Warehouse(spark), feeds.trip_feed(spark, [landed]))
+    for name in ("raw_orders", "stg_orders", "fct_orders"):
+        assert shuffled_rows(written[name]) == [], name
+        files = [pq.read_metadata(file) for file in Path(tables.location(name)).rglob("*.parquet")]
+        assert sum(file.num_rows for file in files) == 12
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
