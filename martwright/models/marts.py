extend_trip_warehouse: stop rereading history for each delivery

Symptom: Every added delivery scanned all raw orders, staging and facts again, so its cost grew with the whole history.
Evidence: On the large input the segment mart read 57.0M rows, the checks 59.7M and the report's row counts 71.9M, out of 307.8M for 3.5M trips.
Fix: Trip builds keep exact sums per month, channel and zone in the new table segment_totals, and a delivery renews only its months there. The segment mart and the sizes of staging and facts are added up from it; new trips are checked alone and added to the stored checks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1598 -> 1551 s, shuffle 0.05 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 5.22 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 7164 -> 7124 s, shuffle 0.25 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 29.78 GB, longest task 81 -> 110 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1575 -> 1619 s, shuffle 0.05 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 5.23 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start
 from martwright.functions.measures import (
     DISTANCE_PLACES,
+    exact_sum,
+    rounded,
     rounded_mean,
+    rounded_quotient,
     rounded_sum,
     unrounded_mean,
+    value_count,
 )
 from martwright.models.star import with_weather
 from martwright.operators.distinct_counts import distinct_count
 
+_SEGMENT = ("channel", "pu_location_id")
+
 # One definition of each measure for every mart. ``rides`` and both means go by rows, ``orders``
 # by ids, so ``avg_order_value`` is not ``revenue / orders`` where an order has several rows.
 _MEASURES = {
@@ -60,19 +66,41 @@ def corrected_monthly_kpis(unique_orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_performance(facts: DataFrame, unique_orders: DataFrame | None = None) -> DataFrame:
+def segment_totals(facts: DataFrame, unique_orders: DataFrame) -> DataFrame:
+    """Counts and exact sums per month, channel and pickup zone, which add up across all three.
+
+    ``unique_orders`` are the staged rows behind the facts, with their ``order_month``. No id may
+    repeat in them, since orders are counted as rows.
+    """
+    keys = ["order_month", *_SEGMENT]
+    amounts = facts.select(*keys, "net_revenue", "trip_distance", F.lit(True).alias("is_fact"))
+    ids = unique_orders.select(*keys, "order_id", F.lit(False).alias("is_fact"))
+    rows = amounts.unionByName(ids, allowMissingColumns=True)
+    return rows.groupBy(keys).agg(
+        F.count_if("is_fact").alias("fact_rows"),
+        F.count_if(~F.col("is_fact")).alias("staged_rows"),
+        F.count("order_id").alias("orders"),
+        exact_sum("net_revenue").alias("revenue_total"),
+        value_count("net_revenue").alias("revenue_values"),
+        exact_sum("trip_distance").alias("distance_total"),
+        value_count("trip_distance").alias("distance_values"),
+    )
+
+
+def segment_performance(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Revenue, orders, mean order value and mean distance per payment channel and pickup zone.
 
-    If no id repeats in the staged rows behind the facts, pass those as ``unique_orders``. Counting
-    them gives the same orders without a shuffle of ids.
+    Where the facts have ``segment_totals``, adding up those ``totals`` gives the same rows without
+    another scan or a shuffle of ids.
     """
-    keys = ["channel", "pu_location_id"]
-    amounts = facts.groupBy(keys).agg(*measures("revenue", "avg_order_value", "avg_trip_distance"))
-    if unique_orders is None:
+    keys = list(_SEGMENT)
+    if totals is None:
+        amounts = measures("revenue", "avg_order_value", "avg_trip_distance")
         orders = distinct_count(facts, keys, "order_id", "orders")
+        segments = _one_row_per_group(keys, facts.groupBy(keys).agg(*amounts), orders)
     else:
-        orders = unique_orders.groupBy(keys).agg(F.count("order_id").alias("orders"))
-    return _one_row_per_group(keys, amounts, orders).select(
+        segments = _add_up(totals, keys)
+    return segments.select(
         F.col("channel").alias("payment_channel"),
         F.col("pu_location_id").cast("string").alias("pickup_zone"),
         *("revenue", "orders", "avg_order_value", "avg_trip_distance"),
@@ -107,6 +135,17 @@ def customer_segment_performance(facts: DataFrame) -> DataFrame:
     )
 
 
+def _add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Orders, revenue and both means from ``segment_totals``, rounded only after the adding."""
+    mean_distance = rounded_quotient("sum(distance_total)", "sum(distance_values)", DISTANCE_PLACES)
+    return totals.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"),
+        rounded("sum(revenue_total)").alias("revenue"),
+        rounded_quotient("sum(revenue_total)", "sum(revenue_values)").alias("avg_order_value"),
+        mean_distance.alias("avg_trip_distance"),
+    )
+
+
 def _one_row_per_group(keys: Sequence[str], *aggregates: DataFrame) -> DataFrame:
     """Set aggregates over the same groups side by side; a null key is a group like any other."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aggregates)

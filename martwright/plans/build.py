@@ -34,6 +34,12 @@ logger = logging.getLogger(__name__)
 WEATHER_TABLES = ("dim_weather_daily", "mart_weather_impact")
 RAW_TABLES = ("raw_orders", "raw_customers", "dim_weather_daily", "source_files")
 
+# Kept only while order ids cannot repeat, because only then do the months' orders add up.
+TOTALS = "segment_totals"
+
+# What one build may have and the next one lack.
+_SOURCE_TABLES = (*WEATHER_TABLES, *RAW_TABLES, TOTALS)
+
 # The large tables that later loads change are kept by month.
 MONTH = "order_month"
 _PARTS = {"stg_orders": MONTH, "fct_orders": MONTH}
@@ -107,15 +113,15 @@ def finish_build(warehouse: Warehouse, run: int = 1) -> Snapshot:
         _draft_from_raw_layer(warehouse)
     draft = warehouse.draft()
     unique_ids = draft.notes["unique_ids"]
-    layers = partial(_staging_layer, unique_ids), _fact_layer, partial(_mart_layer, unique_ids)
-    for layer in layers:
+    totals_layer = [_totals_layer] if unique_ids else []
+    for layer in (partial(_staging_layer, unique_ids), _fact_layer, *totals_layer, _mart_layer):
         with temporary_tables():
             planned = layer(draft)
             if planned.keys() - draft.keys():
                 with warehouse.change(draft=True) as draft:
                     _store(draft, planned, run)
     publish_report_on(warehouse, draft)
-    warehouse.publish_draft(outdated=(*WEATHER_TABLES, *RAW_TABLES))
+    warehouse.publish_draft(outdated=_SOURCE_TABLES)
     return announce_tables(warehouse)
 
 
@@ -129,7 +135,7 @@ def announce_tables(warehouse: Warehouse) -> Snapshot:
     """Let this session's views, and the catalog if the tables are shared, name the current ones."""
     renew_shared_tables(warehouse)
     tables = warehouse.snapshot()
-    for name in {*WEATHER_TABLES, *RAW_TABLES} - tables.keys():
+    for name in set(_SOURCE_TABLES) - tables.keys():
         warehouse.spark.catalog.dropTempView(name)
     tables.register_views()
     return tables
@@ -162,10 +168,9 @@ def monthly_marts(facts: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str
     return layer
 
 
-def segment_mart(tables: Mapping[str, DataFrame], unique_ids: bool) -> DataFrame:
+def segment_mart(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The mart in which a row depends on the facts of all months."""
-    unique_orders = tables["stg_orders"] if unique_ids else None
-    return marts.segment_performance(tables["fct_orders"], unique_orders)
+    return marts.segment_performance(tables["fct_orders"], tables.get(TOTALS))
 
 
 def monthly_overview(tables: Snapshot) -> DataFrame:
@@ -185,7 +190,7 @@ def monthly_overview(tables: Snapshot) -> DataFrame:
 def report_on(feed: Feed) -> Report:
     """The report that a build would publish, for when nobody needs the warehouse itself.
 
-    Only the staged rows, which every member starts from, are written, as a scratch table.
+    Only the staged rows and any totals, which several members share, are written to scratch.
     """
     tables = _raw_layer(feed)
     if feed.weather is not None and feed.weather.isEmpty():
@@ -194,7 +199,10 @@ def report_on(feed: Feed) -> Report:
     staged = stage_orders(feed.orders, unique_ids=feed.unique_ids)
     tables["stg_orders"] = materialize(staged, "staged")
     tables |= _fact_layer(tables)
-    tables |= _mart_layer(feed.unique_ids, tables)
+    if feed.unique_ids:
+        tables["stg_orders"] = with_month(tables["stg_orders"])
+        tables[TOTALS] = materialize(_totals_layer(tables)[TOTALS], "totals")
+    tables |= _mart_layer(tables)
     return assemble_report(tables, feed.dataset_key)
 
 
@@ -240,8 +248,12 @@ def _fact_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _mart_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    segments = {"mart_segment_performance": segment_mart(tables, unique_ids)}
+def _totals_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {TOTALS: marts.segment_totals(tables["fct_orders"], tables["stg_orders"])}
+
+
+def _mart_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    segments = {"mart_segment_performance": segment_mart(tables)}
     return monthly_marts(tables["fct_orders"], tables) | segments
 
 

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import rounded_sum
-from martwright.models.marts import monthly_kpis
+from martwright.models.marts import monthly_kpis, segment_totals
 from martwright.models.staging import as_staged, compared_columns, repair_orders
 from martwright.models.star import customer_dimension
 from martwright.operators.dedup import ascending, first_per_key
 from martwright.operators.joins import join_dimension
 from martwright.operators.numbering import number_by_position
 from martwright.plans import build
-from martwright.plans.build import MONTH
+from martwright.plans.build import MONTH, TOTALS
 from martwright.plans.feeds import TRIP_DATASET
-from martwright.quality.checks import quality_report
+from martwright.quality.checks import add_reports, quality_report
 from martwright.schemas import DELIVERED_ORDERS
 from martwright.sources.conform import trips_to_customers, trips_to_orders
 from martwright.sources.trips import OPTIONAL_COLUMNS, read_trip_files
@@ -66,7 +66,7 @@ def load_new_deliveries(warehouse: Warehouse, landing: str) -> list[str]:
         notes["loaded_deliveries"] = notes.get("loaded_deliveries", []) + new
         notes["next_order_id"] = first_id + total
         if _is_full_build(change):
-            _extend_build(warehouse, change, arrived, newcomers)
+            _extend_build(warehouse, change, arrived, newcomers, first_id)
     build.announce_tables(warehouse)
     return new
 
@@ -116,6 +116,8 @@ def refresh_months(
     Returns the new mart with each month's ``revenue_before`` and whether it was ``refreshed``.
     """
     with temporary_tables(), warehouse.change() as change:
+        # These orders may repeat stored ids, after which the months' orders no longer add up.
+        change.drop(TOTALS)
         if from_scratch:
             for name in {"stg_orders", "mart_kpis", *change.notes.pop("built_in_run", ())}:
                 change.drop(name)
@@ -162,11 +164,16 @@ def _add_customers(change: Change, customers: DataFrame) -> DataFrame | None:
 
 
 def _extend_build(
-    warehouse: Warehouse, change: Change, arrived: DataFrame, newcomers: DataFrame | None = None
+    warehouse: Warehouse,
+    change: Change,
+    arrived: DataFrame,
+    newcomers: DataFrame | None = None,
+    first_id: int | None = None,
 ) -> list[str]:
     """Carry additions to the raw layer through to the report, and return the months rewritten.
 
-    The checks and the segment mart count distinct ids across months, so they are computed anew.
+    The checks and the segment mart count distinct ids across months, so they read the whole tables
+    only where ids can repeat. ``first_id`` is given if the new ids lie above all stored ones.
     """
     combine = (lambda rows: rows) if change.notes["unique_ids"] else DataFrame.distinct
     months = change.merge("stg_orders", _staged(arrived), MONTH, combine)
@@ -181,15 +188,38 @@ def _extend_build(
     if months:
         facts = build.facts_by_month(change.read("stg_orders", months), change["dim_customers"])
         change.replace_parts("fct_orders", facts, MONTH)
-    untouched = ~F.col(MONTH).cast("string").isin(months)
+    if change.notes["unique_ids"]:
+        change.replace(TOTALS, _current_totals(change, months))
     rebuilt = build.monthly_marts(change.read("fct_orders", months), change)
     change.replace_all(
         {
-            **{name: change.read(name).where(untouched).union(rebuilt[name]) for name in rebuilt},
-            "mart_segment_performance": build.segment_mart(change, change.notes["unique_ids"]),
-            "quality_checks": quality_report(change.read("raw_orders"), staged),
+            **{name: _swap_months(change[name], months, rebuilt[name]) for name in rebuilt},
+            "mart_segment_performance": build.segment_mart(change),
+            "quality_checks": _current_checks(change, months, arrived, first_id),
         }
     )
     change.notes["touched_months"] = months
     build.publish_report_on(warehouse, change)
     return months
+
+
+def _current_totals(tables: Snapshot, months: list[str]) -> DataFrame:
+    """The totals with ``months`` added up anew; all months, if the build has none yet."""
+    if TOTALS not in tables:
+        return segment_totals(tables["fct_orders"], tables["stg_orders"])
+    rebuilt = segment_totals(tables.read("fct_orders", months), tables.read("stg_orders", months))
+    return _swap_months(tables[TOTALS], months, rebuilt)
+
+
+def _current_checks(
+    tables: Snapshot, months: list[str], arrived: DataFrame, first_id: int | None
+) -> DataFrame:
+    """The checks on all orders. Those with new ids are checked alone, as they were stored."""
+    if first_id is None:
+        return quality_report(tables["raw_orders"], tables["stg_orders"])
+    staged = tables.read("stg_orders", months).where(F.col("order_id") >= first_id)
+    return add_reports(tables["quality_checks"], quality_report(arrived, staged))
+
+
+def _swap_months(stored: DataFrame, months: list[str], rebuilt: DataFrame) -> DataFrame:
+    return stored.where(~F.col(MONTH).cast("string").isin(months)).unionByName(rebuilt)

@@ -55,6 +55,14 @@ def quality_report(raw: DataFrame, staged: DataFrame) -> DataFrame:
     return report.withColumn("failed", F.col("value") > 0)
 
 
+def add_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``quality_report`` on two sets of orders that share no id, from the report on each."""
+    counts = ("value", "before_cleaning")
+    both = later.join(F.broadcast(earlier), "test")
+    report = both.select("test", *((earlier[name] + later[name]).alias(name) for name in counts))
+    return report.withColumn("failed", F.col("value") > 0)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table; an empty table has a row too."""
     counts = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.measures import sum_or_zero
 from martwright.models.marts import segment_order
 from martwright.quality.checks import row_counts
 from martwright.report.previews import cleaning_previews
@@ -60,7 +61,7 @@ def assemble_report(tables: Mapping[str, DataFrame], dataset_key: str) -> Report
         raw_orders_sample=raw,
         stg_orders_sample=staged,
         tests=tables["quality_checks"],
-        row_counts=row_counts({name: tables[name] for name in COUNTED_TABLES}),
+        row_counts=_table_sizes(tables),
     )
 
 
@@ -84,6 +85,17 @@ def load_report(spark: SparkSession, root: str) -> Report:
     return Report(*(members[field.name] for field in fields(Report)))
 
 
+def _table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the ``COUNTED_TABLES``. What a build's totals have counted is not read again."""
+    if "segment_totals" not in tables:
+        return row_counts({name: tables[name] for name in COUNTED_TABLES})
+    known = tables["segment_totals"].agg(
+        sum_or_zero("staged_rows").alias("stg_orders"), sum_or_zero("fact_rows").alias("fct_orders")
+    )
+    others = {name: tables[name] for name in COUNTED_TABLES if name not in known.columns}
+    return row_counts(others).union(known.unpivot([], known.columns, "table_name", "row_count"))
+
+
 def _dataset_tag(spark: SparkSession, dataset_key: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(dataset_key).alias("dataset_key"))
 

@@ -1,11 +1,12 @@
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.models.marts import monthly_kpis
+from martwright.models.marts import monthly_kpis, segment_performance
 from martwright.models.staging import stage_orders
 from martwright.models.views import retail_facts
 from martwright.plans import build, feeds
@@ -16,12 +17,15 @@ from martwright.plans.incremental import (
     upsert_orders,
 )
 from martwright.plans.jobs import refresh_changed_months
-from martwright.report.bundle import load_report
-from martwright.schemas import DAILY_WEATHER, RETAIL_ORDERS, TRIPS
+from martwright.quality.checks import quality_report, row_counts
+from martwright.report.bundle import COUNTED_TABLES, load_report
+from martwright.schemas import CUSTOMERS, DAILY_WEATHER, RETAIL_ORDERS, RIDE_ORDERS, TRIPS
 from martwright.sources.tables import read_table
 from martwright.storage.warehouse import Warehouse
 from tests.support import (
+    NAN,
     bag,
+    customer,
     frame,
     order,
     stopped_before_commit,
@@ -152,6 +156,77 @@ class TestContinuingAFullBuild:
         everything = {**tables, **report}
         return {name: bag(everything[name]) for name in everything.keys() - unordered}
 
+    @staticmethod
+    def assert_summaries_match_the_rows(warehouse):
+        tables = warehouse.snapshot()
+        report = load_report(warehouse.spark, build.report_root(warehouse))
+        facts = tables["fct_orders"]
+        assert bag(tables["mart_kpis"]) == bag(monthly_kpis(facts))
+        assert bag(tables["mart_segment_performance"]) == bag(segment_performance(facts))
+        checks = quality_report(tables["raw_orders"], tables["stg_orders"])
+        assert report.tests.collect() == checks.collect()
+        assert bag(report.row_counts) == bag(row_counts({n: tables[n] for n in COUNTED_TABLES}))
+
+    def test_a_delivery_opens_no_staging_or_facts_of_other_months(self, spark, warehouse, tmp_path):
+        write_parquet(tmp_path / "1.parquet", [trip("2023-01-05"), trip("2023-02-05")], TRIPS)
+        built = build.build_warehouse(warehouse, feeds.trip_feed(spark, [str(tmp_path)]))
+        for table in ("stg_orders", "fct_orders"):
+            (january,) = built.folders(table, ["2023-01-01"])
+            (file,) = Path(january).glob("*.parquet")
+            # Damage made up for the test, so that any scan of January fails.
+            file.write_bytes(b"?" * file.stat().st_size)
+
+        write_parquet(tmp_path / "2.parquet", [trip("2023-02-06")], TRIPS)
+        load_new_deliveries(warehouse, str(tmp_path))
+        report = load_report(spark, build.report_root(warehouse))
+        assert report.segment_performance.select("orders", "revenue").collect() == [(3, 36.0)]
+        assert dict(report.row_counts.collect())["fct_orders"] == 3
+
+    def test_odd_and_empty_deliveries_add_up_exactly(self, spark, warehouse, tmp_path):
+        blank = dict.fromkeys(("vendorid", "payment_type", "pulocationid", "total_amount"))
+        odd = [trip(None), trip(**blank), trip(trip_distance=-1.0, total_amount=0.004)]
+        write_parquet(tmp_path / "0.parquet", [*odd, trip("2023-02-05", total_amount=0.004)], TRIPS)
+        build.build_warehouse(warehouse, feeds.trip_feed(spark, [str(tmp_path)]))
+        deliveries = [[], [trip(None)], odd * 2, [trip("2023-03-05", payment_type=2)]]
+        for number, trips in enumerate(deliveries, 1):
+            write_parquet(tmp_path / f"{number}.parquet", trips, TRIPS)
+            load_new_deliveries(warehouse, str(tmp_path))
+        self.assert_summaries_match_the_rows(warehouse)
+
+    def test_a_build_without_totals_gets_them_for_all_months(self, spark, warehouse, tmp_path):
+        write_parquet(tmp_path / "1.parquet", [trip("2023-01-05")], TRIPS)
+        build.build_warehouse(warehouse, feeds.trip_feed(spark, [str(tmp_path)]))
+        with warehouse.change() as change:
+            change.drop("segment_totals")
+        write_parquet(tmp_path / "2.parquet", [trip("2023-02-05")], TRIPS)
+        load_new_deliveries(warehouse, str(tmp_path))
+        self.assert_summaries_match_the_rows(warehouse)
+
+    def test_totals_keep_null_keys_and_go_once_ids_can_repeat(self, spark, warehouse):
+        orders = [
+            order(1, customer_id=None, channel=None, pu_location_id=None, trip_distance=None),
+            order(2, "2023-02-05", net_revenue=NAN, gross_revenue=None),
+            order(None, "2023-03-05", channel="cash"),
+        ]
+        customers = frame(spark, [customer(1), customer(1, "cash")], CUSTOMERS)
+        feed = feeds.Feed("rides", frame(spark, orders, RIDE_ORDERS), customers, unique_ids=True)
+        built = build.build_warehouse(warehouse, feed)
+        self.assert_summaries_match_the_rows(warehouse)
+        unstored = build.report_on(feed)
+        assert bag(unstored.monthly_kpis) == bag(built["mart_kpis"])
+        assert dict(unstored.row_counts.collect())["fct_orders"] == 5
+
+        refresh_months(warehouse, frame(spark, [order(2, "2023-04-05")], RIDE_ORDERS))
+        assert "segment_totals" not in warehouse.snapshot()
+        self.assert_summaries_match_the_rows(warehouse)
+
+    def test_a_retail_build_keeps_no_totals_of_trips(self, spark, warehouse, tmp_path):
+        land(tmp_path / "2023-01.parquet", 1, 3)
+        build.build_warehouse(warehouse, feeds.trip_feed(spark, [str(tmp_path)]))
+        retail = feeds.generated_feed(spark, orders=5, customers=2)
+        assert "segment_totals" not in build.build_warehouse(warehouse, retail)
+        assert not spark.catalog.tableExists("segment_totals")
+
     def test_a_late_delivery_equals_a_rebuild_and_spares_other_months(self, spark, tmp_path):
         landing = tmp_path / "trips 100%"
         weather = frame(spark, [weather_day("2023-03-09")], DAILY_WEATHER)
