@@ -23,6 +23,7 @@ from martwright.models.star import with_weather
 from martwright.operators.distinct_counts import distinct_count
 
 _SEGMENT = ("channel", "pu_location_id")
+_AMOUNTS = ("revenue", "avg_order_value", "avg_trip_distance")
 
 # One definition of each measure for every mart. ``rides`` and both means go by rows, ``orders``
 # by ids, so ``avg_order_value`` is not ``revenue / orders`` where an order has several rows.
@@ -43,19 +44,24 @@ def measures(*names: str) -> list[Column]:
     return [_MEASURES[name]().alias(name) for name in names]
 
 
-def monthly_kpis(facts: DataFrame) -> DataFrame:
+def monthly_kpis(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Orders, active customers, revenue, mean order value and mean distance per month.
 
     Ids are counted apart: two distinct counts in one aggregate would triple every fact, and even
     one would keep all the sums once for each id.
+
+    Given the facts' ``segment_totals`` as ``totals``, only the customers are left to count. The
+    staged rows have the same ones without the fan-out, so they may then stand in for ``facts``.
     """
     keys = ["order_month"]
-    return _one_row_per_group(
-        keys,
-        distinct_count(facts, keys, "order_id", "orders"),
-        distinct_count(facts, keys, "customer_id", "active_customers"),
-        facts.groupBy(keys).agg(*measures("revenue", "avg_order_value", "avg_trip_distance")),
-    )
+    customers = distinct_count(facts, keys, "customer_id", "active_customers")
+    if totals is None:
+        orders = distinct_count(facts, keys, "order_id", "orders")
+        others = [orders, facts.groupBy(keys).agg(*measures(*_AMOUNTS))]
+    else:
+        others = [_add_up(totals, keys)]
+    months = _one_row_per_group(keys, customers, *others)
+    return months.select(*keys, "orders", "active_customers", *_AMOUNTS)
 
 
 def corrected_monthly_kpis(unique_orders: DataFrame) -> DataFrame:
@@ -95,9 +101,9 @@ def segment_performance(facts: DataFrame, totals: DataFrame | None = None) -> Da
     """
     keys = list(_SEGMENT)
     if totals is None:
-        amounts = measures("revenue", "avg_order_value", "avg_trip_distance")
+        amounts = facts.groupBy(keys).agg(*measures(*_AMOUNTS))
         orders = distinct_count(facts, keys, "order_id", "orders")
-        segments = _one_row_per_group(keys, facts.groupBy(keys).agg(*amounts), orders)
+        segments = _one_row_per_group(keys, amounts, orders)
     else:
         segments = _add_up(totals, keys)
     return segments.select(

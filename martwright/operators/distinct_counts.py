@@ -12,19 +12,26 @@ from pyspark.sql.types import IntegralType
 from martwright.functions.measures import sum_or_zero
 
 
-def distinct_count(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def distinct_count(
+    rows: DataFrame, keys: Sequence[str], column: str, name: str, with_row_count: bool = False
+) -> DataFrame:
     """The distinct non-null ids of each group as ``name``; without ``keys``, of the whole table.
 
     Whole-number ids are packed into 64-bit words, so up to 64 neighbours share one entry in a
-    task's memory and one shuffled row.
+    task's memory and one shuffled row. ``with_row_count`` adds each group's ``row_count`` from the
+    same scan.
     """
-    if not isinstance(rows.select(column).schema[0].dataType, IntegralType):
-        return rows.groupBy(*keys).agg(F.count_distinct(column).alias(name))
-    word, bit = _word_and_bit(column)
-    # Without the count Spark would scan the source anew rather than share the shuffles of ``rows``.
-    ids = F.when(F.count(column) > 0, F.bit_count(F.bit_or(bit)))
-    words = rows.groupBy(*keys, word).agg(ids.alias("ids"))
-    return words.groupBy(*keys).agg(sum_or_zero("ids").alias(name))
+    size = F.count("*")
+    if isinstance(rows.select(column).schema[0].dataType, IntegralType):
+        word, bit = _word_and_bit(column)
+        # Without the count Spark would scan the source anew, not share the shuffles of ``rows``.
+        ids = F.when(size > 0, F.bit_count(F.bit_or(bit)))
+        rows = rows.groupBy(*keys, word).agg(ids.alias("ids"), size.alias("row_count"))
+        distinct, size = sum_or_zero("ids"), sum_or_zero("row_count")
+    else:
+        distinct = F.count_distinct(column)
+    sizes = [size.alias("row_count")] if with_row_count else []
+    return rows.groupBy(*keys).agg(distinct.alias(name), *sizes)
 
 
 def cube_distinct_counts(

@@ -154,15 +154,22 @@ def with_month(staged: DataFrame) -> DataFrame:
     return staged.withColumn(MONTH, month_start("order_date"))
 
 
-def facts_by_month(staged: DataFrame, customers: DataFrame) -> DataFrame:
-    """The facts of stored staging, gathered again if their join has scattered many months."""
+def facts_by_month(staged: DataFrame, customers: DataFrame, months: int | None = None) -> DataFrame:
+    """The facts of stored staging, gathered again if their join has scattered many months.
+
+    Telling how many ``months`` the staged rows span saves a scan to count them.
+    """
     facts = star.order_facts(staged, customers)
-    return facts if fits_broadcast(customers) else _gather_many_months(facts, staged)
+    return facts if fits_broadcast(customers) else _gather_many_months(facts, staged, months)
 
 
 def monthly_marts(facts: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The marts in which a month depends on nothing but its own facts."""
-    layer = {"mart_kpis": marts.monthly_kpis(facts)}
+    """The marts in which a month depends on nothing but its own facts.
+
+    If ``tables`` has totals, they and its staging must cover the same months as ``facts``.
+    """
+    orders = tables["stg_orders"] if TOTALS in tables else facts
+    layer = {"mart_kpis": marts.monthly_kpis(orders, tables.get(TOTALS))}
     if "dim_weather_daily" in tables:
         layer["mart_weather_impact"] = marts.weather_impact(facts, tables["dim_weather_daily"])
     return layer
@@ -242,8 +249,9 @@ def _staging_layer(unique_ids: bool, tables: Mapping[str, DataFrame]) -> dict[st
 
 def _fact_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     staged = tables["stg_orders"]
+    months = len(tables.folders("stg_orders")) if isinstance(tables, Snapshot) else None
     return {
-        "fct_orders": facts_by_month(staged, tables["dim_customers"]),
+        "fct_orders": facts_by_month(staged, tables["dim_customers"], months),
         "quality_checks": quality_report(tables["raw_orders"], staged),
     }
 
@@ -257,12 +265,13 @@ def _mart_layer(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return monthly_marts(tables["fct_orders"], tables) | segments
 
 
-def _gather_many_months(rows: DataFrame, orders: DataFrame) -> DataFrame:
+def _gather_many_months(rows: DataFrame, orders: DataFrame, months: int | None = None) -> DataFrame:
     """Rebalance ``rows`` only if their stored ``orders`` span more months than a task keeps open.
 
     Up to there, a file per task and month is cheaper than shuffling every row once more.
     """
-    months = orders.agg(F.count_distinct(month_start("order_date"))).first()[0]
+    if months is None:
+        months = orders.agg(F.count_distinct(month_start("order_date"))).first()[0]
     return rows.hint("rebalance", MONTH) if months > OPEN_PARTS else rows
 
 

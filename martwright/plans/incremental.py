@@ -7,9 +7,10 @@ before, and the load can simply be started again.
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import rounded_sum
@@ -134,7 +135,7 @@ def refresh_months(
 
     earlier = before.select(MONTH, F.col("revenue").alias("revenue_before"))
     restated = build.announce_tables(warehouse).read("mart_kpis").join(earlier, MONTH, "left")
-    return restated.withColumn("refreshed", F.col(MONTH).cast("string").isin(months))
+    return restated.withColumn("refreshed", _in_months(months))
 
 
 def _is_full_build(tables: Snapshot) -> bool:
@@ -185,12 +186,14 @@ def _extend_build(
         their_months = affected.select(F.col(MONTH).cast("string")).distinct().collect()
         months = sorted({*months, *(row[0] for row in their_months)})
 
+    touched = {"stg_orders": change.read("stg_orders", months)}
     if months:
-        facts = build.facts_by_month(change.read("stg_orders", months), change["dim_customers"])
+        facts = build.facts_by_month(touched["stg_orders"], change["dim_customers"], len(months))
         change.replace_parts("fct_orders", facts, MONTH)
     if change.notes["unique_ids"]:
         change.replace(TOTALS, _current_totals(change, months))
-    rebuilt = build.monthly_marts(change.read("fct_orders", months), change)
+        touched[TOTALS] = change[TOTALS].where(_in_months(months))
+    rebuilt = build.monthly_marts(change.read("fct_orders", months), ChainMap(touched, change))
     change.replace_all(
         {
             **{name: _swap_months(change[name], months, rebuilt[name]) for name in rebuilt},
@@ -222,4 +225,8 @@ def _current_checks(
 
 
 def _swap_months(stored: DataFrame, months: list[str], rebuilt: DataFrame) -> DataFrame:
-    return stored.where(~F.col(MONTH).cast("string").isin(months)).unionByName(rebuilt)
+    return stored.where(~_in_months(months)).unionByName(rebuilt)
+
+
+def _in_months(months: list[str]) -> Column:
+    return F.col(MONTH).cast("string").isin(months)

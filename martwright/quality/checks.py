@@ -23,8 +23,8 @@ STAGING_CHECKS = {
 
 def surplus_rows(rows: DataFrame, key: str) -> DataFrame:
     """The ``surplus`` of rows beyond one for each key. Every row with a null key is surplus."""
-    keys = distinct_count(rows, [], key, "keys").select((-F.col("keys")).alias("surplus"))
-    return keys.union(rows.agg(F.count("*"))).agg(F.sum("surplus").alias("surplus"))
+    counts = distinct_count(rows, [], key, "keys", with_row_count=True)
+    return counts.select((F.col("row_count") - F.col("keys")).alias("surplus"))
 
 
 def quality_report(raw: DataFrame, staged: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.models import marts
 from martwright.plans import build, feeds
 from martwright.plans.incremental import load_new_deliveries
+from martwright.quality.checks import surplus_rows
 from martwright.schemas import CUSTOMERS, RETAIL_ORDERS, TRIPS
 from martwright.storage.parts import OPEN_PARTS, OPEN_PARTS_SETTING
 from martwright.storage.warehouse import Change, Warehouse
@@ -40,6 +41,13 @@ def shuffled_rows(table):
     return [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", stages)]
 
 
+def scanned_tables(table):
+    """How often the plan scans each warehouse table."""
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = (leaves.apply(n).relation().inputFiles()[0] for n in range(leaves.size()))
+    return Counter(re.search(r"(\w+)/write=", file)[1] for file in files)
+
+
 def test_a_task_writes_its_parts_before_it_has_seen_all_rows(spark, tmp_path):
     def batches(_):
         for _ in range(4):
@@ -119,3 +127,33 @@ def test_trips_reach_the_facts_unshuffled_and_compressed(spark, tmp_path, writte
         files = [pq.read_metadata(file) for file in Path(tables.location(name)).rglob("*.parquet")]
         assert sum(file.num_rows for file in files) == 12
         assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_kpis_and_checks_do_not_scan_again_for_what_is_counted(spark, tmp_path, written):
+    landed = write_parquet(tmp_path / "trips.parquet", [trip(), trip(payment_type=2)], TRIPS)
+    build.build_warehouse(Warehouse(spark), feeds.trip_feed(spark, [landed]))
+    assert scanned_tables(written["mart_kpis"]) == {"stg_orders": 1, "segment_totals": 1}
+    assert scanned_tables(written["quality_checks"]) == {"raw_orders": 2, "stg_orders": 1}
+
+
+def test_stored_staging_is_not_scanned_to_count_its_months(spark, as_on_a_cluster, monkeypatch):
+    known, gather = [], build._gather_many_months
+
+    def record(rows, orders, *months):
+        known.extend(months)
+        return gather(rows, orders, *months)
+
+    monkeypatch.setattr(build, "_gather_many_months", record)
+    orders = frame(spark, [order(1), order(2), order(3, "2023-02-05")], RETAIL_ORDERS)
+    feed = feeds.Feed(feeds.RETAIL_DATASET, orders, frame(spark, [customer(1)], CUSTOMERS))
+    build.build_warehouse(Warehouse(spark), feed)
+    assert known == [2]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+@pytest.mark.parametrize(
+    "ids, surplus", [([], 0), ([None, None], 2), ([1, 1, 1, 2, 64, -1, -1, None], 4)]
+)
+def test_repeated_and_null_ids_are_surplus(spark, kind, ids, surplus):
+    rows = spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())}))
+    assert surplus_rows(rows.select(F.col("id").cast(kind)), "id").collect() == [(surplus,)]
