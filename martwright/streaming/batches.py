stream_monthly_kpis: resume without replaying the state

Symptom: Each restart of the stream cost more CPU than the one before, for batches of the same size.
Evidence: On the large input the state stage took 3.7, 4.9 and 6.7 CPU seconds. A run ended before Spark saved a snapshot, so the next one inserted every earlier key from the change log again.
Fix: Streams that work off what has landed and end now checkpoint RocksDB's files instead of a change log. Streams with an interval, a session's own setting and existing checkpoints work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 707 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4817 -> 2099 s, shuffle 5.81 -> 3.41 GB, spill 0.21 -> 0.10 GB, read 3.36 -> 2.48 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 610 -> 646 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -21,12 +21,14 @@ from martwright.session import is_local
 from martwright.storage.scratch import materialize, temporary_tables
 from martwright.storage.warehouse import Change, Warehouse
 
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 # Applied to each stream unless the session has its own value.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    CHANGELOG_SETTING: "true",
     # Counting the keys, which only feeds a metric, costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -126,7 +128,7 @@ def start_updates(
         .trigger(**trigger)
         .foreachBatch(commit)
     )
-    with _state_settings(stream.sparkSession):
+    with _state_settings(stream.sparkSession, keeps_running=bool(interval)):
         return writer.start()
 
 
@@ -163,9 +165,13 @@ def _guard(field: StructField, required: bool) -> tuple[StructField, Column]:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
     defaults = dict(STATE_SETTINGS)
+    if not keeps_running:
+        # Every later run would insert the logged keys again, one by one, until Spark's background
+        # maintenance got to save a snapshot. RocksDB's own files only have to be opened.
+        defaults[CHANGELOG_SETTING] = "false"
     if is_local(spark):
         # Every partition has a state store to open and commit, and they are never coalesced.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

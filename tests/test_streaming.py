@@ -19,6 +19,7 @@ from martwright.storage.warehouse import Warehouse
 from martwright.streaming import layers, totals
 from martwright.streaming.batches import KEPT_VERSIONS, STATE_SETTINGS, read_landing
 from tests.support import (
+    NAN,
     assert_matches_sql,
     bag,
     customer,
@@ -190,3 +191,30 @@ def test_streamed_kpis_add_huge_amounts_exactly(spark, tmp_path):
     totals.start_monthly_kpis(arrivals, customers, warehouse).awaitTermination()
     months = warehouse.read("mart_kpis").orderBy("order_month").select("revenue", "avg_order_value")
     assert months.collect() == [(1e16, 1e16), (2e16, 2e16), (1e19, 1e19), (1.2e19, 6e18)]
+
+
+def test_a_run_that_ends_leaves_no_changes_to_replay(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    landing, root = tmp_path / "landing", tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(root))
+    customers = frame(spark, [customer(1), customer(1, "cash")], CUSTOMERS)
+    odd = [order(1), order(None, customer_id=None, channel=None), order(2, None)]
+    runs = [
+        (odd * 2, "100 milliseconds", ".changelog"),
+        ([*odd, order(1, net_revenue=NAN)], None, ".zip"),
+        ([], None, ".zip"),
+        ([*odd, order(1, net_revenue=None), order(3)], "100 milliseconds", ".changelog"),
+    ]
+    for version, (rows, interval, checkpoint) in enumerate(runs, 1):
+        write_parquet(landing / f"{version}.parquet", rows, RIDE_ORDERS)
+        arrivals = read_landing(spark, str(landing), RIDE_ORDERS)
+        query = totals.start_monthly_kpis(arrivals, customers, warehouse, interval)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        saved = {file.suffix for file in root.glob(f"_checkpoints/*/state/0/*/{version}.*")}
+        assert saved - {".crc"} == {checkpoint}
+
+    mart = warehouse.read("mart_kpis").select("orders", "active_customers", "revenue")
+    assert mart.collect() == [(2, 1, 2 * (12.0 + 10.0 + 12.0) + 12.0)]
