stream_monthly_kpis: stop reserving disk for each state store

Symptom: A stream took disk in proportion to its partitions and restarts, however little state it held.
Evidence: It used 0.19 GB for the 2 MB of the small input, and with the 211 partitions of the hot-key input it was stopped at 2.3 GB. RocksDB preallocates space for every store that it opens.
Fix: Streams turn RocksDB's preallocation off unless the session has its own setting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 707 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4817 -> 2099 s, shuffle 5.81 -> 3.41 GB, spill 0.21 -> 0.10 GB, read 3.36 -> 2.48 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 610 -> 646 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,6 +31,8 @@ STATE_SETTINGS = {
     CHANGELOG_SETTING: "true",
     # Counting the keys, which only feeds a metric, costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # By default each partition's store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # A reader has this many batches' time to finish before the files of its snapshot may be freed.

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql.types import StructType
 
 from martwright.models import crosscheck_sql as sql
@@ -218,3 +219,18 @@ def test_a_run_that_ends_leaves_no_changes_to_replay(spark, settings, tmp_path):
 
     mart = warehouse.read("mart_kpis").select("orders", "active_customers", "revenue")
     assert mart.collect() == [(2, 1, 2 * (12.0 + 10.0 + 12.0) + 12.0)]
+
+
+def test_state_stores_reserve_no_disk_ahead(spark, tmp_path):
+    local_folder = Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local_folder.iterdir())
+    write_parquet(tmp_path / "0.parquet", [order(1)], RIDE_ORDERS)
+    arrivals = read_landing(spark, str(tmp_path), RIDE_ORDERS)
+    query = layers.start_staging(arrivals, Warehouse(spark), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        stores = set(local_folder.iterdir()) - earlier
+        files = [file for store in stores for file in store.rglob("MANIFEST-*")]
+        assert max(file.stat().st_blocks * 512 for file in files) < 2**20
+    finally:
+        query.stop()
